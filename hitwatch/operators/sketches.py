@@ -52,7 +52,10 @@ def approx_heavy_hosts(log: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(host, {tracked}) AS sketch"), F.count("*").alias("hits"))
     )
-    merged = parts.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(hits) AS all_hits")
+    # Grouping by a constant gives no row for an empty log, where merging no sketches would fail.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("hits").alias("all_hits")
+    )
     hosts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (host, hits)", "all_hits")
     return hosts.where(F.col("hits") >= F.col("all_hits") * (0.75 * share))
 
