@@ -8,8 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed one time however often `use` reads it."""
+def computed_once(value: Column) -> Column:
+    """`value` as a column that Spark cannot copy into the later filters, joins and columns that read it.
+
+    Exploding a one-element array changes no row, but the optimizer does not look through it.
+    """
+    return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed one time however often `use` reads it, even inside a lambda."""
     return F.transform(F.array(value), use)[0]
 
 

@@ -18,6 +18,10 @@ TIME_PATTERN = r"\d{2}/[A-Za-z]{3}/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 SIZE_PATTERN = r"\d{1,18}"
 MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
+# The same as REQUEST_PATTERN, but it only looks for the resource's end where a run of white space begins.
+# Otherwise a request with thousands of spaces would take quadratic time.
+_FAST_REQUEST_PATTERN = r"(?:[A-Z]+\s+)?(\S*+.*?)(?:(?<!\s)\s++HTTP/\S++)?(?:(?<!\s)\s++)?"
+
 LINE_FIELDS = ("host", "time", "offset", "status", "size", "request")
 
 
@@ -49,7 +53,7 @@ def parse_time(text: Column) -> Column:
 
 def parse_resource(request: Column) -> Column:
     """What a request like `GET /news/ HTTP/1.1` asks for."""
-    return F.regexp_extract(request, _whole(REQUEST_PATTERN), 1)
+    return F.regexp_extract(request, _whole(_FAST_REQUEST_PATTERN), 1)
 
 
 def parse_size(text: Column) -> Column:

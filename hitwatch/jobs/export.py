@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hitwatch.functions.clock import day_of, second_of
 from hitwatch.operators.bursts import blocked_by_trigger
-from hitwatch.operators.ordering import SlicedWindow
+from hitwatch.operators.slices import SlicedWindow
 from hitwatch.sources.reports import write_raw_lines, write_raw_lines_by_day
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitwatch import schemas
 from hitwatch.functions.clock import day_of
-from hitwatch.operators.ingest import first_arrivals, parse_lines
+from hitwatch.operators.ingest import first_arrivals, ingest_rejects, parse_lines
 from hitwatch.sources.tables import overwrite_table, read_stored
 
 PARTITIONS = ("kind", "day")
@@ -28,6 +28,12 @@ def store_access_log(collected: DataFrame, path: str) -> None:
     overwrite_table(with_partitions(parse_lines(first_arrivals(collected))), path, *PARTITIONS)
 
 
+def store_rejects(collected: DataFrame, path: str) -> None:
+    """Replace only the quarantine at `path`. Sound lines are neither shuffled nor written."""
+    rejects = ingest_rejects(collected.selectExpr("line_id AS seq", "raw")).distinct()
+    overwrite_table(rejects, f"{path}/kind=rejects")
+
+
 def stored_requests(spark: SparkSession, path: str, schema: str = schemas.ACCESS_LOG) -> DataFrame:
     """The typed requests at `path`. Add `day date` to the schema to filter by partition."""
     return read_stored(spark, f"{path}/kind=requests", schema)

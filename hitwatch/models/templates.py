@@ -32,11 +32,10 @@ def resource_templates(log: DataFrame, max_variants: int = 6, min_share: float =
     grown = resources.withColumn("template", F.lit(""))
     for level in range(levels or 0):
         grown = grown.withColumn("part", F.get("parts", level))
-        fixed = materialize(_fixed_parts(grown, max_variants, min_share * count, min_share * hits))
+        fixed = _fixed_parts(grown, max_variants, min_share * count, min_share * hits)
         learned = F.when(F.col("fixed"), F.col("part")).otherwise(F.concat(_opener(), F.lit(WILDCARD)))
-        grown = grown.join(fixed, ["template", "part"], "left").select(
-            *resources.columns, F.concat_ws("", "template", learned).alias("template")
-        )
+        template = F.concat_ws("", "template", learned).alias("template")
+        grown = materialize(grown.join(fixed, ["template", "part"], "left").select(*resources.columns, template))
     return grown.select("resource", "template", "hits", "total_bytes")
 
 

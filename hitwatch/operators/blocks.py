@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import second_of, slot_of
-from hitwatch.sources.tables import materialize
+from hitwatch.operators.joins import Lookup
 
 
-def block_slots(triggers: DataFrame, block: Column, at_once: bool, keys: Sequence[str] = ()) -> DataFrame:
+def block_slots(triggers: DataFrame, block: Column, at_once: bool, keys: Sequence[str] = ()) -> Lookup:
     """Reduce `host, trigger_ts, trigger_seq` to one row per key, host and slot of `block` seconds.
 
     A block that holds `at_once` covers the later requests of its trigger's second; any other begins
@@ -26,19 +26,20 @@ def block_slots(triggers: DataFrame, block: Column, at_once: bool, keys: Sequenc
     sec = second_of("trigger_ts")
     opens = F.struct(sec.alias("sec"), F.when(F.lit(at_once), F.col("trigger_seq")).alias("seq"))
     ahead = F.col("ahead")
-    return materialize(
+    slots = (
         triggers.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(*keys, "host", (slot_of(sec, block) + ahead).alias("_slot"))
+        .groupBy(*keys, "host", block.alias("_block"), (slot_of(sec, block) + ahead).alias("_slot"))
         .agg(
             F.max(F.when(ahead == 1, sec + block)).alias("_lingers"),
             F.min(F.when(ahead == 0, opens)).alias("_opens"),
         )
     )
+    return Lookup.store(slots, ["host", "_block", "_slot"])
 
 
-def with_block_slot(log: DataFrame, block: Column | int) -> DataFrame:
-    """Add the `_slot` under which a request finds its row of `block_slots`."""
-    return log.withColumn("_slot", slot_of(second_of(), block))
+def with_block_slot(log: DataFrame, block: Column) -> DataFrame:
+    """Add the columns under which a request finds its row of `block_slots`."""
+    return log.withColumns({"_block": block, "_slot": slot_of(second_of(), block)})
 
 
 def is_blocked() -> Column:
@@ -48,12 +49,11 @@ def is_blocked() -> Column:
     return F.coalesce((sec <= F.col("_lingers")) | after_trigger, F.lit(False))
 
 
-def flag_blocked(log: DataFrame, slots: DataFrame, block: int, name: str) -> DataFrame:
+def flag_blocked(log: DataFrame, slots: Lookup, block: int, name: str) -> DataFrame:
     """Add a column that says whether each request is blocked."""
-    joined = with_block_slot(log, block).join(slots, ["host", "_slot"], "left")
-    return joined.select(*log.columns, is_blocked().alias(name))
+    return slots.join(with_block_slot(log, F.lit(block)), "left").select(*log.columns, is_blocked().alias(name))
 
 
-def only_blocked(log: DataFrame, slots: DataFrame, block: int) -> DataFrame:
+def only_blocked(log: DataFrame, slots: Lookup, block: int) -> DataFrame:
     """The blocked requests, each once."""
-    return with_block_slot(log, block).join(slots, ["host", "_slot"]).where(is_blocked()).select(*log.columns)
+    return slots.join(with_block_slot(log, F.lit(block))).where(is_blocked()).select(*log.columns)

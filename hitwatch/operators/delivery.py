@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import second_of, slot_of
-from hitwatch.operators.ordering import SlicedWindow
+from hitwatch.operators.slices import SlicedWindow
 from hitwatch.sources.tables import materialize
 
 
@@ -16,11 +16,11 @@ def traffic_gaps(log: DataFrame, longer_than: int = 300) -> DataFrame:
     sec = second_of()
     slots = log.groupBy(slot_of(sec, longer_than + 1).alias("slot"))
     ends = materialize(slots.agg(F.min(sec).alias("first"), F.max(sec).alias("last")))
-    neighbours = SlicedWindow.fit(ends, [], ["slot"]).previous(ends, F.col("last"), 1, "before")
+    neighbours = SlicedWindow.fit(ends, [], ["slot"]).previous(ends, F.col("last"), ["before"])
     return neighbours.selectExpr(
-        "timestamp_seconds(before[0]) AS gap_start",
+        "timestamp_seconds(before) AS gap_start",
         "timestamp_seconds(first) AS gap_end",
-        "first - before[0] AS gap_seconds",
+        "first - before AS gap_seconds",
     ).where(F.col("gap_seconds") > longer_than)
 
 

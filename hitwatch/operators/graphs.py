@@ -53,26 +53,24 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    links = materialize(links)
-    ends = links.selectExpr("stack(2, source, true, target, false) AS (node, leads_on)")
-    nodes = materialize(ends.groupBy("node").agg(F.bool_or("leads_on").alias("leads_on")))
+    links = materialize(links.select("source", "target", (F.col("share") * damping).alias("chance")))
+    ends = links.selectExpr("stack(2, source, chance, target, 0D) AS (node, chance)")
+    nodes = materialize(ends.groupBy("node").agg((1 - F.sum("chance")).alias("jump_chance")))
+    # A link that is never followed keeps each node in the result of a step, even if nothing leads to it.
+    links = links.union(nodes.selectExpr("node", "node", "0D"))
 
     scores = nodes.selectExpr("*", "1D AS score", "0D AS before")
     while True:
-        count, mass, followed, moved = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(if(leads_on, score, 0))", "sum(abs(score - before))"
+        count, mass, jumping, moved = scores.selectExpr(
+            "count(*)", "sum(score)", "sum(score * jump_chance)", "sum(abs(score - before))"
         ).first()
-        if not count:
-            return scores.select("node", "score")
-        start = scores.select("node", "leads_on", (F.col("score") / mass).alias("score"))
-        if moved < tolerance:
-            return start.drop("leads_on")
-        # The chance of a jump is held fixed within a pass, which then runs as a single query. That
-        # only affects the scale of the scores, and the division by their mass above puts it right.
-        jumps = nodes.select("node", F.lit((1 - damping * followed / mass) / count).alias("score"))
+        if not count or moved < tolerance * mass:
+            return scores.select("node", (F.col("score") / (mass or 1)).alias("score"))
+        # Scaled like this, the jumps bring each node a score of 1. Holding that fixed lets a whole pass
+        # run as one query, and does not move the proportions on which the scores settle.
+        start = scores.select("node", "jump_chance", (F.col("score") * (count / jumping)).alias("score"))
         walked = start
         for _ in range(STEPS_PER_PASS):
             arrivals = walked.withColumnRenamed("node", "source").join(links, "source")
-            arrivals = arrivals.selectExpr("target AS node", f"{damping}D * share * score AS score")
-            walked = arrivals.union(jumps).groupBy("node").agg(F.sum("score").alias("score"))
+            walked = arrivals.groupBy(F.expr("target AS node")).agg(F.expr("1 + sum(chance * score) AS score"))
         scores = materialize(walked.join(start.withColumnRenamed("score", "before"), "node"))

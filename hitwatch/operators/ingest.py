@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitwatch.functions.arrays import computed_once
 from hitwatch.functions.clock import day_of
 from hitwatch.functions.parsing import LINE_FIELDS, parse_resource, parse_size, parse_time, split_line
 
@@ -21,11 +22,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     time does not exist.
     """
     own = [name for name in lines.columns if name != "raw"]
-    # Exploding a one-element array changes no row. It keeps Spark from copying the expensive
-    # expression into every later filter and column that depends on it.
-    split = lines.select("*", F.explode(F.array(split_line("raw"))).alias("_fields"))
+    split = lines.select("*", computed_once(split_line("raw")).alias("_fields"))
     field = {name: F.get("_fields", index) for index, name in enumerate(LINE_FIELDS)}
-    timed = split.select("*", F.explode(F.array(parse_time(field["time"]))).alias("ts"))
+    timed = split.select("*", computed_once(parse_time(field["time"])).alias("ts"))
     shaped = field["host"] != ""
     return timed.select(
         *own,

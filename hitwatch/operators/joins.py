@@ -1,21 +1,72 @@
-"""A many-to-many join that is balanced by the size of its output."""
+"""Two kinds of join that Spark does not balance by itself at scale."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.session import shuffle_partitions
+from hitwatch.sources import folders
 from hitwatch.sources.tables import materialize
 
-# A key is split until a cell has about this many rows of either side...
+# Session setting for the size above which a `Lookup` gets a filter. The default is Spark's broadcast limit.
+FILTER_BYTES_SETTING = "spark.hitwatch.minFilteredLookupBytes"
+DEFAULT_FILTER_BYTES = 10 << 20
+# A filter has one 64-bit word for this many bytes of its table, but never more than 32 MB of words.
+BYTES_PER_FILTER_WORD = 128
+MAX_FILTER_WORDS = 1 << 22
+
+# `spread_join` splits a key until a cell has about this many rows of either side...
 CELL_ROWS = 256
 # ...or until it has about this many cells for each shuffle partition.
 CELLS_PER_PARTITION = 8
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table in which the rows of the log look for partners, and only a few of them find one.
+
+    It is stored without compression, so Spark sees its true size and broadcasts it only if it is
+    small. A larger one would have the whole log shuffled, text and all. So the log first passes a Bloom
+    filter of bounded size, which lets every row with a partner through and few others.
+    """
+
+    table: DataFrame
+    on: list[str]
+    stored_bytes: int
+
+    @classmethod
+    def store(cls, rows: DataFrame, on: Sequence[str]) -> Lookup:
+        """Compute `rows` once, to be joined on the columns `on`."""
+        spark = rows.sparkSession
+        path = folders.scratch_folder(spark, "lookup")
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+        return cls(spark.read.schema(rows.schema).parquet(path), list(on), folders.size_in_bytes(spark, path))
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows` with the table: 'inner', 'left_semi' or 'left'."""
+        return (rows if how == "left" else self.narrow(rows)).join(self.table, self.on, how)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Leave out most of the `rows` that have no partner, if that saves shuffling them."""
+        if self.stored_bytes <= int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))):
+            return rows
+        size = min(self.stored_bytes // BYTES_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+        key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in self.on))
+        word = F.expr(f"pmod(_hash >> 12, {size})")
+        bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int((_hash >> 6) & 63))")
+
+        def hashed(side: DataFrame) -> DataFrame:
+            return side.withColumn("_hash", key).withColumn("_word", word)
+
+        words = hashed(self.table).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
+        probed = hashed(rows).join(F.broadcast(words), "_word")
+        return probed.where(F.col("_set").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 

@@ -83,17 +83,16 @@ def lockout_policy_sweep(log: DataFrame, policies: Sequence[Policy] = SWEPT_POLI
 
     Returns `attempts, within_seconds, block_seconds, lockouts, hosts, blocked_hits, blocked_logins`.
     """
-    found = lockouts_by_policy(login_attempts(log), policies)
+    found = lockouts_by_policy(materialize(login_attempts(log)), policies)
     found = materialize(found.withColumn("block", policy_setting(policies, "block")))
     locked = found.groupBy("policy").agg(F.count("*").alias("lockouts"), F.count_distinct("host").alias("hosts"))
 
     block = F.col("block")
-    slots = block_slots(found, block, at_once=True, keys=["policy", "block"])
+    slots = block_slots(found, block, at_once=True, keys=["policy"])
     requests = log.select("host", "ts", "seq", is_successful_login().alias("login"))
     requests = requests.withColumn("block", F.explode(F.lit(sorted({policy.block for policy in policies}))))
     blocked = (
-        with_block_slot(requests, block)
-        .join(slots, ["host", "block", "_slot"])
+        slots.join(with_block_slot(requests, block))
         .where(is_blocked())
         .groupBy("policy")
         .agg(F.count("*").alias("blocked_hits"), F.count_if("login").alias("blocked_logins"))

@@ -27,7 +27,9 @@ from hitwatch.functions.arrays import count_leading
 from hitwatch.functions.clock import DAY, second_of, slot_of
 from hitwatch.functions.requests import is_failed_login, is_successful_login
 from hitwatch.operators.blocks import block_slots, only_blocked
-from hitwatch.operators.ordering import SlicedWindow
+from hitwatch.operators.joins import Lookup
+from hitwatch.operators.slices import SlicedWindow
+from hitwatch.sources.tables import materialize
 
 # The end of a lockout that lies before any request.
 _LONG_AGO = -(2**62)
@@ -68,10 +70,10 @@ def lockouts(
     success: Column | None = None,
 ) -> DataFrame:
     """Every lockout: `host, trigger_seq, trigger_ts, block_start, block_end`."""
-    return lockouts_by_policy(login_attempts(log, failure, success), [policy]).drop("policy")
+    return lockouts_by_policy(materialize(login_attempts(log, failure, success)), [policy]).drop("policy")
 
 
-def lockout_slots(found: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def lockout_slots(found: DataFrame, policy: Policy = DEFAULT_POLICY) -> Lookup:
     """The `block_slots` of the lockouts found under `policy`."""
     return block_slots(found, F.lit(policy.block), at_once=True)
 
@@ -96,35 +98,37 @@ def lockout_candidates(attempts: DataFrame, policies: Sequence[Policy]) -> DataF
 
     `first_sec` is the time of the run's first failure. A host's earliest candidate always triggers.
     """
-    failure_sec = F.when(F.col("failed"), F.col("sec"))
-    look_back = max(1, *(policy.attempts - 1 for policy in policies))
+    # The times of this attempt and of the ones before it, with null for a success.
+    times = ["sec", *(f"back_{n}" for n in range(1, max(policy.attempts for policy in policies)))]
     window = SlicedWindow.fit(attempts, ["host"], ["sec", "seq"])
-    failures = window.previous(attempts, failure_sec, look_back, "before").where("failed")
+    failures = window.previous(attempts, F.when(F.col("failed"), F.col("sec")), times[1:]).where("failed")
 
     def run_start(policy: Policy) -> Column:
-        run = F.slice(F.array_prepend("before", F.col("sec")), 1, policy.attempts)
-        first_sec = F.get(run, policy.attempts - 1)
-        return F.when(F.forall(run, F.isnotnull) & (F.col("sec") - first_sec < policy.within), first_sec)
+        run = times[: policy.attempts]
+        all_failed = " AND ".join(f"{time} IS NOT NULL" for time in run)
+        return F.expr(f"if({all_failed} AND sec - {run[-1]} < {policy.within}, {run[-1]}, NULL)")
 
     runs = F.posexplode(F.array(*map(run_start, policies))).alias("policy", "first_sec")
     return failures.select(runs, "host", "sec", "seq").where(F.isnotnull("first_sec"))
 
 
 def lockouts_by_policy(attempts: DataFrame, policies: Sequence[Policy]) -> DataFrame:
-    """The lockouts that `login_attempts` cause under each of several policies, from one pass over them.
+    """The lockouts that `login_attempts` cause under each of several policies, for the price of one.
 
-    Returns the columns of `lockouts`, after `policy`, an index into `policies`.
+    Returns the columns of `lockouts`, after `policy`, an index into `policies`. The attempts are read
+    several times, so they should be materialized.
     """
     block = policy_setting(policies, "block")
     candidate = F.struct("first_sec", "trigger.sec", "trigger.seq", (F.col("trigger.sec") + block).alias("end"))
     days = (
-        lockout_candidates(attempts, policies)
+        lockout_candidates(attempts.where(F.isnotnull("host")), policies)
         .groupBy("policy", "host", "first_sec")
         .agg(F.min(F.struct("sec", "seq")).alias("trigger"))
         .groupBy("policy", "host", slot_of("first_sec", DAY).alias("day"))
         .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
     )
-    entered = days.join(_locked_at_midnight(days, policies), ["policy", "host", "day"])
+    # Every day has its partner. An inner join would add a filter to one side only, and so compute `days` twice.
+    entered = days.join(_locked_at_midnight(days, policies), ["policy", "host", "day"], "left")
     triggers = entered.select("policy", "host", F.inline(_triggers(F.col("candidates"), F.col("locked_until"))))
     return triggers.selectExpr(
         "policy",

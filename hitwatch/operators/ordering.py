@@ -1,24 +1,11 @@
-"""Ranking, numbering and running totals that never put a whole key into one task."""
+"""The best few rows of a table or of each group, without sorting the rest."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from hitwatch.functions.arrays import count_leading, once
-from hitwatch.session import shuffle_partitions
-
-# Session setting for the number of rows below which slicing is not worth its cost.
-SLICE_ROWS_SETTING = "spark.hitwatch.minSliceRows"
-DEFAULT_SLICE_ROWS = 20_000
-SLICES_PER_PARTITION = 16
-MAX_SLICES = 1 << 15
-SAMPLES_PER_SLICE = 16
 
 
 def top_k(rows: DataFrame, measure: str, key: str | Sequence[str], k: int = 10) -> DataFrame:
@@ -34,151 +21,3 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], measure: str, key: st
     """`top_k` within each group. Spark keeps each task's best `k` per group before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(measure), key))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
-@dataclass(frozen=True, eq=False)
-class SlicedWindow:
-    """`Window.partitionBy(*keys).orderBy(*order)` for tables in which one key may hold most rows.
-
-    Quantiles of a sample cut the ordered rows into slices of even size. A window function runs within
-    each slice, and what a key carries over from its earlier slices is added from a small table. Only
-    the keys on which a cut falls have more than one slice, so that table has at most two rows per
-    slice, `2 * MAX_SLICES` in all, and is broadcast.
-
-    A row's slice follows from its values alone, so a task that is run again gives the same result.
-    The cuts only spread the work: results are exact for any cuts, and a window fitted to one table
-    can be used on another that is distributed alike. Keys must not be null.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    cuts: Column
-    cut_count: int
-
-    @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
-        """Choose the cuts. This reads `rows` twice, so they should be cheap to read or materialized."""
-        spark = rows.sparkSession
-        points = rows.select(_point(keys, order).alias("point"))
-        size = rows.count()
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slices = min(math.ceil(size / slice_rows), SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-        cuts, cut_count = "[]", 0
-        if slices > 1:
-            step = min(SAMPLES_PER_SLICE, size // slices)
-            sample = points.sample(fraction=step * slices / size, seed=0)
-            quantiles = F.filter(F.sort_array(F.collect_list("point")), lambda _, i: (i + 1) % step == 0)
-            cuts, cut_count = sample.agg(F.to_json(quantiles), F.size(quantiles)).first()
-        cuts_type = ArrayType(points.schema["point"].dataType)
-        return cls(keys, order, F.sort_array(F.from_json(F.lit(cuts), cuts_type)), cut_count)
-
-    def row_number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's position within its key, from 1, as a 64-bit integer."""
-        return self.running_sum(rows, F.lit(1), name)
-
-    def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the sum of `value` over the key's rows up to and including this one, with null as 0."""
-
-        def add(own: Column, carried: Column) -> Column:
-            return own + F.coalesce(carried, F.lit(0))
-
-        return self._running(rows, F.coalesce(value, F.lit(0)), name, F.sum, add, Window.currentRow)
-
-    def running_max(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the greatest `value` among the key's rows up to and including this one."""
-        return self._running(rows, value, name, F.max, F.greatest, Window.currentRow)
-
-    def earlier_max(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the greatest `value` among the key's earlier rows, or null for its first row."""
-        return self._running(rows, value, name, F.max, F.greatest, -1)
-
-    def previous(self, rows: DataFrame, value: Column, count: int, name: str) -> DataFrame:
-        """Add an array with `value` of the key's `count` previous rows, nearest first, padded with nulls."""
-        sliced, within = self._sliced(rows), self._within_slice()
-        lags = [F.lag(value, back).over(within) for back in range(1, count + 1)]
-        if not self.cut_count:
-            return sliced.select(*rows.columns, F.array(*lags).alias(name))
-
-        backwards = Window.partitionBy("_group", *self.keys, "_slice").orderBy(*map(F.desc, self.order))
-        tails = (
-            self._on_a_cut(sliced)
-            .withColumn("_back", F.row_number().over(backwards))
-            .where(F.col("_back") <= count)
-            .groupBy("_group", *self.keys, "_slice")
-            .agg(F.collect_list(F.struct(F.negative("_slice"), "_back", value.alias("value"))).alias("_part"))
-        )
-        earlier = F.collect_list("_part").over(self._across_slices().rowsBetween(-count, -1))
-        carries = tails.withColumn("_carry", F.sort_array(F.flatten(earlier))["value"])
-
-        known = F.least(F.row_number().over(within) - 1, F.lit(count))
-        local = sliced.withColumn("_own", F.slice(F.array(*lags), 1, known))
-        both = F.coalesce(F.concat("_own", "_carry"), "_own")
-        padded = F.array(*(F.get(both, index) for index in range(count)))
-        return self._with_carry(local, carries).select(*rows.columns, padded.alias(name))
-
-    def _running(
-        self,
-        rows: DataFrame,
-        value: Column,
-        name: str,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        frame_end: int,
-    ) -> DataFrame:
-        sliced = self._sliced(rows)
-        own = aggregate(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, frame_end))
-        if not self.cut_count:
-            return sliced.select(*rows.columns, own.alias(name))
-
-        parts = self._on_a_cut(sliced).groupBy("_group", *self.keys, "_slice").agg(aggregate(value).alias("_part"))
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carries = parts.withColumn("_carry", aggregate(F.col("_part")).over(earlier))
-        joined = self._with_carry(sliced.withColumn("_own", own), carries)
-        return joined.select(*rows.columns, combine(F.col("_own"), F.col("_carry")).alias(name))
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        if self.keys and not self.cut_count:
-            # Partitioning by the keys alone lets later steps on the same keys do without a shuffle.
-            return rows.withColumn("_slice", F.lit(0))
-
-        def cuts_below(point: Column) -> Column:
-            return count_leading(self.cuts, lambda cut: cut < point, self.cut_count)
-
-        return rows.withColumn("_slice", once(_point(self.keys, self.order), cuts_below))
-
-    def _on_a_cut(self, sliced: DataFrame) -> DataFrame:
-        """The rows whose key is that of the cut below or above their slice."""
-        group, cut_groups, index = _group(self.keys), self.cuts["_group"], F.col("_slice")
-        touches = group.isin(F.get(cut_groups, index - 1), F.get(cut_groups, index))
-        return sliced.select("*", F.explode(F.when(touches, F.array(group))).alias("_group"))
-
-    def _with_carry(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
-        on = [*self.keys, "_slice"]
-        return sliced.join(F.broadcast(carries.select(*on, "_carry")), on, "left")
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy("_group", *self.keys).orderBy("_slice")
-
-
-def _group(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place in one order over all rows that keeps each key's rows together."""
-    return F.struct(_group(keys).alias("_group"), *order)
-
-
-def chain_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int) -> DataFrame:
-    """Link a key's spans that overlap or lie at most `max_gap` apart, however long the chain gets.
-
-    Adds `chain_start`, the start of the first span of each row's chain. `start` and `end` name
-    integer columns, and `start` must be unique within a key.
-    """
-    window = SlicedWindow.fit(spans, keys, [start])
-    reached = window.earlier_max(spans, F.col(end), "_reached")
-    opens = F.col("_reached").isNull() | (F.col(start) - max_gap > F.col("_reached"))
-    return window.running_max(reached, F.when(opens, F.col(start)), "chain_start").drop("_reached")

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.functions.arrays import once
+from hitwatch.functions.arrays import let
 from hitwatch.functions.clock import HOUR, log_time, second_of, slot_of
 from hitwatch.functions.requests import total
 from hitwatch.operators.ordering import top_k
@@ -113,7 +113,7 @@ def busiest_disjoint_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -
             return F.when(free, F.array_append(chosen, window)).otherwise(chosen)
 
         after_clashes = F.coalesce(F.array_max(clashes(step["start"])) + seconds, step["start"])
-        return F.when(F.size(chosen) < k, once(after_clashes, add_if_free)).otherwise(chosen)
+        return F.when(F.size(chosen) < k, let(after_clashes, add_if_free)).otherwise(chosen)
 
     busiest_first = F.sort_array(F.flatten(F.collect_list("steps")))
     none = F.array().cast("array<struct<start: bigint, hits: bigint>>")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.requests import is_failed_login, network_of, total
-from hitwatch.operators.ordering import SlicedWindow, top_k, top_k_per_group
+from hitwatch.operators.ordering import top_k, top_k_per_group
+from hitwatch.operators.slices import SlicedWindow
 from hitwatch.sources.tables import materialize
 
 

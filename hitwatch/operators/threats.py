@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import HOUR, hour_of
 from hitwatch.operators.blocks import flag_blocked
-from hitwatch.operators.filters import failed_logins
 from hitwatch.operators.lockouts import (
     DEFAULT_POLICY,
     Policy,
@@ -16,8 +15,8 @@ from hitwatch.operators.lockouts import (
     lockouts_by_policy,
     login_attempts,
 )
-from hitwatch.operators.ordering import SlicedWindow
-from hitwatch.operators.windows import earliest_peak, hits_per_second, trailing_sums
+from hitwatch.operators.slices import SlicedWindow
+from hitwatch.operators.windows import earliest_peak, trailing_sums
 from hitwatch.sources.tables import materialize
 
 
@@ -54,7 +53,8 @@ def slow_guessing_hosts(
 
     `peak_failures` is the most that a host failed within `seconds`, first reached at `peak_ts`.
     """
-    per_second = hits_per_second(failed_logins(log), ["host"])
+    attempts = materialize(login_attempts(log))
+    per_second = attempts.where("failed").groupBy("host", "sec").agg(F.count("*").alias("hits"))
     guessers = (
         trailing_sums(per_second, "hits", {"recent": seconds}, ["host"])
         .groupBy("host")
@@ -65,7 +65,7 @@ def slow_guessing_hosts(
         )
         .where(F.col("peak_failures") >= min_failures)
     )
-    locked_out = lockout_candidates(login_attempts(log), [policy]).select("host").distinct()
+    locked_out = lockout_candidates(attempts, [policy]).select("host").distinct()
     return guessers.join(locked_out, "host", "left_anti")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.clock import day_of, second_of, slot_of
 from hitwatch.functions.requests import is_page_view, total
 from hitwatch.operators.graphs import page_rank
-from hitwatch.operators.ordering import SlicedWindow
+from hitwatch.operators.slices import SlicedWindow
 
 # A host that is silent for longer than this many seconds has left.
 SESSION_GAP = 1800
@@ -49,9 +49,9 @@ def page_moves(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often one page view of a host followed another within `gap` seconds: `from_page, to_page, moves`."""
     views = log.where(is_page_view()).select("host", second_of().alias("sec"), "seq", "resource")
     window = SlicedWindow.fit(views, ["host"], ["sec", "seq"])
-    before = F.get("before", 0)
+    before = F.col("before")
     return (
-        window.previous(views, F.struct("sec", "resource"), 1, "before")
+        window.previous(views, F.struct("sec", "resource"), ["before"])
         .where(F.col("sec") - before["sec"] <= gap)
         .groupBy(before["resource"].alias("from_page"), F.col("resource").alias("to_page"))
         .agg(F.count("*").alias("moves"))

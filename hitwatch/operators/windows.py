@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import HOUR, second_of, slot_of
-from hitwatch.operators.ordering import SlicedWindow
+from hitwatch.operators.slices import SlicedWindow
 
 # Seconds per stretch. It divides a day, so no stretch crosses midnight.
 STRETCH = 6 * HOUR

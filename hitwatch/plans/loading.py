@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.jobs import daily_reports, file_load, host_totals
-from hitwatch.jobs.ingest import store_access_log, stored_rejects, stored_requests
+from hitwatch.jobs.ingest import store_access_log, store_rejects, stored_rejects, stored_requests
 from hitwatch.operators import ingest
 from hitwatch.sources.deliveries import unpack_current_files
 from hitwatch.sources.feeds import in_arrival_order
@@ -24,12 +24,16 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the collected lines as typed requests by day, and return those."""
-    return stored_requests(spark, _ingest(spark, data_dir))
+    path = scratch_folder(spark, "access-log")
+    store_access_log(load_table(spark, data_dir, "log_lines"), path)
+    return stored_requests(spark, path)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the collected lines, and return the ones that went to quarantine with the reason."""
-    return stored_rejects(spark, _ingest(spark, data_dir))
+    """Quarantine the collected lines that cannot be parsed, and return them with the reason."""
+    path = scratch_folder(spark, "access-log")
+    store_rejects(load_table(spark, data_dir, "log_lines"), path)
+    return stored_rejects(spark, path)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +63,3 @@ def refresh_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for lines in in_arrival_order(load_table(spark, data_dir, "log_lines"), "received_at", RUNS):
         daily_reports.refresh_daily_reports(lines, store)
     return daily_reports.stored_daily_reports(spark, store)
-
-
-def _ingest(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_folder(spark, "access-log")
-    store_access_log(load_table(spark, data_dir, "log_lines"), path)
-    return path

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitwatch.jobs import ban_list, export
 from hitwatch.operators import bursts, campaigns, context, lockout_review, threats
@@ -24,12 +23,7 @@ def blocked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed logins that complete a burst, counted for the whole site and for each host."""
-    log = load_log(spark, data_dir)
-    site, host = (
-        bursts.failure_bursts(log, scope=scope).select(F.lit(scope).alias("scope"), "*")
-        for scope in ("site", "host")
-    )
-    return site.union(host)
+    return bursts.failure_bursts(load_log(spark, data_dir))
 
 
 def block_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

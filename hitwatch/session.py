@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,5 +39,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them have ended when this returns their results or raises the first one's error.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

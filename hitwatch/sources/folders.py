@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# How the entries that Spark makes in an output folder begin: parts, markers, staging and partitions.
+_SPARK_ENTRY = re.compile(r"\.?(?:part-|_|spark-staging-)|\w+=")
+
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of `path`, with the session's credentials, and the path as it expects it."""
@@ -54,13 +63,34 @@ def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the `column=value` folders directly below `folder`, which need not exist."""
-    file_system, location = _locate(spark, folder)
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly below a folder, which need not exist, or the name of a file."""
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` unless `path` is unused or holds nothing but the output of a Spark job.
+
+    Overwriting deletes whatever is there, so a mistyped or swapped path must not get that far.
+    """
+    foreign = [name for name in entry_names(spark, path) if not _SPARK_ENTRY.match(name)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {path}: {foreign[0]!r} is not the output of an earlier run")
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the `column=value` folders directly below `folder`, which need not exist."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in entry_names(spark, folder) if name.startswith(prefix)]
 
 
 def last_complete(spark: SparkSession, folder: str, column: str) -> int:
@@ -74,10 +104,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
+    return f"{_scratch_scope.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate tables of a block in a new folder, and remove that when the block ends.
+
+    DataFrames that were built in the block must not be used after it.
+    """
+    folder = scratch_folder(spark, "scope")
+    token = _scratch_scope.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.split("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="hitwatch-"))
-    return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hitwatch-"))
+    return context.getCheckpointDir()

@@ -28,6 +28,7 @@ def write_report(
 ) -> None:
     """Replace the report at `path` by one line per row: its `columns` joined by `sep`, without quoting."""
     line = F.concat_ws(sep, *(F.col(name).cast("string") for name in columns))
+    folders.check_replaceable(rows.sparkSession, path)
     _sorted(rows, order).select(line).write.mode("overwrite").text(path)
 
 
@@ -35,11 +36,14 @@ def write_raw_lines(
     requests: DataFrame, path: str, mode: str = "overwrite", order: Sequence[str] = TIME_ORDER
 ) -> None:
     """Write the original lines of requests. An empty `order` saves the sort; mode 'append' adds to a log."""
+    if mode == "overwrite":
+        folders.check_replaceable(requests.sparkSession, path)
     _sorted(requests, order).select("raw").write.mode(mode).text(path)
 
 
 def write_raw_lines_by_day(requests: DataFrame, path: str) -> None:
     """Replace everything at `path` by the original lines in time order, in one folder `day=...` per day."""
+    folders.check_replaceable(requests.sparkSession, path)
     _write_days(requests, path, "static")
 
 

@@ -64,6 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def overwrite_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a whole table."""
+    folders.check_replaceable(rows.sparkSession, path)
     _partitioned(rows, partition_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitwatch.functions.clock import HOUR, calendar_day, day_of, day_of_second, second_of, slot_of
 from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, lockouts_by_policy, login_attempts
-from hitwatch.operators.ordering import SlicedWindow
+from hitwatch.operators.slices import SlicedWindow
 from hitwatch.operators.periods import cut_spans, in_piece, with_slot
 from hitwatch.session import run_together
 from hitwatch.sources.tables import materialize

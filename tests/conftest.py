@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from hitwatch.operators.ordering import SLICE_ROWS_SETTING
+from hitwatch.operators.slices import SLICE_ROWS_SETTING
 from hitwatch.session import build_session
 from tests.support import settings
 
