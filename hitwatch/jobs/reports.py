@@ -7,6 +7,7 @@ Blocked requests still count in every other report.
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
@@ -25,7 +26,7 @@ from hitwatch.operators.peaks import (
 )
 from hitwatch.operators.rankings import resource_bandwidth, top_hosts, top_resources, top_resources_by_hits
 from hitwatch.session import run_together
-from hitwatch.sources.folders import scratch_folder
+from hitwatch.sources.folders import check_replaceable
 from hitwatch.sources.reports import read_reports, write_raw_lines, write_report
 from hitwatch.sources.tables import materialize, overwrite_table
 from hitwatch.sources.text import read_log_lines
@@ -93,12 +94,12 @@ def run_reports(
     * `resources`: the ten resources that use the most bandwidth
     * `blocked`: the lines that the login lockout would have blocked, in time order
 
-    Without a path for the `rejects`, they go to the shared checkpoint folder. Returns the lines as
-    written: `report, position, line`.
+    Without a path for the `rejects`, they go to a folder of that name beside `blocked`. Returns the
+    lines as written: `report, position, line`.
     """
     paths = {"hosts": hosts, "resources": resources, "hours": hours, "blocked": blocked}
-    lines = in_file_order(read_log_lines(spark, log_path))
-    return _write_reports(lines, STANDARD_REPORTS, paths, rejects or scratch_folder(spark, "rejects"))
+    rejects = rejects or posixpath.join(posixpath.dirname(blocked.rstrip("/")), "rejects")
+    return _write_reports(in_file_order(read_log_lines(spark, log_path)), STANDARD_REPORTS, paths, rejects)
 
 
 def run_trailing_reports(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
@@ -137,6 +138,8 @@ def _write_reports(
     lines: DataFrame, reports: Mapping[str, Report], paths: Mapping[str, str], rejects: str
 ) -> DataFrame:
     spark = lines.sparkSession
+    for path in (*paths.values(), rejects):
+        check_replaceable(spark, path)
     parsed = materialize(parse_lines(lines))
     log = accepted(parsed)
     writes = [partial(write, log, paths[name]) for name, write in reports.items()]

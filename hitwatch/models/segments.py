@@ -34,24 +34,25 @@ def cluster_hosts(log: DataFrame, segments: int = 5) -> DataFrame:
     hosts = materialize(host_figures(log))
     point = _standardised(hosts)
     # Many hosts have equal figures, so k-means runs on the distinct points, weighted.
-    distinct = materialize(hosts.groupBy(*FIGURES).count())
-    size = distinct.count()
-    if size < 2:
+    distinct = materialize(hosts.groupBy(point.alias("point")).count())
+    k = min(segments, distinct.count())
+    if k < 2:
         return hosts.withColumn("segment", F.lit(0))
 
-    points = distinct.select(point.alias("features"), "count")
+    points = distinct.select(array_to_vector(F.col("point")).alias("features"), "count")
+    # With fewer initial steps, MLlib may find fewer than k centres among few points, and then fails.
+    means = KMeans(k=k, initSteps=k - 1, maxIter=100, tol=1e-3, weightCol="count", predictionCol="segment")
     for seed in range(MAX_STARTS):
-        means = KMeans(k=segments, maxIter=100, tol=1e-3, seed=seed, weightCol="count", predictionCol="segment")
-        model = means.fit(points)
+        model = means.setSeed(seed).fit(points)
         # An unlucky start can leave a segment without any point.
-        if sum(map(bool, model.summary.clusterSizes)) == min(segments, size):
+        if all(model.summary.clusterSizes):
             break
-    return model.transform(hosts.withColumn("features", point)).drop("features")
+    return model.transform(hosts.withColumn("features", array_to_vector(point))).drop("features")
 
 
 def _standardised(hosts: DataFrame) -> Column:
-    """A host's figures as a vector with mean 0 and variance 1 in each, or 0 in one that never varies."""
+    """A host's figures as an array with mean 0 and variance 1 in each, or 0 in one that never varies."""
     logs = [F.log1p(name) for name in FIGURES]
-    moments = hosts.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
-    return array_to_vector(F.array(*scaled))
+    moments = hosts.agg(*(F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for x in logs)).first()
+    # Rounding can leave a constant with a tiny deviation, so it is the range that tells.
+    return F.array(*((x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(logs, moments)))

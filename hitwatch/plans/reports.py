@@ -12,9 +12,8 @@ from hitwatch.sources.tables import load_table
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the standard reports of the log files: top hosts, top resources, busiest hours, blocked lines."""
-    out_dir = scratch_folder(spark, "reports")
-    paths = reports.report_paths(out_dir)
-    return reports.run_reports(spark, _log_folder(spark, data_dir), **paths, rejects=f"{out_dir}/rejects")
+    paths = reports.report_paths(scratch_folder(spark, "reports"))
+    return reports.run_reports(spark, _log_folder(spark, data_dir), **paths)
 
 
 def run_trailing_reports(spark: SparkSession, data_dir: str) -> DataFrame:

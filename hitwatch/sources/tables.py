@@ -14,9 +14,15 @@ from hitwatch import schemas
 from hitwatch.sources import folders
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at `path`, as the one of `schemas.TABLES` called `name`."""
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(path).selectExpr(*schemas.column_names(schema))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `schemas.TABLES`, from `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitwatch.functions.clock import calendar_day
 from hitwatch.schemas import column_names
+from hitwatch.sources.folders import scratch_scope
 from hitwatch.sources.tables import overwrite_partitions, read_days, stored_days
 
 
@@ -26,13 +27,15 @@ def for_each_batch(
 
     With `every`, such as '30 seconds', the query keeps running; without, it ends when it has caught
     up. After a stop, Spark repeats the unfinished batch with the same rows and id, so `process` must
-    write in a way that can be repeated. It may read the batch any number of times.
+    write in a way that can be repeated. It may read the batch any number of times, and its
+    intermediate tables are removed when it returns.
     """
 
     def process_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            process(batch, batch_id)
+            with scratch_scope(batch.sparkSession):
+                process(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -3,17 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from hitwatch.operators.slices import SLICE_ROWS_SETTING
 from hitwatch.session import build_session
-from tests.support import settings
+from hitwatch.sources.tables import load_log
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The session is deliberately not on UTC: no result may depend on its time zone.
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "6g",
@@ -30,8 +31,21 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def any_slicing(request, spark):
-    """Run a test once with plain windows, and once with windows cut into slices of a few rows."""
-    with settings(spark, {SLICE_ROWS_SETTING: 2} if request.param == "sliced" else {}):
+@pytest.fixture(scope="session")
+def sample_log(spark, data_root):
+    """Two weeks of one site's requests."""
+    return load_log(spark, str(data_root / "sf0.1"))
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    """Take the code paths that are meant for large inputs."""
+    with settings(spark, AS_IF_HUGE):
+        yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request, spark):
+    """Run a test once on the code paths for small inputs, and once on those for large ones."""
+    with settings(spark, AS_IF_HUGE if request.param == "huge" else {}):
         yield

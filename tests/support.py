@@ -3,10 +3,15 @@
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 
 from hitwatch import schemas
+from hitwatch.operators.joins import FILTER_BYTES_SETTING
+from hitwatch.operators.slices import SLICE_ROWS_SETTING
+from hitwatch.sources.text import WHOLE_FILE_SETTING
 
 # Second 0 of the logs that tests build. It is the midnight between two months.
 ORIGIN = datetime(2025, 6, 1, tzinfo=timezone.utc)
@@ -15,6 +20,9 @@ MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 FAILURE = {"resource": "/login", "status": 401}
 SUCCESS = {"resource": "/login", "status": 200}
 
+# Settings under which a few rows are sliced, filtered and split like billions.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: 2, FILTER_BYTES_SETTING: 0, WHOLE_FILE_SETTING: 50}
+
 
 def at(second):
     """The time `second` seconds after `ORIGIN`; None stays None."""
@@ -35,14 +43,25 @@ def request(host, second, resource="/", status=200, size=100, tz="-0400"):
     return dict(zip(schemas.column_names(schemas.REQUEST_FIELDS), values))
 
 
+def timeline(text):
+    """Requests from words like `aF12`: a host, then F(ailed login), S(uccessful login) or G(et), then a second."""
+    kinds = {"F": FAILURE, "S": SUCCESS, "G": {}}
+    return [request(word[0], int(word[2:]), **kinds[word[1]]) for word in text.split()]
+
+
 def numbered(requests):
     """Give requests their place in the list as `seq`."""
     return [{"seq": seq, **row} for seq, row in enumerate(requests)]
 
 
+def log_values(requests):
+    """The tuples of a request log in which the requests arrived in the given order."""
+    return [tuple(row.values()) for row in numbered(requests)]
+
+
 def make_log(spark, requests):
-    """A request log in which the requests arrived in the given order."""
-    return make_table(spark, [tuple(row.values()) for row in numbered(requests)], schemas.ACCESS_LOG)
+    """That log as a DataFrame."""
+    return make_table(spark, log_values(requests), schemas.ACCESS_LOG)
 
 
 def make_table(spark, values, schema):
@@ -76,6 +95,11 @@ def rows(frame, *columns):
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def physical_plan(frame):
+    """What `explain` would print."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def text_lines(folder):
     """The lines of all part files below a folder, in name order."""
     text = b"".join(path.read_bytes() for path in sorted(Path(folder).rglob("part-*"))).decode()
@@ -83,6 +107,24 @@ def text_lines(folder):
     return text.split("\n")[:-1]
 
 
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+@contextmanager
+def stopping_at(module, function, path_part):
+    """Expect the block to crash when `module.function(rows, path, ...)` is to write a path with `path_part`."""
+    write = getattr(module, function)
+
+    def write_or_stop(frame, path, *args, **kwargs):
+        if path_part in path:
+            raise Stopped("made-up crash")
+        return write(frame, path, *args, **kwargs)
+
+    with patch.object(module, function, write_or_stop), pytest.raises(Exception, match="made-up crash"):
+        yield
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a block."""
