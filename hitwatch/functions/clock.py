@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ HOUR = 3600
 DAY = 86400
 MICROS = 1_000_000
 
+_EPOCH = date(1970, 1, 1)
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -43,8 +45,13 @@ def day_of_second(second: Column | str) -> Column:
 
 
 def calendar_day(second: int) -> date:
-    """The UTC day of an epoch second, as a Python date."""
-    return date(1970, 1, 1) + timedelta(days=second // DAY)
+    """The UTC day of an epoch second, as a Python date, or the nearest one that Python has."""
+    return date.fromordinal(min(max(_EPOCH.toordinal() + second // DAY, 1), date.max.toordinal()))
+
+
+def first_second(day: date) -> int:
+    """The epoch second at which a UTC day begins."""
+    return (day - _EPOCH).days * DAY
 
 
 def _time_of_day(second: Column | str) -> Column:

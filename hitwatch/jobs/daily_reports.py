@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hitwatch import schemas
 from hitwatch.functions.clock import day_of
-from hitwatch.operators.ingest import accepted, first_arrivals, parse_lines, rejected, without_sound_text
+from hitwatch.operators.ingest import accepted, parse_collected, rejected
 from hitwatch.operators.rankings import leaders
 from hitwatch.session import run_together
 from hitwatch.sources.tables import append_rows, materialize, overwrite_partitions, read_days, read_stored
@@ -29,8 +29,8 @@ _REQUESTS = "day date, seq bigint, host string, resource string, bytes bigint"
 def refresh_daily_reports(collected: DataFrame, store: str, k: int = 10) -> list[date]:
     """One run over collected `line_id, raw` lines. Returns the days whose rankings it replaced."""
     spark = collected.sparkSession
-    parsed = parse_lines(first_arrivals(collected)).withColumn("day", day_of())
-    parsed = materialize(without_sound_text(parsed, "day", "host", "resource", "bytes"))
+    parsed = parse_collected(collected, "host", "ts", "resource", "bytes")
+    parsed = materialize(parsed.withColumn("day", day_of()).drop("ts"))
     days = parsed.agg(F.collect_set("day")).first()[0]
 
     # A line that is sent again has the same time, so only these days can hold it already.

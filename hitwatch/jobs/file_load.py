@@ -1,14 +1,13 @@
 """Loading delivered log files run by run, where a file that comes again replaces its earlier rows.
 
-A store holds three tables, each divided by the run that added the rows:
+A store holds two tables, both divided by the run that added the rows:
 
-* `requests` and `rejects`: the lines of every file's current delivery
+* `lines`: every file's current delivery, in the parts `kind=requests` and `kind=rejects`
 * `ledger`: every delivery that a finished run has seen
 
-A run first writes all that it is going to change to `staged`, then overwrites the partitions concerned,
-and its part of the ledger last. If it stops in between, the next run repeats those writes from the
-staged copy, so no row is lost or doubled. Only partitions that hold a replaced file are rewritten.
-Runs on one store must not overlap.
+A run writes its own lines, and stages what is to remain of the earlier runs whose files it replaces.
+It then overwrites those runs, and adds to the ledger last. If it stops in between, the next run repeats
+the writes from the staged copy, so no row is lost or doubled. Runs on one store must not overlap.
 """
 
 from __future__ import annotations
@@ -19,23 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch import schemas
+from hitwatch.jobs.ingest import line_kind
 from hitwatch.operators.ingest import accepted, parse_lines, rejected
 from hitwatch.session import run_together
 from hitwatch.sources import folders
-from hitwatch.sources.deliveries import write_log_files
 from hitwatch.sources.tables import overwrite_table, read_stored
-from hitwatch.sources.text import read_log_lines
+from hitwatch.sources.text import content_lines
 
-_LEDGER = "file_id bigint, file_name string"
-_PLAN = f"{_LEDGER}, is_current boolean, replaces_run int"
-_STAGED_LINES = f"{schemas.FILE_REQUESTS}, reason string, run int"
+_LINES = f"{schemas.FILE_REQUESTS}, reason string, run int"
+_LEDGER = "file_id bigint, file_name string, run int"
+_PLAN = "file_id bigint, file_name string, is_current boolean, replaces_run int"
 
 
 def load_deliveries(deliveries: DataFrame, store: str) -> None:
     """One run: load those `file_id, file_name, content` rows that no earlier run has seen."""
     spark = deliveries.sparkSession
     run = _finished_runs(spark, store)
-    if folders.is_complete(spark, f"{_staged(store, run)}/lines"):
+    if folders.is_complete(spark, f"{_staged(store, run)}/kept"):
         _publish(spark, store, run)
         run += 1
     if _stage(deliveries, store, run):
@@ -44,31 +43,28 @@ def load_deliveries(deliveries: DataFrame, store: str) -> None:
 
 def loaded_requests(spark: SparkSession, store: str) -> DataFrame:
     """The stored requests, with their `file_name`, `line_no` and `run`."""
-    return read_stored(spark, f"{store}/requests", f"{schemas.FILE_REQUESTS}, run int")
+    return accepted(_finished(spark, store, "lines", _LINES))
 
 
 def loaded_rejects(spark: SparkSession, store: str) -> DataFrame:
     """The quarantined lines: `file_name, line_no, raw, reason, run`."""
-    return read_stored(spark, f"{store}/rejects", f"{schemas.FILE_REJECTS}, run int")
+    return rejected(_finished(spark, store, "lines", _LINES))
 
 
 def loaded_files(spark: SparkSession, store: str) -> DataFrame:
     """What is stored of each file: `file_name, file_id, requests, rejected, total_bytes, first_ts, last_ts`."""
-    requests = loaded_requests(spark, store).groupBy("file_name")
-    requests = requests.agg(
-        F.count("*").alias("requests"),
-        F.sum("bytes").alias("total_bytes"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
-    rejects = loaded_rejects(spark, store).groupBy("file_name").agg(F.count("*").alias("rejected"))
-    return (
-        _current_deliveries(_ledger(spark, store))
-        .join(requests, "file_name", "left")
-        .join(rejects, "file_name", "left")
-        .select("file_name", "file_id", "requests", "rejected", "total_bytes", "first_ts", "last_ts")
-        .fillna(0)
+    totals = (
+        _finished(spark, store, "lines", _LINES)
+        .groupBy("file_name")
+        .agg(
+            F.count("ts").alias("requests"),
+            F.count("reason").alias("rejected"),
+            F.sum(F.when(F.isnull("reason"), F.col("bytes"))).alias("total_bytes"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
+    return _current_deliveries(spark, store).drop("run").join(totals, "file_name", "left").fillna(0)
 
 
 def _staged(store: str, run: int) -> str:
@@ -79,60 +75,59 @@ def _finished_runs(spark: SparkSession, store: str) -> int:
     return folders.last_complete(spark, f"{store}/ledger", "run") + 1
 
 
-def _ledger(spark: SparkSession, store: str) -> DataFrame:
-    entries = read_stored(spark, f"{store}/ledger", f"{_LEDGER}, run int")
-    return entries.where(F.col("run") < _finished_runs(spark, store))
-
+def _finished(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+    return read_stored(spark, f"{store}/{table}", schema).where(F.col("run") < _finished_runs(spark, store))
 
-def _current_deliveries(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("file_name").agg(F.max("file_id").alias("file_id"), F.max_by("run", "file_id").alias("run"))
 
-
-def _read_plan(spark: SparkSession, store: str, run: int) -> tuple[DataFrame, list[int]]:
-    """A run's new deliveries, and the earlier runs that hold files which they replace."""
-    plan = read_stored(spark, f"{_staged(store, run)}/plan", _PLAN)
-    return plan, plan.agg(F.collect_set("replaces_run")).first()[0]
+def _current_deliveries(spark: SparkSession, store: str) -> DataFrame:
+    names = _finished(spark, store, "ledger", _LEDGER).groupBy("file_name")
+    return names.agg(F.max("file_id").alias("file_id"), F.max_by("run", "file_id").alias("run"))
 
 
-def _stage(deliveries: DataFrame, store: str, run: int) -> bool:
-    """Write the new contents of every partition that the run changes. False if nothing is new."""
+def _plan(deliveries: DataFrame, store: str) -> DataFrame:
+    """The new deliveries, with whether each is its file's current one, and which run holds the one before."""
     spark = deliveries.sparkSession
-    ledger = _ledger(spark, store)
+    ledger = _finished(spark, store, "ledger", _LEDGER)
     unseen = deliveries.select("file_id", "file_name").join(ledger, "file_id", "left_anti")
-    stored = _current_deliveries(ledger).withColumnRenamed("file_id", "stored_id")
-    planned = (
+    stored = _current_deliveries(spark, store).withColumnRenamed("file_id", "stored_id")
+    return (
         unseen.join(unseen.groupBy("file_name").agg(F.max("file_id").alias("newest_id")), "file_name")
         .join(stored, "file_name", "left")
         .withColumn("is_current", F.col("file_id") == F.greatest("newest_id", "stored_id"))
         .selectExpr("file_id", "file_name", "is_current", "if(is_current, run, NULL) AS replaces_run")
     )
-    overwrite_table(planned, f"{_staged(store, run)}/plan")
-    plan, rewritten_runs = _read_plan(spark, store, run)
+
+
+def _rewritten_runs(plan: DataFrame) -> list[int]:
+    return plan.agg(F.collect_set("replaces_run")).first()[0]
+
+
+def _stage(deliveries: DataFrame, store: str, run: int) -> bool:
+    """Write all that a run needs without changing what readers see. False if nothing is new."""
+    spark, staged = deliveries.sparkSession, _staged(store, run)
+    overwrite_table(_plan(deliveries, store), f"{staged}/plan")
+    plan = read_stored(spark, f"{staged}/plan", _PLAN)
     if plan.isEmpty():
         return False
 
     current = plan.where("is_current")
-    unpacked = folders.scratch_folder(spark, "deliveries")
-    write_log_files(deliveries.join(current, "file_id", "left_semi"), unpacked)
-    new_lines = parse_lines(read_log_lines(spark, unpacked)).withColumn("run", F.lit(run))
-    kept_lines = (
-        loaded_requests(spark, store)
-        .unionByName(loaded_rejects(spark, store), allowMissingColumns=True)
-        .where(F.col("run").isin(rewritten_runs))
-        .join(current, "file_name", "left_anti")
-    )
-    overwrite_table(new_lines.unionByName(kept_lines), f"{_staged(store, run)}/lines")
+    # Parsing costs far more than the shuffle that shares a large file's lines among the tasks.
+    new_lines = content_lines(deliveries.join(current, "file_id", "left_semi")).hint("rebalance")
+    _write_lines(parse_lines(new_lines), store, run)
+
+    rewritten = _finished(spark, store, "lines", _LINES).where(F.col("run").isin(_rewritten_runs(plan)))
+    overwrite_table(rewritten.join(current, "file_name", "left_anti"), f"{staged}/kept")
     return True
 
 
 def _publish(spark: SparkSession, store: str, run: int) -> None:
-    plan, rewritten_runs = _read_plan(spark, store, run)
-    lines = read_stored(spark, f"{_staged(store, run)}/lines", _STAGED_LINES)
-    # Each partition is overwritten by its path, so that one which has lost all its rows is emptied too.
-    writes = [
-        partial(overwrite_table, rows.where(F.col("run") == part).drop("run"), f"{store}/{table}/run={part}")
-        for table, rows in (("requests", accepted(lines)), ("rejects", rejected(lines)))
-        for part in (*rewritten_runs, run)
-    ]
-    run_together(spark, *writes)
+    plan = read_stored(spark, f"{_staged(store, run)}/plan", _PLAN)
+    kept = read_stored(spark, f"{_staged(store, run)}/kept", _LINES)
+    rewrites = [partial(_write_lines, kept.where(F.col("run") == old), store, old) for old in _rewritten_runs(plan)]
+    run_together(spark, *rewrites)
     overwrite_table(plan.select("file_id", "file_name"), f"{store}/ledger/run={run}")
+
+
+def _write_lines(lines: DataFrame, store: str, run: int) -> None:
+    # A run is overwritten by its path, so that one which has lost all its rows is emptied too.
+    overwrite_table(lines.drop("run").withColumn("kind", line_kind()), f"{store}/lines/run={run}", "kind", gather=False)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch.functions.requests import total
-from hitwatch.operators.ingest import accepted, first_arrivals, parse_lines, rejected, without_sound_text
+from hitwatch.operators.ingest import accepted, parse_collected, rejected
 from hitwatch.session import run_together
 from hitwatch.sources.tables import Snapshots, materialize, overwrite_table, read_stored
 
@@ -33,8 +33,8 @@ def merge_host_totals(collected: DataFrame, store: str) -> None:
     totals = _totals(spark, store)
     version = totals.latest()
     merged = read_stored(spark, f"{store}/merged_lines", "seq bigint, version int")
-    unseen = first_arrivals(collected).join(merged.where(F.col("version") <= version), "seq", "left_anti")
-    parsed = materialize(without_sound_text(parse_lines(unseen), "host", "ts", "bytes"))
+    parsed = parse_collected(collected, "host", "ts", "bytes")
+    parsed = materialize(parsed.join(merged.where(F.col("version") <= version), "seq", "left_anti"))
     if parsed.isEmpty():
         return
     run_together(

@@ -6,7 +6,7 @@ Both are written in one pass, as the two parts of a folder: `kind=requests`, div
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch import schemas
@@ -17,10 +17,14 @@ from hitwatch.sources.tables import overwrite_table, read_stored
 PARTITIONS = ("kind", "day")
 
 
+def line_kind() -> Column:
+    """Whether a row of `parse_lines` is stored among the 'requests' or the 'rejects'."""
+    return F.when(F.isnull("reason"), "requests").otherwise("rejects")
+
+
 def with_partitions(parsed: DataFrame) -> DataFrame:
     """Add the `PARTITIONS` under which the rows of `parse_lines` are stored."""
-    kind = F.when(F.isnull("reason"), "requests").otherwise("rejects")
-    return parsed.withColumns({"kind": kind, "day": day_of()})
+    return parsed.withColumns({"kind": line_kind(), "day": day_of()})
 
 
 def store_access_log(collected: DataFrame, path: str) -> None:

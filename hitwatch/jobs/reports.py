@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitwatch.functions.clock import iso_time, second_of
 from hitwatch.operators.bursts import burst_blocked_requests
 from hitwatch.operators.hourly import top_bandwidth_hours
-from hitwatch.operators.ingest import accepted, first_arrivals, in_file_order, parse_lines, rejected
+from hitwatch.operators.ingest import accepted, in_file_order, parse_collected, parse_lines, rejected
 from hitwatch.operators.lockouts import blocked_requests
 from hitwatch.operators.peaks import (
     busiest_requests,
@@ -99,12 +99,12 @@ def run_reports(
     """
     paths = {"hosts": hosts, "resources": resources, "hours": hours, "blocked": blocked}
     rejects = rejects or posixpath.join(posixpath.dirname(blocked.rstrip("/")), "rejects")
-    return _write_reports(in_file_order(read_log_lines(spark, log_path)), STANDARD_REPORTS, paths, rejects)
+    return _write_reports(_parse_files(spark, log_path), STANDARD_REPORTS, paths, rejects)
 
 
 def run_trailing_reports(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
     """Like `run_reports`, with windows that end at a request and with the site-wide burst rule."""
-    return _write_to_folder(in_file_order(read_log_lines(spark, log_path)), TRAILING_REPORTS, out_dir)
+    return _write_to_folder(_parse_files(spark, log_path), TRAILING_REPORTS, out_dir)
 
 
 def run_variant_reports(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def run_variant_reports(spark: SparkSession, log_path: str, out_dir: str) -> Dat
 
     Blocked lines are left unsorted, so their `position` is null.
     """
-    written = _write_to_folder(in_file_order(read_log_lines(spark, log_path)), VARIANT_REPORTS, out_dir)
+    written = _write_to_folder(_parse_files(spark, log_path), VARIANT_REPORTS, out_dir)
     return written.selectExpr("report", "if(report = 'blocked', NULL, position) AS position", "line")
 
 
@@ -121,7 +121,8 @@ def run_bandwidth_reports(collected: DataFrame, out_dir: str) -> DataFrame:
 
     Returns them as written: `report, position, item, amount`.
     """
-    written = _write_to_folder(first_arrivals(collected), BANDWIDTH_REPORTS, out_dir)
+    parsed = parse_collected(collected, "ts", "time_label", "resource", "bytes")
+    written = _write_to_folder(parsed, BANDWIDTH_REPORTS, out_dir)
     return written.selectExpr(
         "report",
         "position",
@@ -130,17 +131,21 @@ def run_bandwidth_reports(collected: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def _write_to_folder(lines: DataFrame, reports: Mapping[str, Report], out_dir: str) -> DataFrame:
-    return _write_reports(lines, reports, report_paths(out_dir, reports), f"{out_dir}/rejects")
+def _parse_files(spark: SparkSession, log_path: str) -> DataFrame:
+    return parse_lines(in_file_order(read_log_lines(spark, log_path)))
+
+
+def _write_to_folder(parsed: DataFrame, reports: Mapping[str, Report], out_dir: str) -> DataFrame:
+    return _write_reports(parsed, reports, report_paths(out_dir, reports), f"{out_dir}/rejects")
 
 
 def _write_reports(
-    lines: DataFrame, reports: Mapping[str, Report], paths: Mapping[str, str], rejects: str
+    parsed: DataFrame, reports: Mapping[str, Report], paths: Mapping[str, str], rejects: str
 ) -> DataFrame:
-    spark = lines.sparkSession
+    spark = parsed.sparkSession
     for path in (*paths.values(), rejects):
         check_replaceable(spark, path)
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(parsed)
     log = accepted(parsed)
     writes = [partial(write, log, paths[name]) for name, write in reports.items()]
     run_together(spark, *writes, partial(overwrite_table, rejected(parsed), rejects))

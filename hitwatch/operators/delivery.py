@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.functions.clock import second_of, slot_of
+from hitwatch.functions.clock import day_of, second_of, slot_of
+from hitwatch.operators.ingest import accepted, parse_lines
 from hitwatch.operators.slices import SlicedWindow
 from hitwatch.sources.tables import materialize
 
@@ -32,3 +33,24 @@ def late_arrivals(log: DataFrame, later_than: int = 60) -> DataFrame:
     reached = SlicedWindow.fit(log, [], ["seq"]).running_max(log, second_of(), "reached")
     late = reached.select("seq", "host", "ts", (F.col("reached") - second_of()).alias("late_seconds"))
     return late.where(F.col("late_seconds") > later_than)
+
+
+def delivery_lag(collected: DataFrame, later_than: int = 60) -> DataFrame:
+    """How long each server's requests took to reach the collector, by the day on which they did.
+
+    Returns `server, day, requests, late, min_lag_seconds, max_lag_seconds`. `late` counts lags of over
+    `later_than` seconds, and a negative lag shows a server whose clock runs ahead.
+    """
+    lag = second_of("received_at") - second_of()
+    requests = accepted(parse_lines(collected))
+    return (
+        requests.select("line_id", "server", day_of("received_at").alias("day"), lag.alias("lag"))
+        .distinct()
+        .groupBy("server", "day")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("lag") > later_than).alias("late"),
+            F.min("lag").alias("min_lag_seconds"),
+            F.max("lag").alias("max_lag_seconds"),
+        )
+    )

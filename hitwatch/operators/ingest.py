@@ -50,11 +50,6 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).drop(*_TYPED_COLUMNS)
 
 
-def without_sound_text(parsed: DataFrame, *columns: str) -> DataFrame:
-    """Narrow the rows of `parse_lines` to `seq`, `columns`, and the text of the rejects only."""
-    return parsed.select("seq", *columns, F.when(F.isnotnull("reason"), F.col("raw")).alias("raw"), "reason")
-
-
 def ingest_access_log(lines: DataFrame) -> DataFrame:
     """The request log held by `seq, raw` lines."""
     return accepted(parse_lines(lines))
@@ -70,6 +65,15 @@ def first_arrivals(collected: DataFrame) -> DataFrame:
     return collected.select(F.col("line_id").alias("seq"), "raw").distinct()
 
 
+def parse_collected(collected: DataFrame, *columns: str) -> DataFrame:
+    """`parse_lines` of the `first_arrivals`, for a job that needs just a few of the typed `columns`.
+
+    Returns `seq, *columns, raw, reason`, where only rejects keep their text, so no other is shuffled.
+    """
+    parsed = parse_lines(collected.select(F.col("line_id").alias("seq"), "raw"))
+    return parsed.selectExpr("seq", *columns, "if(reason IS NULL, NULL, raw) AS raw", "reason").distinct()
+
+
 def in_file_order(numbered: DataFrame) -> DataFrame:
     """`seq, raw` lines from `file_name, line_no, raw`: files arrive in the order of their names."""
     return numbered.select(F.struct("file_name", "line_no").alias("seq"), "raw")
@@ -82,17 +86,22 @@ def ingest_audit(collected: DataFrame, usual_offset: str = USUAL_OFFSET) -> Data
     `received = resent + parsed + rejected`. The last two count parsed lines that have no size, and
     parsed lines with another offset than the usual one.
     """
-    lines = collected.groupBy("line_id", "server", day_of("received_at").alias("day"), "raw").count()
     sound = F.isnull("reason")
+    outcomes = {
+        "parsed": sound,
+        "rejected": ~sound,
+        "no_bytes": sound & F.isnull("bytes"),
+        "odd_offsets": sound & (F.col("tz") != usual_offset),
+    }
     return (
-        parse_lines(lines)
+        parse_lines(collected)
+        .withColumns(outcomes)
+        .groupBy("line_id", "server", day_of("received_at").alias("day"), *outcomes)
+        .count()
         .groupBy("server", "day")
         .agg(
             F.sum("count").alias("received"),
             (F.sum("count") - F.count("*")).alias("resent"),
-            F.count_if(sound).alias("parsed"),
-            F.count("reason").alias("rejected"),
-            F.count_if(sound & F.isnull("bytes")).alias("no_bytes"),
-            F.count_if(sound & (F.col("tz") != usual_offset)).alias("odd_offsets"),
+            *(F.count_if(outcome).alias(outcome) for outcome in outcomes),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import let
@@ -13,7 +13,7 @@ from hitwatch.functions.clock import HOUR, log_time, second_of, slot_of
 from hitwatch.functions.requests import total
 from hitwatch.operators.ordering import top_k
 from hitwatch.operators.rankings import leaders
-from hitwatch.operators.windows import forward_steps, hits_per_second, log_steps, rolling_hits, trailing_sums
+from hitwatch.operators.windows import forward_steps, hits_per_second, log_steps, trailing_sums
 
 
 def busiest_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFrame:
@@ -87,7 +87,12 @@ def busiest_requests(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFr
 
     Unlike in `busiest_trailing_windows`, one second can appear several times.
     """
-    rolling = rolling_hits(log, seconds).select("time_label", "seq", "hits")
+    # Within a second each request has one hit more than the one before, so only the last k can win.
+    from_end = F.row_number().over(Window.partitionBy("sec").orderBy(F.desc("seq")))
+    requests = log.select(second_of().alias("sec"), "seq", "time_label")
+    contenders = requests.withColumn("from_end", from_end).where(F.col("from_end") <= k)
+    totals = trailing_sums(hits_per_second(log), "hits", {"total": seconds})
+    rolling = contenders.join(totals, "sec").selectExpr("time_label", "seq", "total - from_end + 1 AS hits")
     return top_k(rolling, "hits", ["time_label", "seq"], k).drop("seq")
 
 

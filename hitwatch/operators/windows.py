@@ -116,6 +116,15 @@ def rolling_bytes(log: DataFrame, seconds: int = HOUR) -> DataFrame:
     return rolling_sum(log, F.col("bytes"), seconds, "total_bytes")
 
 
+def rate_limited_requests(log: DataFrame, limit: int = 10, seconds: int = 20) -> DataFrame:
+    """The requests that exceed `limit` requests of their host in `seconds`: `seq, host, ts, hits`.
+
+    As in most sliding-window limiters, a refused request still counts, so a host must slow down to get in.
+    """
+    counted = rolling_sum(log.select("seq", "host", "ts"), F.lit(1), seconds, "hits", ["host"])
+    return counted.where(F.col("hits") > limit)
+
+
 def earliest_peak(measure: str) -> Column:
     """Aggregate: the time of the earliest `sec` at which `measure` is greatest."""
     return F.timestamp_seconds(F.min(F.struct(F.negative(measure), "sec"))["sec"])

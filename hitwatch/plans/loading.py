@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.jobs import daily_reports, file_load, host_totals
 from hitwatch.jobs.ingest import store_access_log, store_rejects, stored_rejects, stored_requests
-from hitwatch.operators import ingest
+from hitwatch.operators import delivery, ingest
 from hitwatch.sources.deliveries import unpack_current_files
 from hitwatch.sources.feeds import in_arrival_order
 from hitwatch.sources.folders import scratch_folder
@@ -41,6 +41,11 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_audit(load_table(spark, data_dir, "log_lines"))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each server's lines were behind, or ahead, when they reached the collector."""
+    return delivery.delivery_lag(load_table(spark, data_dir, "log_lines"))
+
+
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files in several runs, and return what is stored of each in the end."""
     store = scratch_folder(spark, "file-load")

@@ -62,6 +62,13 @@ SELECT server, timezone('UTC', received_at)::DATE AS day, sum(sent)::BIGINT AS r
 FROM {_PARSED_LINES} GROUP BY ALL
 """
 
+DELIVERY_LAG = f"""
+SELECT server, timezone('UTC', received_at)::DATE AS day, count(*) AS requests, count(*) FILTER (lag > 60) AS late,
+       min(lag) AS min_lag_seconds, max(lag) AS max_lag_seconds
+FROM (SELECT *, (floor(epoch(received_at)) - epoch(ts))::BIGINT AS lag FROM {_PARSED_LINES} WHERE reason IS NULL)
+GROUP BY ALL
+"""
+
 LOADED_FILES = f"""
 SELECT file_name, file_id, count(ts) AS requests, count(reason) AS rejected,
        coalesce(sum(bytes) FILTER (reason IS NULL), 0)::BIGINT AS total_bytes, min(ts) AS first_ts, max(ts) AS last_ts

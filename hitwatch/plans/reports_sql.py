@@ -30,15 +30,7 @@ TRAILING_REPORTS = _four_reports(
     "row_number() OVER (ORDER BY ts, raw)",
 )
 
-VARIANT_REPORTS = _four_reports(
-    _FILE_LOG,
-    rankings_sql.top_ten(
-        f"SELECT seq, time_label, hits FROM ({traffic_sql.ROLLING_HITS}) JOIN access_log USING (seq)",
-        "hits DESC, time_label, seq",
-    ),
-    security_sql.BURST_BLOCKED_REQUESTS,
-    "NULL",
-)
+VARIANT_REPORTS = _four_reports(_FILE_LOG, traffic_sql.BUSIEST_REQUESTS, security_sql.BURST_BLOCKED_REQUESTS, "NULL")
 
 BANDWIDTH_REPORTS = f"""
 WITH access_log AS MATERIALIZED ({loading_sql.PARSED_REQUESTS})

@@ -169,6 +169,15 @@ SELECT host, min(block_start) AS block_start, if(count(block_end) = count(*), ma
 FROM numbered GROUP BY host, n
 """
 
+BAN_REVIEW = """
+SELECT ban_id, host,
+       CASE WHEN host IS NULL THEN 'no host' WHEN block_start IS NULL THEN 'no start'
+            WHEN block_end < block_start THEN 'ends before it starts' END AS problem,
+       (SELECT count(*) FROM access_log request
+        WHERE request.host = ban.host AND ts BETWEEN block_start AND coalesce(block_end, 'infinity')) AS hits
+FROM host_bans ban
+"""
+
 SUSPECTED_BREAK_INS = f"""
 WITH attempts AS (
     SELECT *, count(*) FILTER (status = 200) OVER earlier AS run

@@ -18,6 +18,11 @@ def busiest_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.busiest_trailing_windows(load_log(spark, data_dir))
 
 
+def busiest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten requests that met the most load in the hour up to them."""
+    return peaks.busiest_requests(load_log(spark, data_dir))
+
+
 def busiest_disjoint_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten separate peaks: the busiest hours that do not overlap."""
     return peaks.busiest_disjoint_windows(load_log(spark, data_dir))
@@ -73,6 +78,11 @@ def host_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.host_peak_rates(load_log(spark, data_dir))
 
 
+def rate_limited_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that a limit of ten per host in 20 seconds would have refused."""
+    return windows.rate_limited_requests(load_log(spark, data_dir))
+
+
 def traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over five minutes, which suggest an outage or a lost file."""
     return delivery.traffic_gaps(load_log(spark, data_dir))

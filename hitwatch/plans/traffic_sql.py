@@ -105,6 +105,12 @@ ROLLING_HITS = f"SELECT seq, ts, {rolling('1', 3600)} AS hits FROM {TIMED_LOG}"
 
 ROLLING_BYTES = f"SELECT seq, ts, {rolling('bytes', 3600)} AS total_bytes FROM {TIMED_LOG}"
 
+_LOADS = f"SELECT seq, time_label, hits FROM ({ROLLING_HITS}) JOIN access_log USING (seq)"
+
+BUSIEST_REQUESTS = f"SELECT rank, time_label, hits FROM ({top_ten(_LOADS, 'hits DESC, time_label, seq')})"
+
+RATE_LIMITED_REQUESTS = f"SELECT seq, host, ts, {rolling('1', 20, 'host')} AS hits FROM {TIMED_LOG} QUALIFY hits > 10"
+
 HOST_PEAK_RATES = f"""
 WITH rates AS (
     SELECT host, ts, count(*) OVER (PARTITION BY host ORDER BY sec RANGE 19 PRECEDING) AS burst,

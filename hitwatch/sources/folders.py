@@ -77,6 +77,17 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches nothing but `path`."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below `folder` that match a glob pattern."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise `FileExistsError` unless `path` is unused or holds nothing but the output of a Spark job.
 

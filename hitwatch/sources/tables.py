@@ -68,10 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def overwrite_table(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace a whole table."""
+def overwrite_table(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
+    """Replace a whole table. Without `gather` nothing is shuffled, and each task writes a file per partition."""
     folders.check_replaceable(rows.sparkSession, path)
-    _partitioned(rows, partition_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    writer = _partitioned(rows, partition_by) if gather else rows.write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -57,19 +57,19 @@ def names_below(spark: SparkSession, path: str) -> Callable[[Column], Column]:
 
 def file_lines(files: DataFrame, name_of: Callable[[Column], Column], encoding: str) -> DataFrame:
     """Cut files into `file_name, line_no, raw`, where `name_of` turns a full path into the `file_name`."""
-    text = F.decode("content", BYTE_ENCODING)
-    whole = files.where("NOT in_splits").select(name_of(F.col("path")).alias("file_name"), text.alias("text"))
-    # The last piece is what follows the last line end, and is only a line if there is anything.
-    pieces = whole.select("file_name", F.split("text", r"\r\n?|\n").alias("pieces"))
-    lines = pieces.selectExpr(
-        "file_name", "posexplode(slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')))"
-    ).selectExpr("file_name", "pos + 1L AS line_no", "col AS line")
-
+    lines = content_lines(files.where("NOT in_splits").withColumn("file_name", name_of(F.col("path"))), encoding)
     # Spark plans a scan from a list of all its files, so this part of that list is no new limit.
     large = [row.path for row in files.where("in_splits").select("path").collect()]
-    if large:
-        lines = lines.union(_lines_in_splits(files.sparkSession, large, name_of))
-    return lines.select("file_name", "line_no", decode_line(F.col("line"), encoding).alias("raw"))
+    return lines.union(_lines_in_splits(files.sparkSession, large, name_of, encoding)) if large else lines
+
+
+def content_lines(files: DataFrame, encoding: str = LOG_ENCODING) -> DataFrame:
+    """Cut `file_name, content` rows, each with the bytes of a whole file, into `file_name, line_no, raw`."""
+    pieces = files.select("file_name", F.split(F.decode("content", BYTE_ENCODING), r"\r\n?|\n").alias("pieces"))
+    # The last piece is what follows the last line end, and is only a line if there is anything.
+    line_count = "size(pieces) - int(element_at(pieces, -1) = '')"
+    lines = pieces.selectExpr("file_name", f"posexplode(slice(pieces, 1, {line_count}))")
+    return lines.select("file_name", F.expr("pos + 1L AS line_no"), decode_line(F.col("col"), encoding).alias("raw"))
 
 
 def _file_rows(files: DataFrame) -> DataFrame:
@@ -80,10 +80,11 @@ def _file_rows(files: DataFrame) -> DataFrame:
     return whole.union(files.where(in_splits).selectExpr("path", "binary(NULL)", "true"))
 
 
-def _lines_in_splits(spark: SparkSession, paths: list[str], name_of: Callable[[Column], Column]) -> DataFrame:
-    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+def _lines_in_splits(
+    spark: SparkSession, paths: list[str], name_of: Callable[[Column], Column], encoding: str
+) -> DataFrame:
     # Both passes read the same splits in the same tasks, so a line has the same id in each.
-    scanned = spark.read.text(literal_paths, recursiveFileLookup=True).selectExpr(
+    scanned = spark.read.text(list(map(folders.literal, paths)), recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS id",
@@ -100,7 +101,8 @@ def _lines_in_splits(spark: SparkSession, paths: list[str], name_of: Callable[[C
     )
     line_no = F.col("id") + F.col("shift")
     line = F.concat_ws("", F.when(line_no == 1, F.col("mark")), F.decode(F.expr("binary(value)"), BYTE_ENCODING))
-    return scanned.join(materialize(splits), ["uri", "split"]).select("file_name", line_no, line)
+    lines = scanned.join(materialize(splits), ["uri", "split"]).withColumn("line", line)
+    return lines.select("file_name", line_no, decode_line(F.col("line"), encoding))
 
 
 def _byte_order_marks(spark: SparkSession, paths: list[str]) -> DataFrame:

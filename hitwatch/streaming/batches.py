@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitwatch.functions.clock import calendar_day
 from hitwatch.schemas import column_names
-from hitwatch.sources.folders import scratch_scope
+from hitwatch.sources import folders
 from hitwatch.sources.tables import overwrite_partitions, read_days, stored_days
 
 
@@ -22,26 +22,26 @@ def for_each_batch(
     out_dir: str,
     every: str | None = None,
     mode: str = "append",
+    cache: bool = False,
 ) -> StreamingQuery:
     """Start calling `process(batch, batch_id)`, with the stream's checkpoint in `out_dir`.
 
     With `every`, such as '30 seconds', the query keeps running; without, it ends when it has caught
     up. After a stop, Spark repeats the unfinished batch with the same rows and id, so `process` must
-    write in a way that can be repeated. It may read the batch any number of times, and its
-    intermediate tables are removed when it returns.
+    write in a way that can be repeated. Its intermediate tables are removed when it returns, and with
+    `cache` the batch is computed only once however often it is read.
     """
 
-    def process_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def process_in_scope(batch: DataFrame, batch_id: int) -> None:
         try:
-            with scratch_scope(batch.sparkSession):
-                process(batch, batch_id)
+            with folders.scratch_scope(batch.sparkSession):
+                process(batch.persist() if cache else batch, batch_id)
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).foreachBatch(process_cached).start()
+    return writer.trigger(**trigger).foreachBatch(process_in_scope).start()
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,12 @@ class BatchLog:
     path: str
     schema: str
 
-    def write(self, rows: DataFrame, day: Column, batch_id: int) -> None:
-        """Store the rows of one batch."""
+    def write(self, rows: DataFrame, day: Column, batch_id: int) -> list[date]:
+        """Store the rows of one batch, and return the days that they fall on."""
         placed = rows.select(*column_names(self.schema), day.alias("day"), F.lit(batch_id).alias("batch"))
         overwrite_partitions(placed, self.path, "day", "batch")
+        written = folders.matching(self.spark, self.path, f"day=*/batch={batch_id}")
+        return [date.fromisoformat(path.split("/")[-2].removeprefix("day=")) for path in written]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days, each with its `batch`."""

@@ -33,7 +33,7 @@ def stream_access_log(
         parsed = with_partitions(parse_lines(file_lines(files, name_of, encoding)))
         overwrite_partitions(parsed.withColumn("batch", F.lit(batch_id)), f"{out_dir}/log", *PARTITIONS, "batch")
 
-    return for_each_batch(watch_files(spark, folder, files_per_batch), store, out_dir, every)
+    return for_each_batch(watch_files(spark, folder, files_per_batch), store, out_dir, every, cache=True)
 
 
 def streamed_requests(spark: SparkSession, out_dir: str) -> DataFrame:

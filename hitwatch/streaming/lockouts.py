@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitwatch.functions.clock import HOUR, calendar_day, day_of, day_of_second, second_of, slot_of
+from hitwatch.functions.clock import HOUR, calendar_day, day_of, day_of_second, first_second, second_of, slot_of
+from hitwatch.operators.joins import Lookup
 from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, lockouts_by_policy, login_attempts
-from hitwatch.operators.slices import SlicedWindow
 from hitwatch.operators.periods import cut_spans, in_piece, with_slot
+from hitwatch.operators.slices import SlicedWindow
 from hitwatch.session import run_together
 from hitwatch.sources.tables import materialize
 from hitwatch.streaming.batches import BatchLog, for_each_batch
@@ -56,7 +57,7 @@ def stream_lockout_alerts(
         found = _lockouts_after(running, recent.join(batch.select("host").distinct(), "host"), policy)
         alerts.write(found, day_of("trigger_ts"), batch_id)
 
-    return for_each_batch(login_attempts(requests), alert, out_dir, every)
+    return for_each_batch(login_attempts(requests), alert, out_dir, every, cache=True)
 
 
 def stored_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -97,44 +98,41 @@ class BlockedLog:
 
     def add(self, requests: DataFrame, batch_id: int) -> set[date]:
         """Take in one batch of requests. Returns the days whose blocked requests it may have changed."""
-        timed = requests.withColumn("hour", slot_of(second_of(), HOUR))
-        new_hours, changed_hours = run_together(
+        new_days, changed_hours = run_together(
             self.spark,
-            partial(self._store_requests, timed, batch_id),
+            partial(self.requests.write, requests.withColumn("hour", slot_of(second_of(), HOUR)), day_of(), batch_id),
             partial(self._revise_lockouts, login_attempts(requests), batch_id),
         )
-        hours = new_hours + changed_hours
-        days = {calendar_day(hour * HOUR) for hour in hours}
-        if not days:
-            return days
+        days = {*new_days, *(calendar_day(hour * HOUR) for hour in changed_hours)}
+        if days:
+            self.blocked_changes.write(self._judge(days, changed_hours, batch_id), day_of(), batch_id)
+        return days
 
+    def _judge(self, days: set[date], changed_hours: list[int], batch_id: int) -> DataFrame:
+        """Match new requests with all lockout changes, and earlier requests with the new changes."""
         is_new = F.col("batch") == batch_id
         judged = self.requests.read(days).where(is_new | F.col("hour").isin(changed_hours))
-        lockouts = self.lockout_changes.read_since(min(hours) * HOUR - self.policy.block).select(
+        lockouts = self.lockout_changes.read_since(first_second(min(days)) - self.policy.block).select(
             "host",
             "change",
             F.struct("trigger_ts", "trigger_seq").alias("trigger"),
-            is_new.alias("just_changed"),
             second_of("trigger_ts").alias("first_sec"),
             second_of("block_end").alias("last_sec"),
+            F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))).alias("new_request"),
         )
-        # A request and a change have met before unless one of them came with this batch.
-        meets = in_piece() & (F.struct("ts", "seq") > F.col("trigger")) & (is_new | F.col("just_changed"))
-        pairs = with_slot(judged).join(cut_spans(lockouts), ["host", "slot"]).where(meets)
-        self.blocked_changes.write(_net(pairs.select("seq", "host", "ts", "raw", "change")), day_of(), batch_id)
-        return days
-
-    def _store_requests(self, timed: DataFrame, batch_id: int) -> list[int]:
-        self.requests.write(timed, day_of(), batch_id)
-        return timed.agg(F.collect_set("hour")).first()[0]
+        pieces = Lookup.store(cut_spans(lockouts), ["host", "slot", "new_request"])
+        pairs = pieces.join(with_slot(judged).withColumn("new_request", is_new))
+        blocked = pairs.where(in_piece() & (F.struct("ts", "seq") > F.col("trigger")))
+        return _net(blocked.select("seq", "host", "ts", "raw", "change"))
 
     def _revise_lockouts(self, attempts: DataFrame, batch_id: int) -> list[int]:
         """Find each host's lockouts afresh from its earliest new attempt on. Returns the hours that changed."""
         policy = self.policy
-        since = attempts.agg(F.min("sec")).first()[0]
-        if since is None:
+        days = self.attempts.write(attempts, day_of_second("sec"), batch_id)
+        if not days:
             return []
-        self.attempts.write(attempts, day_of_second("sec"), batch_id)
+        since = first_second(min(days))
+        attempts = self.attempts.read(days).where(F.col("batch") == batch_id)
 
         hosts = attempts.groupBy("host").agg(F.min("sec").alias("since"))
         history = self.lockout_changes.read_since(since - policy.within - policy.block)

@@ -65,7 +65,7 @@ def stream_busiest_windows(
         ranking = busiest_summarized(summaries, seconds, k)
         rankings(summaries.sparkSession, out_dir, WINDOW_RANKING).write(ranking, batch_id)
 
-    return for_each_batch(second_summaries(requests), publish, out_dir, every, mode="complete")
+    return for_each_batch(second_summaries(requests), publish, out_dir, every, mode="complete", cache=True)
 
 
 def stream_hourly_totals(requests: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -78,7 +78,7 @@ def stream_hourly_totals(requests: DataFrame, out_dir: str, every: str | None =
         rewritten = totals.select("*", day).join(changed.select(day), "day", "left_semi")
         overwrite_partitions(rewritten, f"{out_dir}/hours", "day")
 
-    return for_each_batch(hourly_totals(requests), upsert, out_dir, every, mode="complete")
+    return for_each_batch(hourly_totals(requests), upsert, out_dir, every, mode="complete", cache=True)
 
 
 def stored_hourly_totals(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -37,14 +37,17 @@ def test_campaigns_match_comparing_every_pair_of_hosts(spark):
     edges = [pair for pair in combinations(minutes, 2) if linked(*pair)]
     campaign = brute_force.components(edges)
     members, links = Counter(campaign.values()), Counter(host for edge in edges for host in edge)
-    failures = [request(host, 60 * minute + sec, **FAILURE) for host in minutes for minute in minutes[host] for sec in (0, 59)]
+    failures = [request(host, 60 * m + sec, **FAILURE) for host in minutes for m in minutes[host] for sec in (0, 59)]
     found = attack_campaigns(make_log(spark, failures))
     assert rows(found) == sorted((host, name, members[name], links[host]) for host, name in campaign.items())
 
 
 def test_gang_of_identical_bots_is_counted_without_pairing_them(spark):
-    bots = spark.range(300_000).selectExpr("string(id DIV 3) AS host", "timestamp_seconds(id % 3 * 60) AS ts", "401 AS status")
-    assert rows(attack_campaigns(bots).groupBy("campaign", "members", "links").count()) == [("0", 100_000, 99_999, 100_000)]
+    bots = spark.range(300_000).selectExpr(
+        "string(id DIV 3) AS host", "timestamp_seconds(id % 3 * 60) AS ts", "401 AS status"
+    )
+    found = attack_campaigns(bots).groupBy("campaign", "members", "links").count()
+    assert rows(found) == [("0", 100_000, 99_999, 100_000)]
 
 
 def test_page_importance_solves_the_walk_exactly(spark):

@@ -40,7 +40,7 @@ def test_ingest_stores_each_line_once_by_day_or_in_quarantine(spark, tmp_path):
     assert sorted(day.name for day in tmp_path.glob("kind=requests/*")) == ["day=2025-06-01", "day=2025-06-02"]
 
 
-@pytest.mark.parametrize("crash", [None, "/lines", "requests/run=0", "ledger/"])
+@pytest.mark.parametrize("crash", [None, "/kept", "lines/run=0", "ledger/"])
 def test_file_that_comes_again_replaces_its_rows(spark, tmp_path, crash):
     store = str(tmp_path)
     file_load.load_deliveries(deliveries(spark, (1, "a", "aG0 aG1 ?"), (2, "b", "bG2 ?"), (5, "c", "? cG3")), store)
@@ -57,6 +57,8 @@ def test_file_that_comes_again_replaces_its_rows(spark, tmp_path, crash):
         ("c", 5, 1, 1, 100, 3, 3),
         ("d", 8, 2, 0, 200, 4, 4),
     ]
+    requests = file_load.loaded_requests(spark, store)
+    assert rows(requests, "file_name", "line_no", "ts") == [("a", 1, 7), ("c", 2, 3), ("d", 1, 4), ("d", 2, 4)]
     assert rows(file_load.loaded_rejects(spark, store), "file_name", "line_no", "raw") == [("c", 1, "damaged")]
 
 

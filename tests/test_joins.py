@@ -69,7 +69,7 @@ def test_crowded_second_of_triggers_is_not_compared_with_itself(spark):
 
 def test_context_matches_looking_at_every_request(spark, any_size):
     rng = random.Random(0)
-    requests = [request(rng.choice("abcdefgh"), rng.randint(-90, 90), status=rng.choice([200, 401])) for _ in range(600)]
+    requests = [request(rng.choice("abcdefgh"), rng.randint(-90, 90), "/", rng.choice([200, 401])) for _ in range(600)]
     ordered = brute_force.in_time_order(numbered(requests))
     listed, counted = [], []
     for trigger in ordered[::15]:
@@ -81,15 +81,16 @@ def test_context_matches_looking_at_every_request(spark, any_size):
             counted.append((trigger["seq"], side, len(inside), failures, hosts))
 
     log = make_log(spark, requests)
-    triggers = make_table(spark, [(t["seq"], t["ts"]) for t in ordered[::15]], "trigger_seq bigint, trigger_ts timestamp")
+    moments = [(row["seq"], row["ts"]) for row in ordered[::15]]
+    triggers = make_table(spark, moments, "trigger_seq bigint, trigger_ts timestamp")
     assert rows(burst_context(log, triggers, 2, 100), "trigger_seq", "side", "n", "seq") == sorted(listed)
     assert rows(burst_context_counts(log, triggers, 2, 100)) == sorted(counted)
 
 
 def test_bans_may_overlap_never_end_or_be_invalid(spark, any_size):
     log = make_log(spark, timeline("aG9 aG10 aG20 aG21 bG10 bG200000000000 cG10"))
-    spans = [("a", 15, 20), ("a", 10, 20), ("a", 9.5, 20.5), ("b", 10, None), ("c", 11, 9), ("c", None, 99), (None, 0, 99)]
-    bans = make_bans(spark, spans)
+    valid = [("a", 15, 20), ("a", 10, 20), ("a", 9.5, 20.5), ("b", 10, None)]
+    bans = make_bans(spark, [*valid, ("c", 11, 9), ("c", None, 99), (None, 0, 99)])
     by_ban = [(1, 1), (1, 2), (2, 0), (2, 1), (2, 2), (4, 3), (5, 3)]
     assert rows(periods.requests_by_ban(log, bans), "seq", "ban_id") == by_ban
     assert rows(periods.banned_requests(log, bans), "seq", "ban_id") == [(1, 1), (2, 0), (4, 3), (5, 3)]

@@ -42,7 +42,8 @@ def blocked_by_case(spark):
             requests += timeline(f"{word[:2]}{day * DAY + int(word[2:])}")
             words[requests[-1]["raw"]] = case, word
     log = make_log(spark, requests)
-    results = [[words[raw] for _, raw in rows(rule(log), "ts", "raw")] for rule in (blocked_requests, burst_blocked_requests)]
+    rules = (blocked_requests, burst_blocked_requests)
+    results = [[words[raw] for _, raw in rows(rule(log), "ts", "raw")] for rule in rules]
     return {case: tuple(" ".join(w for c, w in blocked if c == case) for blocked in results) for case in CASES}
 
 
@@ -59,7 +60,8 @@ def random_attacks(seed):
         kinds = [FAILURE] * rng.choice([2, 30]) + [SUCCESS, {}]
         reach = rng.choice([3, 60, 700])
         for day in rng.sample(range(-1, 4), 3):
-            requests += [request(str(host), day * DAY + rng.randint(-reach, reach), **rng.choice(kinds)) for _ in range(60)]
+            for _ in range(60):
+                requests.append(request(str(host), day * DAY + rng.randint(-reach, reach), **rng.choice(kinds)))
     rng.shuffle(requests)
     return requests
 

@@ -33,6 +33,7 @@ SQL = {
     "ingest_access_log": loading_sql.PARSED_REQUESTS,
     "ingest_rejects": loading_sql.REJECTED_LINES,
     "ingest_audit": loading_sql.INGEST_AUDIT,
+    "delivery_lag": loading_sql.DELIVERY_LAG,
     "incremental_file_load": loading_sql.LOADED_FILES,
     "merge_host_totals": loading_sql.MERGED_HOST_TOTALS,
     "refresh_daily_reports": loading_sql.DAILY_RANKINGS,
@@ -55,6 +56,7 @@ SQL = {
     "rolling_hits": traffic_sql.ROLLING_HITS,
     "rolling_bytes": traffic_sql.ROLLING_BYTES,
     "forward_hits": traffic_sql.FORWARD_HITS,
+    "busiest_requests": traffic_sql.BUSIEST_REQUESTS,
     "busiest_disjoint_windows": traffic_sql.BUSIEST_DISJOINT_WINDOWS,
     "peak_window_leaders": traffic_sql.PEAK_WINDOW_LEADERS,
     "lockouts": security_sql.LOCKOUTS,
@@ -71,11 +73,13 @@ SQL = {
     "lockout_policy_sweep": security_sql.LOCKOUT_POLICY_SWEEP,
     "lockout_rule_comparison": security_sql.LOCKOUT_RULE_COMPARISON,
     "merge_ban_list": security_sql.BAN_LIST,
+    "ban_review": security_sql.BAN_REVIEW,
     "suspected_break_ins": security_sql.SUSPECTED_BREAK_INS,
     "slow_guessing_hosts": security_sql.SLOW_GUESSING_HOSTS,
     "site_attack_episodes": security_sql.SITE_ATTACK_EPISODES,
     "scanning_hosts": security_sql.SCANNING_HOSTS,
     "host_peak_rates": traffic_sql.HOST_PEAK_RATES,
+    "rate_limited_requests": traffic_sql.RATE_LIMITED_REQUESTS,
     "host_sessions": audience_sql.HOST_SESSIONS,
     "page_transitions": audience_sql.PAGE_TRANSITIONS,
     "directory_rollup": audience_sql.DIRECTORY_ROLLUP,

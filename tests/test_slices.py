@@ -15,7 +15,8 @@ from tests.support import make_table, rows, settings
 def table(spark):
     rng = random.Random(0)
     keys = ["hot"] * 10 + ["warm"] * 3 + list("abcdefg")
-    values = [(rng.choice(keys), rng.choice([7, rng.randint(-20, 20)]), n, rng.choice([None, -3, n])) for n in range(200)]
+    seconds = [7] * 40 + list(range(-20, 20))
+    values = [(rng.choice(keys), rng.choice(seconds), n, rng.choice([None, -3, n])) for n in range(200)]
     return make_table(spark, values, "key string, sec bigint, seq bigint, value bigint")
 
 

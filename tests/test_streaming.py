@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hitwatch import schemas
-from hitwatch.operators import hourly, peaks, periods, rankings
+from hitwatch.operators import hourly, peaks, rankings
 from hitwatch.sources.feeds import read_feed
 from hitwatch.streaming import bans, batches, ingest, lockouts, reports, totals
 from tests import brute_force
@@ -87,7 +87,8 @@ def test_totals_count_late_rows_and_survive_a_repeated_batch(spark, tmp_path, jo
     feed = Feed(spark, tmp_path, job)
     feed.send([request(f"h{n:02}", 5000 * n, f"/{n:02}") for n in range(20)])
     assert rows(stored(spark, feed.out_dir)) == rows(batch_form(make_log(spark, feed.requests)))
-    feed.send([request("h19", -900_000, "/19", tz="-400"), request("h18", 1, "/00", size=-70), request("h", 2, size=None)])
+    very_late = request("h19", -900_000, "/19", tz="-400")
+    feed.send([very_late, request("h18", 1, "/00", size=-70), request("h", 2, size=None)])
     feed.repeat_last_batch()
     assert rows(stored(spark, feed.out_dir)) == rows(batch_form(make_log(spark, feed.requests)))
 
@@ -159,8 +160,7 @@ def test_banned_requests_are_logged_once_and_leave_no_scratch_tables(spark, tmp_
     feed.send(timeline("aG5 aG5 aG-1"))
     feed.repeat_last_batch()
     assert set(shared.iterdir()) == before
-    expected = rows(periods.banned_requests(make_log(spark, feed.requests), ban_list), "seq", "ban_id")
-    assert rows(bans.stored_banned_requests(spark, feed.out_dir), "seq", "ban_id") == expected == [(0, 7), (2, 3), (3, 3)]
+    assert rows(bans.stored_banned_requests(spark, feed.out_dir), "seq", "ban_id") == [(0, 7), (2, 3), (3, 3)]
 
 
 def test_each_landed_file_is_taken_once(spark, tmp_path, any_size):

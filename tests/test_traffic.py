@@ -34,7 +34,8 @@ def test_window_holds_3600_seconds(spark):
 
 
 def test_rolling_bytes_stop_at_the_request_itself(spark):
-    log = make_log(spark, [request("a", sec, size=size) for sec, size in [(5, 1), (5, None), (5, 20), (0, 300), (10, 0)]])
+    sent = [(5, 1), (5, None), (5, 20), (0, 300), (10, 0)]
+    log = make_log(spark, [request("a", second, size=size) for second, size in sent])
     assert rows(windows.rolling_bytes(log, 10), "seq", "total_bytes") == list(enumerate([301, 301, 321, 300, 21]))
 
 
