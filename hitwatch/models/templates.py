@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.requests import total
+from hitwatch.operators.joins import join_totals
 from hitwatch.sources.tables import materialize
 
 WILDCARD = "*"
@@ -79,4 +80,4 @@ def _fixed_parts(grown: DataFrame, max_variants: int, min_resources: float, min_
     # In a small log a single address is a big share, so a part must also recur.
     major = (F.col("resources") >= max(min_resources, 2)) | (F.col("hits") >= max(min_hits, max_variants))
     stays = (F.col("variants") <= max_variants) | major
-    return parts.join(variants, place).where(stays).selectExpr("template", "part", "true AS fixed")
+    return join_totals(parts, variants, place).where(stays).selectExpr("template", "part", "true AS fixed")

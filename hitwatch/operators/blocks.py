@@ -8,13 +8,16 @@ an attacker's millions of requests are never paired with its millions of trigger
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import second_of, slot_of
-from hitwatch.operators.joins import Lookup
+from hitwatch.operators.joins import Lookup, join_totals
+
+_PLACE = ["host", "_block", "_slot"]
 
 
 def block_slots(triggers: DataFrame, block: Column, at_once: bool, keys: Sequence[str] = ()) -> Lookup:
@@ -24,17 +27,15 @@ def block_slots(triggers: DataFrame, block: Column, at_once: bool, keys: Sequenc
     with the next second.
     """
     sec = second_of("trigger_ts")
-    opens = F.struct(sec.alias("sec"), F.when(F.lit(at_once), F.col("trigger_seq")).alias("seq"))
+    moment = F.struct(sec.alias("sec"), F.when(F.lit(at_once), F.col("trigger_seq")).alias("seq"))
     ahead = F.col("ahead")
+    lingers, opens = F.max(F.when(ahead == 1, sec + block)), F.min(F.when(ahead == 0, moment))
     slots = (
         triggers.withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy(*keys, "host", block.alias("_block"), (slot_of(sec, block) + ahead).alias("_slot"))
-        .agg(
-            F.max(F.when(ahead == 1, sec + block)).alias("_lingers"),
-            F.min(F.when(ahead == 0, opens)).alias("_opens"),
-        )
+        .agg(F.struct(lingers.alias("lingers"), opens.alias("opens")).alias("_cover"))
     )
-    return Lookup.store(slots, ["host", "_block", "_slot"])
+    return Lookup.store(slots, _PLACE)
 
 
 def with_block_slot(log: DataFrame, block: Column) -> DataFrame:
@@ -42,16 +43,20 @@ def with_block_slot(log: DataFrame, block: Column) -> DataFrame:
     return log.withColumns({"_block": block, "_slot": slot_of(second_of(), block)})
 
 
-def is_blocked() -> Column:
+def is_blocked(cover: str = "_cover") -> Column:
     """True for a request that its row of `block_slots` covers, and never null."""
-    sec, opens = second_of(), F.col("_opens")
+    sec, lingers, opens = second_of(), F.col(f"{cover}.lingers"), F.col(f"{cover}.opens")
     after_trigger = (sec > opens["sec"]) | ((sec == opens["sec"]) & (F.col("seq") > opens["seq"]))
-    return F.coalesce((sec <= F.col("_lingers")) | after_trigger, F.lit(False))
+    return F.coalesce((sec <= lingers) | after_trigger, F.lit(False))
 
 
-def flag_blocked(log: DataFrame, slots: Lookup, block: int, name: str) -> DataFrame:
-    """Add a column that says whether each request is blocked."""
-    return slots.join(with_block_slot(log, F.lit(block)), "left").select(*log.columns, is_blocked().alias(name))
+def flag_blocked(log: DataFrame, rules: Mapping[str, Lookup], block: int) -> DataFrame:
+    """Add a column for each `name: block_slots` that says whether a request is blocked, with a single join."""
+    named = (slots.table.withColumn("_rule", F.lit(name)) for name, slots in rules.items())
+    covers = (F.max(F.when(F.col("_rule") == name, F.col("_cover"))).alias(name) for name in rules)
+    places = reduce(DataFrame.union, named).groupBy(*_PLACE).agg(*covers)
+    joined = join_totals(with_block_slot(log, F.lit(block)), places, _PLACE, "left")
+    return joined.select(*log.columns, *(is_blocked(name).alias(name) for name in rules))
 
 
 def only_blocked(log: DataFrame, slots: Lookup, block: int) -> DataFrame:

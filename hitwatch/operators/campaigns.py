@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.clock import MINUTE, second_of, slot_of
 from hitwatch.operators.filters import failed_logins
 from hitwatch.operators.graphs import connected_components
-from hitwatch.operators.joins import spread_join
+from hitwatch.operators.joins import join_totals, spread_join
 from hitwatch.sources.tables import materialize
 
 MIN_SHARED_MINUTES = 3
@@ -51,7 +51,7 @@ def attack_campaigns(log: DataFrame) -> DataFrame:
         )
         .where("links > 0")
     )
-    sized = placed.join(placed.groupBy("campaign").agg(F.sum("hosts").alias("members")), "campaign")
+    sized = join_totals(placed, placed.groupBy("campaign").agg(F.sum("hosts").alias("members")), "campaign")
     return hosts.join(sized, "minutes").select("host", "campaign", "members", "links")
 
 

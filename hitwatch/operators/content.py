@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.requests import total
+from hitwatch.operators.joins import join_totals
 
 
 def directory_rollup(log: DataFrame) -> DataFrame:
@@ -39,9 +40,9 @@ def broken_resources(log: DataFrame) -> DataFrame:
     status, moment = F.col("status"), F.struct("ts", "seq")
     served = log.where(status.between(200, 299) | (status == 304))
     last_served = served.groupBy("resource").agg(F.max(moment).alias("served"))
-    misses = log.where(status == 404).join(last_served, "resource").where(moment > F.col("served"))
-    # Without the hint the aggregate would keep the join's partitions, and one popular dead link
-    # would stay in a single task.
+    not_found = log.where(status == 404).select("resource", "host", "ts", "seq")
+    misses = join_totals(not_found, last_served, "resource").where(moment > F.col("served"))
+    # Without the hint the aggregate would rely on the join's partitions, which could then not be split.
     return (
         misses.select("resource", "host", "ts", F.col("served.ts").alias("served_ts"))
         .hint("rebalance")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitwatch.operators.joins import join_totals
 from hitwatch.sources.tables import materialize
 
 # PageRank steps between two stored results.
 STEPS_PER_PASS = 8
+# A node with more links than this hands out its score in several parts, which different tasks can take.
+LINKS_PER_PART = 1000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,13 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children to its smallest parent, if it has one."""
     smallest = links.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("smallest"))
-    moved = links.join(smallest, "parent", "left")
+    moved = join_totals(links, smallest, "parent", "left")
     return moved.selectExpr("child", "coalesce(smallest, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its other parents to its smallest parent."""
-    moved = links.join(links.groupBy("child").agg(F.min("parent").alias("smallest")), "child")
+    moved = join_totals(links, links.groupBy("child").agg(F.min("parent").alias("smallest")), "child")
     return moved.selectExpr("if(parent = smallest, child, parent) AS child", "smallest AS parent").distinct()
 
 
@@ -53,11 +56,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    links = materialize(links.select("source", "target", (F.col("share") * damping).alias("chance")))
-    ends = links.selectExpr("stack(2, source, chance, target, 0D) AS (node, chance)")
-    nodes = materialize(ends.groupBy("node").agg((1 - F.sum("chance")).alias("jump_chance")))
-    # A link that is never followed keeps each node in the result of a step, even if nothing leads to it.
-    links = links.union(nodes.selectExpr("node", "node", "0D"))
+    links, nodes = _links_and_nodes(links.select("source", "target", (F.col("share") * damping).alias("chance")))
 
     scores = nodes.selectExpr("*", "1D AS score", "0D AS before")
     while True:
@@ -68,9 +67,30 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             return scores.select("node", (F.col("score") / (mass or 1)).alias("score"))
         # Scaled like this, the jumps bring each node a score of 1. Holding that fixed lets a whole pass
         # run as one query, and does not move the proportions on which the scores settle.
-        start = scores.select("node", "jump_chance", (F.col("score") * (count / jumping)).alias("score"))
-        walked = start
+        walked = start = scores.withColumn("score", F.col("score") * (count / jumping))
         for _ in range(STEPS_PER_PASS):
-            arrivals = walked.withColumnRenamed("node", "source").join(links, "source")
-            walked = arrivals.groupBy(F.expr("target AS node")).agg(F.expr("1 + sum(chance * score) AS score"))
-        scores = materialize(walked.join(start.withColumnRenamed("score", "before"), "node"))
+            walked = _step(walked, links)
+        scores = materialize(walked.join(start.selectExpr("node", "jump_chance", "score AS before"), "node"))
+
+
+def _links_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store `source, target, chance` links with the `part` of each, and `node, jump_chance, last_part`."""
+    ends = links.selectExpr("stack(2, source, chance, target, NULL) AS (node, chance)")
+    nodes = materialize(
+        ends.groupBy("node").agg(
+            F.expr("1 - coalesce(sum(chance), 0) AS jump_chance"),
+            F.expr(f"count(chance) DIV {LINKS_PER_PART} AS last_part"),
+        )
+    )
+    parted = links.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source", "target", "chance", "pmod(xxhash64(target), last_part + 1) AS part"
+    )
+    # A link that is never followed brings each node's `last_part` through a step, even if nothing leads to it.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS chance", "0L AS part", "last_part")
+    return materialize(parted.unionByName(loops, allowMissingColumns=True)), nodes
+
+
+def _step(scores: DataFrame, links: DataFrame) -> DataFrame:
+    parts = scores.selectExpr("node AS source", "score", "explode(sequence(0L, last_part)) AS part")
+    arrivals = parts.join(links, ["source", "part"]).groupBy(F.expr("target AS node"))
+    return arrivals.agg(F.expr("1 + sum(chance * score) AS score"), F.expr("max(last_part) AS last_part"))

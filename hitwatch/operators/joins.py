@@ -1,4 +1,4 @@
-"""Two kinds of join that Spark does not balance by itself at scale."""
+"""Joins that Spark does not balance by itself at scale."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from hitwatch.sources.tables import materialize
 FILTER_BYTES_SETTING = "spark.hitwatch.minFilteredLookupBytes"
 DEFAULT_FILTER_BYTES = 10 << 20
 # A filter has one 64-bit word for this many bytes of its table, but never more than 32 MB of words.
-BYTES_PER_FILTER_WORD = 128
+BYTES_PER_FILTER_WORD = 64
 MAX_FILTER_WORDS = 1 << 22
 
 # `spread_join` splits a key until a cell has about this many rows of either side...
@@ -25,6 +25,15 @@ CELL_ROWS = 256
 CELLS_PER_PARTITION = 8
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with the result of an aggregate over the same key, where one key may have most rows.
+
+    Adaptive execution only splits a hot key if both sides of the join come straight from a shuffle.
+    An aggregate is in place already, so it is shuffled once more for that purpose.
+    """
+    return rows.join(totals.hint("rebalance"), on, how)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table in which the rows of the log look for partners, and only a few of them find one.
@@ -47,13 +56,16 @@ class Lookup:
         return cls(spark.read.schema(rows.schema).parquet(path), list(on), folders.size_in_bytes(spark, path))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows` with the table: 'inner', 'left_semi' or 'left'."""
+        """Join `rows` with the table, as an 'inner' or a 'left' join."""
         return (rows if how == "left" else self.narrow(rows)).join(self.table, self.on, how)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Leave out most of the `rows` that have no partner, if that saves shuffling them."""
-        if self.stored_bytes <= int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))):
-            return rows
+        """`sieve`, unless the table is so small that a join with it needs no shuffle."""
+        limit = int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES)))
+        return rows if self.stored_bytes <= limit else self.sieve(rows)
+
+    def sieve(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that have a partner and a few that have none, without shuffling them."""
         size = min(self.stored_bytes // BYTES_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
         key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in self.on))
         word = F.expr(f"pmod(_hash >> 12, {size})")

@@ -111,7 +111,6 @@ def lockout_rule_comparison(log: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         "by_host_burst": partial(burst_slots, log, policy, "host"),
         "by_site_burst": partial(burst_slots, log, policy, "site"),
     }
-    flagged = log.select("host", "ts", "seq")
-    for name, slots in zip(rules, run_together(log.sparkSession, *rules.values())):
-        flagged = flag_blocked(flagged, slots, policy.block, name)
+    slots = dict(zip(rules, run_together(log.sparkSession, *rules.values())))
+    flagged = flag_blocked(log, slots, policy.block)
     return flagged.groupBy(*rules).agg(F.count("*").alias("hits"), F.count_distinct("host").alias("hosts"))

@@ -43,7 +43,7 @@ def suspected_break_ins(
         .where(F.col("failures") >= min_failures)
     )
     slots = lockout_slots(lockouts_by_policy(attempts, [policy]), policy)
-    return flag_blocked(suspects, slots, policy.block, "blocked")
+    return flag_blocked(suspects, {"blocked": slots}, policy.block)
 
 
 def slow_guessing_hosts(

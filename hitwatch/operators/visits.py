@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from hitwatch.functions.clock import day_of, second_of, slot_of
 from hitwatch.functions.requests import is_page_view, total
 from hitwatch.operators.graphs import page_rank
+from hitwatch.operators.joins import join_totals
 from hitwatch.operators.slices import SlicedWindow
+from hitwatch.sources.tables import materialize
 
 # A host that is silent for longer than this many seconds has left.
 SESSION_GAP = 1800
@@ -60,9 +62,9 @@ def page_moves(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def page_transitions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """`page_moves` with each one's `share` of all moves out of its page."""
-    moves = page_moves(log, gap)
+    moves = materialize(page_moves(log, gap))
     departures = moves.groupBy("from_page").agg(F.sum("moves").alias("departures"))
-    return moves.join(departures, "from_page").selectExpr(*moves.columns, "moves / departures AS share")
+    return join_totals(moves, departures, "from_page").selectExpr(*moves.columns, "moves / departures AS share")
 
 
 def page_importance(log: DataFrame, gap: int = SESSION_GAP, damping: float = 0.85) -> DataFrame:

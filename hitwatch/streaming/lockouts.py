@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitwatch.functions.clock import HOUR, calendar_day, day_of, day_of_second, first_second, second_of, slot_of
-from hitwatch.operators.joins import Lookup
+from hitwatch.operators.joins import Lookup, join_totals
 from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, lockouts_by_policy, login_attempts
 from hitwatch.operators.periods import cut_spans, in_piece, with_slot
 from hitwatch.operators.slices import SlicedWindow
@@ -49,12 +49,11 @@ def stream_lockout_alerts(
 
         clocks = counted.read_since(since).where(earlier).groupBy("host").agg(F.max("sec").alias("clock"))
         arrived = SlicedWindow.fit(batch, ["host"], ["seq"]).running_max(batch, F.col("sec"), "reached")
-        in_time = arrived.join(clocks, "host", "left").where("sec >= greatest(reached, clock)")
+        in_time = join_totals(arrived, clocks, "host", "left").where("sec >= greatest(reached, clock)")
         counted.write(in_time, day_of_second("sec"), batch_id)
 
-        recent = counted.read_since(since - policy.within).where(F.col("sec") > since - policy.within)
         running = alerts.read_since(since - policy.within - policy.block).where(earlier)
-        found = _lockouts_after(running, recent.join(batch.select("host").distinct(), "host"), policy)
+        found = _recount(_earliest(batch), running, counted.read_since(since - policy.within), policy)
         alerts.write(found, day_of("trigger_ts"), batch_id)
 
     return for_each_batch(login_attempts(requests), alert, out_dir, every, cache=True)
@@ -132,16 +131,14 @@ class BlockedLog:
         if not days:
             return []
         since = first_second(min(days))
-        attempts = self.attempts.read(days).where(F.col("batch") == batch_id)
 
-        hosts = attempts.groupBy("host").agg(F.min("sec").alias("since"))
+        hosts = _earliest(self.attempts.read(days).where(F.col("batch") == batch_id))
         history = self.lockout_changes.read_since(since - policy.within - policy.block)
         standing = _net(history.where(F.col("batch") < batch_id)).join(hosts, "host")
         settled = second_of("trigger_ts") < F.col("since")
-        recent = self.attempts.read_since(since - policy.within).join(hosts, "host")
-        recent = recent.where(F.col("sec") > F.col("since") - policy.within)
 
-        found = _lockouts_after(standing.where(settled), recent, policy).withColumn("change", F.lit(1))
+        recent = self.attempts.read_since(since - policy.within)
+        found = _recount(hosts, standing.where(settled), recent, policy).withColumn("change", F.lit(1))
         undone = standing.where(~settled).withColumn("change", F.lit(-1)).select(*found.columns)
         self.lockout_changes.write(_net(found.union(undone)), day_of("trigger_ts"), batch_id)
 
@@ -154,12 +151,20 @@ def _alerts(spark: SparkSession, out_dir: str) -> BatchLog:
     return BatchLog(spark, f"{out_dir}/alerts", _LOCKOUTS)
 
 
-def _lockouts_after(settled: DataFrame, attempts: DataFrame, policy: Policy) -> DataFrame:
-    """The lockouts that follow the `settled` ones. Counting starts afresh when a host's last one ends."""
+def _earliest(attempts: DataFrame) -> DataFrame:
+    """The second of each host's earliest attempt: `host, since`."""
+    return attempts.groupBy("host").agg(F.min("sec").alias("since"))
+
+
+def _recount(hosts: DataFrame, settled: DataFrame, attempts: DataFrame, policy: Policy) -> DataFrame:
+    """The lockouts of each `host, since` from that second on, given the `settled` ones before them.
+
+    Only attempts after the end of the last of those count, and only if they can still be part of a run.
+    """
     ends = settled.groupBy("host").agg(second_of(F.max("block_end")).alias("end"))
-    counted = attempts.join(ends, "host", "left").where("end IS NULL OR sec > end")
-    found = lockouts_by_policy(materialize(counted.select("host", "sec", "seq", "failed")), [policy])
-    return found.select("host", "trigger_seq", "trigger_ts", "block_end")
+    starts = hosts.join(ends, "host", "left").selectExpr("host", f"greatest(since - {policy.within}, end) AS after")
+    counted = join_totals(attempts, starts, "host").where("sec > after").select("host", "sec", "seq", "failed")
+    return lockouts_by_policy(materialize(counted), [policy]).select("host", "trigger_seq", "trigger_ts", "block_end")
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from hitwatch import schemas
 from hitwatch.operators import filters, periods
 from hitwatch.operators.bursts import block_intervals, blocked_by_trigger
 from hitwatch.operators.context import burst_context, burst_context_counts
-from hitwatch.operators.joins import Lookup, spread_join
+from hitwatch.operators.joins import Lookup, join_totals, spread_join
 from hitwatch.operators.rankings import top_hosts
 from tests import brute_force
 from tests.support import at, make_log, make_table, numbered, physical_plan, request, rows, settings, timeline
@@ -48,6 +48,20 @@ def test_lookup_that_only_compresses_well_is_not_broadcast(spark):
     assert "SortMergeJoin" in physical_plan(lookup.join(spark.range(10**9).toDF("key")))
 
 
+def test_hot_key_is_split_when_joined_with_its_own_total(spark):
+    skewed = spark.range(0, 200_000, numPartitions=20).selectExpr("if(id % 10 = 0, id, 1) AS key", "xxhash64(id) AS n")
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with settings(spark, as_on_a_cluster):
+        joined = join_totals(skewed, skewed.groupBy("key").count(), "key")
+        tasks = rows(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n"), F.max("count")))
+    assert sum(size for _, size, *_ in tasks) == 200_000
+    assert max(size for _, size, *_ in tasks) < 50_000
+
+
 def test_key_with_many_rows_on_both_sides_is_joined_by_all_tasks(spark):
     left, right = (spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", f"id AS {name}") for name in "ab")
     pairs = spread_join(left, right, ["key"], "a", "b")
