@@ -24,16 +24,20 @@ def resource_templates(log: DataFrame, max_variants: int = 6, min_share: float =
     """The template of every resource: `resource, template, hits, total_bytes`.
 
     A place varies if it has more than `max_variants` different parts. One of them stays all the same
-    if it accounts for `min_share` of all requests or of all distinct resources.
+    if it accounts for `min_share` of all distinct resources, all requests or all bytes.
     """
     resources = log.groupBy("resource").agg(F.count("*").alias("hits"), total("bytes").alias("total_bytes"))
     resources = materialize(resources.withColumn("parts", _parts(F.col("resource"))))
-    count, hits, levels = resources.selectExpr("count(*)", "sum(hits)", "max(size(parts))").first()
+    site = resources.agg(*_totals(), F.max(F.size("parts")).alias("levels")).first()
+    # In a small log a single address is a big share, so a part must also recur.
+    shared, repeated = F.col("resources") > 1, F.col("hits") >= max_variants
+    big = {name: F.col(name) > min_share * site[name] for name in ("resources", "hits", "total_bytes")}
+    major = (shared & (big["resources"] | big["total_bytes"])) | (repeated & big["hits"])
 
     grown = resources.withColumn("template", F.lit(""))
-    for level in range(levels or 0):
+    for level in range(site.levels or 0):
         grown = grown.withColumn("part", F.get("parts", level))
-        fixed = _fixed_parts(grown, max_variants, min_share * count, min_share * hits)
+        fixed = _fixed_parts(grown, max_variants, major)
         learned = F.when(F.col("fixed"), F.col("part")).otherwise(F.concat(_opener(), F.lit(WILDCARD)))
         template = F.concat_ws("", "template", learned).alias("template")
         grown = materialize(grown.join(fixed, ["template", "part"], "left").select(*resources.columns, template))
@@ -48,15 +52,14 @@ def learn_resource_templates(log: DataFrame, max_variants: int = 6, min_share: f
     return (
         resource_templates(log, max_variants, min_share)
         .groupBy("template")
-        .agg(
-            F.count("*").alias("resources"),
-            F.sum("hits").alias("hits"),
-            F.sum("total_bytes").alias("total_bytes"),
-            F.min(F.struct(F.negative("hits"), "resource"))["resource"].alias("example"),
-        )
+        .agg(*_totals(), F.min(F.struct(F.negative("hits"), "resource"))["resource"].alias("example"))
     )
 
 
+def _totals() -> list[Column]:
+    return [F.count("*").alias("resources"), total("hits").alias("hits"), total("total_bytes").alias("total_bytes")]
+
+
 def _parts(resource: Column) -> Column:
     """The parts of an address, which give it back when they are joined."""
     path = F.substring_index(resource, "?", 1)
@@ -71,13 +74,11 @@ def _opener() -> Column:
     return F.regexp_extract("part", r"\A[/.?&=]", 0)
 
 
-def _fixed_parts(grown: DataFrame, max_variants: int, min_resources: float, min_hits: float) -> DataFrame:
+def _fixed_parts(grown: DataFrame, max_variants: int, major: Column) -> DataFrame:
     """The parts that stay as they are after their template: `template, part, fixed`."""
     place = ["template", "opener"]
-    parts = grown.where(F.isnotnull("part")).groupBy("template", "part")
-    parts = parts.agg(F.count("*").alias("resources"), F.sum("hits").alias("hits")).withColumn("opener", _opener())
+    parts = grown.where(F.isnotnull("part")).groupBy("template", "part").agg(*_totals()).withColumn("opener", _opener())
     variants = parts.groupBy(*place).agg(F.count("*").alias("variants"))
-    # In a small log a single address is a big share, so a part must also recur.
-    major = (F.col("resources") >= max(min_resources, 2)) | (F.col("hits") >= max(min_hits, max_variants))
-    stays = (F.col("variants") <= max_variants) | major
+    is_empty = F.col("part") == F.col("opener")
+    stays = (F.col("variants") <= max_variants) | major | is_empty
     return join_totals(parts, variants, place).where(stays).selectExpr("template", "part", "true AS fixed")

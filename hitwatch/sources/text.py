@@ -1,7 +1,7 @@
 """Text files as numbered lines, without shuffling the text.
 
 A line ends at LF, CRLF or a lone CR. A small file is read whole and cut into lines where it is read.
-A large one is read in splits by many tasks, after a first pass has counted the lines of each split.
+A large one is read in splits by many tasks, and then numbered from the line counts of the splits.
 """
 
 from __future__ import annotations
@@ -83,13 +83,14 @@ def _file_rows(files: DataFrame) -> DataFrame:
 def _lines_in_splits(
     spark: SparkSession, paths: list[str], name_of: Callable[[Column], Column], encoding: str
 ) -> DataFrame:
-    # Both passes read the same splits in the same tasks, so a line has the same id in each.
     scanned = spark.read.text(list(map(folders.literal, paths)), recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS id",
-        "value",
+        "binary(value) AS bytes",
     )
+    # Spark sizes splits by the number of executors, so a second scan might not give the same splits and ids.
+    scanned = materialize(scanned)
     earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         scanned.groupBy("uri", "split")
@@ -100,7 +101,7 @@ def _lines_in_splits(
         .select("uri", "split", "shift", "mark", name_of(F.col("path")).alias("file_name"))
     )
     line_no = F.col("id") + F.col("shift")
-    line = F.concat_ws("", F.when(line_no == 1, F.col("mark")), F.decode(F.expr("binary(value)"), BYTE_ENCODING))
+    line = F.concat_ws("", F.when(line_no == 1, F.col("mark")), F.decode("bytes", BYTE_ENCODING))
     lines = scanned.join(materialize(splits), ["uri", "split"]).withColumn("line", line)
     return lines.select("file_name", line_no, decode_line(F.col("line"), encoding))
 

@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # These only cut the fixed cost of thousands of tiny jobs.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

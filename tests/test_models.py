@@ -91,6 +91,9 @@ def test_templates_recover_the_families_that_made_the_addresses(spark):
     families = ["/news/*/*.html", "/users/*/photos/*.jpg", "/search?q=*&page=*"]
     varied = [family.replace("*", f"x{n}", 1).replace("*", str(7 * n)) for family in families for n in range(150)]
     fixed = ["/", "", "/news/", "/about.html", "no slash é"]
-    log = make_log(spark, [request("a", 0, resource, size=None) for resource in varied + fixed * 20])
+    videos = [request("a", 0, f"/video/v{n}.mp4", size=10) for n in range(7)]
+    crowd = [request("a", 0, f"/~user{n}/", size=0) for n in range(400)]
+    log = make_log(spark, [request("a", 0, resource, size=None) for resource in varied + fixed * 20] + videos + crowd)
     learned = rows(templates.learn_resource_templates(log), "template", "resources", "hits", "total_bytes")
-    assert learned == sorted([*((name, 150, 150, 0) for name in families), *((name, 1, 20, 0) for name in fixed)])
+    expected = [(name, 150, 150, 0) for name in families] + [(name, 1, 20, 0) for name in fixed]
+    assert learned == sorted([*expected, ("/video/*.mp4", 7, 7, 70), ("/*/", 400, 400, 0)])

@@ -40,8 +40,17 @@ def test_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path,
     (tmp_path / "log.txt").write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 101}):
         found = read_log_lines(spark, str(tmp_path / "log.txt"))
-        assert len(set(rows(found.selectExpr("spark_partition_id()")))) > 20
-        assert rows(found) == [("log.txt", n, line) for n, line in enumerate(lines, 1)]
+    assert len(found.inputFiles()) > 20, "each task stores the lines that it has read"
+    assert rows(found) == [("log.txt", n, line) for n, line in enumerate(lines, 1)]
+
+
+def test_no_line_is_lost_if_the_cluster_shrinks_while_a_file_is_read(spark, tmp_path, as_if_huge):
+    (tmp_path / "log.txt").write_text("line\n" * 1000)
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 7}):
+            found = read_log_lines(spark, str(tmp_path / "log.txt"))
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 3}):
+            assert rows(found, "line_no") == [(n,) for n in range(1, 1001)]
 
 
 def test_glob_compression_and_other_encodings(spark, tmp_path):
