@@ -18,6 +18,8 @@ TIME_PATTERN = r"\d{2}/[A-Za-z]{3}/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 SIZE_PATTERN = r"\d{1,18}"
 MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
+# The same as LINE_PATTERN, but a word or a run of white space is never given back, which could not help.
+_FAST_LINE_PATTERN = LINE_PATTERN.replace(r"\S+", r"\S++").replace(r"\s+", r"\s++")
 # The same as REQUEST_PATTERN, but it only looks for the resource's end where a run of white space begins.
 # Otherwise a request with thousands of spaces would take quadratic time.
 _FAST_REQUEST_PATTERN = r"(?:[A-Z]+\s+)?(\S*+.*?)(?:(?<!\s)\s++HTTP/\S++)?(?:(?<!\s)\s++)?"
@@ -35,7 +37,7 @@ def split_line(raw: Column | str) -> Column:
     Spark extracts one group per match. To match only once, the line is rewritten as its groups joined
     by spaces, with the only group that can hold a space last.
     """
-    joined = F.regexp_replace(raw, _whole(f"{LINE_PATTERN}|.*"), "$1 $2 $3 $5 $6 $4")
+    joined = F.regexp_replace(raw, _whole(f"{_FAST_LINE_PATTERN}|.*"), "$1 $2 $3 $5 $6 $4")
     return F.split(joined, " ", len(LINE_FIELDS))
 
 

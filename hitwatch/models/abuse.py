@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import second_of
 from hitwatch.functions.requests import is_failed_login, is_page_view, is_successful_login
-from hitwatch.session import shuffle_partitions
 from hitwatch.sources.tables import materialize
 
 # The score of every host when there is nothing to learn from.
 UNDECIDED = 0.5
+EXAMPLES_PER_TASK = 10_000
 
 
 def host_features(log: DataFrame) -> DataFrame:
@@ -49,10 +49,11 @@ def train_abuse_model(examples: DataFrame, model_path: str) -> bool:
 
     Returns False, and saves nothing, unless there are examples of both classes.
     """
-    if examples.agg(F.count_distinct("abusive")).first()[0] < 2:
+    size, abusive = examples.agg(F.count("*"), F.count_if("abusive")).first()
+    if abusive in (0, size):
         return False
     # The forest samples rows by their position. Placing them by value makes it repeatable.
-    placed = examples.repartition(shuffle_partitions(examples.sparkSession), "features")
+    placed = examples.repartition(size // EXAMPLES_PER_TASK + 1, "features")
     training = placed.sortWithinPartitions("features", "abusive").select(
         array_to_vector(F.col("features")).alias("features"), F.col("abusive").cast("double").alias("label")
     )

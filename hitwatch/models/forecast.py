@@ -10,17 +10,18 @@ from hitwatch.operators.hourly import HOURS_PER_DAY, hits_by_day_and_hour
 from hitwatch.sources.tables import materialize
 
 
-def forecast_hourly_hits(log: DataFrame, history_days: int = 28) -> DataFrame:
+def forecast_hourly_hits(log: DataFrame, history_days: int = 7) -> DataFrame:
     """Forecast the log's last day and the day after it: `hour_start, hits, forecast`.
 
     `hits` is what really happened on the last day, as a check, and null on the next. The model learns
-    only from the `history_days` latest days with traffic before the last. It is the usual traffic of
-    the hour, times how a weekday or a weekend day compares with the usual. Both are medians, so past
-    rushes and outages are not projected into the future.
+    from the `history_days` up to the latest traffic before the last day, so that it follows growth. It
+    is the usual traffic of the hour, times how a weekday or a weekend day compares with the usual. Both
+    are medians, so past rushes and outages are not projected into the future.
     """
     hours = materialize(hits_by_day_and_hour(log))
     last_day = hours.agg(F.max("day")).scalar()
-    past = hours.where(F.col("day") < last_day).orderBy(F.desc("day")).limit(history_days * HOURS_PER_DAY)
+    earlier = hours.where(F.col("day") < last_day)
+    past = earlier.where(F.col("day") > earlier.agg(F.max("day")).scalar() - history_days)
 
     usual = past.groupBy("hour").agg(F.median("hits").alias("usual"))
     levels = (

@@ -8,32 +8,41 @@ from pyspark.sql import functions as F
 from hitwatch.functions.clock import HOUR, hour_of, second_of, slot_of
 from hitwatch.functions.requests import total
 from hitwatch.operators.ordering import top_k
+from hitwatch.sources.tables import materialize
 
 HOURS_PER_DAY = 24
 
 
 def hourly_bandwidth(log: DataFrame) -> DataFrame:
     """The bytes sent in every hour from the first request to the last: `hour_start, total_bytes`."""
-    busy = log.groupBy(slot_of(second_of(), HOUR).alias("hour")).agg(F.sum("bytes").alias("bytes"))
-    span = log.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).select(
-        *(slot_of(second_of(end), HOUR).alias(end) for end in ("first", "last"))
-    )
+    busy = _bytes_per_busy_hour(log)
+    span = busy.selectExpr("min(hour) AS first", "max(hour) AS last")
     # Hours are listed a day at a time, so that a stray date does not make one enormous array.
-    every_hour = span.selectExpr(f"explode(sequence(first, last, {HOURS_PER_DAY})) AS first", "last").selectExpr(
-        f"explode(sequence(first, least(first + {HOURS_PER_DAY - 1}, last))) AS hour"
-    )
+    days = span.selectExpr(f"explode(sequence(first, last, {HOURS_PER_DAY})) AS first", "last")
+    return _filled(busy, days.selectExpr(f"explode(sequence(first, least(first + {HOURS_PER_DAY - 1}, last))) AS hour"))
+
+
+def top_bandwidth_hours(log: DataFrame, k: int = 10) -> DataFrame:
+    """The rows of `hourly_bandwidth` with the most bytes, earliest first among equals, after their `rank`."""
+    busy = _bytes_per_busy_hour(log)
+    # Only the first k hours of a silence can win, so the years up to a stray date are never listed.
+    reach = F.least(F.col("hour") + k, busy.agg(F.max("hour")).scalar())
+    contenders = busy.withColumn("reach", reach).selectExpr("explode(sequence(hour, reach)) AS hour")
+    return top_k(_filled(busy, contenders), "total_bytes", "hour_start", k)
+
+
+def _bytes_per_busy_hour(log: DataFrame) -> DataFrame:
+    return materialize(log.groupBy(slot_of(second_of(), HOUR).alias("hour")).agg(F.sum("bytes").alias("bytes")))
+
+
+def _filled(busy: DataFrame, hours: DataFrame) -> DataFrame:
     return (
-        busy.unionByName(every_hour, allowMissingColumns=True)
+        busy.unionByName(hours, allowMissingColumns=True)
         .groupBy(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
         .agg(total("bytes").alias("total_bytes"))
     )
 
 
-def top_bandwidth_hours(log: DataFrame, k: int = 10) -> DataFrame:
-    """The hours with the most bytes sent, earliest first among equals: `rank, hour_start, total_bytes`."""
-    return top_k(hourly_bandwidth(log), "total_bytes", "hour_start", k)
-
-
 def hourly_totals(log: DataFrame) -> DataFrame:
     """Requests and bytes of each hour that has requests: `hour_start, hits, total_bytes`."""
     return log.groupBy(hour_of().alias("hour_start")).agg(

@@ -9,10 +9,13 @@ TIMED_LOG = """(
     FROM access_log
 )"""
 
+# Every second of every hour in which a window with a request can start, within the log's span.
 _FORWARD_WINDOWS = f"""
-SELECT sec, (sum(coalesce(n, 0)) OVER (ORDER BY sec ROWS BETWEEN CURRENT ROW AND 3599 FOLLOWING))::BIGINT AS hits
-FROM (SELECT unnest(generate_series(min(sec), max(sec))) AS sec FROM {TIMED_LOG})
-LEFT JOIN (SELECT sec, count(*) AS n FROM {TIMED_LOG} GROUP BY sec) USING (sec)
+WITH counted AS (SELECT sec, count(*) AS n FROM {TIMED_LOG} GROUP BY sec),
+hours AS (SELECT DISTINCT floor(sec / 3600)::BIGINT - unnest([0, 1]) AS hour FROM counted)
+SELECT sec, (sum(coalesce(n, 0)) OVER (ORDER BY sec RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING))::BIGINT AS hits
+FROM (SELECT hour * 3600 + unnest(range(3600)) AS sec FROM hours) LEFT JOIN counted USING (sec)
+WHERE sec BETWEEN (SELECT min(sec) FROM counted) AND (SELECT max(sec) FROM counted)
 """
 
 _TRAILING_WINDOWS = f"""

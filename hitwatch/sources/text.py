@@ -97,19 +97,17 @@ def _lines_in_splits(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
         .withColumn("shift", F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_id"))
         .withColumn("path", F.expr("url_decode(replace(uri, '+', '%2B'))"))
-        .join(_byte_order_marks(spark, paths), "path", "left")
-        .select("uri", "split", "shift", "mark", name_of(F.col("path")).alias("file_name"))
+        .withColumns({"file_name": name_of(F.col("path")), "marked": F.col("path").isin(_marked(spark, paths))})
     )
     line_no = F.col("id") + F.col("shift")
-    line = F.concat_ws("", F.when(line_no == 1, F.col("mark")), F.decode("bytes", BYTE_ENCODING))
-    lines = scanned.join(materialize(splits), ["uri", "split"]).withColumn("line", line)
+    mark = F.when(F.col("marked") & (line_no == 1), codecs.BOM_UTF8.decode(BYTE_ENCODING))
+    lines = scanned.join(materialize(splits), ["uri", "split"])
+    lines = lines.withColumn("line", F.concat_ws("", mark, F.decode("bytes", BYTE_ENCODING)))
     return lines.select("file_name", line_no, decode_line(F.col("line"), encoding))
 
 
-def _byte_order_marks(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files that start with the UTF-8 mark, which the text reader silently drops: `path, mark`."""
-    mark = codecs.BOM_UTF8
+def _marked(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The files that start with the UTF-8 byte order mark, which the text reader silently drops."""
     with ThreadPoolExecutor(PROBE_THREADS) as pool:
-        starts = pool.map(lambda path: folders.first_bytes(spark, path, len(mark)), paths)
-    marked = [(path, mark.decode(BYTE_ENCODING)) for path, start in zip(paths, starts) if start == mark]
-    return spark.createDataFrame(marked, "path string, mark string")
+        starts = pool.map(lambda path: folders.first_bytes(spark, path, len(codecs.BOM_UTF8)), paths)
+    return [path for path, start in zip(paths, starts) if start == codecs.BOM_UTF8]

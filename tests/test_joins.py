@@ -109,6 +109,8 @@ def test_bans_may_overlap_never_end_or_be_invalid(spark, any_size):
     assert rows(periods.requests_by_ban(log, bans), "seq", "ban_id") == by_ban
     assert rows(periods.banned_requests(log, bans), "seq", "ban_id") == [(1, 1), (2, 0), (4, 3), (5, 3)]
     assert rows(periods.requests_in_intervals(log, bans), "seq") == [(1,), (2,), (4,), (5,)]
+    assert rows(periods.ban_review(log, bans), "ban_id", "hits") == list(enumerate([1, 2, 2, 2, 0, 0, 0]))
+    assert rows(periods.requests_by_ban(make_log(spark, []), bans)) == []
 
 
 def test_periods_are_merged_if_at_most_a_second_apart(spark):

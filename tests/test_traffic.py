@@ -67,6 +67,7 @@ def test_stray_date_costs_nothing(spark):
     log = log_at(spark, [0, 1, 200_000_000_000])
     assert windows.forward_hits(log).count() == 2 + 3600
     assert rows(peaks.busiest_windows(log, k=1)) == [(1, label(0), 2)]
+    assert rows(hourly.top_bandwidth_hours(log, k=4))[2:] == [(3, 3600, 0), (4, 7200, 0)]
 
 
 def test_empty_hours_take_part_in_the_ranking(spark):
