@@ -8,6 +8,8 @@ many do, the place varies and becomes `*`, except for parts that are a big share
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,11 @@ def resource_templates(log: DataFrame, max_variants: int = 6, min_share: float =
     big = {name: F.col(name) > min_share * site[name] for name in ("resources", "hits", "total_bytes")}
     major = (shared & (big["resources"] | big["total_bytes"])) | (repeated & big["hits"])
 
-    grown = resources.withColumn("template", F.lit(""))
+    growing, finished = resources.withColumn("template", F.lit("")), []
     for level in range(site.levels or 0):
-        grown = grown.withColumn("part", F.get("parts", level))
-        fixed = _fixed_parts(grown, max_variants, major)
-        learned = F.when(F.col("fixed"), F.col("part")).otherwise(F.concat(_opener(), F.lit(WILDCARD)))
-        template = F.concat_ws("", "template", learned).alias("template")
-        grown = materialize(grown.join(fixed, ["template", "part"], "left").select(*resources.columns, template))
-    return grown.select("resource", "template", "hits", "total_bytes")
+        finished.append(growing.where(F.size("parts") == level))
+        growing = materialize(_add_part(growing.where(F.size("parts") > level), level, max_variants, major))
+    return reduce(DataFrame.union, finished, growing).select("resource", "template", "hits", "total_bytes")
 
 
 def learn_resource_templates(log: DataFrame, max_variants: int = 6, min_share: float = 0.01) -> DataFrame:
@@ -70,15 +69,15 @@ def _parts(resource: Column) -> Column:
     return F.array_remove(F.array_append(F.slice(parts, 1, MAX_LEVELS - 1), rest), "")
 
 
-def _opener() -> Column:
-    return F.regexp_extract("part", r"\A[/.?&=]", 0)
-
-
-def _fixed_parts(grown: DataFrame, max_variants: int, major: Column) -> DataFrame:
-    """The parts that stay as they are after their template: `template, part, fixed`."""
-    place = ["template", "opener"]
-    parts = grown.where(F.isnotnull("part")).groupBy("template", "part").agg(*_totals()).withColumn("opener", _opener())
+def _add_part(growing: DataFrame, level: int, max_variants: int, major: Column) -> DataFrame:
+    """Extend each `template` by its resource's part at `level`, or by a wildcard if that varies."""
+    rows = growing.withColumn("part", F.get("parts", level))
+    opener, place = F.regexp_extract("part", r"\A[/.?&=]", 0), ["template", "opener"]
+    parts = rows.groupBy("template", "part").agg(*_totals()).withColumn("opener", opener)
     variants = parts.groupBy(*place).agg(F.count("*").alias("variants"))
-    is_empty = F.col("part") == F.col("opener")
-    stays = (F.col("variants") <= max_variants) | major | is_empty
-    return join_totals(parts, variants, place).where(stays).selectExpr("template", "part", "true AS fixed")
+
+    stays = (F.col("variants") <= max_variants) | major | (F.col("part") == F.col("opener"))
+    learned = F.when(stays, F.col("part")).otherwise(F.concat("opener", F.lit(WILDCARD)))
+    choices = join_totals(parts, variants, place).select("template", "part", learned.alias("learned"))
+    extended = rows.join(choices, ["template", "part"]).withColumn("template", F.concat("template", "learned"))
+    return extended.select(*growing.columns)

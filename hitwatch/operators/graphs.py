@@ -56,7 +56,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    links, nodes = _links_and_nodes(links.select("source", "target", (F.col("share") * damping).alias("chance")))
+    chances = materialize(links.select("source", "target", (F.col("share") * damping).alias("chance")))
+    links, nodes = _links_and_nodes(chances)
 
     scores = nodes.selectExpr("*", "1D AS score", "0D AS before")
     while True:

@@ -11,6 +11,8 @@ from hitwatch.functions.clock import DAY, day_of, hour_of, second_of, slot_of
 
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 KB.
 HLL_PRECISION = 14
+# A KLL sketch of this size is rarely off by more than 0.1% in rank, and takes about 70 KB.
+KLL_SIZE = 3000
 # Sketches are merged in this many groups first, so that no task has to read those of all tasks.
 MERGE_GROUPS = 256
 # Hash buckets per day in the first pass of `approx_heavy_resources`, for each resource that can be heavy.
@@ -83,15 +85,18 @@ def approx_heavy_resources(log: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_reply_size_quantiles(log: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def approx_reply_size_quantiles(log: DataFrame) -> DataFrame:
     """Typical and extreme sizes of the replies that have one: `day, status, replies, p50, p95, p99`.
 
-    Each figure is a size that occurs, and its rank is off by at most `rank_error` of the replies.
+    Each figure is a size that occurs, which `percentile_approx` cannot promise as it computes in doubles.
     """
-    quantiles = F.percentile_approx("bytes", [0.5, 0.95, 0.99], math.ceil(1 / rank_error))
-    return (
+    sizes = (
         log.where(F.isnotnull("bytes"))
-        .groupBy(day_of().alias("day"), "status")
-        .agg(F.count("*").alias("replies"), quantiles.alias("q"))
-        .selectExpr("day", "status", "replies", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99")
+        .withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(day_of().alias("day"), "status", "part")
+        .agg(F.kll_sketch_agg_bigint("bytes", KLL_SIZE).alias("sketch"))
+        .groupBy("day", "status")
+        .agg(F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
     )
+    quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}") for p in (50, 95, 99))
+    return sizes.select("day", "status", F.kll_sketch_get_n_bigint("sketch").alias("replies"), *quantiles)

@@ -5,7 +5,7 @@ import pytest
 
 from hitwatch.jobs.host_sketches import estimate_distinct_hosts, store_host_sketches
 from hitwatch.operators import sketches
-from tests.support import ORIGIN, rows
+from tests.support import ORIGIN, make_log, request, rows
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,8 @@ def test_quantiles_are_sizes_of_nearly_the_right_rank(log, exact):
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
             assert estimate in sizes
             assert (sizes < estimate).mean() - 0.002 <= quantile <= (sizes <= estimate).mean() + 0.002
+
+
+def test_quantiles_keep_every_digit_of_an_enormous_size(spark):
+    log = make_log(spark, [request("a", 0, size=10**17 + n) for n in (1, 2, 3)])
+    assert rows(sketches.approx_reply_size_quantiles(log), "p50", "p99") == [(10**17 + 2, 10**17 + 3)]
