@@ -21,14 +21,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def count_leading(ordered: Column, holds: Callable[[Column], Column], max_size: int) -> Column:
+def count_leading(ordered: Column, holds: Callable[[Column], Column]) -> Column:
     """How many elements of a sorted array satisfy `holds`, found by binary search.
 
     `holds` must be true for a first part of the array and false for the rest.
     """
-    steps = F.lit([1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(holds(F.get(ordered, found + step - 1)), found + step).otherwise(found),
-    )
+
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.get(ordered, further - 1)), further).otherwise(found)
+
+    highest_bit = F.length(F.bin(F.size(ordered))) - 1
+    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)

@@ -17,13 +17,14 @@ attacker may send a third of the log, so no step reads a host's history in a sin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.functions.arrays import count_leading
+from hitwatch.functions.arrays import count_leading, let
 from hitwatch.functions.clock import DAY, second_of, slot_of
 from hitwatch.functions.requests import is_failed_login, is_successful_login
 from hitwatch.operators.blocks import block_slots, only_blocked
@@ -126,10 +127,11 @@ def lockouts_by_policy(attempts: DataFrame, policies: Sequence[Policy]) -> DataF
         .agg(F.min(F.struct("sec", "seq")).alias("trigger"))
         .groupBy("policy", "host", slot_of("first_sec", DAY).alias("day"))
         .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+        .withColumn("most_lockouts", F.least(F.size("candidates"), (DAY / block).cast("int") + 1))
     )
     # Every day has its partner. An inner join would add a filter to one side only, and so compute `days` twice.
     entered = days.join(_locked_at_midnight(days, policies), ["policy", "host", "day"], "left")
-    triggers = entered.select("policy", "host", F.inline(_triggers(F.col("candidates"), F.col("locked_until"))))
+    triggers = entered.select("policy", "host", F.inline(_triggers_of_day()))
     return triggers.selectExpr(
         "policy",
         "host",
@@ -140,38 +142,58 @@ def lockouts_by_policy(attempts: DataFrame, policies: Sequence[Policy]) -> DataF
     )
 
 
-def _triggers(candidates: Column, locked_until: Column) -> Column:
-    """The candidates that trigger: those whose first failure comes after the last lockout has ended."""
+def _begun_by(candidates: Column, second: Column) -> Column:
+    """How many of the sorted candidates have their first failure at or before `second`."""
+    return count_leading(candidates, lambda candidate: candidate["first_sec"] <= second)
 
-    def accept(accepted: Column, candidate: Column) -> Column:
-        last_end = F.coalesce(F.try_element_at(accepted, F.lit(-1))["end"], locked_until)
-        return F.when(candidate["first_sec"] > last_end, F.array_append(accepted, candidate)).otherwise(accepted)
 
-    return F.aggregate(candidates, F.slice(candidates, 1, 0), accept)
+def _next_trigger(candidates: Column, locked_until: Column) -> Column:
+    """The first candidate that begins after a lockout has ended, or null."""
+    return F.get(candidates, _begun_by(candidates, locked_until))
 
 
 def _next_end(candidates: Column, locked_until: Column) -> Column:
-    """The `end` of the first candidate that begins after `locked_until`, or `locked_until` if none does."""
-    passed = count_leading(candidates, lambda candidate: candidate["first_sec"] <= locked_until, DAY)
-    return F.coalesce(F.get(candidates, passed)["end"], locked_until)
+    return F.coalesce(_next_trigger(candidates, locked_until)["end"], locked_until)
 
 
-def _locked_at_midnight(days: DataFrame, policies: Sequence[Policy]) -> DataFrame:
-    """For each day of candidates, the end of the last lockout of earlier days: `locked_until`."""
-    candidates, block = F.col("candidates"), policy_setting(policies, "block")
-    latest_carry = F.col("day") * DAY + policy_setting(policies, "within") + block
-    in_reach = count_leading(candidates, lambda candidate: candidate["first_sec"] <= latest_carry, DAY)
-    most_lockouts = F.least(F.size(candidates), (DAY / block).cast("int") + 1)
+def _repeat(times: Column, start: Column, step: Callable[[Column], Column]) -> Column:
+    return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda state, _: step(state))
+
+
+def _triggers_of_day() -> Column:
+    """The `candidates` that trigger, found by hopping from lockout to lockout, from `locked_until` on."""
+
+    def add_next(triggers: Column) -> Column:
+        last_end = F.coalesce(F.try_element_at(triggers, F.lit(-1))["end"], F.col("locked_until"))
+        found = _next_trigger(F.col("candidates"), last_end)
+        return let(found, lambda new: F.when(new.isNull(), triggers).otherwise(F.array_append(triggers, new)))
+
+    return _repeat(F.col("most_lockouts"), F.slice("candidates", 1, 0), add_next)
+
+
+def _ways_through_day(policies: Sequence[Policy]) -> Column:
+    """Each way to enter a `day` of `candidates`, and when its last lockout then ends: `first_sec, end`.
+
+    The day's first trigger is one of the candidates that a lockout from the day before can reach, or
+    the one after those. So the whole day acts like a short list of very long candidates.
+    """
+    candidates = F.col("candidates")
+    reach = F.col("day") * DAY + policy_setting(policies, "within") + policy_setting(policies, "block")
 
     def way_through(entry: Column) -> Column:
-        hops = F.array_repeat(F.lit(0), most_lockouts - 1)
-        end = F.aggregate(hops, entry["end"], lambda locked_until, _: _next_end(candidates, locked_until))
+        end = _repeat(F.col("most_lockouts") - 1, entry["end"], partial(_next_end, candidates))
         return F.struct(entry["first_sec"].alias("first_sec"), end.alias("end"))
 
+    return F.transform(F.slice(candidates, 1, _begun_by(candidates, reach) + 1), way_through)
+
+
+def _locked_at_midnight(days: DataFrame, policies: Sequence[Policy]) -> DataFrame:
+    """For each day of candidates, the end of the last lockout of earlier days: `locked_until`."""
+
     def enter_next(ends: Column, day: Column) -> Column:
         return F.array_append(ends, _next_end(day["ways"], F.try_element_at(ends, F.lit(-1))))
 
-    summary = F.struct("day", F.transform(F.slice(candidates, 1, in_reach + 1), way_through).alias("ways"))
+    summary = F.struct("day", _ways_through_day(policies).alias("ways"))
     hosts = days.groupBy("policy", "host").agg(F.sort_array(F.collect_list(summary)).alias("days"))
     ends = F.aggregate("days", F.array(F.lit(_LONG_AGO)), enter_next)
     entries = F.arrays_zip(F.col("days.day").alias("day"), ends.alias("locked_until"))

@@ -13,7 +13,7 @@ from hitwatch.functions.clock import HOUR, log_time, second_of, slot_of
 from hitwatch.functions.requests import total
 from hitwatch.operators.ordering import top_k
 from hitwatch.operators.rankings import leaders
-from hitwatch.operators.windows import forward_steps, hits_per_second, log_steps, trailing_sums
+from hitwatch.operators.windows import first_request_time, forward_steps, hits_per_second, trailing_sums
 
 
 def busiest_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFrame:
@@ -22,8 +22,7 @@ def busiest_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFra
     A window may start on any second from the first request on, and winners may overlap. Labels carry
     the offset of the first request, and ties go to the label that sorts first as text.
     """
-    timed = log.withColumn("sec", second_of())
-    return _busiest(hits_per_second(log), _first_request(timed), seconds, k)
+    return _busiest(hits_per_second(log), log, seconds, k)
 
 
 def second_summaries(log: DataFrame) -> DataFrame:
@@ -41,23 +40,21 @@ def merge_second_summaries(summaries: DataFrame) -> DataFrame:
 
 def busiest_summarized(summaries: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFrame:
     """`busiest_windows` from the `second_summaries` of a log."""
-    return _busiest(summaries, _first_request(summaries), seconds, k)
+    return _busiest(summaries, summaries.withColumn("ts", F.timestamp_seconds("sec")), seconds, k)
 
 
 def _first_of_second() -> list[Column]:
     return [F.min("seq").alias("seq"), F.min_by("tz", "seq").alias("tz")]
 
 
-def _first_request(rows: DataFrame) -> Column:
-    return rows.orderBy("sec", "seq").limit(1).select(F.struct("sec", "tz")).scalar()
-
-
-def _busiest(per_second: DataFrame, first: Column, seconds: int, k: int) -> DataFrame:
-    steps = forward_steps(per_second, first["sec"], seconds)
+def _busiest(per_second: DataFrame, requests: DataFrame, seconds: int, k: int) -> DataFrame:
+    earliest = requests.where(F.col("ts") == first_request_time(per_second))
+    offset = earliest.agg(F.min_by("tz", "seq")).scalar()
+    steps = forward_steps(per_second, seconds)
     # Labels rise within a step, so the best k starts are among the first k of the best k steps.
     best = steps.orderBy(F.desc("hits"), log_time("start")).limit(k)
     starts = best.selectExpr(f"explode(sequence(start, least(stop - 1, start + {k}))) AS sec", "hits")
-    labelled = starts.select(F.concat_ws(" ", log_time("sec"), first["tz"]).alias("time_label"), "hits")
+    labelled = starts.select(F.concat_ws(" ", log_time("sec"), offset).alias("time_label"), "hits")
     return top_k(labelled, "hits", "time_label", k)
 
 
@@ -105,7 +102,8 @@ def busiest_disjoint_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -
     most three slots, so every winner lies in one of the `3 * k` slots with the highest peaks.
     """
     step = F.struct(F.negative("hits").alias("descending"), "start", "stop", "hits")
-    slots = log_steps(log, seconds).groupBy(slot_of("start", seconds)).agg(F.collect_list(step).alias("steps"))
+    steps = forward_steps(hits_per_second(log), seconds)
+    slots = steps.groupBy(slot_of("start", seconds)).agg(F.collect_list(step).alias("steps"))
     best_slots = slots.withColumn("peak", F.array_min("steps")).orderBy("peak").limit(3 * k)
 
     def choose(chosen: Column, step: Column) -> Column:

@@ -49,8 +49,10 @@ def host_sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def page_moves(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often one page view of a host followed another within `gap` seconds: `from_page, to_page, moves`."""
-    views = log.where(is_page_view()).select("host", second_of().alias("sec"), "seq", "resource")
-    window = SlicedWindow.fit(views, ["host"], ["sec", "seq"])
+    requests = log.withColumn("sec", second_of())
+    views = requests.where(is_page_view()).select("host", "sec", "seq", "resource")
+    # Slices of all requests are small enough for the views too, and fitting them reads no resource.
+    window = SlicedWindow.fit(requests, ["host"], ["sec", "seq"])
     before = F.col("before")
     return (
         window.previous(views, F.struct("sec", "resource"), ["before"])

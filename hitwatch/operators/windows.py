@@ -50,15 +50,21 @@ def trailing_sums(
     )
 
 
-def forward_steps(per_second: DataFrame, first_sec: Column, seconds: int) -> DataFrame:
+def first_request_time(per_second: DataFrame) -> Column:
+    """The timestamp of the earliest row of `hits_per_second`, as a subquery that a scan can filter on."""
+    # The filter drops nothing. By using `hits` it lets Spark reuse the counts, rather than scan the log again.
+    return per_second.where("hits > 0").agg(F.timestamp_seconds(F.min("sec"))).scalar()
+
+
+def forward_steps(per_second: DataFrame, seconds: int) -> DataFrame:
     """The number of requests in `[t, t + seconds)` as a step function of `t`: `start, stop, hits`.
 
-    Every `t` from `start` up to but excluding `stop` has these `hits`. Steps begin at `first_sec` or
-    later, are at most `seconds` long and stay within one day. Those without hits are left out, so
+    Every `t` from `start` up to but excluding `stop` has these `hits`. Steps begin with the first
+    request, are at most `seconds` long and stay within one day. Those without hits are left out, so
     quiet times and stray dates cost nothing.
     """
     sec, stretch = F.col("sec"), F.col("stretch")
-    earliest = F.greatest(sec - (seconds - 1), first_sec)
+    earliest = F.greatest(sec - (seconds - 1), second_of(first_request_time(per_second)))
     reaches = per_second.select("sec", "hits", earliest.alias("earliest")).withColumn(
         "stretch", F.explode(F.sequence(slot_of("earliest", STRETCH), slot_of(sec, STRETCH)))
     )
@@ -76,17 +82,13 @@ def forward_steps(per_second: DataFrame, first_sec: Column, seconds: int) -> Dat
     return steps.where("stop > start AND hits > 0")
 
 
-def log_steps(log: DataFrame, seconds: int) -> DataFrame:
-    """`forward_steps` of a log, from its first request on."""
-    return forward_steps(hits_per_second(log), log.agg(second_of(F.min("ts"))).scalar(), seconds)
-
-
 def forward_hits(log: DataFrame, seconds: int = HOUR) -> DataFrame:
     """The requests in the window that starts at each second of the log: `window_start, hits`.
 
     Empty windows are left out.
     """
-    starts = log_steps(log, seconds).selectExpr("explode(sequence(start, stop - 1)) AS sec", "hits")
+    steps = forward_steps(hits_per_second(log), seconds)
+    starts = steps.selectExpr("explode(sequence(start, stop - 1)) AS sec", "hits")
     return starts.select(F.timestamp_seconds("sec").alias("window_start"), "hits")
 
 
