@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch import schemas
+from hitwatch.functions.encoding import ENCODINGS, LOG_ENCODING
 from hitwatch.jobs import ban_list, daily_reports, file_load, host_sketches, host_totals
 from hitwatch.jobs import reports as report_jobs
 from hitwatch.jobs.ingest import store_access_log
 from hitwatch.models import abuse
+from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy
 from hitwatch.plans.catalog import ready_made_queries
 from hitwatch.session import build_session
 from hitwatch.sources.feeds import read_feed
@@ -24,31 +26,42 @@ from hitwatch.streaming import bans, lockouts, totals
 from hitwatch.streaming import reports as live_reports
 from hitwatch.streaming.ingest import stream_access_log
 
-REQUEST_STREAMS = {
+TRAFFIC_STREAMS = {
     "top-hosts": totals.stream_top_hosts,
     "top-resources": totals.stream_top_resources,
     "busiest-windows": totals.stream_busiest_windows,
     "hourly-totals": totals.stream_hourly_totals,
-    "blocked-requests": lockouts.stream_blocked_requests,
-    "lockout-alerts": lockouts.stream_lockout_alerts,
 }
+LOCKOUT_STREAMS = {"alerts": lockouts.stream_lockout_alerts, "blocked": lockouts.stream_blocked_requests}
 
 
 def reports(
-    spark: SparkSession, log: str, hosts: str, hours: str, resources: str, blocked: str, rejects: str | None = None
+    spark: SparkSession,
+    log: str,
+    hosts: str,
+    hours: str,
+    resources: str,
+    blocked: str,
+    rejects: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    encoding: str = LOG_ENCODING,
 ) -> None:
     """Write the four standard reports of a log file, or of a folder of them."""
-    report_jobs.run_reports(spark, log, hosts, hours, resources, blocked, rejects)
+    report_jobs.run_reports(spark, log, hosts, hours, resources, blocked, rejects, policy, encoding)
 
 
-def trailing_reports(spark: SparkSession, log: str, out_dir: str) -> None:
+def trailing_reports(
+    spark: SparkSession, log: str, out_dir: str, policy: Policy = DEFAULT_POLICY, encoding: str = LOG_ENCODING
+) -> None:
     """Write the four reports with trailing windows and the site-wide burst rule."""
-    report_jobs.run_trailing_reports(spark, log, out_dir)
+    report_jobs.run_trailing_reports(spark, log, out_dir, policy, encoding)
 
 
-def variant_reports(spark: SparkSession, log: str, out_dir: str) -> None:
+def variant_reports(
+    spark: SparkSession, log: str, out_dir: str, policy: Policy = DEFAULT_POLICY, encoding: str = LOG_ENCODING
+) -> None:
     """Write the four reports with single requests ranked by load, and blocked lines unsorted."""
-    report_jobs.run_variant_reports(spark, log, out_dir)
+    report_jobs.run_variant_reports(spark, log, out_dir, policy, encoding)
 
 
 def bandwidth_reports(spark: SparkSession, log_lines: str, out_dir: str) -> None:
@@ -83,9 +96,11 @@ def export(spark: SparkSession, access_log: str, out_dir: str) -> None:
     write_raw_lines_by_day(_requests(spark, access_log), out_dir)
 
 
-def merge_bans(spark: SparkSession, access_log: str, host_bans: str, out_dir: str) -> None:
+def merge_bans(
+    spark: SparkSession, access_log: str, host_bans: str, out_dir: str, policy: Policy = DEFAULT_POLICY
+) -> None:
     """Merge detected lockouts and manual bans into one list."""
-    ban_list.store_ban_list(_requests(spark, access_log), read_table(spark, host_bans, "host_bans"), out_dir)
+    ban_list.store_ban_list(_requests(spark, access_log), read_table(spark, host_bans, "host_bans"), out_dir, policy)
 
 
 def sketch_hosts(spark: SparkSession, access_log: str, out: str) -> None:
@@ -113,19 +128,31 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str | None = None)
         result.show(truncate=100)
 
 
-def watch_files(spark: SparkSession, folder: str, out_dir: str, every: str | None = None) -> None:
+def watch_files(
+    spark: SparkSession, folder: str, out_dir: str, encoding: str = LOG_ENCODING, every: str | None = None
+) -> None:
     """Ingest log files as they land in a folder."""
-    stream_access_log(spark, folder, out_dir, every).awaitTermination()
+    stream_access_log(spark, folder, out_dir, every, encoding=encoding).awaitTermination()
 
 
-def watch_lines(spark: SparkSession, feed: str, out_dir: str, every: str | None = None) -> None:
+def watch_lines(
+    spark: SparkSession, feed: str, out_dir: str, policy: Policy = DEFAULT_POLICY, every: str | None = None
+) -> None:
     """Keep the four standard reports current from a feed of collected lines."""
-    live_reports.stream_reports(read_feed(spark, feed, schemas.TABLES["log_lines"]), out_dir, every).awaitTermination()
+    lines = read_feed(spark, feed, schemas.TABLES["log_lines"])
+    live_reports.stream_reports(lines, out_dir, policy, every).awaitTermination()
+
 
+def watch_traffic(spark: SparkSession, figure: str, feed: str, out_dir: str, every: str | None = None) -> None:
+    """Keep a ranking or the hourly totals current from a feed of typed requests."""
+    TRAFFIC_STREAMS[figure](read_feed(spark, feed, schemas.ACCESS_LOG), out_dir, every=every).awaitTermination()
 
-def watch_requests(spark: SparkSession, job: str, feed: str, out_dir: str, every: str | None = None) -> None:
-    """Run a streaming job on a feed of typed requests."""
-    REQUEST_STREAMS[job](read_feed(spark, feed, schemas.ACCESS_LOG), out_dir, every=every).awaitTermination()
+
+def watch_logins(
+    spark: SparkSession, output: str, feed: str, out_dir: str, policy: Policy = DEFAULT_POLICY, every: str | None = None
+) -> None:
+    """Apply the lockout to a feed of typed requests."""
+    LOCKOUT_STREAMS[output](read_feed(spark, feed, schemas.ACCESS_LOG), out_dir, policy, every).awaitTermination()
 
 
 def watch_bans(spark: SparkSession, feed: str, host_bans: str, out_dir: str, every: str | None = None) -> None:
@@ -138,7 +165,7 @@ COMMANDS = (
     *(reports, trailing_reports, variant_reports, bandwidth_reports),
     *(ingest, load_files, merge_totals, refresh_daily, export, merge_bans, sketch_hosts),
     *(train_abuse_model, score_hosts, query),
-    *(watch_files, watch_lines, watch_requests, watch_bans),
+    *(watch_files, watch_lines, watch_traffic, watch_logins, watch_bans),
 )
 
 # What argparse needs to know about a parameter beyond its name.
@@ -146,7 +173,10 @@ _ARGUMENTS = {
     "log": {"help": "a text file, a folder or a glob pattern"},
     "feed": {"help": "a folder into which Parquet files keep arriving"},
     "every": {"help": "keep running with a batch this often, such as '30 seconds'; by default, catch up and end"},
-    "job": {"choices": list(REQUEST_STREAMS)},
+    "policy": {"type": Policy.parse, "help": "attempts, within seconds and block seconds; by default 3,20,300"},
+    "encoding": {"choices": ENCODINGS},
+    "figure": {"choices": list(TRAFFIC_STREAMS)},
+    "output": {"choices": list(LOCKOUT_STREAMS)},
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     **{table: {"help": f"a Parquet table of {columns}"} for table, columns in schemas.TABLES.items()},
 }
@@ -160,8 +190,11 @@ def build_parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            flag = name if parameter.default is parameter.empty else f"--{name.replace('_', '-')}"
-            own.add_argument(flag, **_ARGUMENTS.get(name, {}))
+            details = _ARGUMENTS.get(name, {})
+            if parameter.default is parameter.empty:
+                own.add_argument(name, **details)
+            else:
+                own.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **details)
     return parser
 
 

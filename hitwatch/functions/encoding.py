@@ -10,6 +10,8 @@ LOG_ENCODING = "windows-1252"
 # ISO-8859-1 gives every byte the code point of the same number, so it carries any bytes as text.
 BYTE_ENCODING = "ISO-8859-1"
 
+ENCODINGS = (LOG_ENCODING, BYTE_ENCODING, "UTF-8")
+
 # Spark has no windows-1252 decoder. It differs from ISO-8859-1 only in the bytes 0x80 to 0x9F.
 _DIFFERENCES = {chr(byte): bytes([byte]).decode(LOG_ENCODING, "ignore") for byte in range(0x80, 0xA0)}
 _DEFINED = "".join(byte for byte, character in _DIFFERENCES.items() if character)
@@ -19,11 +21,15 @@ _UNDEFINED = "".join(byte for byte, character in _DIFFERENCES.items() if not cha
 def decode_line(line: Column, encoding: str) -> Column:
     """Decode a line that is held as one character per byte.
 
-    `encoding` is windows-1252, whose five undefined bytes are dropped, or a character set that Spark
-    knows and that has ASCII line ends.
+    `encoding` is one of `ENCODINGS`. No line is an error: the five undefined bytes of windows-1252 are
+    dropped, and malformed UTF-8 becomes U+FFFD.
     """
-    if encoding.lower() != LOG_ENCODING:
-        return F.decode(F.encode(line, BYTE_ENCODING), encoding)
+    if encoding not in ENCODINGS:
+        raise ValueError(f"encoding must be one of {ENCODINGS}, not {encoding!r}")
+    if encoding == BYTE_ENCODING:
+        return line
+    if encoding == "UTF-8":
+        return F.make_valid_utf8(F.encode(line, BYTE_ENCODING).cast("string"))
     # translate() deletes the characters it has no replacement for. It is slow, so ASCII lines skip it.
     translated = F.translate(line, _DEFINED + _UNDEFINED, "".join(_DIFFERENCES.values()))
     return F.when(F.octet_length(line) == F.length(line), line).otherwise(translated)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitwatch.operators.bans import ban_problem, merge_blocked_periods
 from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, lockouts
-from hitwatch.operators.periods import ban_problem, merge_blocked_periods
 from hitwatch.sources.tables import overwrite_table, read_stored
 
 BAN_LIST = "host string, block_start timestamp, block_end timestamp, bans bigint, lockouts bigint"

@@ -1,6 +1,6 @@
 """A stored table of totals per host, into which newly collected lines are merged.
 
-A merge stores the ids of its lines and its rejects under the next version number, and then that
+A merge stores the ids of its lines and its rejects under the next number, and then that
 version of the totals. Only the last write makes the version count, so a merge that stops has changed
 nothing, and one that is repeated finds its ids already taken. Merges into one store must not overlap.
 """
@@ -32,15 +32,15 @@ def merge_host_totals(collected: DataFrame, store: str) -> None:
     spark = collected.sparkSession
     totals = _totals(spark, store)
     version = totals.latest()
-    merged = read_stored(spark, f"{store}/merged_lines", "seq bigint, version int")
+    merged = read_stored(spark, f"{store}/merged_lines", "seq bigint, merge int")
     parsed = parse_collected(collected, "host", "ts", "bytes")
-    parsed = materialize(parsed.join(merged.where(F.col("version") <= version), "seq", "left_anti"))
+    parsed = materialize(parsed.join(merged.where(F.col("merge") <= version), "seq", "left_anti"))
     if parsed.isEmpty():
         return
     run_together(
         spark,
-        partial(overwrite_table, parsed.select("seq"), f"{store}/merged_lines/version={version + 1}"),
-        partial(overwrite_table, rejected(parsed), f"{store}/rejects/version={version + 1}"),
+        partial(overwrite_table, parsed.select("seq"), f"{store}/merged_lines/merge={version + 1}"),
+        partial(overwrite_table, rejected(parsed), f"{store}/rejects/merge={version + 1}"),
     )
     totals.write(_upsert(totals.read(version), _per_host(accepted(parsed))), version + 1)
 

@@ -14,10 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.functions.clock import iso_time, second_of
+from hitwatch.functions.encoding import LOG_ENCODING
 from hitwatch.operators.bursts import burst_blocked_requests
 from hitwatch.operators.hourly import top_bandwidth_hours
 from hitwatch.operators.ingest import accepted, in_file_order, parse_collected, parse_lines, rejected
-from hitwatch.operators.lockouts import blocked_requests
+from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, blocked_requests
 from hitwatch.operators.peaks import (
     busiest_requests,
     busiest_trailing_windows,
@@ -49,22 +50,15 @@ def _top_clock_hours(log: DataFrame) -> DataFrame:
     return top_bandwidth_hours(log).withColumn("hour", iso_time(second_of("hour_start")))
 
 
-STANDARD_REPORTS = {
-    "hosts": _ranking(top_hosts, "host", "hits"),
-    "resources": _ranking(top_resources, "resource"),
-    "hours": _ranking(busiest_windows, "time_label", "hits"),
-    "blocked": _lines(blocked_requests, "ts", "seq"),
-}
-TRAILING_REPORTS = {
-    **STANDARD_REPORTS,
-    "hours": _ranking(busiest_trailing_windows, "time_label", "hits"),
-    "blocked": _lines(burst_blocked_requests, "ts", "raw"),
-}
-VARIANT_REPORTS = {
-    **STANDARD_REPORTS,
-    "hours": _ranking(busiest_requests, "time_label", "hits"),
-    "blocked": _lines(burst_blocked_requests),
-}
+def _four_reports(hours: Callable[[DataFrame], DataFrame], blocked: Report) -> dict[str, Report]:
+    return {
+        "hosts": _ranking(top_hosts, "host", "hits"),
+        "resources": _ranking(top_resources, "resource"),
+        "hours": _ranking(hours, "time_label", "hits"),
+        "blocked": blocked,
+    }
+
+
 BANDWIDTH_REPORTS = {
     "clock_hours": _ranking(_top_clock_hours, "hour", "total_bytes"),
     "windows": _ranking(top_bandwidth_windows, "time_label", "total_bytes"),
@@ -73,7 +67,7 @@ BANDWIDTH_REPORTS = {
 }
 
 
-def report_paths(out_dir: str, names: Iterable[str] = tuple(STANDARD_REPORTS)) -> dict[str, str]:
+def report_paths(out_dir: str, names: Iterable[str] = ("hosts", "resources", "hours", "blocked")) -> dict[str, str]:
     """Where the reports of an output folder are: `{name: <out_dir>/<name>.txt}`."""
     return {name: f"{out_dir}/{name}.txt" for name in names}
 
@@ -86,6 +80,8 @@ def run_reports(
     resources: str,
     blocked: str,
     rejects: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    encoding: str = LOG_ENCODING,
 ) -> DataFrame:
     """Write the four standard reports of the log files at `log_path`, each to a path of its own.
 
@@ -97,22 +93,30 @@ def run_reports(
     Without a path for the `rejects`, they go to a folder of that name beside `blocked`. Returns the
     lines as written: `report, position, line`.
     """
+    reports = _four_reports(busiest_windows, _lines(partial(blocked_requests, policy=policy), "ts", "seq"))
     paths = {"hosts": hosts, "resources": resources, "hours": hours, "blocked": blocked}
     rejects = rejects or posixpath.join(posixpath.dirname(blocked.rstrip("/")), "rejects")
-    return _write_reports(_parse_files(spark, log_path), STANDARD_REPORTS, paths, rejects)
+    return _write_reports(_parse_files(spark, log_path, encoding), reports, paths, rejects)
 
 
-def run_trailing_reports(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
+def run_trailing_reports(
+    spark: SparkSession, log_path: str, out_dir: str, policy: Policy = DEFAULT_POLICY, encoding: str = LOG_ENCODING
+) -> DataFrame:
     """Like `run_reports`, with windows that end at a request and with the site-wide burst rule."""
-    return _write_to_folder(_parse_files(spark, log_path), TRAILING_REPORTS, out_dir)
+    blocked = _lines(partial(burst_blocked_requests, policy=policy), "ts", "raw")
+    reports = _four_reports(busiest_trailing_windows, blocked)
+    return _write_to_folder(_parse_files(spark, log_path, encoding), reports, out_dir)
 
 
-def run_variant_reports(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
+def run_variant_reports(
+    spark: SparkSession, log_path: str, out_dir: str, policy: Policy = DEFAULT_POLICY, encoding: str = LOG_ENCODING
+) -> DataFrame:
     """Like `run_trailing_reports`, but ranks single requests by the hour of traffic up to them.
 
     Blocked lines are left unsorted, so their `position` is null.
     """
-    written = _write_to_folder(_parse_files(spark, log_path), VARIANT_REPORTS, out_dir)
+    reports = _four_reports(busiest_requests, _lines(partial(burst_blocked_requests, policy=policy)))
+    written = _write_to_folder(_parse_files(spark, log_path, encoding), reports, out_dir)
     return written.selectExpr("report", "if(report = 'blocked', NULL, position) AS position", "line")
 
 
@@ -131,8 +135,8 @@ def run_bandwidth_reports(collected: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def _parse_files(spark: SparkSession, log_path: str) -> DataFrame:
-    return parse_lines(in_file_order(read_log_lines(spark, log_path)))
+def _parse_files(spark: SparkSession, log_path: str, encoding: str) -> DataFrame:
+    return parse_lines(in_file_order(read_log_lines(spark, log_path, encoding)))
 
 
 def _write_to_folder(parsed: DataFrame, reports: Mapping[str, Report], out_dir: str) -> DataFrame:
@@ -149,5 +153,7 @@ def _write_reports(
     log = accepted(parsed)
     writes = [partial(write, log, paths[name]) for name, write in reports.items()]
     run_together(spark, *writes, partial(overwrite_table, rejected(parsed), rejects))
-    logger.info("Lines that could not be parsed are in %s", rejects)
+    if logger.isEnabledFor(logging.INFO):
+        lines, bad = parsed.selectExpr("count(*)", "count(reason)").first()
+        logger.info("Read %d lines. The %d that could not be parsed are in %s", lines, bad, rejects)
     return read_reports(spark, paths)

@@ -48,6 +48,12 @@ class Policy:
         if min(self.attempts, self.within, self.block) < 1:
             raise ValueError(f"Every setting of a policy must be at least 1: {self}")
 
+    @classmethod
+    def parse(cls, text: str) -> Policy:
+        """A policy that is written like `3,20,300`."""
+        attempts, within, block = map(int, text.split(","))
+        return cls(attempts, within, block)
+
 
 DEFAULT_POLICY = Policy()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.jobs import ban_list, export
-from hitwatch.operators import bursts, campaigns, context, lockout_review, periods, threats
+from hitwatch.operators import bans, bursts, campaigns, context, lockout_review, threats
 from hitwatch.operators import lockouts as lockout_rule
 from hitwatch.sources.folders import scratch_folder
 from hitwatch.sources.tables import load_log, load_table
@@ -88,13 +88,13 @@ def lockout_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_ban_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store lockouts and manual bans as one list in which a host's periods never touch."""
-    bans = load_table(spark, data_dir, "host_bans")
-    return ban_list.store_ban_list(load_log(spark, data_dir), bans, scratch_folder(spark, "bans"))
+    entered = load_table(spark, data_dir, "host_bans")
+    return ban_list.store_ban_list(load_log(spark, data_dir), entered, scratch_folder(spark, "bans"))
 
 
 def ban_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manual ban with the number of requests it covers, or the reason why it never can."""
-    return periods.ban_review(load_log(spark, data_dir), load_table(spark, data_dir, "host_bans"))
+    return bans.ban_review(load_log(spark, data_dir), load_table(spark, data_dir, "host_bans"))
 
 
 def suspected_break_ins(spark: SparkSession, data_dir: str) -> DataFrame:

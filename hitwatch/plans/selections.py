@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.jobs import export
-from hitwatch.operators import filters, periods
+from hitwatch.operators import bans, filters, periods
 from hitwatch.sources.folders import scratch_folder
 from hitwatch.sources.tables import load_log, load_table
 
@@ -31,13 +31,13 @@ def requests_between(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_requests_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ban, what its host requested while it applied."""
     log = load_log(spark, data_dir).select(*_LINE_COLUMNS)
-    return periods.requests_by_ban(log, load_table(spark, data_dir, "host_bans"))
+    return bans.requests_by_ban(log, load_table(spark, data_dir, "host_bans"))
 
 
 def requests_in_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that hosts made while banned, once each however many bans applied."""
     log = load_log(spark, data_dir).select(*_LINE_COLUMNS)
-    return periods.requests_in_intervals(log, load_table(spark, data_dir, "host_bans"))
+    return bans.requests_in_intervals(log, load_table(spark, data_dir, "host_bans"))
 
 
 def export_ordered_log(spark: SparkSession, data_dir: str) -> DataFrame:

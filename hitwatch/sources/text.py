@@ -23,6 +23,8 @@ from hitwatch.sources.tables import materialize
 WHOLE_FILE_SETTING = "spark.hitwatch.maxWholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 8 << 20
 PROBE_THREADS = 32
+# This many splits of the default size make 256 TB.
+MAX_BROADCAST_SPLITS = 1 << 21
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -91,19 +93,22 @@ def _lines_in_splits(
     )
     # Spark sizes splits by the number of executors, so a second scan might not give the same splits and ids.
     scanned = materialize(scanned)
-    earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        scanned.groupBy("uri", "split")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-        .withColumn("shift", F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_id"))
-        .withColumn("path", F.expr("url_decode(replace(uri, '+', '%2B'))"))
-        .withColumns({"file_name": name_of(F.col("path")), "marked": F.col("path").isin(_marked(spark, paths))})
-    )
+    splits = _splits(scanned, name_of, _marked(spark, paths))
+    lines = scanned.join(F.broadcast(splits) if splits.count() <= MAX_BROADCAST_SPLITS else splits, ["uri", "split"])
+
     line_no = F.col("id") + F.col("shift")
     mark = F.when(F.col("marked") & (line_no == 1), codecs.BOM_UTF8.decode(BYTE_ENCODING))
-    lines = scanned.join(materialize(splits), ["uri", "split"])
     lines = lines.withColumn("line", F.concat_ws("", mark, F.decode("bytes", BYTE_ENCODING)))
-    return lines.select("file_name", line_no, decode_line(F.col("line"), encoding))
+    return lines.select("file_name", line_no.alias("line_no"), decode_line(F.col("line"), encoding).alias("raw"))
+
+
+def _splits(scanned: DataFrame, name_of: Callable[[Column], Column], marked: list[str]) -> DataFrame:
+    """One row per split, with the `shift` from its ids to line numbers: `uri, split, shift, file_name, marked`."""
+    splits = scanned.groupBy("uri", "split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("lines")
+    path = F.expr("url_decode(replace(uri, '+', '%2B'))")
+    described = {"shift": lines_before + 1 - F.col("first_id"), "file_name": name_of(path), "marked": path.isin(marked)}
+    return materialize(splits.withColumns(described).drop("first_id", "lines"))
 
 
 def _marked(spark: SparkSession, paths: list[str]) -> list[str]:

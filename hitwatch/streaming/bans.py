@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitwatch.functions.clock import day_of
-from hitwatch.operators.periods import banned_requests
+from hitwatch.operators.bans import banned_requests
 from hitwatch.streaming.batches import BatchLog, for_each_batch
 
 _MATCHES = "seq bigint, host string, ts timestamp, raw string, ban_id bigint"

@@ -49,7 +49,7 @@ class BatchLog:
     """A table that grows batch by batch, divided by day and then by batch.
 
     A batch that is repeated overwrites its own partitions, so nothing is doubled. Readers name the
-    days that they need, so the work for a batch does not grow with the age of the stream.
+    days that they need, and the files of other days are not even listed.
     """
 
     spark: SparkSession

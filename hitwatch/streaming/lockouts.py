@@ -5,10 +5,12 @@ exact: a late login changes the outcome just as if it had come on time.
 
 Neither uses per-key state, which would send all of an attacker's rows to one task. Each batch runs the
 batch operator over its own rows and the recent logins of the same hosts, which are kept in tables.
+A job must therefore keep its policy for as long as it keeps its output folder.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from functools import partial
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitwatch.functions.clock import HOUR, calendar_day, day_of, day_of_second, first_second, second_of, slot_of
+from hitwatch.functions.clock import DAY, HOUR, calendar_day, day_of, day_of_second, first_second, second_of, slot_of
 from hitwatch.operators.joins import Lookup, join_totals
 from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, lockouts_by_policy, login_attempts
 from hitwatch.operators.periods import cut_spans, in_piece, with_slot
@@ -111,7 +113,9 @@ class BlockedLog:
         """Match new requests with all lockout changes, and earlier requests with the new changes."""
         is_new = F.col("batch") == batch_id
         judged = self.requests.read(days).where(is_new | F.col("hour").isin(changed_hours))
-        lockouts = self.lockout_changes.read_since(first_second(min(days)) - self.policy.block).select(
+        days_back = range(math.ceil(self.policy.block / DAY) + 1)
+        trigger_days = {calendar_day(first_second(day) - back * DAY) for day in days for back in days_back}
+        lockouts = self.lockout_changes.read(trigger_days).select(
             "host",
             "change",
             F.struct("trigger_ts", "trigger_seq").alias("trigger"),
@@ -140,9 +144,11 @@ class BlockedLog:
         recent = self.attempts.read_since(since - policy.within)
         found = _recount(hosts, standing.where(settled), recent, policy).withColumn("change", F.lit(1))
         undone = standing.where(~settled).withColumn("change", F.lit(-1)).select(*found.columns)
-        self.lockout_changes.write(_net(found.union(undone)), day_of("trigger_ts"), batch_id)
+        changed_days = self.lockout_changes.write(_net(found.union(undone)), day_of("trigger_ts"), batch_id)
+        if not changed_days:
+            return []
 
-        changes = self.lockout_changes.read_since(since).where(F.col("batch") == batch_id)
+        changes = self.lockout_changes.read(changed_days).where(F.col("batch") == batch_id)
         hours = F.sequence(*(slot_of(second_of(end), HOUR) for end in ("trigger_ts", "block_end")))
         return changes.select(F.explode(hours).alias("hour")).agg(F.collect_set("hour")).first()[0]
 

@@ -13,6 +13,7 @@ from hitwatch import schemas
 from hitwatch.functions.clock import day_of
 from hitwatch.jobs.reports import report_paths
 from hitwatch.operators.ingest import accepted, first_arrivals, parse_lines, rejected
+from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy
 from hitwatch.operators.ordering import top_k
 from hitwatch.operators.peaks import busiest_summarized, merge_second_summaries, second_summaries
 from hitwatch.operators.rankings import bytes_by, hits_by
@@ -23,7 +24,9 @@ from hitwatch.streaming.batches import for_each_batch
 from hitwatch.streaming.lockouts import BlockedLog
 
 
-def stream_reports(feed: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def stream_reports(
+    feed: DataFrame, out_dir: str, policy: Policy = DEFAULT_POLICY, every: str | None = None
+) -> StreamingQuery:
     """Refresh the reports of `run_reports` in `out_dir` after each batch of `line_id, raw` lines.
 
     A `line_id` counts once, whenever it is sent again, and a line counts however late it is. Lines
@@ -33,7 +36,7 @@ def stream_reports(feed: DataFrame, out_dir: str, every: str | None = None) -> S
     paths, state = report_paths(out_dir), f"{out_dir}/state"
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
-        blocked = BlockedLog(lines.sparkSession, state)
+        blocked = BlockedLog(lines.sparkSession, state, policy)
         parsed = materialize(parse_lines(first_arrivals(lines)))
         requests = _unseen(accepted(parsed), blocked, batch_id)
 

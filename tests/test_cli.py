@@ -26,7 +26,8 @@ CALLS = {
     "query": ("top_hosts {data} --out {out}", "part-*"),
     "watch-files": ("{log} {out}", "log/kind=requests/*/*/part-*"),
     "watch-lines": ("{log_lines} {out}", "hosts.txt/part-*"),
-    "watch-requests": ("top-hosts {access_log} {out}", "ranking/version=0/part-*"),
+    "watch-logins": ("alerts {access_log} {out} --policy 2,60,900", "alerts/*/*/part-*"),
+    "watch-traffic": ("top-hosts {access_log} {out}", "ranking/version=0/part-*"),
     "watch-bans": ("{access_log} {host_bans} {out}", "matches/*/*/part-*"),
     "score-hosts": ("{access_log} {model} {out}", "part-*"),
 }

@@ -7,8 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hitwatch.operators import graphs
 from hitwatch.operators.campaigns import attack_campaigns
-from hitwatch.operators.graphs import connected_components
 from hitwatch.operators.visits import page_importance
 from tests import brute_force
 from tests.support import FAILURE, make_log, make_table, request, rows
@@ -19,7 +19,8 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     chain = rng.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((399, leaf) for leaf in range(300, 399))]
     edges += [tuple(rng.sample(range(500, 600), 2)) for _ in range(60)] * 2
-    assert dict(rows(connected_components(make_table(spark, edges, "a int, b int")))) == brute_force.components(edges)
+    found = graphs.connected_components(make_table(spark, edges, "a int, b int"))
+    assert dict(rows(found)) == brute_force.components(edges)
 
 
 def test_campaigns_match_comparing_every_pair_of_hosts(spark):
@@ -50,7 +51,8 @@ def test_gang_of_identical_bots_is_counted_without_pairing_them(spark):
     assert rows(found) == [("0", 100_000, 99_999, 100_000)]
 
 
-def test_page_importance_solves_the_walk_exactly(spark):
+def test_page_importance_solves_the_walk_exactly(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_PART", 2)
     # Among the pages are a dead end, one that only leads to itself, and one that nothing leads to.
     walks = ["abcabdab", "eab", "bff", "cg", "hihihi"]
     requests = [request(walk, n, f"/{page}/") for walk in walks for n, page in enumerate(walk)]

@@ -5,8 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from hitwatch import schemas
-from hitwatch.operators import filters, periods
+from hitwatch.operators import filters
 from hitwatch.operators.bursts import block_intervals, blocked_by_trigger
 from hitwatch.operators.context import burst_context, burst_context_counts
 from hitwatch.operators.joins import Lookup, join_totals, spread_join
@@ -15,11 +14,6 @@ from tests import brute_force
 from tests.support import at, make_log, make_table, numbered, physical_plan, request, rows, settings, timeline
 
 
-def make_bans(spark, spans):
-    values = [(ban_id, host, at(start), at(end), None) for ban_id, (host, start, end) in enumerate(spans)]
-    return make_table(spark, values, schemas.TABLES["host_bans"])
-
-
 def test_single_range_includes_both_ends_and_takes_times_without_a_zone(spark):
     log = make_log(spark, timeline("aG0 aG1 bG2 aG3 aG4"))
     assert rows(filters.requests_between(log, at(1), at(3)), "ts") == [(1,), (2,), (3,)]
@@ -99,21 +93,3 @@ def test_context_matches_looking_at_every_request(spark, any_size):
     triggers = make_table(spark, moments, "trigger_seq bigint, trigger_ts timestamp")
     assert rows(burst_context(log, triggers, 2, 100), "trigger_seq", "side", "n", "seq") == sorted(listed)
     assert rows(burst_context_counts(log, triggers, 2, 100)) == sorted(counted)
-
-
-def test_bans_may_overlap_never_end_or_be_invalid(spark, any_size):
-    log = make_log(spark, timeline("aG9 aG10 aG20 aG21 bG10 bG200000000000 cG10"))
-    valid = [("a", 15, 20), ("a", 10, 20), ("a", 9.5, 20.5), ("b", 10, None)]
-    bans = make_bans(spark, [*valid, ("c", 11, 9), ("c", None, 99), (None, 0, 99)])
-    by_ban = [(1, 1), (1, 2), (2, 0), (2, 1), (2, 2), (4, 3), (5, 3)]
-    assert rows(periods.requests_by_ban(log, bans), "seq", "ban_id") == by_ban
-    assert rows(periods.banned_requests(log, bans), "seq", "ban_id") == [(1, 1), (2, 0), (4, 3), (5, 3)]
-    assert rows(periods.requests_in_intervals(log, bans), "seq") == [(1,), (2,), (4,), (5,)]
-    assert rows(periods.ban_review(log, bans), "ban_id", "hits") == list(enumerate([1, 2, 2, 2, 0, 0, 0]))
-    assert rows(periods.requests_by_ban(make_log(spark, []), bans)) == []
-
-
-def test_periods_are_merged_if_at_most_a_second_apart(spark):
-    bans = make_bans(spark, [("a", 0, 10), ("a", 0, 10), ("a", 22, 30), ("a", 25, None), ("a", 900, 901), ("a", 9, 1)])
-    merged = periods.merge_blocked_periods(bans, make_bans(spark, [("a", 11, 20), ("b", 0, 5)]))
-    assert rows(merged) == [("a", 0, 20, 2, 1), ("a", 22, None, 3, 0), ("b", 0, 5, 0, 1)]

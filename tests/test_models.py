@@ -17,6 +17,29 @@ def area_under_curve(scores, positive):
     return (ranks.mean() - (len(ranks) + 1) / 2) / (~positive).sum()
 
 
+@pytest.fixture(scope="module")
+def planted_log(spark):
+    """Five kinds of hosts, named `<kind> <number>`. Some have empty resources, or sizes that are missing or absurd."""
+    habits = {
+        "reader": lambda n: {"resource": f"/page{n}.html"},
+        "guesser": lambda n: {**FAILURE, "size": None},
+        "scanner": lambda n: {"resource": f"/probe{n}", "status": 404, "size": -1},
+        "leech": lambda n: {"resource": "/film.mp4", "size": 10**14},
+        "poller": lambda n: {"resource": "", "status": 304, "size": 0},
+    }
+    visits = [(kind, host, n) for kind in habits for host in range(30) for n in range(20 + host % 3)]
+    return make_log(spark, [request(f"{kind} {host}", n, **habits[kind](n)) for kind, host, n in visits])
+
+
+def test_classifier_finds_held_out_abusers_despite_wrong_verdicts(spark, planted_log, tmp_path):
+    hosts = [host for (host,) in rows(planted_log.select("host").distinct())]
+    truth = {host: host.startswith(("guesser", "scanner")) for host in hosts}
+    verdicts = [(n, host, truth[host] != (n % 14 == 0), n % 2 == 1) for n, host in enumerate(hosts)]
+    labels = make_table(spark, verdicts, schemas.TABLES["host_labels"])
+    held_out = rows(abuse.classify_abusive_hosts(planted_log, labels, f"{tmp_path}/model").where("holdout"))
+    assert {host: score > 0.5 for host, *_, score in held_out} == {host: truth[host] for host in hosts[1::2]}
+
+
 def test_classifier_beats_counting_failures_and_never_sees_held_out_verdicts(spark, sample_log, data_root, tmp_path):
     labels = load_table(spark, str(data_root / "sf0.1"), "host_labels")
     scored = abuse.classify_abusive_hosts(sample_log, labels, f"{tmp_path}/model")
@@ -38,8 +61,9 @@ def test_classifier_takes_the_latest_decided_verdict_and_needs_both_classes(spar
     assert rows(scored) == [("a", True, False, 0.5), ("b", False, True, 0.5), ("c", None, None, 0.5)]
 
 
-def test_each_host_is_nearest_to_the_mean_of_its_own_segment(sample_log):
-    hosts = segments.cluster_hosts(sample_log).toPandas()
+@pytest.mark.parametrize("log", ["planted_log", "sample_log"])
+def test_each_host_is_nearest_to_the_mean_of_its_own_segment(request, log):
+    hosts = segments.cluster_hosts(request.getfixturevalue(log)).toPandas()
     points = np.log1p(hosts[list(segments.FIGURES)])
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(hosts.segment).mean()

@@ -64,6 +64,11 @@ def test_variant_reports_have_one_window_per_request(spark, log_file, tmp_path):
     assert found == {**STANDARD, "hours": hours([15, 15, 14, 14, 13, 12, 11, 9, 6, 1], range(10, 0, -1))}
 
 
+def test_policy_can_be_chosen_on_the_command_line(spark, log_file, tmp_path):
+    cli.main(["trailing-reports", log_file, f"{tmp_path}/out", "--policy", "4,20,300", "--encoding", "UTF-8"])
+    assert text_lines(tmp_path / "out/blocked.txt") == [LOG[6], LOG[9]]
+
+
 def test_command_line_writes_the_reports_and_a_rerun_replaces_them(spark, log_file, tmp_path):
     paths = report_paths(f"{tmp_path}/out", ["hosts", "hours", "resources", "blocked"]).values()
     cli.main(["reports", log_file, *paths])

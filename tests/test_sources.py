@@ -55,11 +55,11 @@ def test_no_line_is_lost_if_the_cluster_shrinks_while_a_file_is_read(spark, tmp_
 
 def test_glob_compression_and_other_encodings(spark, tmp_path):
     (tmp_path / "web1").mkdir()
-    (tmp_path / "web1/a.log").write_text("é\n", "utf-8")
+    (tmp_path / "web1/a.log").write_bytes("é".encode() + b"\xff\n")
     (tmp_path / "web1/a.log.gz").write_bytes(gzip.compress("ü\n€\n".encode()))
     (tmp_path / "web1/notes.txt").write_text("no log")
     found = read_log_lines(spark, f"{tmp_path}/*/*.log*", "UTF-8")
-    assert rows(found) == [("web1/a.log", 1, "é"), ("web1/a.log.gz", 1, "ü"), ("web1/a.log.gz", 2, "€")]
+    assert rows(found) == [("web1/a.log", 1, "é\ufffd"), ("web1/a.log.gz", 1, "ü"), ("web1/a.log.gz", 2, "€")]
 
 
 def test_any_delivered_name_survives_and_stays_inside_its_folder(spark, tmp_path):

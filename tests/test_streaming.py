@@ -4,6 +4,7 @@ Attacks, damaged lines and crashes are made up for the tests.
 """
 
 import random
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -116,6 +117,14 @@ def test_late_logins_make_and_undo_lockouts(spark, tmp_path):
         assert rows(lockouts.BlockedLog(spark, feed.out_dir).current(), "host", "ts") == blocked
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_the_stream(spark, tmp_path):
+    first, last = ((end - at(0).date()).days * 86400 for end in (date.min, date.max))
+    feed = Feed(spark, tmp_path, lockouts.stream_blocked_requests)
+    for words in ("aF{0} aF{0} aF{1} aF{1}", "aF{0} aG{0} aF{1} aG{1}"):
+        feed.send(timeline(words.format(first, last + 86399)))
+    assert rows(lockouts.BlockedLog(spark, feed.out_dir).current(), "seq") == [(5,), (7,)]
+
+
 def disorderly_batches(seed):
     """Three batches of logins around a midnight, many of which arrive late."""
     rng = random.Random(seed)

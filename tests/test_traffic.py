@@ -39,6 +39,11 @@ def test_rolling_bytes_stop_at_the_request_itself(spark):
     assert rows(windows.rolling_bytes(log, 10), "seq", "total_bytes") == list(enumerate([301, 301, 321, 300, 21]))
 
 
+def test_rate_limit_counts_each_host_and_also_what_it_refused(spark):
+    log = make_log(spark, timeline("aG0 aG0 bG0 aG0 aG9 aG10 aG11 aG30"))
+    assert rows(windows.rate_limited_requests(log, limit=2, seconds=10), "seq", "hits") == [(3, 3), (4, 4), (6, 3)]
+
+
 def test_labels_have_the_offset_of_the_first_request_and_sort_as_text(spark):
     log = make_log(spark, [request("a", 0, tz="+0100"), request("a", -1, tz="-400"), request("a", -1, tz="+0200")])
     assert rows(peaks.busiest_windows(log)) == [(1, label(-1, "-400"), 3), (2, label(0, "-400"), 1)]
