@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
+MIN_LISTING_TASKS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +36,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Stop Spark from starting a task per file just to list a stream's batch, unless that is configured."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's short stages leave no core idle.
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hitwatch.session import limit_listing_tasks
 from hitwatch.sources.tables import append_rows
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land in `folder`, as a stream."""
+    limit_listing_tasks(spark)
     return spark.readStream.schema(schema).parquet(folder)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.encoding import BYTE_ENCODING, LOG_ENCODING, decode_line
 from hitwatch.functions.file_names import COMPRESSED_PATTERN, from_stored_name
+from hitwatch.session import limit_listing_tasks
 from hitwatch.sources import folders
 from hitwatch.sources.tables import materialize
 
@@ -44,6 +45,7 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the files that land below `folder`, each batch of which is ready for `file_lines`."""
+    limit_listing_tasks(spark)
     # By default Spark passes over a file that was last changed a week before the newest one.
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return _file_rows(spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder))
@@ -67,7 +69,11 @@ def file_lines(files: DataFrame, name_of: Callable[[Column], Column], encoding:
 
 def content_lines(files: DataFrame, encoding: str = LOG_ENCODING) -> DataFrame:
     """Cut `file_name, content` rows, each with the bytes of a whole file, into `file_name, line_no, raw`."""
-    pieces = files.select("file_name", F.split(F.decode("content", BYTE_ENCODING), r"\r\n?|\n").alias("pieces"))
+    text = F.decode("content", BYTE_ENCODING)
+    # Splitting at a single character is much faster than splitting at a pattern.
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    pieces = files.select("file_name", F.split(text, "\n").alias("pieces"))
     # The last piece is what follows the last line end, and is only a line if there is anything.
     line_count = "size(pieces) - int(element_at(pieces, -1) = '')"
     lines = pieces.selectExpr("file_name", f"posexplode(slice(pieces, 1, {line_count}))")
