@@ -57,14 +57,14 @@ def read_days(spark: SparkSession, path: str, schema: str, days: Iterable[date])
     return stored.select(*schemas.column_names(schema))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into a table in the shared checkpoint folder.
 
     This cuts the lineage in a way that outlives any executor. It also gives Spark the real size of
     the result, so that a later join broadcasts it if it is small and shuffles it if it is not.
     """
     path = folders.scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
