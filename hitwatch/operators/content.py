@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.requests import total
-from hitwatch.operators.joins import join_totals
+from hitwatch.operators.joins import balanced_join
 
 
 def directory_rollup(log: DataFrame) -> DataFrame:
@@ -41,11 +41,9 @@ def broken_resources(log: DataFrame) -> DataFrame:
     served = log.where(status.between(200, 299) | (status == 304))
     last_served = served.groupBy("resource").agg(F.max(moment).alias("served"))
     not_found = log.where(status == 404).select("resource", "host", "ts", "seq")
-    misses = join_totals(not_found, last_served, "resource").where(moment > F.col("served"))
-    # Without the hint the aggregate would rely on the join's partitions, which could then not be split.
+    misses = balanced_join(not_found, last_served, ["resource"]).where(moment > F.col("served"))
     return (
         misses.select("resource", "host", "ts", F.col("served.ts").alias("served_ts"))
-        .hint("rebalance")
         .groupBy("resource")
         .agg(
             F.max("served_ts").alias("last_served_ts"),

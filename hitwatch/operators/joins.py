@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.session import shuffle_partitions
@@ -19,6 +19,11 @@ DEFAULT_FILTER_BYTES = 10 << 20
 BYTES_PER_FILTER_WORD = 64
 MAX_FILTER_WORDS = 1 << 22
 
+# `salted_join` cuts a hot key into parts of about an eighth of an average shuffle partition...
+PARTS_PER_PARTITION = 8
+# ...judged by a sample in which such a part has this many rows.
+SAMPLED_ROWS_PER_PART = 20
+
 # `spread_join` splits a key until a cell has about this many rows of either side...
 CELL_ROWS = 256
 # ...or until it has about this many cells for each shuffle partition.
@@ -34,6 +39,34 @@ def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: st
     return rows.join(totals.hint("rebalance"), on, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which any share of `rows` may have the same key. `rows` should be cheap to read.
+
+    The rows of a frequent key are dealt into parts, and its rows of `table` are copied to each part. A sample
+    finds those keys. It only steers the load, never the result, and it bounds the list that is broadcast at
+    about `PARTS_PER_PARTITION` keys per shuffle partition.
+    """
+    wanted = SAMPLED_ROWS_PER_PART * PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(*on).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    parts = sample.groupBy(key.alias("_hot")).agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_PART).alias("_parts"))
+    hot = F.broadcast(materialize(parts.where("_parts > 1")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_hot"), "left").select(*side.columns, salt.alias("_salt"))
+
+    count = F.coalesce("_parts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def balanced_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Store `table`, and broadcast it if it turns out small; otherwise use `salted_join`. No setting is relied on."""
+    lookup = Lookup.store(table, on)
+    return rows.join(F.broadcast(lookup.table), on, how) if lookup.is_small() else salted_join(rows, lookup.table, on, how)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table in which the rows of the log look for partners, and only a few of them find one.
@@ -61,8 +94,11 @@ class Lookup:
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """`sieve`, unless the table is so small that a join with it needs no shuffle."""
-        limit = int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES)))
-        return rows if self.stored_bytes <= limit else self.sieve(rows)
+        return rows if self.is_small() else self.sieve(rows)
+
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.stored_bytes <= int(self.table.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES)))
 
     def sieve(self, rows: DataFrame) -> DataFrame:
         """The `rows` that have a partner and a few that have none, without shuffling them."""

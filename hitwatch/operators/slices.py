@@ -27,6 +27,8 @@ DEFAULT_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 1 << 15
 SAMPLES_PER_SLICE = 16
+# The start of a text cuts as well as all of it, and keeps the cuts small.
+CUT_CHARACTERS = 200
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,8 @@ class SlicedWindow:
 
         step = min(SAMPLES_PER_SLICE, size // slices)
         sample = rows.select(*keys, *order).sample(fraction=step * slices / size, seed=0)
+        texts = [name for name, kind in sample.dtypes if kind == "string" and name in order]
+        sample = sample.withColumns({name: F.substring(name, 1, CUT_CHARACTERS) for name in texts})
         points = F.sort_array(F.collect_list(_point(keys, order)))
         cuts = json.loads(sample.agg(F.to_json(F.filter(points, lambda _, i: (i + 1) % step == 0))).first()[0])
         # A key on which a single cut falls is smaller than two slices, and can stay whole.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.functions.clock import HOUR, hour_of
+from hitwatch.functions.clock import HOUR, hour_of, slot_of
 from hitwatch.operators.blocks import flag_blocked
 from hitwatch.operators.lockouts import (
     DEFAULT_POLICY,
@@ -35,8 +35,11 @@ def suspected_break_ins(
     # A run of failures and the success that ends it have the same number of successes before them.
     runs = numbered.where("failed").groupBy("host", "successes", F.col("sec").alias("failure_sec")).count()
     logins = numbered.where("NOT failed").withColumn("successes", F.col("successes") - 1)
+    # A success looks in two slots of time, so the endless run of a nonstop attacker is neither one key nor read whole.
+    slot = slot_of("sec", look_back + 1)
     suspects = (
-        logins.join(runs, ["host", "successes"])
+        logins.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .join(runs.withColumn("slot", slot_of("failure_sec", look_back + 1)), ["host", "successes", "slot"])
         .where(F.col("sec") - F.col("failure_sec") <= look_back)
         .groupBy("seq", "host", F.timestamp_seconds("sec").alias("ts"))
         .agg(F.sum("count").alias("failures"))

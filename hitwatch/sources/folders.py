@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from fnmatch import fnmatchcase
+from functools import cache
+from itertools import combinations, product
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 # How the entries that Spark makes in an output folder begin: parts, markers, staging and partitions.
 _SPARK_ENTRY = re.compile(r"\.?(?:part-|_|spark-staging-)|\w+=")
+# The empty file by which this library knows its own output folders.
+OUTPUT_MARKER = "_HITWATCH"
 
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_local_folder_lock = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -53,14 +60,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The first `count` bytes of a file."""
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a file that `write_small_file` wrote, or None if there is none."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readNBytes(count))
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a plain UTF-8 file, or replace one. A reader finds either all of the old text or all of the new."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _locate(spark, qualified(spark, path))
+    draft = hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
     finally:
         stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -82,22 +106,47 @@ def literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The full paths below `folder` that match a glob pattern."""
-    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
-
-
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise `FileExistsError` unless `path` is unused or holds nothing but the output of a Spark job.
+    """Raise `FileExistsError` unless `path` is unused, or holds only this library's output, or a partition of it.
 
     Overwriting deletes whatever is there, so a mistyped or swapped path must not get that far.
     """
-    foreign = [name for name in entry_names(spark, path) if not _SPARK_ENTRY.match(name)]
+    names = entry_names(spark, path)
+    table = re.sub(r"(?:/\w+=[^/]*)+/?\Z", "", path)
+    if OUTPUT_MARKER in names or names and table != path and exists(spark, f"{table}/{OUTPUT_MARKER}"):
+        foreign = [name for name in names if not _SPARK_ENTRY.match(name)]
+    else:
+        foreign = [name for name in names if not name.startswith(("_temporary", ".spark-staging-"))]
     if foreign:
         raise FileExistsError(f"Will not replace {path}: {foreign[0]!r} is not the output of an earlier run")
 
 
+def check_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Raise `ValueError` if an output equals, contains or lies inside an input or another output.
+
+    An input may be a glob pattern.
+    """
+    inputs, outputs = ([qualified(spark, path).rstrip("/") for path in paths] for paths in (inputs, outputs))
+    for output, other in (*product(outputs, inputs), *combinations(outputs, 2)):
+        steps = zip(output.split("/"), other.split("/"))
+        if all(name == step or fnmatchcase(name, re.sub(r"\{.*\}", "*", step)) for name, step in steps):
+            raise ValueError(f"Will not write to {output}: it overlaps {other}")
+
+
+@contextmanager
+def own_output(spark: SparkSession, path: str, replace: bool) -> Iterator[None]:
+    """Guard a write to a folder, and mark the folder as this library's if the write replaces or creates it."""
+    if replace:
+        check_replaceable(spark, path)
+    is_own = replace or not entry_names(spark, path)
+    try:
+        yield
+    finally:
+        if is_own:
+            file_system, marker = _locate(spark, f"{path}/{OUTPUT_MARKER}")
+            file_system.createNewFile(marker)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly below `folder`, which need not exist."""
     prefix = f"{column}="
@@ -113,7 +162,7 @@ def last_complete(spark: SparkSession, folder: str, column: str) -> int:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder named by `spark.checkpoint.dir`.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder, which goes when Python ends.
     """
     return f"{_scratch_scope.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
@@ -130,8 +179,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_scope.reset(token)
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        discard(spark, folder)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder. Only the code that has just written it may call this."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -141,5 +195,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hitwatch-"))
-    return context.getCheckpointDir()
+    with _local_folder_lock:
+        return f"file://{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="hitwatch-", ignore_cleanup_errors=True)

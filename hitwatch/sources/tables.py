@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -50,10 +50,15 @@ def stored_days(spark: SparkSession, path: str) -> list[date]:
 
 def read_days(spark: SparkSession, path: str, schema: str, days: Iterable[date]) -> DataFrame:
     """Some days of a table that is divided by day. The files of other days are not even listed."""
-    paths = [f"{path}/day={day}" for day in sorted(set(days) & set(stored_days(spark, path)))]
-    if not paths:
+    held = sorted(set(days) & set(stored_days(spark, path)))
+    return read_partitions(spark, path, schema, [f"day={day}" for day in held])
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str, partitions: Sequence[str]) -> DataFrame:
+    """The rows in some existing folders of a table, named like `day=2025-06-01`."""
+    if not partitions:
         return empty_table(spark, schema)
-    stored = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in partitions))
     return stored.select(*schemas.column_names(schema))
 
 
@@ -70,19 +75,21 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 def overwrite_table(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
     """Replace a whole table. Without `gather` nothing is shuffled, and each task writes a file per partition."""
-    folders.check_replaceable(rows.sparkSession, path)
     writer = _partitioned(rows, partition_by) if gather else rows.write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    with folders.own_output(rows.sparkSession, path, replace=True):
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions for which `rows` has rows, and leave the others as they are."""
-    _partitioned(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+    with folders.own_output(rows.sparkSession, path, replace=False):
+        _partitioned(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
 def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add rows to a table."""
-    _partitioned(rows, partition_by).parquet(path, "append")
+    with folders.own_output(rows.sparkSession, path, replace=False):
+        _partitioned(rows, partition_by).parquet(path, "append")
 
 
 def _partitioned(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
@@ -94,10 +101,10 @@ def _partitioned(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWri
 
 @dataclass(frozen=True)
 class Snapshots:
-    """A table that is replaced as a whole, with each state in a folder `version=N` of its own.
+    """A table that is replaced as a whole, in numbered versions that take turns at two folders.
 
     A version counts once its write is complete, so readers never see half of one, and a job that
-    stops while it writes the next version still has the last.
+    stops while it writes the next version still has the last. Older ones take no space.
     """
 
     spark: SparkSession
@@ -106,16 +113,21 @@ class Snapshots:
 
     def latest(self) -> int:
         """The greatest complete version, or -1 if there is none."""
-        return folders.last_complete(self.spark, self.path, "version")
+        return max(self._held().values())
 
     def read(self, version: int | None = None) -> DataFrame:
-        """One version, by default the latest. A version that does not exist is empty."""
-        folder = self._folder(self.latest() if version is None else version)
-        return read_stored(self.spark, folder, self.schema)
+        """The table as of a version, by default the latest. Before the first one it is empty."""
+        held = {number: folder for folder, number in self._held().items() if version is None or number <= version}
+        number = max(held, default=-1)
+        return read_stored(self.spark, held[number], self.schema) if number >= 0 else empty_table(self.spark, self.schema)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Store `rows` as one version, replacing an earlier attempt at it."""
-        overwrite_table(rows.select(*schemas.column_names(self.schema)), self._folder(version))
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+        """Store `rows` as one version, in place of an earlier attempt at it or else of the older version."""
+        held = self._held()
+        folder = min(held, key=lambda folder: (held[folder] != version, held[folder]))
+        overwrite_table(rows.select(*schemas.column_names(self.schema)), folder)
+        folders.write_small_file(self.spark, f"{folder}/_VERSION", str(version))
+
+    def _held(self) -> dict[str, int]:
+        turns = [f"{self.path}/turn={turn}" for turn in (0, 1)]
+        return {folder: int(folders.read_small_file(self.spark, f"{folder}/_VERSION") or -1) for folder in turns}

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hitwatch import schemas
 from hitwatch.operators.joins import FILTER_BYTES_SETTING
@@ -100,9 +101,31 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def text_lines(folder):
-    """The lines of all part files below a folder, in name order."""
-    text = b"".join(path.read_bytes() for path in sorted(Path(folder).rglob("part-*"))).decode()
+@contextmanager
+def recorded_writes():
+    """Gather the plan of every table or text that is written during a block, by any thread."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *args, **kwargs):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *args, **kwargs)
+
+        return record_and_write
+
+    with patch.multiple(DataFrameWriter, **{name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "text")}):
+        yield plans
+
+
+def data_files(folder):
+    """The part files below a folder. Their names differ with every write."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def text_lines(report):
+    """The lines of a plain file, or of all part files below a folder in name order."""
+    files = [Path(report)] if Path(report).is_file() else sorted(data_files(report))
+    text = b"".join(path.read_bytes() for path in files).decode()
     assert not text or text.endswith("\n")
     return text.split("\n")[:-1]
 

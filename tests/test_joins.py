@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitwatch.operators import filters
 from hitwatch.operators.bursts import block_intervals, blocked_by_trigger
 from hitwatch.operators.context import burst_context, burst_context_counts
-from hitwatch.operators.joins import Lookup, join_totals, spread_join
+from hitwatch.operators.joins import Lookup, join_totals, salted_join, spread_join
 from hitwatch.operators.rankings import top_hosts
 from tests import brute_force
 from tests.support import at, make_log, make_table, numbered, physical_plan, request, rows, settings, timeline
@@ -93,3 +93,14 @@ def test_context_matches_looking_at_every_request(spark, any_size):
     triggers = make_table(spark, moments, "trigger_seq bigint, trigger_ts timestamp")
     assert rows(burst_context(log, triggers, 2, 100), "trigger_seq", "side", "n", "seq") == sorted(listed)
     assert rows(burst_context_counts(log, triggers, 2, 100)) == sorted(counted)
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    many = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = spark.range(0, 30_000, 2).selectExpr("int(id) AS key", "-id AS value")
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, shuffled | {"spark.sql.shuffle.partitions": 12}):
+        joined = rows(salted_join(many, table, ["key"], "left"), "id", "value", F.spark_partition_id())
+    assert [row[:2] for row in joined] == rows(many.join(table, "key", "left"), "id", "value")
+    tasks = [row[2] for row in joined]
+    assert max(map(tasks.count, set(tasks))) < 30_000 / 5
