@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import second_of
 from hitwatch.functions.requests import is_failed_login, is_page_view, is_successful_login
+from hitwatch.sources import folders
 from hitwatch.sources.tables import materialize
 
 # The score of every host when there is nothing to learn from.
@@ -76,6 +77,8 @@ def score_hosts(hosts: DataFrame, model_path: str) -> DataFrame:
 
 def classify_abusive_hosts(log: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Train on the verdicts that are not held out, then score every host: `host, abusive, holdout, score`."""
+    if folders.exists(log.sparkSession, model_path):
+        raise FileExistsError(f"Will not replace {model_path}: a model needs a new folder")
     hosts = materialize(host_features(log).join(current_verdicts(labels), "host", "left"))
     if train_abuse_model(hosts.where("NOT holdout"), model_path):
         return score_hosts(hosts, model_path)

@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import HOUR
 from hitwatch.operators.hourly import HOURS_PER_DAY, hits_by_day_and_hour
 from hitwatch.sources.tables import materialize
 
+# A day counts in full if it has this share of the busiest day's requests. Below that its weight falls with the square.
+FULL_DAY_SHARE = 0.04
+# Spark weighs a percentile by whole numbers.
+WEIGHT_UNITS = 10**12
 
-def forecast_hourly_hits(log: DataFrame, history_days: int = 7) -> DataFrame:
+
+def forecast_hourly_hits(log: DataFrame, recent_days: float = 7.0) -> DataFrame:
     """Forecast the log's last day and the day after it: `hour_start, hits, forecast`.
 
-    `hits` is what really happened on the last day, as a check, and null on the next. The model learns
-    from the `history_days` up to the latest traffic before the last day, so that it follows growth. It
-    is the usual traffic of the hour, times how a weekday or a weekend day compares with the usual. Both
-    are medians, so past rushes and outages are not projected into the future.
+    `hits` is what really happened on the last day, as a check, and null on the next. The forecast is the
+    usual traffic of the hour, times how a weekday or a weekend day compares with the usual. Both are
+    weighted medians over all earlier days, so past rushes and outages are not projected into the future.
+    A day that lies `recent_days` of traffic back weighs a quarter of the latest, so the model follows
+    growth, and a nearly empty day, such as that of a stray date, neither weighs nor ages the others.
     """
     hours = materialize(hits_by_day_and_hour(log))
     last_day = hours.agg(F.max("day")).scalar()
     earlier = hours.where(F.col("day") < last_day)
-    past = earlier.where(F.col("day") > earlier.agg(F.max("day")).scalar() - history_days)
+    past = materialize(_weighted(earlier, recent_days))
 
-    usual = past.groupBy("hour").agg(F.median("hits").alias("usual"))
+    usual = past.groupBy("hour").agg(F.percentile("hits", 0.5, F.col("weight")).alias("usual"))
+    fullest = F.max("fullness").alias("fullest")
     levels = (
         past.join(usual, "hour")
         .groupBy(_is_weekend())
-        .agg(F.median(F.try_divide("hits", "usual")).alias("level"))
+        .agg(F.percentile(F.try_divide("hits", "usual"), 0.5, F.col("weight")).alias("level"), fullest)
+        # A kind of day that has only been seen nearly empty is taken to be like the usual.
+        .where("fullest >= 0.5")
     )
     ahead = hours.where(F.col("day") == last_day).selectExpr(
         "hour", "stack(2, day, hits, day + 1, NULL) AS (day, hits)"
@@ -44,5 +53,16 @@ def forecast_hourly_hits(log: DataFrame, history_days: int = 7) -> DataFrame:
     )
 
 
+def _weighted(hours: DataFrame, recent_days: float) -> DataFrame:
+    """Add the `fullness` of each hour's day, from 0 to 1, and its `weight`."""
+    days = hours.withColumn("day_hits", F.sum("hits").over(Window.partitionBy("day")))
+    # Every day has all 24 hours, so each hour of the day sees each day once.
+    same_hour = Window.partitionBy("hour")
+    share = F.col("day_hits") / (FULL_DAY_SHARE * F.max("day_hits").over(same_hour))
+    age = F.sum("fullness").over(same_hour.orderBy(F.desc("day"))) - F.col("fullness")
+    weight = F.ceil(WEIGHT_UNITS * F.col("fullness") / (1 + age / recent_days) ** 2)
+    return days.withColumn("fullness", F.least(share, F.lit(1)) ** 2).withColumn("weight", weight)
+
+
 def _is_weekend() -> Column:
     return F.expr("weekday(date_from_unix_date(int(day))) >= 5 AS weekend")

@@ -46,8 +46,8 @@ def cluster_hosts(log: DataFrame, segments: int = 5) -> DataFrame:
         model = means.setSeed(seed).fit(points)
         # An unlucky start can leave a segment without any point.
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(hosts.withColumn("features", array_to_vector(point))).drop("features")
+            return model.transform(hosts.withColumn("features", array_to_vector(point))).drop("features")
+    raise RuntimeError(f"None of {MAX_STARTS} starts found {k} segments that all have hosts")
 
 
 def _standardised(hosts: DataFrame) -> Column:

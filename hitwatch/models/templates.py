@@ -1,25 +1,25 @@
 """Learning families of addresses, such as `/news/*/*.html` and `/search?q=*`.
 
 An address is a sequence of parts, each with the character that introduces it: path segments, the file
-extension, and the names and values of the query string. Templates grow from the left, one part at a
-time. Where only a few different parts follow the template so far, they are structure and stay. Where
-many do, the place varies and becomes `*`, except for parts that are a big share of the whole site.
+extension, and the names and values of the query string. Addresses with the same introducing characters
+start out as one family, and all places of a family are judged at once. Where only a few different parts
+stand, they are structure and stay. Where many do, the place varies and becomes `*`, except for parts that
+are a big share of the whole site. The families that result are then judged once more, each by itself.
+So the work is the same few aggregations, however many parts an address has.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.requests import total
-from hitwatch.operators.joins import join_totals
+from hitwatch.operators.joins import balanced_join
 from hitwatch.sources.tables import materialize
 
 WILDCARD = "*"
-# Each level costs a pass over the distinct addresses. All later parts count as one, at the last level.
-MAX_LEVELS = 8
+# The second pass finds what is fixed in a small family, but was drowned out by a large one of the same shape.
+PASSES = 2
 
 
 def resource_templates(log: DataFrame, max_variants: int = 6, min_share: float = 0.01) -> DataFrame:
@@ -29,18 +29,18 @@ def resource_templates(log: DataFrame, max_variants: int = 6, min_share: float =
     if it accounts for `min_share` of all distinct resources, all requests or all bytes.
     """
     resources = log.groupBy("resource").agg(F.count("*").alias("hits"), total("bytes").alias("total_bytes"))
-    resources = materialize(resources.withColumn("parts", _parts(F.col("resource"))))
-    site = resources.agg(*_totals(), F.max(F.size("parts")).alias("levels")).first()
+    described = {"id": F.monotonically_increasing_id(), "parts": _parts(F.col("resource"))}
+    resources = materialize(resources.withColumns(described))
+    site = resources.agg(*_totals()).first()
     # In a small log a single address is a big share, so a part must also recur.
     shared, repeated = F.col("resources") > 1, F.col("hits") >= max_variants
     big = {name: F.col(name) > min_share * site[name] for name in ("resources", "hits", "total_bytes")}
     major = (shared & (big["resources"] | big["total_bytes"])) | (repeated & big["hits"])
 
-    growing, finished = resources.withColumn("template", F.lit("")), []
-    for level in range(site.levels or 0):
-        finished.append(growing.where(F.size("parts") == level))
-        growing = materialize(_add_part(growing.where(F.size("parts") > level), level, max_variants, major))
-    return reduce(DataFrame.union, finished, growing).select("resource", "template", "hits", "total_bytes")
+    resources = resources.withColumn("template", F.concat_ws(" ", F.transform("parts", _opener)))
+    for _ in range(PASSES):
+        resources = materialize(_refined(resources, max_variants, major))
+    return resources.select("resource", "template", "hits", "total_bytes")
 
 
 def learn_resource_templates(log: DataFrame, max_variants: int = 6, min_share: float = 0.01) -> DataFrame:
@@ -64,20 +64,24 @@ def _parts(resource: Column) -> Column:
     path = F.substring_index(resource, "?", 1)
     query = F.substr(resource, F.length(path) + 1)
     segments = F.split(path, r"(?=/)|(?<!/)(?=\.[A-Za-z0-9]{1,5}\z)")
-    parts = F.array_remove(F.concat(segments, F.split(query, "(?=[?&=])")), "")
-    rest = F.array_join(F.slice(parts, MAX_LEVELS, F.size(parts)), "")
-    return F.array_remove(F.array_append(F.slice(parts, 1, MAX_LEVELS - 1), rest), "")
-
-
-def _add_part(growing: DataFrame, level: int, max_variants: int, major: Column) -> DataFrame:
-    """Extend each `template` by its resource's part at `level`, or by a wildcard if that varies."""
-    rows = growing.withColumn("part", F.get("parts", level))
-    opener, place = F.regexp_extract("part", r"\A[/.?&=]", 0), ["template", "opener"]
-    parts = rows.groupBy("template", "part").agg(*_totals()).withColumn("opener", opener)
-    variants = parts.groupBy(*place).agg(F.count("*").alias("variants"))
-
-    stays = (F.col("variants") <= max_variants) | major | (F.col("part") == F.col("opener"))
-    learned = F.when(stays, F.col("part")).otherwise(F.concat("opener", F.lit(WILDCARD)))
-    choices = join_totals(parts, variants, place).select("template", "part", learned.alias("learned"))
-    extended = rows.join(choices, ["template", "part"]).withColumn("template", F.concat("template", "learned"))
-    return extended.select(*growing.columns)
+    return F.array_remove(F.concat(segments, F.split(query, "(?=[?&=])")), "")
+
+
+def _opener(part: Column) -> Column:
+    return F.regexp_extract(part, r"\A[/.?&=]", 0)
+
+
+def _refined(resources: DataFrame, max_variants: int, major: Column) -> DataFrame:
+    """Judge each place among the resources with the same `template`, and give them the template that results."""
+    place, part = ["family", "position"], F.col("part")
+    families = resources.select("id", "hits", "total_bytes", "parts", F.unhex(F.md5("template")).alias("family"))
+    entries = families.select("*", F.posexplode("parts").alias("position", "part")).drop("parts")
+    parts = materialize(entries.groupBy(*place, "part").agg(*_totals()))
+    counted = balanced_join(parts, parts.groupBy(*place).agg(F.count("*").alias("variants")), place)
+    staying = counted.where((F.col("variants") <= max_variants) | major | (part == _opener(part)))
+    judged = balanced_join(entries, staying.select(*place, part, part.alias("kept")), [*place, "part"], "left")
+
+    learned = F.coalesce("kept", F.concat(_opener(part), F.lit(WILDCARD))).alias("learned")
+    in_order = F.sort_array(F.collect_list(F.struct("position", learned)))["learned"]
+    templates = judged.groupBy("id").agg(F.concat_ws("", in_order).alias("template"))
+    return resources.drop("template").join(templates, "id", "left").fillna("", "template")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hitwatch import schemas
 from hitwatch.models import abuse, forecast, outliers, segments, templates
 from hitwatch.sources.tables import load_table
-from tests.support import FAILURE, at, make_log, make_table, request, rows, timeline
+from tests.support import FAILURE, at, make_log, make_table, recorded_writes, request, rows, timeline
 
 DAY = 86400
 
@@ -94,6 +94,21 @@ def test_forecast_ignores_a_past_rush_and_the_day_that_it_forecasts(spark, last_
     assert [value for _, _, value in rows(forecast.forecast_hourly_hits(log))] == ([0] * 12 + [4] + [0] * 11) * 2
 
 
+def test_a_stray_row_does_not_move_the_forecast_but_old_days_do(spark):
+    def noon_forecast(hits_by_day):
+        requests = [request("a", day * DAY + DAY // 2) for day, hits in hits_by_day.items() for _ in range(hits)]
+        return rows(forecast.forecast_hourly_hits(make_log(spark, requests)))[12][2]
+
+    assert noon_forecast(dict.fromkeys(range(14), 120) | {25: 1, 30: 1}) == 120
+    growing = {day: 50 + day for day in range(31)}
+    assert 65 < noon_forecast(growing) < noon_forecast({day: growing[day] for day in range(23, 31)})
+
+
+def test_a_model_is_not_trained_for_a_path_that_is_taken(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        abuse.classify_abusive_hosts(make_log(spark, []), None, str(tmp_path))
+
+
 def test_forecast_without_history_is_zero(spark):
     assert rows(forecast.forecast_hourly_hits(make_log(spark, timeline("aG0"))), "forecast") == [(0,)] * 48
 
@@ -121,3 +136,15 @@ def test_templates_recover_the_families_that_made_the_addresses(spark):
     learned = rows(templates.learn_resource_templates(log), "template", "resources", "hits", "total_bytes")
     expected = [(name, 150, 150, 0) for name in families] + [(name, 1, 20, 0) for name in fixed]
     assert learned == sorted([*expected, ("/video/*.mp4", 7, 7, 70), ("/*/", 400, 400, 0)])
+
+
+def test_templates_are_learned_at_any_depth_for_the_same_work(spark, any_size):
+    families = [f"/api/v1/shop/eu/de/items/list/*/{leaf}" for leaf in ("photos", "reviews")]
+    families.append("/shop/find.php?q=*&page=*&sort=*&lang=en")
+    writes = []
+    for wanted in (families, [*families, "/x" * 999 + "/*"]):
+        log = make_log(spark, [request("a", 0, family.replace("*", str(n))) for family in wanted for n in range(100)])
+        with recorded_writes() as plans:
+            assert rows(templates.learn_resource_templates(log), "template", "hits") == [(name, 100) for name in wanted]
+        writes.append(len(plans))
+    assert writes[0] == writes[1]
