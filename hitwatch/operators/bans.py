@@ -6,6 +6,8 @@ may overlap, repeat, or be invalid as `ban_problem` describes. An invalid ban co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def requests_by_ban(log: DataFrame, bans: DataFrame) -> DataFrame:
 def requests_in_intervals(log: DataFrame, intervals: DataFrame) -> DataFrame:
     """The requests that any `host, block_start, block_end` covers, each once."""
     # Of the pieces that start together only the longest matters, which leaves at most one per second.
-    starts = _host_pieces(log, intervals).groupBy("host", "slot", "first_sec")
+    starts = _host_pieces(log, intervals, merge=lambda cells: cells.distinct()).groupBy("host", "slot", "first_sec")
     pieces = Lookup.store(starts.agg(F.max("last_sec").alias("last_sec")), ["host", "slot"])
     requests = pieces.narrow(with_slot(log)).alias("request")
     covers = F.expr("request.host = piece.host AND request.slot = piece.slot") & in_piece()
@@ -43,12 +45,9 @@ def banned_requests(log: DataFrame, bans: DataFrame) -> DataFrame:
     one. The list held for a host and slot has one entry per distinct pair of seconds in the slot,
     however many bans there are.
     """
-    distinct = _host_pieces(log, bans, "ban_id").groupBy("host", "slot", "first_sec", "last_sec")
-    slots = (
-        distinct.agg(F.min("ban_id").alias("ban_id"))
-        .groupBy("host", "slot")
-        .agg(F.collect_list(F.struct("ban_id", "first_sec", "last_sec")).alias("pieces"))
-    )
+    distinct = _first_ban(_host_pieces(log, bans, "ban_id", merge=_first_ban))
+    piece = F.struct("ban_id", "first_sec", "last_sec")
+    slots = distinct.groupBy("host", "slot").agg(F.collect_list(piece).alias("pieces"))
     edges = "sort_array(array_union(pieces.first_sec, transform(pieces.last_sec, last -> last + 1)))"
     covering = "filter(pieces, piece -> piece.first_sec <= first_sec AND first_sec <= piece.last_sec)"
     separate = (
@@ -61,9 +60,15 @@ def banned_requests(log: DataFrame, bans: DataFrame) -> DataFrame:
     return pieces.join(with_slot(log)).where(in_piece()).select(*log.columns, "ban_id")
 
 
-def _host_pieces(log: DataFrame, intervals: DataFrame, *kept: str) -> DataFrame:
-    named = intervals.where(F.isnotnull("host")).select(*kept, "host", "block_start", "block_end")
-    return cut_periods(named, "block_start", "block_end", log)
+def _host_pieces(
+    log: DataFrame, intervals: DataFrame, *kept: str, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    named = intervals.select(*kept, "host", "block_start", "block_end")
+    return cut_periods(named, "block_start", "block_end", log, ["host"], merge)
+
+
+def _first_ban(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy(*pieces.drop("ban_id").columns).agg(F.min("ban_id").alias("ban_id"))
 
 
 def ban_problem() -> Column:

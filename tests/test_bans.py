@@ -1,8 +1,10 @@
 """Matching requests with bans, and merging bans. The bans are made up for the tests."""
 
+import random
+
 from hitwatch import schemas
-from hitwatch.operators import bans
-from tests.support import at, make_log, make_table, rows, timeline
+from hitwatch.operators import bans, periods
+from tests.support import at, make_log, make_table, physical_plan, request, rows, settings, timeline
 
 
 def make_bans(spark, spans):
@@ -26,3 +28,29 @@ def test_periods_are_merged_if_at_most_a_second_apart(spark):
     entered = make_bans(spark, [("a", *span) for span in [(0, 10), (0, 10), (22, 30), (25, None), (900, 901), (9, 1)]])
     merged = bans.merge_blocked_periods(entered, make_bans(spark, [("a", 11, 20), ("b", 0, 5)]))
     assert rows(merged) == [("a", 0, 20, 2, 1), ("a", 22, None, 3, 0), ("b", 0, 5, 0, 1)]
+
+
+def test_periods_of_any_length_match_comparing_every_pair(spark):
+    rng = random.Random(2)
+    seconds = [600 * rng.randrange(-70, 70) + rng.choice([-1, 0, 1, 300]) for _ in range(400)]
+    spans = [("a", *sorted(rng.sample(seconds, 2))) for _ in range(60)] + [("a", start, start) for start in seconds[:9]]
+    found = bans.requests_by_ban(make_log(spark, [request("a", second) for second in seconds]), make_bans(spark, spans))
+    assert rows(found, "ban_id", "seq") == [
+        (ban_id, seq)
+        for ban_id, (_, start, end) in enumerate(spans)
+        for seq, second in enumerate(seconds)
+        if start <= second <= end
+    ]
+
+
+def test_endless_bans_cost_only_the_slots_in_which_their_hosts_are_active(spark):
+    log = make_log(spark, [request(f"h{n % 2}", n * 43_200) for n in range(730)])
+    entered = make_bans(spark, [(f"h{n}", 0, None) for n in range(1, 101)])
+    assert periods.cut_periods(entered, "block_start", "block_end", log, ["host"]).count() == 365
+
+
+def test_the_bounds_of_all_ranges_reach_the_scan(spark, sample_log):
+    ranges = make_table(spark, [(1, at(0), at(60), None), (2, at(900), at(901), None)], schemas.TABLES["review_ranges"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(periods.requests_by_range(sample_log, ranges))
+    assert "GreaterThanOrEqual(ts," in plan and "LessThanOrEqual(ts," in plan
