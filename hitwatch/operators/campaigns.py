@@ -2,13 +2,15 @@
 
 Two hosts are linked if they share at least three failing minutes and these are at least half of each
 one's failing minutes. On a busy site any one minute is shared by a great many hosts, so comparing all
-hosts of a minute is out of the question. Three exact reductions avoid it:
+hosts of a minute is out of the question. Four exact reductions avoid it:
 
 * Hosts with the same minutes, such as the bots of one gang, are handled as one *profile*.
 * A profile's most crowded minutes are left out of the search, as far as a link must show without them.
 * Profiles only meet if they have a whole triple of minutes in common. To keep the triples of a long
   profile few, its minutes are hashed into `g` groups and triples are formed within a group: of any
   `2g + 1` shared minutes, three fall into the same one.
+* The members of a gang share thousands of triples. Triples that hang together are therefore merged into
+  one block wherever that makes fewer pairs, so that each two members meet about once.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitwatch.functions.clock import MINUTE, second_of, slot_of
+from hitwatch.functions.clock import DAY, MINUTE, second_of, slot_of
 from hitwatch.operators.filters import failed_logins
 from hitwatch.operators.graphs import connected_components
-from hitwatch.operators.joins import join_totals, spread_join
+from hitwatch.operators.joins import balanced_join, spread_join
 from hitwatch.sources.tables import materialize
 
 MIN_SHARED_MINUTES = 3
+MINUTES_PER_DAY = DAY // MINUTE
 
 
 def attack_campaigns(log: DataFrame) -> DataFrame:
@@ -32,27 +35,35 @@ def attack_campaigns(log: DataFrame) -> DataFrame:
     this one is linked to directly.
     """
     minutes = failed_logins(log).select("host", slot_of(second_of(), MINUTE).alias("minute")).distinct()
-    # A list has at most 1,440 entries per day of the log, however often its host fails.
-    hosts = minutes.groupBy("host").agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
-    hosts = materialize(hosts.where(F.size("minutes") >= MIN_SHARED_MINUTES))
-    profiles = materialize(hosts.groupBy("minutes").agg(F.min("host").alias("profile"), F.count("*").alias("hosts")))
-
-    linked = materialize(_linked_profiles(profiles))
+    days = minutes.groupBy("host", slot_of("minute", MINUTES_PER_DAY).alias("day"))
+    days = materialize(days.agg(F.sort_array(F.collect_list("minute")).alias("minutes")))
+    digest = _digest(F.sort_array(F.collect_list(_digest(F.col("minutes").cast("array<string>")))))
+    hosts = days.groupBy("host").agg(digest.alias("digest"), F.sum(F.size("minutes")).alias("size"))
+    hosts = materialize(hosts.where(F.col("size") >= MIN_SHARED_MINUTES))
+    profiles = hosts.groupBy("digest", "size").agg(F.min("host").alias("profile"), F.count("*").alias("hosts"))
+    profiles = materialize(profiles)
+
+    profile_days = materialize(days.withColumnRenamed("host", "profile").join(profiles.drop("digest"), "profile"))
+    linked = materialize(_linked_profiles(profile_days))
     neighbours = linked.selectExpr("stack(2, a, b_hosts, b, a_hosts) AS (profile, neighbours)")
     components = connected_components(linked).withColumnRenamed("node", "profile")
     placed = materialize(
         profiles.join(components, "profile", "left")
         .join(neighbours.groupBy("profile").agg(F.sum("neighbours").alias("neighbours")), "profile", "left")
         .selectExpr(
-            "minutes",
+            "digest",
             "hosts",
             "coalesce(component, profile) AS campaign",
             "hosts - 1 + coalesce(neighbours, 0) AS links",
         )
         .where("links > 0")
     )
-    sized = join_totals(placed, placed.groupBy("campaign").agg(F.sum("hosts").alias("members")), "campaign")
-    return hosts.join(sized, "minutes").select("host", "campaign", "members", "links")
+    sized = balanced_join(placed, placed.groupBy("campaign").agg(F.sum("hosts").alias("members")), ["campaign"])
+    return balanced_join(hosts, sized, ["digest"]).select("host", "campaign", "members", "links")
+
+
+def _digest(texts: Column) -> Column:
+    return F.sha2(F.concat_ws(",", texts), 256)
 
 
 def _needed(size: Column) -> Column:
@@ -65,18 +76,18 @@ def _level(shared: Column) -> Column:
     return F.length(F.bin(F.floor(shared / 3))) - 1
 
 
-def _triples(profiles: DataFrame) -> DataFrame:
+def _triples(profile_days: DataFrame) -> DataFrame:
     """The keys under which each profile looks for partners: `profile, size, level, triple`."""
     size, level, groups = F.col("size"), F.col("level"), F.expr("shiftleft(1, level)")
-    entries = profiles.select("profile", F.size("minutes").alias("size"), F.explode("minutes").alias("minute"))
-    crowds = materialize(entries.groupBy("minute").agg(F.count("*").alias("crowd")))
+    entries = profile_days.select("profile", "size", F.explode("minutes").alias("minute"))
+    crowds = entries.groupBy("minute").agg(F.count("*").alias("crowd"))
     rarest_first = Window.partitionBy("profile").orderBy("crowd", "minute")
 
     # A partner may be shorter or longer, so a profile takes part in up to two levels. The rarest
     # 2g + 1 of the minutes that it shares with a partner cannot rank later than `searched`.
     searched = size - F.greatest(_needed(size), 3 * groups) + 2 * groups + 1
     grouped = (
-        entries.join(crowds, "minute")
+        balanced_join(entries, crowds, ["minute"])
         .withColumn("rank", F.row_number().over(rarest_first))
         .withColumn("level", F.explode(F.sequence(_level(_needed(size)), _level(size))))
         .where((F.col("rank") <= searched) & (F.col("crowd") > 1))
@@ -91,20 +102,37 @@ def _triples(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _linked_profiles(profiles: DataFrame) -> DataFrame:
+def _blocks(triples: DataFrame) -> DataFrame:
+    """`profile, size, level, block`, such that profiles with a triple in common have a block in common."""
+    key = ["level", "triple"]
+    shared = triples.groupBy(*key).agg(F.min("profile").alias("leader"), F.count("*").alias("holders"))
+    members = materialize(balanced_join(triples, shared.where("holders > 1"), key))
+    # A triple's leader is its smallest profile, and its head the smallest leader of any triple of that profile.
+    heads = members.groupBy("level", "profile").agg(F.min("leader")).toDF("level", "leader", "head")
+    headed = balanced_join(members, heads, ["level", "leader"])
+    profiles = F.count_distinct("profile")
+    worth_merging = profiles * (profiles - 1) <= F.sum(F.col("holders") - 1)
+    judged = balanced_join(headed, headed.groupBy("level", "head").agg(worth_merging.alias("merged")), ["level", "head"])
+    return judged.selectExpr("profile", "size", "level", "if(merged, xxhash64(head), triple) AS block").distinct()
+
+
+def _linked_profiles(profile_days: DataFrame) -> DataFrame:
     """Each linked pair of different profiles once: `a, a_hosts, b, b_hosts`."""
-    triples = materialize(_triples(profiles))
-    a, b = (triples.selectExpr("level", "triple", f"profile AS {s}", f"size AS {s}_size") for s in "ab")
+    blocks = materialize(_blocks(materialize(_triples(profile_days))))
+    a, b = (blocks.selectExpr("level", "block", f"profile AS {s}", f"size AS {s}_size") for s in "ab")
     needed = _needed(F.greatest("a_size", "b_size"))
     possible = (F.col("a") < F.col("b")) & (F.least("a_size", "b_size") >= needed)
     candidates = (
-        spread_join(a, b, ["level", "triple"], "a", "b")
+        spread_join(a, b, ["level", "block"], "a", "b")
         .where(possible & (F.col("level") == _level(needed)))
         .select("a", "b", needed.alias("needed"))
         .distinct()
     )
-    for s in "ab":
-        side = profiles.selectExpr(f"profile AS {s}", f"minutes AS {s}_minutes", f"hosts AS {s}_hosts")
-        candidates = candidates.join(side, s)
-    linked = candidates.where("size(array_intersect(a_minutes, b_minutes)) >= needed")
-    return linked.select("a", "a_hosts", "b", "b_hosts")
+    of_day = f"pmod(minute, {MINUTES_PER_DAY})"
+    bitmap = f"""transform(sequence(0, {MINUTES_PER_DAY // 64}), word -> aggregate(
+        minutes, 0L, (bits, minute) -> if({of_day} DIV 64 = word, bits | shiftleft(1L, int({of_day} % 64)), bits)))"""
+    bitmaps = materialize(profile_days.selectExpr("day", "profile", "hosts", f"{bitmap} AS bits"))
+    a, b = (bitmaps.toDF("day", s, f"{s}_hosts", f"{s}_bits") for s in "ab")
+    common = "aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x & y)), 0, (so_far, bits) -> so_far + bits)"
+    pairs = candidates.join(a, "a").join(b, ["b", "day"]).groupBy("a", "a_hosts", "b", "b_hosts", "needed")
+    return pairs.agg(F.expr(f"sum({common}) AS shared")).where("shared >= needed").drop("shared", "needed")

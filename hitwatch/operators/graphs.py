@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.operators.joins import join_totals
+from hitwatch.operators.joins import balanced_join, join_totals
+from hitwatch.session import shuffle_partitions
 from hitwatch.sources.tables import materialize
 
 # PageRank steps between two stored results.
@@ -52,46 +56,69 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     `links` are `source, target, share`, with the shares of each source adding up to 1. The walker
     follows a link with probability `damping`; otherwise, and from any node without links, it jumps to
-    a random node. Iteration ends when a pass moves the scores by less than `tolerance` in all.
+    a random node. Iteration ends when the scores are provably within `tolerance` of the truth, all errors added up.
+
+    The shares are proportional to the solution of `score = 1 + what the links bring`. Each pass sends the
+    remainder of that equation along the links several times. It then adds either all those steps, which is plain
+    power iteration, or the mixture of them that leaves the least remainder (reduced rank extrapolation),
+    whichever is better. The links are placed once, so a step only moves figures per node.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     chances = materialize(links.select("source", "target", (F.col("share") * damping).alias("chance")))
     links, nodes = _links_and_nodes(chances)
-
-    scores = nodes.selectExpr("*", "1D AS score", "0D AS before")
-    while True:
-        count, mass, jumping, moved = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(score * jump_chance)", "sum(abs(score - before))"
-        ).first()
-        if not count or moved < tolerance * mass:
-            return scores.select("node", (F.col("score") / (mass or 1)).alias("score"))
-        # Scaled like this, the jumps bring each node a score of 1. Holding that fixed lets a whole pass
-        # run as one query, and does not move the proportions on which the scores settle.
-        walked = start = scores.withColumn("score", F.col("score") * (count / jumping))
-        for _ in range(STEPS_PER_PASS):
-            walked = _step(walked, links)
-        scores = materialize(walked.join(start.selectExpr("node", "jump_chance", "score AS before"), "node"))
+    # This is only a cache: a lost executor's share is rebuilt from the stored table.
+    placed = links.repartition(shuffle_partitions(links.sparkSession), "source", "part")
+    placed = placed.sortWithinPartitions("source", "part").persist()
+    try:
+        placed.count()
+        scores = nodes.selectExpr("*", "0D AS score", "1D AS flow")
+        mass, remainder = 0.0, nodes.count()
+        while 2 * remainder > tolerance * (1 - damping) * mass:
+            scores, mass, remainder = _one_pass(scores, placed)
+    finally:
+        placed.unpersist()
+    return scores.select("node", (F.col("score") / (mass or 1)).alias("score"))
 
 
 def _links_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store `source, target, chance` links with the `part` of each, and `node, jump_chance, last_part`."""
+    """Store `source, target, chance` links with the `part` of each, and `node, last_part`."""
     ends = links.selectExpr("stack(2, source, chance, target, NULL) AS (node, chance)")
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            F.expr("1 - coalesce(sum(chance), 0) AS jump_chance"),
-            F.expr(f"count(chance) DIV {LINKS_PER_PART} AS last_part"),
-        )
-    )
-    parted = links.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+    nodes = materialize(ends.groupBy("node").agg(F.expr(f"count(chance) DIV {LINKS_PER_PART} AS last_part")))
+    parted = balanced_join(links, nodes.withColumnRenamed("node", "source"), ["source"]).selectExpr(
         "source", "target", "chance", "pmod(xxhash64(target), last_part + 1) AS part"
     )
-    # A link that is never followed brings each node's `last_part` through a step, even if nothing leads to it.
+    # A link that is never followed brings each node's own figures through a step, even if nothing leads to it.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS chance", "0L AS part", "last_part")
     return materialize(parted.unionByName(loops, allowMissingColumns=True)), nodes
 
 
-def _step(scores: DataFrame, links: DataFrame) -> DataFrame:
-    parts = scores.selectExpr("node AS source", "score", "explode(sequence(0L, last_part)) AS part")
+def _one_pass(scores: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
+    """Improve `node, last_part, score, flow`, where `flow` is the remainder. Also returns the sizes of the two."""
+    flows = [f"flow_{step}" for step in range(STEPS_PER_PASS)]
+    for name in flows:
+        scores = _step(scores, links, name)
+    walked = materialize(scores)
+    # Adding a flow to the scores takes it off the remainder, and puts the next flow there instead.
+    gains = [f"({own} - {following})" for own, following in zip(flows, [*flows[1:], "flow"])]
+    products = walked.selectExpr(*(f"sum({a} * {b})" for a in gains for b in (*gains, flows[0]))).first()
+    system = np.reshape(products, (len(gains), -1))
+    best = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-13)[0]
+
+    def mixed(weights: Sequence[float]) -> tuple[str, str]:
+        score, gain = (" + ".join(f"{float(w)!r}D * {x}" for w, x in zip(weights, terms)) for terms in (flows, gains))
+        return f"score + {score}", f"{flows[0]} - ({gain})"
+
+    options = [mixed(best), mixed([1] * len(flows))]
+    outcomes = walked.selectExpr(*(f"array(sum(abs({flow})), sum({score}))" for score, flow in options)).first()
+    (remainder, mass), (score, flow) = min(zip(outcomes, options))
+    return walked.selectExpr("node", "last_part", f"{score} AS score", f"{flow} AS flow"), mass, remainder
+
+
+def _step(scores: DataFrame, links: DataFrame, kept_as: str) -> DataFrame:
+    """Send each node's `flow` along its links, and keep what it was under another name."""
+    own = [name for name in scores.columns if name not in ("node", "last_part")]
+    parts = scores.selectExpr("node AS source", *own, "explode(sequence(0L, last_part)) AS part")
+    kept = [f"max(if(last_part IS NULL, NULL, {name})) AS {kept_as if name == 'flow' else name}" for name in own]
     arrivals = parts.join(links, ["source", "part"]).groupBy(F.expr("target AS node"))
-    return arrivals.agg(F.expr("1 + sum(chance * score) AS score"), F.expr("max(last_part) AS last_part"))
+    return arrivals.agg(*map(F.expr, ["max(last_part) AS last_part", *kept, "sum(chance * flow) AS flow"]))

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hitwatch.operators import graphs
+from hitwatch.operators import campaigns, graphs
 from hitwatch.operators.campaigns import attack_campaigns
 from hitwatch.operators.visits import page_importance
 from tests import brute_force
@@ -51,6 +51,22 @@ def test_gang_of_identical_bots_is_counted_without_pairing_them(spark):
     assert rows(found) == [("0", 100_000, 99_999, 100_000)]
 
 
+def test_members_of_a_noisy_gang_meet_about_once(spark, monkeypatch):
+    meetings, spread_join = [], campaigns.spread_join
+
+    def counting(*arguments):
+        joined = spread_join(*arguments)
+        meetings.append(joined.where("a < b").count())
+        return joined
+
+    monkeypatch.setattr(campaigns, "spread_join", counting)
+    # Each of 60 hosts fails in about four fifths of a day's minutes, so any two share well over half of theirs.
+    minutes = spark.range(60 * 1440).where("pmod(xxhash64(id), 5) > 0")
+    gang = minutes.selectExpr("string(id % 60) AS host", "timestamp_seconds(id DIV 60 * 60) AS ts", "401 AS status")
+    assert rows(attack_campaigns(gang).groupBy("campaign", "members", "links").count()) == [("0", 60, 59, 60)]
+    assert sum(meetings) <= 3 * 1770
+
+
 def test_page_importance_solves_the_walk_exactly(spark, monkeypatch):
     monkeypatch.setattr(graphs, "LINKS_PER_PART", 2)
     # Among the pages are a dead end, one that only leads to itself, and one that nothing leads to.
