@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ HOUR = 3600
 DAY = 86400
 MICROS = 1_000_000
 
-_EPOCH = date(1970, 1, 1)
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -44,16 +40,6 @@ def day_of_second(second: Column | str) -> Column:
     return F.date_from_unix_date(slot_of(second, DAY).cast("int"))
 
 
-def calendar_day(second: int) -> date:
-    """The UTC day of an epoch second, as a Python date, or the nearest one that Python has."""
-    return date.fromordinal(min(max(_EPOCH.toordinal() + second // DAY, 1), date.max.toordinal()))
-
-
-def first_second(day: date) -> int:
-    """The epoch second at which a UTC day begins."""
-    return (day - _EPOCH).days * DAY
-
-
 def _time_of_day(second: Column | str) -> Column:
     elapsed = F.pmod(second, F.lit(DAY))
     parts = (slot_of(elapsed, HOUR), slot_of(elapsed % HOUR, MINUTE), elapsed % MINUTE)
@@ -68,3 +54,8 @@ def log_time(second: Column | str) -> Column:
 def iso_time(second: Column | str) -> Column:
     """An epoch second written like 2025-06-07 09:05:00."""
     return F.concat_ws(" ", day_of_second(second).cast("string"), _time_of_day(second))
+
+
+def hour_name(second: Column | str) -> Column:
+    """The UTC clock hour of an epoch second, written like 2025-06-07T09."""
+    return F.concat_ws("T", day_of_second(second).cast("string"), F.substring(_time_of_day(second), 1, 2))

@@ -8,6 +8,7 @@ from hitwatch.functions.clock import day_of, second_of
 from hitwatch.operators.bursts import blocked_by_trigger
 from hitwatch.operators.slices import SlicedWindow
 from hitwatch.sources.reports import write_raw_lines, write_raw_lines_by_day
+from hitwatch.sources.tables import materialize
 
 
 def export_ordered_log(log: DataFrame, path: str) -> DataFrame:
@@ -23,6 +24,6 @@ def export_ordered_log(log: DataFrame, path: str) -> DataFrame:
 
 def log_blocked_by_trigger(log: DataFrame, intervals: DataFrame, path: str) -> DataFrame:
     """Add a line to the text log at `path` for each row of `blocked_by_trigger`, and return those rows."""
-    matches = blocked_by_trigger(log, intervals)
+    matches = materialize(blocked_by_trigger(log, intervals))
     write_raw_lines(matches, path, mode="append", order=())
     return matches

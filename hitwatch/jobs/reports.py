@@ -1,6 +1,7 @@
 """From a raw log to text reports. Lines are parsed once, and the reports are then written side by side.
 
 Each job replaces its earlier output, and stores the lines that it cannot parse in a table of rejects.
+Rankings of ten lines are plain files; the other reports are folders of parts.
 Blocked requests still count in every other report.
 """
 
@@ -9,9 +10,11 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitwatch.functions.clock import iso_time, second_of
 from hitwatch.functions.encoding import LOG_ENCODING
@@ -27,23 +30,28 @@ from hitwatch.operators.peaks import (
 )
 from hitwatch.operators.rankings import resource_bandwidth, top_hosts, top_resources, top_resources_by_hits
 from hitwatch.session import run_together
-from hitwatch.sources.folders import check_replaceable
-from hitwatch.sources.reports import read_reports, write_raw_lines, write_report
-from hitwatch.sources.tables import materialize, overwrite_table
+from hitwatch.sources import folders
+from hitwatch.sources.reports import check_ranking_path, read_reports, write_ranking_file, write_raw_lines, write_report
+from hitwatch.sources.tables import materialize, overwrite_table, read_table
 from hitwatch.sources.text import read_log_lines
 
 logger = logging.getLogger(__name__)
 
-# Writes one report of a request log to a path.
-Report = Callable[[DataFrame, str], None]
+
+@dataclass(frozen=True)
+class Report:
+    """How to write one report of a request log to a path, and how to tell beforehand that the path may be used."""
+
+    write: Callable[[DataFrame, str], None]
+    check: Callable[[SparkSession, str], None] = folders.check_replaceable
 
 
 def _ranking(rank: Callable[[DataFrame], DataFrame], *columns: str) -> Report:
-    return lambda log, path: write_report(rank(log), path, columns)
+    return Report(lambda log, path: write_ranking_file(rank(log), path, columns), check_ranking_path)
 
 
 def _lines(select: Callable[[DataFrame], DataFrame], *order: str) -> Report:
-    return lambda log, path: write_raw_lines(select(log), path, order=order)
+    return Report(lambda log, path: write_raw_lines(select(log), path, order=order))
 
 
 def _top_clock_hours(log: DataFrame) -> DataFrame:
@@ -59,11 +67,15 @@ def _four_reports(hours: Callable[[DataFrame], DataFrame], blocked: Report) -> d
     }
 
 
+def _standard_reports(policy: Policy) -> dict[str, Report]:
+    return _four_reports(busiest_windows, _lines(partial(blocked_requests, policy=policy), "ts", "seq"))
+
+
 BANDWIDTH_REPORTS = {
     "clock_hours": _ranking(_top_clock_hours, "hour", "total_bytes"),
     "windows": _ranking(top_bandwidth_windows, "time_label", "total_bytes"),
     "resource_hits": _ranking(top_resources_by_hits, "resource", "hits"),
-    "resource_bytes": _ranking(resource_bandwidth, "resource", "total_bytes"),
+    "resource_bytes": Report(lambda log, path: write_report(resource_bandwidth(log), path, ["resource", "total_bytes"])),
 }
 
 
@@ -93,10 +105,40 @@ def run_reports(
     Without a path for the `rejects`, they go to a folder of that name beside `blocked`. Returns the
     lines as written: `report, position, line`.
     """
-    reports = _four_reports(busiest_windows, _lines(partial(blocked_requests, policy=policy), "ts", "seq"))
     paths = {"hosts": hosts, "resources": resources, "hours": hours, "blocked": blocked}
     rejects = rejects or posixpath.join(posixpath.dirname(blocked.rstrip("/")), "rejects")
-    return _write_reports(_parse_files(spark, log_path, encoding), reports, paths, rejects)
+    return _report_on_files(spark, log_path, encoding, _standard_reports(policy), paths, rejects)
+
+
+def publish_report_files(
+    spark: SparkSession,
+    access_log: str,
+    hosts: str,
+    hours: str,
+    resources: str,
+    blocked: str,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Write the reports of `run_reports` for the request table that is stored at `access_log`.
+
+    Returns what the four paths then hold: `report, plain_file, lines, size_bytes, content`, the last null for a folder.
+    """
+    reports = _standard_reports(policy)
+    paths = {"hosts": hosts, "resources": resources, "hours": hours, "blocked": blocked}
+    folders.check_apart(spark, [access_log], paths.values())
+    check_report_paths(spark, reports, paths)
+    write_reports(read_table(spark, access_log, "access_log"), reports, paths)
+
+    def read_back(name: str) -> tuple:
+        if folders.is_folder(spark, paths[name]):
+            parts = spark.read.text(folders.literal(paths[name]), lineSep="\n")
+            files = spark.read.format("binaryFile").load(folders.literal(paths[name]))
+            return f"{name}.txt", False, parts.count(), files.agg(F.sum("length")).first()[0] or 0, None
+        text = folders.read_small_file(spark, paths[name])
+        return f"{name}.txt", True, text.count("\n"), len(text.encode()), text
+
+    schema = "report string, plain_file boolean, lines bigint, size_bytes bigint, content string"
+    return spark.createDataFrame(list(map(read_back, paths)), schema)
 
 
 def run_trailing_reports(
@@ -105,7 +147,7 @@ def run_trailing_reports(
     """Like `run_reports`, with windows that end at a request and with the site-wide burst rule."""
     blocked = _lines(partial(burst_blocked_requests, policy=policy), "ts", "raw")
     reports = _four_reports(busiest_trailing_windows, blocked)
-    return _write_to_folder(_parse_files(spark, log_path, encoding), reports, out_dir)
+    return _report_on_files(spark, log_path, encoding, reports, report_paths(out_dir), f"{out_dir}/rejects")
 
 
 def run_variant_reports(
@@ -116,7 +158,7 @@ def run_variant_reports(
     Blocked lines are left unsorted, so their `position` is null.
     """
     reports = _four_reports(busiest_requests, _lines(partial(burst_blocked_requests, policy=policy)))
-    written = _write_to_folder(_parse_files(spark, log_path, encoding), reports, out_dir)
+    written = _report_on_files(spark, log_path, encoding, reports, report_paths(out_dir), f"{out_dir}/rejects")
     return written.selectExpr("report", "if(report = 'blocked', NULL, position) AS position", "line")
 
 
@@ -125,8 +167,10 @@ def run_bandwidth_reports(collected: DataFrame, out_dir: str) -> DataFrame:
 
     Returns them as written: `report, position, item, amount`.
     """
-    parsed = parse_collected(collected, "ts", "time_label", "resource", "bytes")
-    written = _write_to_folder(parsed, BANDWIDTH_REPORTS, out_dir)
+    paths = report_paths(out_dir, BANDWIDTH_REPORTS)
+    check_report_paths(collected.sparkSession, BANDWIDTH_REPORTS, paths)
+    parsed = materialize(parse_collected(collected, "ts", "time_label", "resource", "bytes"))
+    written = _report_on_lines(parsed, BANDWIDTH_REPORTS, paths, f"{out_dir}/rejects")
     return written.selectExpr(
         "report",
         "position",
@@ -135,24 +179,38 @@ def run_bandwidth_reports(collected: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def _parse_files(spark: SparkSession, log_path: str, encoding: str) -> DataFrame:
-    return parse_lines(in_file_order(read_log_lines(spark, log_path, encoding)))
+def check_report_paths(spark: SparkSession, reports: Mapping[str, Report], paths: Mapping[str, str]) -> None:
+    """Refuse paths that hold something else, before any work is done."""
+    for name, report in reports.items():
+        report.check(spark, paths[name])
 
 
-def _write_to_folder(parsed: DataFrame, reports: Mapping[str, Report], out_dir: str) -> DataFrame:
-    return _write_reports(parsed, reports, report_paths(out_dir, reports), f"{out_dir}/rejects")
+def write_reports(log: DataFrame, reports: Mapping[str, Report], paths: Mapping[str, str]) -> None:
+    """Write several reports of a stored request log side by side."""
+    run_together(log.sparkSession, *(partial(report.write, log, paths[name]) for name, report in reports.items()))
+
+
+def _report_on_files(
+    spark: SparkSession,
+    log_path: str,
+    encoding: str,
+    reports: Mapping[str, Report],
+    paths: Mapping[str, str],
+    rejects: str,
+) -> DataFrame:
+    folders.check_apart(spark, [log_path], [*paths.values(), rejects])
+    folders.check_replaceable(spark, rejects)
+    check_report_paths(spark, reports, paths)
+    parsed = in_file_order(read_log_lines(spark, log_path, encoding, stored_as=parse_lines))
+    return _report_on_lines(parsed, reports, paths, rejects)
 
 
-def _write_reports(
+def _report_on_lines(
     parsed: DataFrame, reports: Mapping[str, Report], paths: Mapping[str, str], rejects: str
 ) -> DataFrame:
     spark = parsed.sparkSession
-    for path in (*paths.values(), rejects):
-        check_replaceable(spark, path)
-    parsed = materialize(parsed)
-    log = accepted(parsed)
-    writes = [partial(write, log, paths[name]) for name, write in reports.items()]
-    run_together(spark, *writes, partial(overwrite_table, rejected(parsed), rejects))
+    set_aside = partial(overwrite_table, rejected(parsed), rejects)
+    run_together(spark, partial(write_reports, accepted(parsed), reports, paths), set_aside)
     if logger.isEnabledFor(logging.INFO):
         lines, bad = parsed.selectExpr("count(*)", "count(reason)").first()
         logger.info("Read %d lines. The %d that could not be parsed are in %s", lines, bad, rejects)

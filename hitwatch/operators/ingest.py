@@ -75,8 +75,8 @@ def parse_collected(collected: DataFrame, *columns: str) -> DataFrame:
 
 
 def in_file_order(numbered: DataFrame) -> DataFrame:
-    """`seq, raw` lines from `file_name, line_no, raw`: files arrive in the order of their names."""
-    return numbered.select(F.struct("file_name", "line_no").alias("seq"), "raw")
+    """Put a `seq` in place of `file_name, line_no`: files arrive in the order of their names."""
+    return numbered.select(F.struct("file_name", "line_no").alias("seq"), "*").drop("file_name", "line_no")
 
 
 def ingest_audit(collected: DataFrame, usual_offset: str = USUAL_OFFSET) -> DataFrame:

@@ -1,65 +1,77 @@
 """Headerless text reports in UTF-8.
 
-A report is a folder of part files, so that any number of tasks can write it. Read in name order, as
-by `cat hosts.txt/part-*`, the files give its lines in order.
+A short ranking is a plain file. A report that grows with the log is a folder of part files, so that any
+number of tasks can write it. Read in name order, as by `cat blocked.txt/part-*`, they give its lines in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitwatch.functions.clock import day_of
+from hitwatch.functions.clock import day_of, hour_name, second_of
 from hitwatch.session import shuffle_partitions
 from hitwatch.sources import folders
 from hitwatch.sources.tables import empty_table
-from hitwatch.sources.text import file_lines, read_files
+from hitwatch.sources.text import lines_at
 
 # Spark pads part numbers to five digits, so only this many sort by name.
 MAX_PART_FILES = 100_000
 TIME_ORDER = ("ts", "seq")
 
 
+def write_ranking_file(ranking: DataFrame, path: str, columns: Sequence[str], sep: str = ",") -> None:
+    """Replace the plain file at `path` by the rows of a `top_k` ranking, as `write_report` spells them."""
+    check_ranking_path(ranking.sparkSession, path)
+    lines = sorted(ranking.select("rank", _line(columns, sep)).collect())
+    folders.write_small_file(ranking.sparkSession, path, "".join(f"{line}\n" for _, line in lines))
+
+
+def check_ranking_path(spark: SparkSession, path: str) -> None:
+    """Raise `IsADirectoryError` if a folder stands where a ranking is to go."""
+    if folders.is_folder(spark, path):
+        raise IsADirectoryError(f"Will not replace the folder {path} by a file")
+
+
 def write_report(
     rows: DataFrame, path: str, columns: Sequence[str], sep: str = ",", order: Sequence[str] = ("rank",)
 ) -> None:
-    """Replace the report at `path` by one line per row: its `columns` joined by `sep`, without quoting."""
-    line = F.concat_ws(sep, *(F.col(name).cast("string") for name in columns))
-    folders.check_replaceable(rows.sparkSession, path)
-    _sorted(rows, order).select(line).write.mode("overwrite").text(path)
+    """Replace the folder at `path` by one line per row: its `columns` joined by `sep`, without quoting."""
+    with folders.own_output(rows.sparkSession, path, replace=True):
+        _sorted(rows, order).select(_line(columns, sep)).write.mode("overwrite").text(path)
 
 
 def write_raw_lines(
     requests: DataFrame, path: str, mode: str = "overwrite", order: Sequence[str] = TIME_ORDER
 ) -> None:
     """Write the original lines of requests. An empty `order` saves the sort; mode 'append' adds to a log."""
-    if mode == "overwrite":
-        folders.check_replaceable(requests.sparkSession, path)
-    _sorted(requests, order).select("raw").write.mode(mode).text(path)
+    with folders.own_output(requests.sparkSession, path, replace=mode == "overwrite"):
+        _sorted(requests, order).select("raw").write.mode(mode).text(path)
 
 
 def write_raw_lines_by_day(requests: DataFrame, path: str) -> None:
     """Replace everything at `path` by the original lines in time order, in one folder `day=...` per day."""
-    folders.check_replaceable(requests.sparkSession, path)
-    _write_days(requests, path, "static")
+    _write_periods(requests.withColumn("day", day_of()), path, "day", "static")
+
+
+def replace_raw_line_hours(requests: DataFrame, path: str, hours: Iterable[str]) -> None:
+    """Replace some folders `hour=...` of original lines. `requests` are all rows with one of these `hour_name`s."""
+    spark, named = requests.sparkSession, requests.withColumn("hour", hour_name(second_of()))
+    _write_periods(named, path, "hour", "dynamic")
+    for hour in set(hours) - set(named.agg(F.collect_set("hour")).first()[0]):
+        empty_table(spark, "raw string").write.mode("overwrite").text(f"{path}/hour={hour}")
 
 
-def replace_raw_line_days(requests: DataFrame, path: str, days: Iterable[date]) -> None:
-    """Replace only `days` of what `write_raw_lines_by_day` wrote. `requests` are all rows of those days."""
-    spark = requests.sparkSession
-    _write_days(requests, path, "dynamic")
-    filled = {day for (day,) in requests.select(day_of()).distinct().collect()}
-    for day in set(days) - filled:
-        if folders.exists(spark, f"{path}/day={day}"):
-            write_raw_lines(empty_table(spark, "raw string"), f"{path}/day={day}", order=())
+def _write_periods(requests: DataFrame, path: str, period: str, overwrite_mode: str) -> None:
+    writer = _sorted(requests, [period, *TIME_ORDER]).select(period, "raw").write.mode("overwrite")
+    with folders.own_output(requests.sparkSession, path, replace=True):
+        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(period).text(path)
 
 
-def _write_days(requests: DataFrame, path: str, overwrite_mode: str) -> None:
-    lines = _sorted(requests.withColumn("day", day_of()), ["day", *TIME_ORDER]).select("day", "raw")
-    lines.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy("day").text(path)
+def _line(columns: Sequence[str], sep: str) -> Column:
+    return F.concat_ws(sep, *(F.col(name).cast("string") for name in columns))
 
 
 def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -72,10 +84,10 @@ def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def read_reports(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of the reports in `{name: path}` as they were written: `report, position, line`."""
-    lines = file_lines(read_files(spark, list(paths.values())), lambda full_path: full_path, "UTF-8")
+    lines = lines_at(spark, list(map(folders.literal, paths.values())), lambda full_path: full_path, "UTF-8")
 
     def name_if_inside(name: str, path: str) -> Column:
-        return F.when(F.col("file_name").startswith(f"{folders.qualified(spark, path)}/"), name)
+        return F.when(F.concat("file_name", F.lit("/")).startswith(f"{folders.qualified(spark, path)}/"), name)
 
     in_name_order = Window.partitionBy("report").orderBy("file_name")
     parts = (

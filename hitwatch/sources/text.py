@@ -1,7 +1,8 @@
 """Text files as numbered lines, without shuffling the text.
 
 A line ends at LF, CRLF or a lone CR. A small file is read whole and cut into lines where it is read.
-A large one is read in splits by many tasks, and then numbered from the line counts of the splits.
+A large or compressed one is read in splits. Its lines are decoded, worked on and stored in that same
+pass, and then numbered from the line counts of the splits. Only executors open files.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,33 +18,46 @@ from hitwatch.functions.encoding import BYTE_ENCODING, LOG_ENCODING, decode_line
 from hitwatch.functions.file_names import COMPRESSED_PATTERN, from_stored_name
 from hitwatch.session import limit_listing_tasks
 from hitwatch.sources import folders
+from hitwatch.sources.marks import with_mark_flag
 from hitwatch.sources.tables import materialize
 
 # Session setting for the size up to which one task reads a file whole.
 WHOLE_FILE_SETTING = "spark.hitwatch.maxWholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 8 << 20
-PROBE_THREADS = 32
 # This many splits of the default size make 256 TB.
 MAX_BROADCAST_SPLITS = 1 << 21
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Makes new rows from `raw` lines, one from each, and keeps their other columns.
+LineWork = Callable[[DataFrame], DataFrame]
 
-def read_log_lines(spark: SparkSession, path: str, encoding: str = LOG_ENCODING) -> DataFrame:
+
+def read_log_lines(
+    spark: SparkSession, path: str, encoding: str = LOG_ENCODING, stored_as: LineWork | None = None
+) -> DataFrame:
     """The lines of a file, a folder tree or a glob pattern: `file_name, line_no, raw`.
 
-    `file_name` is the path below the folder and `line_no` counts from 1. Blank lines are kept.
+    `file_name` is the path below the folder and `line_no` counts from 1. Blank lines are kept. With
+    `stored_as`, such as `parse_lines`, the result is what that makes of them, stored once for many readers.
     """
-    return file_lines(read_files(spark, [path]), names_below(spark, path), encoding)
+    return lines_at(spark, [path], names_below(spark, path), encoding, stored_as)
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files at or below `paths`, ready for `file_lines`."""
-    return _file_rows(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)))
+def lines_at(
+    spark: SparkSession,
+    paths: Sequence[str],
+    name_of: Callable[[Column], Column],
+    encoding: str,
+    stored_as: LineWork | None = None,
+) -> DataFrame:
+    """Like `read_log_lines` for several paths, where `name_of` turns a full path into the `file_name`."""
+    files = _file_rows(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)))
+    return _lines(files, [] if files.where("in_splits").isEmpty() else paths, name_of, encoding, stored_as)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that land below `folder`, each batch of which is ready for `file_lines`."""
+    """A stream of the files that land below `folder`, each batch of which is ready for `batch_lines`."""
     limit_listing_tasks(spark)
     # By default Spark passes over a file that was last changed a week before the newest one.
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
@@ -59,66 +72,83 @@ def names_below(spark: SparkSession, path: str) -> Callable[[Column], Column]:
     return lambda full_path: from_stored_name(F.substr(full_path, F.lit(len(root.rstrip("/")) + 2)))
 
 
-def file_lines(files: DataFrame, name_of: Callable[[Column], Column], encoding: str) -> DataFrame:
-    """Cut files into `file_name, line_no, raw`, where `name_of` turns a full path into the `file_name`."""
-    lines = content_lines(files.where("NOT in_splits").withColumn("file_name", name_of(F.col("path"))), encoding)
-    # Spark plans a scan from a list of all its files, so this part of that list is no new limit.
-    large = [row.path for row in files.where("in_splits").select("path").collect()]
-    return lines.union(_lines_in_splits(files.sparkSession, large, name_of, encoding)) if large else lines
+def batch_lines(files: DataFrame, name_of: Callable[[Column], Column], encoding: str) -> DataFrame:
+    """Cut one batch of `watch_files` into `file_name, line_no, raw`."""
+    # A batch has a bounded number of files, and Spark can only scan them apart from the others by name.
+    large = [folders.literal(row.path) for row in files.where("in_splits").select("path").collect()]
+    return _lines(files, large, name_of, encoding, None)
 
 
-def content_lines(files: DataFrame, encoding: str = LOG_ENCODING) -> DataFrame:
-    """Cut `file_name, content` rows, each with the bytes of a whole file, into `file_name, line_no, raw`."""
+def content_lines(files: DataFrame, encoding: str = LOG_ENCODING, kept: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Cut rows whose `content` is the bytes of a whole file into `*kept, line_no, raw`."""
     text = F.decode("content", BYTE_ENCODING)
     # Splitting at a single character is much faster than splitting at a pattern.
     for line_end in ("\r\n", "\r"):
         text = F.replace(text, F.lit(line_end), F.lit("\n"))
-    pieces = files.select("file_name", F.split(text, "\n").alias("pieces"))
+    pieces = files.select(*kept, F.split(text, "\n").alias("pieces"))
     # The last piece is what follows the last line end, and is only a line if there is anything.
     line_count = "size(pieces) - int(element_at(pieces, -1) = '')"
-    lines = pieces.selectExpr("file_name", f"posexplode(slice(pieces, 1, {line_count}))")
-    return lines.select("file_name", F.expr("pos + 1L AS line_no"), decode_line(F.col("col"), encoding).alias("raw"))
+    lines = pieces.selectExpr(*kept, f"posexplode(slice(pieces, 1, {line_count}))")
+    return lines.select(*kept, F.expr("pos + 1L AS line_no"), decode_line(F.col("col"), encoding).alias("raw"))
+
+
+def _needs_splits(spark: SparkSession, size: str, path: str) -> Column:
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    return (F.col(size) > limit) | F.col(path).rlike(COMPRESSED_PATTERN)
 
 
 def _file_rows(files: DataFrame) -> DataFrame:
     """`path, content, in_splits`. A file that is to be read in splits is not opened here."""
-    limit = int(files.sparkSession.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    in_splits = (F.col("length") > limit) | F.col("path").rlike(COMPRESSED_PATTERN)
+    in_splits = _needs_splits(files.sparkSession, "length", "path")
     whole = files.where(~in_splits).selectExpr("path", "content", "false AS in_splits")
     return whole.union(files.where(in_splits).selectExpr("path", "binary(NULL)", "true"))
 
 
-def _lines_in_splits(
-    spark: SparkSession, paths: list[str], name_of: Callable[[Column], Column], encoding: str
+def _lines(
+    files: DataFrame,
+    split_paths: Sequence[str],
+    name_of: Callable[[Column], Column],
+    encoding: str,
+    stored_as: LineWork | None,
 ) -> DataFrame:
-    scanned = spark.read.text(list(map(folders.literal, paths)), recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS id",
-        "binary(value) AS bytes",
+    """The lines of `_file_rows`. Those that are `in_splits` lie at or below `split_paths`."""
+    named = files.withColumn("file_name", name_of(F.col("path")))
+    lines = content_lines(named.where("NOT in_splits"), encoding)
+    lines = materialize(stored_as(lines)) if stored_as else lines
+    if not split_paths:
+        return lines
+    large = with_mark_flag(named.where("in_splits").select("path", "file_name"))
+    return lines.unionByName(_lines_in_splits(large, split_paths, encoding, stored_as or (lambda rows: rows)))
+
+
+def _lines_in_splits(files: DataFrame, paths: Sequence[str], encoding: str, work: LineWork) -> DataFrame:
+    spark = files.sparkSession
+    text = spark.read.text(list(paths), recursiveFileLookup=True)
+    scanned = text.where(_needs_splits(spark, "_metadata.file_size", "_metadata.file_name")).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        decode_line(F.decode(F.col("value").cast("binary"), BYTE_ENCODING), encoding).alias("raw"),
     )
     # Spark sizes splits by the number of executors, so a second scan might not give the same splits and ids.
-    scanned = materialize(scanned)
-    splits = _splits(scanned, name_of, _marked(spark, paths))
-    lines = scanned.join(F.broadcast(splits) if splits.count() <= MAX_BROADCAST_SPLITS else splits, ["uri", "split"])
+    stored = materialize(work(scanned))
+    splits = _splits(stored, files)
+    n_splits, any_marked = splits.selectExpr("count(*)", "any(marked)").first()
+    placed = stored.join(F.broadcast(splits) if n_splits <= MAX_BROADCAST_SPLITS else splits, ["uri", "split"])
+    lines = placed.withColumn("line_no", F.col("id") + F.col("shift")).drop("uri", "split", "id", "shift")
+    if not any_marked:
+        return lines.drop("marked")
 
-    line_no = F.col("id") + F.col("shift")
-    mark = F.when(F.col("marked") & (line_no == 1), codecs.BOM_UTF8.decode(BYTE_ENCODING))
-    lines = lines.withColumn("line", F.concat_ws("", mark, F.decode("bytes", BYTE_ENCODING)))
-    return lines.select("file_name", line_no.alias("line_no"), decode_line(F.col("line"), encoding).alias("raw"))
+    lost_mark = F.col("marked") & (F.col("line_no") == 1)
+    whole = F.concat(F.lit(codecs.BOM_UTF8.decode(encoding)), "raw").alias("raw")
+    restored = work(lines.where(lost_mark).select("file_name", "line_no", whole))
+    return lines.where(~lost_mark).drop("marked").unionByName(materialize(restored))
 
 
-def _splits(scanned: DataFrame, name_of: Callable[[Column], Column], marked: list[str]) -> DataFrame:
+def _splits(stored: DataFrame, files: DataFrame) -> DataFrame:
     """One row per split, with the `shift` from its ids to line numbers: `uri, split, shift, file_name, marked`."""
-    splits = scanned.groupBy("uri", "split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+    splits = stored.groupBy("uri", "split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("lines")
-    path = F.expr("url_decode(replace(uri, '+', '%2B'))")
-    described = {"shift": lines_before + 1 - F.col("first_id"), "file_name": name_of(path), "marked": path.isin(marked)}
-    return materialize(splits.withColumns(described).drop("first_id", "lines"))
-
-
-def _marked(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The files that start with the UTF-8 byte order mark, which the text reader silently drops."""
-    with ThreadPoolExecutor(PROBE_THREADS) as pool:
-        starts = pool.map(lambda path: folders.first_bytes(spark, path, len(codecs.BOM_UTF8)), paths)
-    return [path for path, start in zip(paths, starts) if start == codecs.BOM_UTF8]
+    shifted = splits.withColumn("shift", lines_before + 1 - F.col("first_id"))
+    named = shifted.join(files, F.expr("url_decode(replace(uri, '+', '%2B')) = path"))
+    return materialize(named.select("uri", "split", "shift", "file_name", "marked"))

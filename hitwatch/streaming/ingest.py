@@ -11,7 +11,7 @@ from hitwatch.functions.encoding import LOG_ENCODING
 from hitwatch.jobs.ingest import PARTITIONS, stored_rejects, stored_requests, with_partitions
 from hitwatch.operators.ingest import parse_lines
 from hitwatch.sources.tables import overwrite_partitions
-from hitwatch.sources.text import file_lines, names_below, watch_files
+from hitwatch.sources.text import batch_lines, names_below, watch_files
 from hitwatch.streaming.batches import for_each_batch
 
 
@@ -30,7 +30,7 @@ def stream_access_log(
     name_of = names_below(spark, folder)
 
     def store(files: DataFrame, batch_id: int) -> None:
-        parsed = with_partitions(parse_lines(file_lines(files, name_of, encoding)))
+        parsed = with_partitions(parse_lines(batch_lines(files, name_of, encoding)))
         overwrite_partitions(parsed.withColumn("batch", F.lit(batch_id)), f"{out_dir}/log", *PARTITIONS, "batch")
 
     return for_each_batch(watch_files(spark, folder, files_per_batch), store, out_dir, every, cache=True)

@@ -1,20 +1,22 @@
 """Reading text files, writing reports and tables, and scratch space. Damaged files are made up for the tests."""
 
+import bz2
 import gzip
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from hitwatch.operators.ingest import parse_lines
 from hitwatch.session import run_together
-from hitwatch.sources import folders
+from hitwatch.sources import folders, reports, text
 from hitwatch.sources.deliveries import write_log_files
 from hitwatch.sources.feeds import in_arrival_order
 from hitwatch.sources.reports import read_reports, write_raw_lines, write_report
 from hitwatch.sources.tables import Snapshots, materialize, overwrite_table
 from hitwatch.sources.text import read_log_lines
 from tests.awkward_tables import FILE_NAMES
-from tests.support import make_log, make_table, rows, settings, text_lines, timeline
+from tests.support import make_log, make_table, recorded_writes, rows, settings, text_lines, timeline
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 12}
 
@@ -35,7 +37,9 @@ def test_lines_end_at_lf_crlf_or_cr_and_are_windows_1252(spark, tmp_path, any_si
     assert rows(read_log_lines(spark, str(tmp_path))) == sorted(expected)
 
 
-def test_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path, as_if_huge):
+@pytest.mark.parametrize("most_splits", [text.MAX_BROADCAST_SPLITS, 0])
+def test_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path, as_if_huge, monkeypatch, most_splits):
+    monkeypatch.setattr(text, "MAX_BROADCAST_SPLITS", most_splits)
     lines = ["x" * (n % 7) for n in range(600)]
     (tmp_path / "log.txt").write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 101}):
@@ -62,6 +66,19 @@ def test_glob_compression_and_other_encodings(spark, tmp_path):
     assert rows(found) == [("web1/a.log", 1, "é\ufffd"), ("web1/a.log.gz", 1, "ü"), ("web1/a.log.gz", 2, "€")]
 
 
+def test_every_form_of_the_same_bytes_gives_the_same_lines_and_is_stored_once(spark, tmp_path, any_size):
+    line = timeline("aG0")[0]["raw"]
+    content = f"\ufeff{line}\n{line}\n".encode()
+    for name, packed in {"a.log": content, "a.gz": gzip.compress(content), "a.bz2": bz2.compress(content)}.items():
+        (tmp_path / name).write_bytes(packed)
+    for codec in ("deflate", "lz4", "snappy"):
+        make_table(spark, [(content.decode()[:-1],)], "value string").write.text(f"{tmp_path}/{codec}", compression=codec)
+    with recorded_writes() as plans:
+        parsed = read_log_lines(spark, str(tmp_path), stored_as=parse_lines)
+    assert rows(parsed, "line_no", "host", "raw") == [(1, "ï»¿a", f"ï»¿{line}")] * 6 + [(2, "a", line)] * 6
+    assert sum("FileScan text" in plan for plan in plans) == 1
+
+
 def test_any_delivered_name_survives_and_stays_inside_its_folder(spark, tmp_path):
     deliveries = make_table(spark, [(name, b"line") for name in FILE_NAMES], "file_name string, content binary")
     write_log_files(deliveries, f"{tmp_path}/in box")
@@ -69,7 +86,9 @@ def test_any_delivered_name_survives_and_stays_inside_its_folder(spark, tmp_path
     assert rows(read_log_lines(spark, f"{tmp_path}/in box")) == sorted((name, 1, "line") for name in FILE_NAMES)
 
 
-def test_report_in_many_parts_is_unquoted_and_reads_back_in_order(spark, tmp_path):
+@pytest.mark.parametrize("most_parts", [reports.MAX_PART_FILES, 11])
+def test_report_in_many_parts_is_unquoted_and_reads_back_in_order(spark, tmp_path, monkeypatch, most_parts):
+    monkeypatch.setattr(reports, "MAX_PART_FILES", most_parts)
     ranking = spark.range(300).selectExpr("300 - id AS rank", "concat(' \"é\",', id) AS item", "id AS amount")
     with settings(spark, MANY_PARTS):
         write_report(ranking, f"{tmp_path}/r.txt", ["item", "amount"])
@@ -90,21 +109,32 @@ def test_raw_lines_replace_or_extend_a_log(spark, tmp_path):
 
 
 @pytest.mark.parametrize("write", [write_raw_lines, overwrite_table])
-@pytest.mark.parametrize("target", ["", "log.txt"])
-def test_nothing_but_earlier_output_is_overwritten(spark, tmp_path, write, target):
-    (tmp_path / "log.txt").write_text("precious")
+@pytest.mark.parametrize(
+    "target, held", [("", "log.txt"), ("log.txt", "log.txt"), ("", "date=2025-06-01/access.log"), ("", "part-1.log")]
+)
+def test_nothing_but_earlier_output_is_overwritten(spark, tmp_path, write, target, held):
+    (tmp_path / held).parent.mkdir(exist_ok=True)
+    (tmp_path / held).write_text("precious")
     with pytest.raises(FileExistsError):
         write(make_log(spark, []), str(tmp_path / target))
-    assert (tmp_path / "log.txt").read_text() == "precious"
+    assert (tmp_path / held).read_text() == "precious"
+
+
+def test_outputs_are_held_apart_from_all_that_a_glob_can_match(spark):
+    folders.check_apart(spark, ["/logs/*.log", "/data/in"], ["/logs/out", "/data/input"])
+    for output in ("/logs", "/logs/a.log", "file:///logs/b.log/inside"):
+        with pytest.raises(ValueError, match="overlaps"):
+            folders.check_apart(spark, ["/logs/*.log"], [output])
 
 
 def test_snapshot_counts_only_when_it_is_complete(spark, tmp_path):
     table = Snapshots(spark, str(tmp_path), "id bigint")
     assert rows(table.read()) == []
-    table.write(spark.range(1), 9)
-    table.write(spark.range(2), 10)
-    assert rows(table.read()) == [(0,), (1,)]
-    (tmp_path / "version=10/_SUCCESS").unlink()
+    for version in (8, 9, 10):
+        table.write(spark.range(version - 8), version)
+    assert rows(table.read()) == [(0,), (1,)] and len(list(tmp_path.iterdir())) == 2
+    with pytest.raises(Exception, match="made-up crash"):
+        table.write(spark.range(1).selectExpr("bigint(raise_error('made-up crash')) AS id"), 10)
     assert rows(table.read()) == [(0,)]
 
 
