@@ -22,35 +22,13 @@ def busiest_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFra
     A window may start on any second from the first request on, and winners may overlap. Labels carry
     the offset of the first request, and ties go to the label that sorts first as text.
     """
-    return _busiest(hits_per_second(log), log, seconds, k)
+    per_second = hits_per_second(log)
+    earliest = log.where(F.col("ts") == first_request_time(per_second))
+    return busiest_starts(forward_steps(per_second, seconds), earliest.agg(F.min_by("tz", "seq")).scalar(), k)
 
 
-def second_summaries(log: DataFrame) -> DataFrame:
-    """All that `busiest_summarized` needs to know of a log or a stream: `sec, hits, seq, tz`.
-
-    `seq` and `tz` are those of the second's first request.
-    """
-    return log.groupBy(second_of().alias("sec")).agg(F.count("*").alias("hits"), *_first_of_second())
-
-
-def merge_second_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine `second_summaries` of several parts of a log."""
-    return summaries.groupBy("sec").agg(F.sum("hits").alias("hits"), *_first_of_second())
-
-
-def busiest_summarized(summaries: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFrame:
-    """`busiest_windows` from the `second_summaries` of a log."""
-    return _busiest(summaries, summaries.withColumn("ts", F.timestamp_seconds("sec")), seconds, k)
-
-
-def _first_of_second() -> list[Column]:
-    return [F.min("seq").alias("seq"), F.min_by("tz", "seq").alias("tz")]
-
-
-def _busiest(per_second: DataFrame, requests: DataFrame, seconds: int, k: int) -> DataFrame:
-    earliest = requests.where(F.col("ts") == first_request_time(per_second))
-    offset = earliest.agg(F.min_by("tz", "seq")).scalar()
-    steps = forward_steps(per_second, seconds)
+def busiest_starts(steps: DataFrame, offset: Column, k: int) -> DataFrame:
+    """The result of `busiest_windows`, from `forward_steps` and the `offset` for the labels."""
     # Labels rise within a step, so the best k starts are among the first k of the best k steps.
     best = steps.orderBy(F.desc("hits"), log_time("start")).limit(k)
     starts = best.selectExpr(f"explode(sequence(start, least(stop - 1, start + {k}))) AS sec", "hits")
@@ -80,7 +58,7 @@ def _top_trailing(log: DataFrame, amount: Column, name: str, seconds: int, k: in
 
 
 def busiest_requests(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFrame:
-    """The single requests with the most traffic in the window up to them: `rank, time_label, hits`.
+    """The single requests with the most traffic in the window up to them: `rank, time_label, seq, hits`.
 
     Unlike in `busiest_trailing_windows`, one second can appear several times.
     """
@@ -90,7 +68,7 @@ def busiest_requests(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFr
     contenders = requests.withColumn("from_end", from_end).where(F.col("from_end") <= k)
     totals = trailing_sums(hits_per_second(log), "hits", {"total": seconds})
     rolling = contenders.join(totals, "sec").selectExpr("time_label", "seq", "total - from_end + 1 AS hits")
-    return top_k(rolling, "hits", ["time_label", "seq"], k).drop("seq")
+    return top_k(rolling, "hits", ["time_label", "seq"], k)
 
 
 def busiest_disjoint_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -> DataFrame:

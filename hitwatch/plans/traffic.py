@@ -28,7 +28,7 @@ def busiest_disjoint_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.busiest_disjoint_windows(load_log(spark, data_dir))
 
 
-def peak_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_window_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts and resources behind each of the ten separate peaks."""
     return peaks.peak_window_leaders(load_log(spark, data_dir))
 

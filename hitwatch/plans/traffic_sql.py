@@ -110,7 +110,7 @@ ROLLING_BYTES = f"SELECT seq, ts, {rolling('bytes', 3600)} AS total_bytes FROM {
 
 _LOADS = f"SELECT seq, time_label, hits FROM ({ROLLING_HITS}) JOIN access_log USING (seq)"
 
-BUSIEST_REQUESTS = f"SELECT rank, time_label, hits FROM ({top_ten(_LOADS, 'hits DESC, time_label, seq')})"
+BUSIEST_REQUESTS = f"SELECT rank, time_label, seq, hits FROM ({top_ten(_LOADS, 'hits DESC, time_label, seq')})"
 
 RATE_LIMITED_REQUESTS = f"SELECT seq, host, ts, {rolling('1', 20, 'host')} AS hits FROM {TIMED_LOG} QUALIFY hits > 10"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hitwatch.functions.clock import day_of
+from hitwatch.functions.clock import second_of
 from hitwatch.operators.bans import banned_requests
 from hitwatch.streaming.batches import BatchLog, for_each_batch
 
@@ -18,7 +18,7 @@ def stream_banned_requests(
     """Log each request that a ban covers, once, with the smallest such `ban_id`."""
 
     def log_matches(batch: DataFrame, batch_id: int) -> None:
-        _matches(batch.sparkSession, out_dir).write(banned_requests(batch, bans), day_of(), batch_id)
+        _matches(batch.sparkSession, out_dir).write(banned_requests(batch, bans), second_of(), batch_id)
 
     return for_each_batch(requests, log_matches, out_dir, every)
 

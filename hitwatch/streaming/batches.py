@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitwatch.functions.clock import calendar_day
+from hitwatch.functions.clock import HOUR, MINUTE, slot_of
 from hitwatch.schemas import column_names
 from hitwatch.sources import folders
-from hitwatch.sources.tables import overwrite_partitions, read_days, stored_days
+from hitwatch.sources.tables import overwrite_partitions, overwrite_table, read_partitions
+
+# A `BatchLog` compacts this many batches at a time.
+RUN_BATCHES = 30
+MINUTES_PER_HOUR = HOUR // MINUTE
 
 
 def for_each_batch(
@@ -46,29 +49,73 @@ def for_each_batch(
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that grows batch by batch, divided by day and then by batch.
+    """A table that grows batch by batch, from which readers take the stretches of time that they need.
 
-    A batch that is repeated overwrites its own partitions, so nothing is doubled. Readers name the
-    days that they need, and the files of other days are not even listed.
+    Each batch is one folder below `recent`. When `RUN_BATCHES` have passed, that run is closed: its rows are
+    copied to `closed`, divided by hour, and a later run writes over its folders. So a reader opens a bounded number
+    of small files, and the compacted ones of its own hours. Every write replaces its own earlier attempt, and
+    the file `_RUN` moves on only after the copy is complete, so a batch can be repeated at any point.
     """
 
     spark: SparkSession
     path: str
     schema: str
 
-    def write(self, rows: DataFrame, day: Column, batch_id: int) -> list[date]:
-        """Store the rows of one batch, and return the days that they fall on."""
-        placed = rows.select(*column_names(self.schema), day.alias("day"), F.lit(batch_id).alias("batch"))
-        overwrite_partitions(placed, self.path, "day", "batch")
-        written = folders.matching(self.spark, self.path, f"day=*/batch={batch_id}")
-        return [date.fromisoformat(path.split("/")[-2].removeprefix("day=")) for path in written]
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of `days`, or of all days, each with its `batch`."""
-        days = stored_days(self.spark, self.path) if days is None else days
-        return read_days(self.spark, self.path, f"{self.schema}, batch bigint", days)
-
-    def read_since(self, second: int) -> DataFrame:
-        """The rows from the day of an epoch second on."""
-        first = calendar_day(second)
-        return self.read(day for day in stored_days(self.spark, self.path) if day >= first)
+    def write(self, rows: DataFrame, second: Column, batch_id: int) -> DataFrame:
+        """Store the rows of one batch, each under the time of an epoch `second`, and return them as stored."""
+        run, first_batch = self._open_run()
+        if batch_id - first_batch >= RUN_BATCHES:
+            places = {"hour": slot_of("minute", MINUTES_PER_HOUR), "run": F.lit(run)}
+            finished = self._recent(run, first_batch, batch_id).withColumns(places)
+            overwrite_partitions(finished, f"{self.path}/closed", "hour", "run")
+            run, first_batch = run + 1, batch_id
+            folders.write_small_file(self.spark, f"{self.path}/_RUN", f"{run} {first_batch}")
+
+        names, slot = column_names(self.schema), f"slot={batch_id - first_batch}"
+        batch = F.lit(batch_id).cast("bigint").alias("batch")
+        overwrite_table(rows.select(*names, batch, slot_of(second, MINUTE).alias("minute")), f"{self._turn(run)}/{slot}")
+        return self._read(self._turn(run), [slot]).select(*names)
+
+    def read(
+        self, before: int | None = None, since: int | None = None, minutes: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows with their `batch`: all, or those of batches `before` one, from a second on, or of some minutes.
+
+        `since` is rounded down to its minute.
+        """
+        run, first_batch = self._open_run()
+        closed = f"{self.path}/closed"
+        if minutes is None:
+            hours = list(map(int, folders.partition_values(self.spark, closed, "hour")))
+        else:
+            hours = {minute // MINUTES_PER_HOUR for minute in minutes if run}
+            hours = [hour for hour in hours if folders.exists(self.spark, f"{closed}/hour={hour}")]
+        wanted = [f"hour={hour}" for hour in hours if since is None or hour >= since // HOUR]
+        rows = self._read(closed, wanted).where(F.col("batch") < first_batch).union(self._recent(run, first_batch, before))
+        if minutes is not None:
+            rows = rows.where(f"minute IN ({', '.join(map(str, minutes)) or 'NULL'})")
+        if since is not None:
+            rows = rows.where(F.col("minute") >= since // MINUTE)
+        return rows.drop("minute")
+
+    def _open_run(self) -> tuple[int, int]:
+        """The number of the run that is still open, and its first batch."""
+        run, first_batch = (folders.read_small_file(self.spark, f"{self.path}/_RUN") or "0 0").split()
+        return int(run), int(first_batch)
+
+    def _turn(self, run: int) -> str:
+        return f"{self.path}/recent/turn={run % 2}"
+
+    def _recent(self, run: int, first_batch: int, before: int | None) -> DataFrame:
+        slots = map(int, folders.partition_values(self.spark, self._turn(run), "slot"))
+        wanted = [f"slot={slot}" for slot in slots if before is None or first_batch + slot < before]
+        return self._read(self._turn(run), wanted).where(F.col("batch") >= first_batch)
+
+    def _read(self, path: str, partitions: list[str]) -> DataFrame:
+        return read_partitions(self.spark, path, f"{self.schema}, batch bigint, minute bigint", partitions)
+
+
+def minutes_between(spans: DataFrame, first: Column, last: Column) -> list[int]:
+    """The distinct minutes that rows touch, each from one epoch second to another. A day has at most 1,440."""
+    minutes = spans.select(F.explode(F.sequence(slot_of(first, MINUTE), slot_of(last, MINUTE))).alias("minute"))
+    return minutes.agg(F.collect_set("minute")).first()[0]

@@ -10,22 +10,21 @@ A job must therefore keep its policy for as long as it keeps its output folder.
 
 from __future__ import annotations
 
-import math
-from datetime import date
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitwatch.functions.clock import DAY, HOUR, calendar_day, day_of, day_of_second, first_second, second_of, slot_of
-from hitwatch.operators.joins import Lookup, join_totals
+from hitwatch.functions.clock import second_of, slot_of
+from hitwatch.operators.joins import Lookup, balanced_join
 from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, lockouts_by_policy, login_attempts
 from hitwatch.operators.periods import cut_spans, in_piece, with_slot
 from hitwatch.operators.slices import SlicedWindow
 from hitwatch.session import run_together
 from hitwatch.sources.tables import materialize
-from hitwatch.streaming.batches import BatchLog, for_each_batch
+from hitwatch.streaming.batches import BatchLog, for_each_batch, minutes_between
 
 _REQUESTS = "seq bigint, host string, ts timestamp, raw string"
 _ATTEMPTS = "host string, sec bigint, seq bigint, failed boolean"
@@ -47,16 +46,15 @@ def stream_lockout_alerts(
         if since is None:
             return
         counted, alerts = BatchLog(spark, f"{out_dir}/attempts", _ATTEMPTS), _alerts(spark, out_dir)
-        earlier = F.col("batch") < batch_id
 
-        clocks = counted.read_since(since).where(earlier).groupBy("host").agg(F.max("sec").alias("clock"))
-        arrived = SlicedWindow.fit(batch, ["host"], ["seq"]).running_max(batch, F.col("sec"), "reached")
-        in_time = join_totals(arrived, clocks, "host", "left").where("sec >= greatest(reached, clock)")
-        counted.write(in_time, day_of_second("sec"), batch_id)
+        clocks = counted.read(batch_id, since).groupBy("host").agg(F.max("sec").alias("clock"))
+        not_behind = balanced_join(batch, clocks, ["host"], "left").where("clock IS NULL OR sec >= clock")
+        arrived = SlicedWindow.fit(batch, ["host"], ["seq"]).running_max(not_behind, F.col("sec"), "reached")
+        in_time = counted.write(arrived.where("sec = reached"), F.col("sec"), batch_id)
 
-        running = alerts.read_since(since - policy.within - policy.block).where(earlier)
-        found = _recount(_earliest(batch), running, counted.read_since(since - policy.within), policy)
-        alerts.write(found, day_of("trigger_ts"), batch_id)
+        running = alerts.read(batch_id, since - policy.within - policy.block)
+        found = _recount(_earliest(in_time), running, counted.read(batch_id + 1, since - policy.within), policy)
+        alerts.write(found, second_of("trigger_ts"), batch_id)
 
     return for_each_batch(login_attempts(requests), alert, out_dir, every, cache=True)
 
@@ -81,41 +79,38 @@ class BlockedLog:
     """The blocked requests of a stream, equal after every batch to `blocked_requests` of all its rows.
 
     Lockouts and blocked requests are stored as changes: +1 when one is found, and -1 when a late login
-    undoes it. A batch judges its own requests, and goes back to older ones only for the hours in which
-    a lockout has changed.
+    undoes it. A batch judges its own requests, and goes back to older ones only for the minutes in which
+    a lockout has changed. It rereads logins only as far back as one of its own can make a difference.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.spark = spark
         self.policy = policy
-        self.requests = BatchLog(spark, f"{out_dir}/requests", f"{_REQUESTS}, hour bigint")
+        self.requests = BatchLog(spark, f"{out_dir}/requests", _REQUESTS)
         self.attempts = BatchLog(spark, f"{out_dir}/attempts", _ATTEMPTS)
         self.lockout_changes = BatchLog(spark, f"{out_dir}/lockout_changes", f"{_LOCKOUTS}, change bigint")
         self.blocked_changes = BatchLog(spark, f"{out_dir}/blocked_changes", f"{_REQUESTS}, change bigint")
 
-    def current(self, days: set[date] | None = None) -> DataFrame:
-        """The requests that are blocked as things stand, on `days` or on all days: `seq, host, ts, raw`."""
-        return _net(self.blocked_changes.read(days)).drop("change")
+    def current(self, minutes: Collection[int] | None = None) -> DataFrame:
+        """The requests that are blocked as things stand, in some minutes or in all: `seq, host, ts, raw`."""
+        return _net(self.blocked_changes.read(minutes=minutes)).drop("change")
 
-    def add(self, requests: DataFrame, batch_id: int) -> set[date]:
-        """Take in one batch of requests. Returns the days whose blocked requests it may have changed."""
-        new_days, changed_hours = run_together(
+    def add(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        """Take in one batch of requests. Returns those that it has blocked or set free, with their `change`."""
+        new, changed_minutes = run_together(
             self.spark,
-            partial(self.requests.write, requests.withColumn("hour", slot_of(second_of(), HOUR)), day_of(), batch_id),
+            partial(self.requests.write, requests, second_of(), batch_id),
             partial(self._revise_lockouts, login_attempts(requests), batch_id),
         )
-        days = {*new_days, *(calendar_day(hour * HOUR) for hour in changed_hours)}
-        if days:
-            self.blocked_changes.write(self._judge(days, changed_hours, batch_id), day_of(), batch_id)
-        return days
+        return self.blocked_changes.write(self._judge(new, changed_minutes, batch_id), second_of(), batch_id)
 
-    def _judge(self, days: set[date], changed_hours: list[int], batch_id: int) -> DataFrame:
+    def _judge(self, new: DataFrame, changed_minutes: list[int], batch_id: int) -> DataFrame:
         """Match new requests with all lockout changes, and earlier requests with the new changes."""
+        earlier = self.requests.read(batch_id, minutes=changed_minutes).drop("batch")
+        judged = new.withColumn("new_request", F.lit(True)).union(earlier.withColumn("new_request", F.lit(False)))
+        in_reach = minutes_between(new, second_of() - self.policy.block, second_of())
         is_new = F.col("batch") == batch_id
-        judged = self.requests.read(days).where(is_new | F.col("hour").isin(changed_hours))
-        days_back = range(math.ceil(self.policy.block / DAY) + 1)
-        trigger_days = {calendar_day(first_second(day) - back * DAY) for day in days for back in days_back}
-        lockouts = self.lockout_changes.read(trigger_days).select(
+        lockouts = self.lockout_changes.read(batch_id + 1, minutes={*in_reach, *changed_minutes}).select(
             "host",
             "change",
             F.struct("trigger_ts", "trigger_seq").alias("trigger"),
@@ -123,34 +118,36 @@ class BlockedLog:
             second_of("block_end").alias("last_sec"),
             F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))).alias("new_request"),
         )
-        pieces = Lookup.store(cut_spans(lockouts), ["host", "slot", "new_request"])
-        pairs = pieces.join(with_slot(judged).withColumn("new_request", is_new))
+        pairs = Lookup.store(cut_spans(lockouts), ["host", "slot", "new_request"]).join(with_slot(judged))
         blocked = pairs.where(in_piece() & (F.struct("ts", "seq") > F.col("trigger")))
         return _net(blocked.select("seq", "host", "ts", "raw", "change"))
 
     def _revise_lockouts(self, attempts: DataFrame, batch_id: int) -> list[int]:
-        """Find each host's lockouts afresh from its earliest new attempt on. Returns the hours that changed."""
+        """Find the lockouts of the `_unsettled` hosts afresh. Returns the minutes in which something changed."""
         policy = self.policy
-        days = self.attempts.write(attempts, day_of_second("sec"), batch_id)
-        if not days:
+        hosts = materialize(self._unsettled(self.attempts.write(attempts, F.col("sec"), batch_id), batch_id))
+        since = hosts.agg(F.min("since")).first()[0]
+        if since is None:
             return []
-        since = first_second(min(days))
 
-        hosts = _earliest(self.attempts.read(days).where(F.col("batch") == batch_id))
-        history = self.lockout_changes.read_since(since - policy.within - policy.block)
-        standing = _net(history.where(F.col("batch") < batch_id)).join(hosts, "host")
+        standing = _net(self.lockout_changes.read(batch_id, since - policy.within - policy.block)).join(hosts, "host")
         settled = second_of("trigger_ts") < F.col("since")
-
-        recent = self.attempts.read_since(since - policy.within)
+        recent = self.attempts.read(batch_id + 1, since - policy.within)
         found = _recount(hosts, standing.where(settled), recent, policy).withColumn("change", F.lit(1))
         undone = standing.where(~settled).withColumn("change", F.lit(-1)).select(*found.columns)
-        changed_days = self.lockout_changes.write(_net(found.union(undone)), day_of("trigger_ts"), batch_id)
-        if not changed_days:
-            return []
-
-        changes = self.lockout_changes.read(changed_days).where(F.col("batch") == batch_id)
-        hours = F.sequence(*(slot_of(second_of(end), HOUR) for end in ("trigger_ts", "block_end")))
-        return changes.select(F.explode(hours).alias("hour")).agg(F.collect_set("hour")).first()[0]
+        changes = self.lockout_changes.write(_net(found.union(undone)), second_of("trigger_ts"), batch_id)
+        return minutes_between(changes, second_of("trigger_ts"), second_of("block_end"))
+
+    def _unsettled(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Each host's earliest new attempt with enough failures around it to make or break a run: `host, since`."""
+        sec, within = F.col("sec"), self.policy.within
+        near = self.attempts.read(batch_id + 1, minutes=minutes_between(new, sec - within, sec + within))
+        # Any run lies within one of these stretches, which overlap by half.
+        stretch = F.explode(F.array(slot_of(sec, within), slot_of(sec, within) + 1))
+        stretches = near.withColumn("stretch", stretch).groupBy("host", "stretch").agg(
+            F.count_if("failed").alias("failures"), F.min(F.when(F.col("batch") == batch_id, sec)).alias("sec")
+        )
+        return _earliest(stretches.where((F.col("failures") >= self.policy.attempts) & sec.isNotNull()))
 
 
 def _alerts(spark: SparkSession, out_dir: str) -> BatchLog:
@@ -169,7 +166,7 @@ def _recount(hosts: DataFrame, settled: DataFrame, attempts: DataFrame, policy:
     """
     ends = settled.groupBy("host").agg(second_of(F.max("block_end")).alias("end"))
     starts = hosts.join(ends, "host", "left").selectExpr("host", f"greatest(since - {policy.within}, end) AS after")
-    counted = join_totals(attempts, starts, "host").where("sec > after").select("host", "sec", "seq", "failed")
+    counted = balanced_join(attempts, starts, ["host"]).where("sec > after").select("host", "sec", "seq", "failed")
     return lockouts_by_policy(materialize(counted), [policy]).select("host", "trigger_seq", "trigger_ts", "block_end")
 
 

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitwatch import schemas
-from hitwatch.functions.clock import day_of
+from hitwatch.functions.clock import HOUR, hour_name, second_of, slot_of
 from hitwatch.jobs.reports import report_paths
 from hitwatch.operators.ingest import accepted, first_arrivals, parse_lines, rejected
 from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy
-from hitwatch.operators.ordering import top_k
-from hitwatch.operators.peaks import busiest_summarized, merge_second_summaries, second_summaries
 from hitwatch.operators.rankings import bytes_by, hits_by
 from hitwatch.session import run_together
-from hitwatch.sources.reports import replace_raw_line_days, write_report
-from hitwatch.sources.tables import materialize, overwrite_table, read_stored
-from hitwatch.streaming.batches import for_each_batch
+from hitwatch.sources.reports import replace_raw_line_hours, write_ranking_file
+from hitwatch.sources.tables import materialize
+from hitwatch.streaming.batches import MINUTES_PER_HOUR, BatchLog, for_each_batch, minutes_between
+from hitwatch.streaming.leaders import running_leaders, running_peaks
 from hitwatch.streaming.lockouts import BlockedLog
 
 
@@ -30,29 +28,33 @@ def stream_reports(
     """Refresh the reports of `run_reports` in `out_dir` after each batch of `line_id, raw` lines.
 
     A `line_id` counts once, whenever it is sent again, and a line counts however late it is. Lines
-    that cannot be parsed go to the table `rejects`. The blocked report has one folder per day, so that
-    a batch only rewrites the days that it touches.
+    that cannot be parsed are kept for `quarantined_lines`. The blocked report has one folder per hour,
+    so that a batch only rewrites the hours that it changes.
     """
     paths, state = report_paths(out_dir), f"{out_dir}/state"
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
         blocked = BlockedLog(lines.sparkSession, state, policy)
         parsed = materialize(parse_lines(first_arrivals(lines)))
-        requests = _unseen(accepted(parsed), blocked, batch_id)
+        minutes = minutes_between(accepted(parsed), second_of(), second_of())
+        requests = _unseen(accepted(parsed), blocked.requests.read(batch_id, minutes=minutes))
 
         def publish_leaders(name: str, totals: DataFrame, shown: list[str]) -> None:
-            key, amount = totals.columns
-            add_up = partial(_sum_by, key=key, amount=amount)
-            so_far = _accumulate(totals, add_up, f"{state}/{name}", batch_id)
-            write_report(top_k(so_far, amount, key), paths[name], shown)
+            write_ranking_file(running_leaders(totals, f"{state}/{name}", batch_id), paths[name], shown)
 
         def publish_hours() -> None:
-            so_far = _accumulate(second_summaries(requests), merge_second_summaries, f"{state}/seconds", batch_id)
-            write_report(busiest_summarized(so_far), paths["hours"], ["time_label", "hits"])
+            peaks = running_peaks(requests, f"{state}/seconds", batch_id)
+            write_ranking_file(peaks, paths["hours"], ["time_label", "hits"])
 
         def publish_blocked() -> None:
-            days = blocked.add(requests, batch_id)
-            replace_raw_line_days(blocked.current(days), paths["blocked"], days)
+            changes = blocked.add(requests, batch_id)
+            hours = dict(changes.select(slot_of(second_of(), HOUR), hour_name(second_of())).distinct().collect())
+            whole = [hour * MINUTES_PER_HOUR + minute for hour in hours for minute in range(MINUTES_PER_HOUR)]
+            replace_raw_line_hours(materialize(blocked.current(whole)), paths["blocked"], hours.values())
+
+        def quarantine() -> None:
+            rejects = _rejects(lines.sparkSession, out_dir)
+            rejects.write(_unseen(rejected(parsed), rejects.read(batch_id)), F.lit(0), batch_id)
 
         run_together(
             lines.sparkSession,
@@ -60,36 +62,23 @@ def stream_reports(
             publish_hours,
             partial(publish_leaders, "hosts", hits_by(requests, "host"), ["host", "hits"]),
             partial(publish_leaders, "resources", bytes_by(requests, "resource"), ["resource"]),
-            partial(_quarantine, rejected(parsed), f"{out_dir}/rejects", batch_id),
+            quarantine,
         )
 
     return for_each_batch(feed, refresh, out_dir, every)
 
 
-def _unseen(requests: DataFrame, blocked: BlockedLog, batch_id: int) -> DataFrame:
-    """The requests that no earlier batch had. A line sent again has the same time and id as before."""
-    days, first, last = requests.agg(F.collect_set(day_of()), F.min("seq"), F.max("seq")).first()
-    seen = blocked.requests.read(days).where((F.col("batch") < batch_id) & F.col("seq").between(first, last))
-    resent = materialize(seen.select("seq").join(requests, "seq", "left_semi"))
-    return requests.join(resent, "seq", "left_anti")
-
-
-def _quarantine(rejects: DataFrame, path: str, batch_id: int) -> None:
-    stored = read_stored(rejects.sparkSession, path, f"{schemas.REJECTS}, batch bigint")
-    unseen = rejects.join(stored.where(F.col("batch") < batch_id), "seq", "left_anti")
-    overwrite_table(unseen, f"{path}/batch={batch_id}")
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that `stream_reports` could not parse, each once: `seq, raw, reason`."""
+    return _rejects(spark, out_dir).read().drop("batch")
 
 
-def _sum_by(rows: DataFrame, key: str, amount: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.sum(amount).alias(amount))
+def _rejects(spark: SparkSession, out_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/rejects", schemas.REJECTS)
 
 
-def _accumulate(new: DataFrame, merge: Callable[[DataFrame], DataFrame], path: str, batch_id: int) -> DataFrame:
-    """Merge a batch's totals into the stored ones.
-
-    Batches take turns at two folders, so one that is repeated still finds what it started from.
-    """
-    stored = new.sparkSession.read.schema(new.schema)
-    previous, current = (f"{path}/turn={turn % 2}" for turn in (batch_id - 1, batch_id))
-    overwrite_table(merge(stored.parquet(previous).union(new)) if batch_id else new, current)
-    return stored.parquet(current)
+def _unseen(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The lines whose `seq` no earlier batch had. Stored files outside the batch's range of ids are skipped."""
+    first, last = lines.agg(F.min("seq"), F.max("seq")).first()
+    resent = earlier.where(F.col("seq").between(first, last)).select("seq").join(lines, "seq", "left_semi")
+    return lines.join(materialize(resent), "seq", "left_anti")

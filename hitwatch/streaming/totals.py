@@ -1,7 +1,7 @@
 """Running rankings and totals of a request stream.
 
-The totals live in Spark's state store and are combined before the shuffle, so a hot key costs one row
-per task. There is no watermark: a row counts however late it is.
+Totals are combined before the shuffle, so a hot key costs one row per task, and a ranking is made from
+the earlier leaders and what the batch has changed. There is no watermark: a row counts however late it is.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hitwatch.functions.clock import HOUR, day_of
 from hitwatch.operators.hourly import hourly_totals
 from hitwatch.operators.ordering import top_k
-from hitwatch.operators.peaks import busiest_summarized, second_summaries
 from hitwatch.operators.rankings import bytes_by, hits_by
 from hitwatch.sources.tables import Snapshots, overwrite_partitions, read_stored
 from hitwatch.streaming.batches import for_each_batch
+from hitwatch.streaming.leaders import running_leaders, running_peaks
 
 HOST_RANKING = "rank int, host string, hits bigint"
 RESOURCE_RANKING = "rank int, resource string, total_bytes bigint"
@@ -46,11 +46,11 @@ def stream_top_resources(
 ) -> StreamingQuery:
     """Publish the resources with the most bytes sent after each batch, as a `RESOURCE_RANKING`."""
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        ranking = top_k(totals, "total_bytes", "resource", k)
-        rankings(totals.sparkSession, out_dir, RESOURCE_RANKING).write(ranking, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        ranking = running_leaders(bytes_by(batch, "resource"), f"{out_dir}/state", batch_id, k)
+        rankings(batch.sparkSession, out_dir, RESOURCE_RANKING).write(ranking, batch_id)
 
-    return for_each_batch(bytes_by(requests, "resource"), publish, out_dir, every, mode="complete")
+    return for_each_batch(requests.select("resource", "bytes"), publish, out_dir, every)
 
 
 def stream_busiest_windows(
@@ -61,11 +61,11 @@ def stream_busiest_windows(
     The state is one row per second. Spark's own sliding window would copy each request `seconds` times.
     """
 
-    def publish(summaries: DataFrame, batch_id: int) -> None:
-        ranking = busiest_summarized(summaries, seconds, k)
-        rankings(summaries.sparkSession, out_dir, WINDOW_RANKING).write(ranking, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        ranking = running_peaks(batch, f"{out_dir}/state", batch_id, seconds, k)
+        rankings(batch.sparkSession, out_dir, WINDOW_RANKING).write(ranking, batch_id)
 
-    return for_each_batch(second_summaries(requests), publish, out_dir, every, mode="complete", cache=True)
+    return for_each_batch(requests.select("seq", "ts", "tz"), publish, out_dir, every)
 
 
 def stream_hourly_totals(requests: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:

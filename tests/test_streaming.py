@@ -21,6 +21,7 @@ from tests.support import (
     SUCCESS,
     arrow_table,
     at,
+    data_files,
     label,
     log_values,
     make_log,
@@ -134,12 +135,20 @@ def disorderly_batches(seed):
     return [requests[:500], requests[500:752], requests[752:]]
 
 
-@pytest.mark.parametrize("crash", ["lockout_changes", "blocked_changes"])
-def test_blocked_log_is_exact_across_crashes(spark, tmp_path, crash):
+@pytest.mark.parametrize(
+    "write, crash, run_batches",
+    [
+        ("overwrite_table", "lockout_changes", 30),
+        ("overwrite_table", "blocked_changes", 1),
+        ("overwrite_partitions", "requests/closed", 1),
+    ],
+)
+def test_blocked_log_is_exact_across_crashes(spark, tmp_path, monkeypatch, write, crash, run_batches):
+    monkeypatch.setattr(batches, "RUN_BATCHES", run_batches)
     feed = Feed(spark, tmp_path, lockouts.stream_blocked_requests)
     first, second, third = disorderly_batches(crash)
     feed.send(first)
-    with stopping_at(batches, "overwrite_partitions", f"/out/{crash}"):
+    with stopping_at(batches, write, f"/out/{crash}"):
         feed.send(second)
     feed.send(third)
     feed.repeat_last_batch()
@@ -147,7 +156,42 @@ def test_blocked_log_is_exact_across_crashes(spark, tmp_path, crash):
     assert [seq for (seq,) in found] == brute_force.lockout(numbered(feed.requests))[1]
 
 
-def test_each_alert_is_raised_once_in_the_batch_of_its_trigger(spark, tmp_path):
+def test_a_batch_costs_no_more_late_in_the_day_and_closed_hours_are_compacted(spark, tmp_path, monkeypatch):
+    opened, read_partitions = [], batches.read_partitions
+
+    def counting(spark, path, schema, partitions):
+        files = [file for name in partitions for file in data_files(f"{path}/{name}")]
+        opened[-1].append(sum(pq.read_metadata(file).num_rows for file in files))
+        return read_partitions(spark, path, schema, partitions)
+
+    monkeypatch.setattr(batches, "read_partitions", counting)
+    monkeypatch.setattr(batches, "RUN_BATCHES", 2)
+    log, requests = lockouts.BlockedLog(spark, str(tmp_path)), []
+    for batch_id in range(8):
+        # Every half hour brings an attack, and one login whose clock is months behind.
+        requests += [request("a", 1800 * batch_id + 5 * n, **FAILURE) for n in range(360)]
+        requests.append(request("a", -5_000_000 - 7200 * batch_id, **FAILURE))
+        opened.append([])
+        log.add(make_table(spark, log_values(requests)[-361:], schemas.ACCESS_LOG), batch_id)
+    rows_opened = list(map(sum, opened))
+    assert max(rows_opened[4:]) <= 1.05 * max(rows_opened[:4])
+    assert len(list(tmp_path.glob("requests/recent/*/*"))) == 4
+    assert {len(data_files(hour)) for hour in tmp_path.glob("requests/closed/hour=*")} == {1}
+    assert [seq for (seq,) in rows(log.current(), "seq")] == brute_force.lockout(numbered(requests))[1]
+
+
+@pytest.mark.parametrize("job", [totals.stream_top_resources, totals.stream_busiest_windows])
+def test_a_batch_that_touches_one_total_leaves_the_others_alone(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job)
+    feed.send([request("a", 50_000 * n, f"/{n}") for n in range(12)])
+    before = data_files(f"{feed.out_dir}/state/totals")
+    feed.send([request("a", 200_000, "/4")])
+    after = data_files(f"{feed.out_dir}/state/totals")
+    assert len(before) > 5 and before < after and len(after - before) == 1
+
+
+def test_each_alert_is_raised_once_in_the_batch_of_its_trigger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "RUN_BATCHES", 2)
     feed = Feed(spark, tmp_path, lockouts.stream_lockout_alerts)
     expected = {}
     for batch_id, requests in enumerate([*disorderly_batches(0), timeline("dF-2 dF-1"), timeline("dS-9 dF0")]):
@@ -201,4 +245,4 @@ def test_reports_follow_the_feed_and_ignore_lines_sent_again(spark, tmp_path):
     feed.repeat_last_batch()
     assert (report("hosts"), report("resources"), report("blocked")) == (["a,5", "b,1"], ["/login", "/"], [])
     assert report("hours") == [f"{label(start)},{6 - start}" for start in range(6)]
-    assert rows(spark.read.parquet(f"{feed.out_dir}/rejects"), "seq", "reason") == [(0, "shape")]
+    assert rows(reports.quarantined_lines(spark, feed.out_dir), "seq", "reason") == [(0, "shape")]
