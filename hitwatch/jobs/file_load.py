@@ -2,60 +2,75 @@
 
 A store holds two tables, both divided by the run that added the rows:
 
-* `lines`: every file's current delivery, in the parts `kind=requests` and `kind=rejects`
-* `ledger`: every delivery that a finished run has seen
+* `lines`: the parsed lines with their `file_id`, in the parts `kind=requests` and `kind=rejects`
+* `ledger`: every delivery that a finished run has seen, and how many of its lines that run holds
 
-A run writes its own lines, and stages what is to remain of the earlier runs whose files it replaces.
-It then overwrites those runs, and adds to the ledger last. If it stops in between, the next run repeats
-the writes from the staged copy, so no row is lost or doubled. Runs on one store must not overlap.
+The ledger says which delivery of a name is current, so a file that comes again costs only its own lines. Once
+more than half the lines of an earlier run are superseded, a new run takes over the rest, and the earlier one is
+left empty. So the store is at most twice as large as its content, and no line is copied often.
+
+A run counts when its part of the ledger is complete, which it writes after its lines; one that stops before has
+changed nothing. Runs on one store must not overlap.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch import schemas
 from hitwatch.jobs.ingest import line_kind
 from hitwatch.operators.ingest import accepted, parse_lines, rejected
-from hitwatch.session import run_together
+from hitwatch.operators.joins import balanced_join
 from hitwatch.sources import folders
-from hitwatch.sources.tables import overwrite_table, read_stored
+from hitwatch.sources.tables import empty_table, materialize, overwrite_table, read_partitions, read_stored
 from hitwatch.sources.text import content_lines
 
-_LINES = f"{schemas.FILE_REQUESTS}, reason string, run int"
-_LEDGER = "file_id bigint, file_name string, run int"
-_PLAN = "file_id bigint, file_name string, is_current boolean, replaces_run int"
+_LINES = f"file_id bigint, {schemas.FILE_REQUESTS}, reason string, run int"
+_LEDGER = "file_id bigint, file_name string, lines bigint, run int"
 
 
 def load_deliveries(deliveries: DataFrame, store: str) -> None:
     """One run: load those `file_id, file_name, content` rows that no earlier run has seen."""
     spark = deliveries.sparkSession
-    run = _finished_runs(spark, store)
-    if folders.is_complete(spark, f"{_staged(store, run)}/kept"):
-        _publish(spark, store, run)
-        run += 1
-    if _stage(deliveries, store, run):
-        _publish(spark, store, run)
+    run, ledger = _finished_runs(spark, store), _finished(spark, store, "ledger", _LEDGER)
+    unseen = materialize(deliveries.select("file_id", "file_name").join(ledger, "file_id", "left_anti"))
+    entered = unseen.withColumn("run", F.lit(run))
+    current = materialize(_current(ledger.unionByName(entered, allowMissingColumns=True)))
+    worn = _worn_runs(ledger, current, store)
+
+    if not unseen.isEmpty():
+        fresh = current.where(F.col("run") == run).select("file_id", "file_name")
+        # Parsing costs far more than the shuffle that shares a large file's lines among the tasks.
+        text = content_lines(deliveries.join(fresh, "file_id", "left_semi"), kept=["file_id", "file_name"])
+        carried = current.where(F.col("run").isin(worn))
+        old_lines = read_partitions(spark, f"{store}/lines", _LINES, [f"run={old}" for old in worn])
+        kept = old_lines.join(carried, ["file_id", "run"], "left_semi").drop("run")
+        _write_lines(parse_lines(text.hint("rebalance")).unionByName(kept), store, run)
+
+        written = read_partitions(spark, f"{store}/lines", _LINES, [f"run={run}"])
+        counts = written.groupBy("file_id").agg(F.count("*").alias("lines"))
+        entries = unseen.union(carried.select(*unseen.columns)).join(counts, "file_id", "left").fillna(0, "lines")
+        overwrite_table(entries, f"{store}/ledger/run={run}")
+    for old in worn:
+        _write_lines(empty_table(spark, _LINES).drop("run"), store, old)
 
 
 def loaded_requests(spark: SparkSession, store: str) -> DataFrame:
-    """The stored requests, with their `file_name`, `line_no` and `run`."""
-    return accepted(_finished(spark, store, "lines", _LINES))
+    """The requests of the current deliveries, with their `file_id`, `run`, `file_name` and `line_no`."""
+    return accepted(_current_lines(spark, store))
 
 
 def loaded_rejects(spark: SparkSession, store: str) -> DataFrame:
-    """The quarantined lines: `file_name, line_no, raw, reason, run`."""
-    return rejected(_finished(spark, store, "lines", _LINES))
+    """The quarantined lines of the current deliveries: `file_id, run, file_name, line_no, raw, reason`."""
+    return rejected(_current_lines(spark, store))
 
 
 def loaded_files(spark: SparkSession, store: str) -> DataFrame:
     """What is stored of each file: `file_name, file_id, requests, rejected, total_bytes, first_ts, last_ts`."""
     totals = (
         _finished(spark, store, "lines", _LINES)
-        .groupBy("file_name")
+        .groupBy("file_id", "run")
         .agg(
             F.count("ts").alias("requests"),
             F.count("reason").alias("rejected"),
@@ -64,11 +79,8 @@ def loaded_files(spark: SparkSession, store: str) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-    return _current_deliveries(spark, store).drop("run").join(totals, "file_name", "left").fillna(0)
-
-
-def _staged(store: str, run: int) -> str:
-    return f"{store}/staged/{run}"
+    files = _current(_finished(spark, store, "ledger", _LEDGER)).join(totals, ["file_id", "run"], "left")
+    return files.select("file_name", *totals.drop("run").columns).fillna(0)
 
 
 def _finished_runs(spark: SparkSession, store: str) -> int:
@@ -79,55 +91,23 @@ def _finished(spark: SparkSession, store: str, table: str, schema: str) -> DataF
     return read_stored(spark, f"{store}/{table}", schema).where(F.col("run") < _finished_runs(spark, store))
 
 
-def _current_deliveries(spark: SparkSession, store: str) -> DataFrame:
-    names = _finished(spark, store, "ledger", _LEDGER).groupBy("file_name")
-    return names.agg(F.max("file_id").alias("file_id"), F.max_by("run", "file_id").alias("run"))
-
-
-def _plan(deliveries: DataFrame, store: str) -> DataFrame:
-    """The new deliveries, with whether each is its file's current one, and which run holds the one before."""
-    spark = deliveries.sparkSession
-    ledger = _finished(spark, store, "ledger", _LEDGER)
-    unseen = deliveries.select("file_id", "file_name").join(ledger, "file_id", "left_anti")
-    stored = _current_deliveries(spark, store).withColumnRenamed("file_id", "stored_id")
-    return (
-        unseen.join(unseen.groupBy("file_name").agg(F.max("file_id").alias("newest_id")), "file_name")
-        .join(stored, "file_name", "left")
-        .withColumn("is_current", F.col("file_id") == F.greatest("newest_id", "stored_id"))
-        .selectExpr("file_id", "file_name", "is_current", "if(is_current, run, NULL) AS replaces_run")
-    )
-
-
-def _rewritten_runs(plan: DataFrame) -> list[int]:
-    return plan.agg(F.collect_set("replaces_run")).first()[0]
-
-
-def _stage(deliveries: DataFrame, store: str, run: int) -> bool:
-    """Write all that a run needs without changing what readers see. False if nothing is new."""
-    spark, staged = deliveries.sparkSession, _staged(store, run)
-    overwrite_table(_plan(deliveries, store), f"{staged}/plan")
-    plan = read_stored(spark, f"{staged}/plan", _PLAN)
-    if plan.isEmpty():
-        return False
+def _current(ledger: DataFrame) -> DataFrame:
+    """The entry of each name's newest delivery, from the last run that took it in."""
+    newest = F.max(F.struct("file_id", "run", "lines")).alias("newest")
+    return ledger.groupBy("file_name").agg(newest).select("file_name", "newest.*")
 
-    current = plan.where("is_current")
-    # Parsing costs far more than the shuffle that shares a large file's lines among the tasks.
-    new_lines = content_lines(deliveries.join(current, "file_id", "left_semi")).hint("rebalance")
-    _write_lines(parse_lines(new_lines), store, run)
 
-    rewritten = _finished(spark, store, "lines", _LINES).where(F.col("run").isin(_rewritten_runs(plan)))
-    overwrite_table(rewritten.join(current, "file_name", "left_anti"), f"{staged}/kept")
-    return True
+def _current_lines(spark: SparkSession, store: str) -> DataFrame:
+    current = _current(_finished(spark, store, "ledger", _LEDGER)).select("file_id", "run")
+    return balanced_join(_finished(spark, store, "lines", _LINES), current, current.columns)
 
 
-def _publish(spark: SparkSession, store: str, run: int) -> None:
-    plan = read_stored(spark, f"{_staged(store, run)}/plan", _PLAN)
-    kept = read_stored(spark, f"{_staged(store, run)}/kept", _LINES)
-    rewrites = [partial(_write_lines, kept.where(F.col("run") == old), store, old) for old in _rewritten_runs(plan)]
-    run_together(spark, *rewrites)
-    overwrite_table(plan.select("file_id", "file_name"), f"{store}/ledger/run={run}")
+def _worn_runs(ledger: DataFrame, current: DataFrame, store: str) -> list[int]:
+    """The finished runs that still hold lines, of which fewer than half are current."""
+    balance = current.selectExpr("run", "2 * lines AS lines").union(ledger.selectExpr("run", "-lines"))
+    worn = [row.run for row in balance.groupBy("run").agg(F.sum("lines").alias("lines")).where("lines < 0").collect()]
+    return [run for run in worn if folders.partition_values(ledger.sparkSession, f"{store}/lines/run={run}", "kind")]
 
 
 def _write_lines(lines: DataFrame, store: str, run: int) -> None:
-    # A run is overwritten by its path, so that one which has lost all its rows is emptied too.
-    overwrite_table(lines.drop("run").withColumn("kind", line_kind()), f"{store}/lines/run={run}", "kind", gather=False)
+    overwrite_table(lines.withColumn("kind", line_kind()), f"{store}/lines/run={run}", "kind", gather=False)
