@@ -6,12 +6,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch import schemas
 from hitwatch.functions.encoding import ENCODINGS, LOG_ENCODING
-from hitwatch.jobs import ban_list, daily_reports, file_load, host_sketches, host_totals
+from hitwatch.jobs import (
+    ban_list,
+    daily_reports,
+    file_load,
+    host_sketches,
+    host_totals,
+    request_store,
+    text_logs,
+    watch_list,
+)
 from hitwatch.jobs import reports as report_jobs
 from hitwatch.jobs.ingest import store_access_log
 from hitwatch.models import abuse
@@ -19,7 +29,7 @@ from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy
 from hitwatch.plans.catalog import ready_made_queries
 from hitwatch.session import build_session
 from hitwatch.sources.feeds import read_feed
-from hitwatch.sources.folders import scratch_scope
+from hitwatch.sources.folders import check_apart, scratch_scope
 from hitwatch.sources.reports import write_raw_lines_by_day
 from hitwatch.sources.tables import overwrite_table, read_table
 from hitwatch.streaming import bans, lockouts, totals
@@ -69,6 +79,47 @@ def bandwidth_reports(spark: SparkSession, log_lines: str, out_dir: str) -> None
     report_jobs.run_bandwidth_reports(read_table(spark, log_lines, "log_lines"), out_dir)
 
 
+def publish_reports(
+    spark: SparkSession,
+    access_log: str,
+    hosts: str,
+    hours: str,
+    resources: str,
+    blocked: str,
+    policy: Policy = DEFAULT_POLICY,
+) -> None:
+    """Write the four standard reports of a request table."""
+    report_jobs.publish_report_files(spark, access_log, hosts, hours, resources, blocked, policy)
+
+
+def ingest_text(spark: SparkSession, log: str, out_dir: str, encoding: str = LOG_ENCODING) -> None:
+    """Store text logs as the request table of a folder, on which `query` and the other commands can then run."""
+    text_logs.store_text_logs(spark, log, out_dir, encoding)
+
+
+def analyse_text(spark: SparkSession, log: str, out_dir: str, encoding: str = LOG_ENCODING) -> None:
+    """Do `ingest-text`, and write the four bandwidth reports into the same folder."""
+    text_logs.analyse_text_logs(spark, log, out_dir, encoding)
+
+
+def append_requests(spark: SparkSession, access_log: str, store: str) -> None:
+    """Add a request table to a request store."""
+    request_store.append_requests(_requests(spark, access_log), store)
+
+
+def maintain_store(spark: SparkSession, store: str, cut_off: datetime) -> None:
+    """Fold a request store's old requests into daily totals, and merge its small files."""
+    request_store.maintain_store(spark, store, cut_off.replace(tzinfo=cut_off.tzinfo or timezone.utc))
+
+
+def review_hosts(
+    spark: SparkSession, access_log: str, host_bans: str, out_dir: str, policy: Policy = DEFAULT_POLICY
+) -> None:
+    """Store the watch list of suspect hosts, with their lines as evidence."""
+    entered = read_table(spark, host_bans, "host_bans")
+    watch_list.build_watch_list(_requests(spark, access_log), entered, out_dir, policy)
+
+
 def ingest(spark: SparkSession, log_lines: str, store: str) -> None:
     """Parse collected lines into a request table by day, and a quarantine."""
     store_access_log(read_table(spark, log_lines, "log_lines"), store)
@@ -121,6 +172,7 @@ def score_hosts(spark: SparkSession, access_log: str, model: str, out: str) -> N
 
 def query(spark: SparkSession, name: str, data_dir: str, out: str | None = None) -> None:
     """Run a ready-made query on a folder of tables. Stores the result as Parquet, or shows its first rows."""
+    check_apart(spark, [f"{data_dir}/{table}.parquet" for table in schemas.TABLES], [out] if out else [])
     result = ready_made_queries()[name](spark, data_dir)
     if out:
         overwrite_table(result, out)
@@ -162,18 +214,24 @@ def watch_bans(spark: SparkSession, feed: str, host_bans: str, out_dir: str, eve
 
 
 COMMANDS = (
-    *(reports, trailing_reports, variant_reports, bandwidth_reports),
+    *(reports, trailing_reports, variant_reports, bandwidth_reports, publish_reports),
+    *(ingest_text, analyse_text, append_requests, maintain_store, review_hosts),
     *(ingest, load_files, merge_totals, refresh_daily, export, merge_bans, sketch_hosts),
     *(train_abuse_model, score_hosts, query),
     *(watch_files, watch_lines, watch_traffic, watch_logins, watch_bans),
 )
 
+# The parameters that name what a command reads, and those that name what it may replace.
+_INPUTS = ("log", "folder", "feed", "start_from", *schemas.TABLES)
+_OUTPUTS = ("out", "out_dir", "store", "model", "hosts", "hours", "resources", "blocked", "rejects")
+
 # What argparse needs to know about a parameter beyond its name.
 _ARGUMENTS = {
     "log": {"help": "a text file, a folder or a glob pattern"},
     "feed": {"help": "a folder into which Parquet files keep arriving"},
     "every": {"help": "keep running with a batch this often, such as '30 seconds'; by default, catch up and end"},
     "policy": {"type": Policy.parse, "help": "attempts, within seconds and block seconds; by default 3,20,300"},
+    "cut_off": {"type": datetime.fromisoformat, "help": "a time such as 2025-06-02, by default in UTC"},
     "encoding": {"choices": ENCODINGS},
     "figure": {"choices": list(TRAFFIC_STREAMS)},
     "output": {"choices": list(LOCKOUT_STREAMS)},
@@ -204,6 +262,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hitwatch").setLevel(logging.INFO)
     spark = build_session()
+    check_apart(spark, *([arguments[name] for name in names if arguments.get(name)] for names in (_INPUTS, _OUTPUTS)))
     with scratch_scope(spark):
         arguments.pop("command")(spark, **arguments)
 

@@ -16,25 +16,32 @@ from hitwatch.sources.tables import materialize
 SESSION_GAP = 1800
 
 
+def session_slot(gap: int) -> Column:
+    """A request's `slot`, a stretch of time too short to hold a pause that ends a visit."""
+    return slot_of(second_of(), gap + 1).alias("slot")
+
+
+def session_slots(log: DataFrame, gap: int, *figures: Column) -> DataFrame:
+    """The `session_no` of each `host, slot` that has requests, with any further aggregates of those.
+
+    Slots are totalled before the shuffle, so the window sees at most 48 rows a day even for a proxy.
+    """
+    ends = F.min(second_of()).alias("first_sec"), F.max(second_of()).alias("last_sec")
+    slots = log.groupBy("host", session_slot(gap)).agg(*ends, *figures)
+    in_time_order = Window.partitionBy("host").orderBy("slot")
+    opens = F.coalesce(F.col("first_sec") - F.lag("last_sec").over(in_time_order) > gap, F.lit(True))
+    return slots.withColumn("opens", opens).withColumn("session_no", F.count_if("opens").over(in_time_order))
+
+
 def host_sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each host's visits, numbered from 1. A pause of more than `gap` seconds starts a new one.
 
     Returns `host, session_no, start_ts, end_ts, hits, total_bytes, entry_resource, exit_resource`.
     """
-    # No such pause fits inside a slot. Slots are totalled before the shuffle, so the window below
-    # sees at most 48 rows a day even for a proxy.
     request = F.struct("ts", "seq", "resource")
-    slots = log.groupBy("host", slot_of(second_of(), gap + 1).alias("slot")).agg(
-        F.min(request).alias("first"),
-        F.max(request).alias("last"),
-        F.count("*").alias("hits"),
-        F.sum("bytes").alias("bytes"),
-    )
-    in_time_order = Window.partitionBy("host").orderBy("slot")
-    pause = second_of("first.ts") - F.lag(second_of("last.ts")).over(in_time_order)
+    ends = F.min(request).alias("first"), F.max(request).alias("last")
     return (
-        slots.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))
-        .withColumn("session_no", F.count_if("opens").over(in_time_order))
+        session_slots(log, gap, *ends, F.count("*").alias("hits"), F.sum("bytes").alias("bytes"))
         .groupBy("host", "session_no")
         .agg(
             F.min("first.ts").alias("start_ts"),

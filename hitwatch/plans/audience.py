@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitwatch.operators import content, visits
+from hitwatch.operators import caching, content, related, visits
 from hitwatch.sources.tables import load_log
 
 
@@ -36,3 +36,13 @@ def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that have gone dead, and how many still ask for them."""
     return content.broken_resources(load_log(spark, data_dir))
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, the ten pages most typically read in the same visits, to offer as further reading."""
+    return related.related_pages(load_log(spark, data_dir))
+
+
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bandwidth that a cache would save on each resource, if it kept replies for a minute, an hour or a day."""
+    return caching.cache_savings(load_log(spark, data_dir))

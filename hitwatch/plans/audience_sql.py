@@ -4,10 +4,15 @@ from hitwatch.plans.rankings_sql import TOTAL_BYTES
 from hitwatch.plans.traffic_sql import TIMED_LOG
 
 _BY_HOST = "(PARTITION BY host ORDER BY sec, seq)"
+_PAGE_VIEW = "status IN (200, 304) AND (resource LIKE '%/' OR resource LIKE '%.html')"
 
-HOST_SESSIONS = f"""
-WITH flagged AS (SELECT *, coalesce(sec - lag(sec) OVER {_BY_HOST} > 1800, true) AS opens FROM {TIMED_LOG}),
+_NUMBERED = f"""
+flagged AS (SELECT *, coalesce(sec - lag(sec) OVER {_BY_HOST} > 1800, true) AS opens FROM {TIMED_LOG}),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER {_BY_HOST} AS session_no FROM flagged)
+"""
+
+HOST_SESSIONS = f"""
+WITH {_NUMBERED}
 SELECT host, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits, {TOTAL_BYTES},
        first(resource ORDER BY sec, seq) AS entry_resource, last(resource ORDER BY sec, seq) AS exit_resource
 FROM numbered GROUP BY host, session_no
@@ -23,7 +28,7 @@ FROM visits today GROUP BY day
 PAGE_TRANSITIONS = f"""
 WITH moved AS (
     SELECT lag(resource) OVER {_BY_HOST} AS from_page, resource AS to_page
-    FROM {TIMED_LOG} WHERE status IN (200, 304) AND (resource LIKE '%/' OR resource LIKE '%.html')
+    FROM {TIMED_LOG} WHERE {_PAGE_VIEW}
     QUALIFY sec - lag(sec) OVER {_BY_HOST} <= 1800
 )
 SELECT from_page, to_page, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
@@ -50,3 +55,38 @@ SELECT resource, last_served_ts, min(ts) AS broken_ts, count(*) AS misses, count
 FROM served JOIN access_log USING (resource)
 WHERE status = 404 AND (ts, seq) > (last_served_ts, last_served_seq) GROUP BY ALL
 """
+
+RELATED_PAGES = f"""
+WITH {_NUMBERED},
+held AS (
+    SELECT host, session_no, resource AS page, count(*) OVER (PARTITION BY resource) AS visits
+    FROM numbered WHERE {_PAGE_VIEW} GROUP BY host, session_no, resource
+),
+pairs AS (
+    SELECT a.page, b.page AS related_page, count(*) AS shared_visits,
+           count(*) / (a.visits + b.visits - count(*)) AS similarity
+    FROM held a JOIN held b USING (host, session_no) WHERE a.page != b.page
+    GROUP BY a.page, b.page, a.visits, b.visits HAVING count(*) >= 2
+)
+SELECT page, row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page)::INT AS rank, * EXCLUDE (page)
+FROM pairs QUALIFY rank <= 10
+"""
+
+CACHE_SAVINGS = f"""
+WITH RECURSIVE cacheable AS MATERIALIZED (
+    SELECT resource, sec, bytes, row_number() OVER (PARTITION BY resource ORDER BY sec, seq) AS n
+    FROM {TIMED_LOG} WHERE status = 200 AND bytes > 0 AND resource != '/login'
+),
+judged AS (
+    SELECT unnest([60, 3600, 86400]) AS lifetime, resource, n, bytes, true AS fetched, sec AS cached_at,
+           bytes AS cached_bytes
+    FROM cacheable WHERE n = 1
+    UNION ALL
+    SELECT lifetime, own.resource, own.n, own.bytes, sec - cached_at >= lifetime OR own.bytes != cached_bytes AS miss,
+           if(miss, sec, cached_at), if(miss, own.bytes, cached_bytes)
+    FROM judged JOIN cacheable own ON own.resource = judged.resource AND own.n = judged.n + 1
+)
+SELECT lifetime AS lifetime_seconds, resource, count(*) AS hits, count(*) FILTER (fetched) AS fetches, {TOTAL_BYTES},
+       coalesce(sum(bytes) FILTER (NOT fetched), 0)::BIGINT AS saved_bytes
+FROM judged GROUP BY ALL
+"""

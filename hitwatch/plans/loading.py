@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hitwatch.jobs import daily_reports, file_load, host_totals
+from hitwatch.jobs import daily_reports, file_load, host_totals, request_store
 from hitwatch.jobs.ingest import store_access_log, store_rejects, stored_rejects, stored_requests
 from hitwatch.operators import delivery, ingest
 from hitwatch.sources.deliveries import unpack_current_files
@@ -15,6 +17,8 @@ from hitwatch.sources.text import read_log_lines
 
 # An incremental job works through its table in this many runs.
 RUNS = 2
+# Requests before this moment are kept only as totals.
+EXPIRY = datetime(2025, 6, 2, tzinfo=timezone.utc)
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,12 @@ def refresh_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for lines in in_arrival_order(load_table(spark, data_dir, "log_lines"), "received_at", RUNS):
         daily_reports.refresh_daily_reports(lines, store)
     return daily_reports.stored_daily_reports(spark, store)
+
+
+def maintain_request_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a request store in several loads, folding old requests into daily totals after each, and return its rows."""
+    store = scratch_folder(spark, "request-store")
+    for requests in in_arrival_order(load_log(spark, data_dir), "seq", RUNS):
+        request_store.append_requests(requests, store)
+        request_store.maintain_store(spark, store, EXPIRY)
+    return request_store.store_contents(spark, store)

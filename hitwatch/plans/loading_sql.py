@@ -85,3 +85,12 @@ GROUP BY host
 """
 
 DAILY_RANKINGS = leaders(f"SELECT *, timezone('UTC', ts)::DATE AS day FROM ({PARSED_REQUESTS})", "day")
+
+MAINTAINED_STORE = f"""
+WITH dated AS (SELECT *, timezone('UTC', ts)::DATE AS day FROM access_log)
+SELECT 'request' AS tier, day, resource, seq, raw, 1::BIGINT AS hits, coalesce(bytes, 0) AS total_bytes
+FROM dated WHERE day >= DATE '2025-06-02'
+UNION ALL
+SELECT 'total', day, resource, NULL, NULL, count(*), {TOTAL_BYTES}
+FROM dated WHERE day < DATE '2025-06-02' GROUP BY day, resource
+"""

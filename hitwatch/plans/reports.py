@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitwatch.jobs import reports
+from hitwatch.jobs import reports, text_logs
 from hitwatch.sources.deliveries import unpack_current_files
 from hitwatch.sources.folders import scratch_folder
 from hitwatch.sources.tables import load_table
@@ -31,5 +31,16 @@ def run_bandwidth_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_bandwidth_reports(load_table(spark, data_dir, "log_lines"), scratch_folder(spark, "reports"))
 
 
+def publish_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the standard reports of the request table, the rankings as plain files, and describe what was written."""
+    paths = reports.report_paths(scratch_folder(spark, "reports"))
+    return reports.publish_report_files(spark, f"{data_dir}/access_log.parquet", **paths)
+
+
+def analyse_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log files as a request table, write its bandwidth reports, and return the load that each request met."""
+    return text_logs.analyse_text_logs(spark, _log_folder(spark, data_dir), scratch_folder(spark, "analysis"))
+
+
 def _log_folder(spark: SparkSession, data_dir: str) -> str:
     return unpack_current_files(load_table(spark, data_dir, "log_files"))

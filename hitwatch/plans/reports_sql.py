@@ -41,3 +41,23 @@ UNION ALL SELECT 'windows', * FROM ({traffic_sql.TOP_BANDWIDTH_WINDOWS})
 UNION ALL SELECT 'resource_hits', * FROM ({rankings_sql.TOP_RESOURCES_BY_HITS})
 UNION ALL SELECT 'resource_bytes', * FROM ({rankings_sql.RESOURCE_BANDWIDTH})
 """
+
+PUBLISHED_FILES = f"""
+WITH lines AS ({standard_reports("FROM main.access_log")}),
+texts AS (
+    SELECT report, count(line) AS lines, coalesce(string_agg(line || chr(10), '' ORDER BY position), '') AS text
+    FROM unnest(['hosts', 'resources', 'hours', 'blocked']) reports(report) LEFT JOIN lines USING (report) GROUP BY report
+)
+SELECT texts.report || '.txt' AS report, texts.report != 'blocked' AS plain_file, lines, strlen(text) AS size_bytes,
+       if(plain_file, text, NULL) AS content
+FROM texts
+"""
+
+NUMBERED_FILE_REQUESTS = f"""
+WITH access_log AS MATERIALIZED (
+    FROM (SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS seq
+          FROM ({loading_sql.FILE_LINES}))
+    JOIN ({loading_sql.FILE_REQUESTS}) USING (file_name, line_no)
+)
+SELECT access_log.*, hits FROM access_log JOIN ({traffic_sql.ROLLING_HITS}) USING (seq)
+"""

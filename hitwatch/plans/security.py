@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitwatch.jobs import ban_list, export
+from hitwatch.jobs import ban_list, export, watch_list
 from hitwatch.operators import bans, bursts, campaigns, context, lockout_review, threats
 from hitwatch.operators import lockouts as lockout_rule
 from hitwatch.sources.folders import scratch_folder
@@ -115,3 +115,9 @@ def scanning_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gangs of hosts whose failed logins keep falling into the same minutes."""
     return campaigns.attack_campaigns(load_log(spark, data_dir))
+
+
+def build_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one list of the hosts that any security analysis reports, with their lines as evidence."""
+    entered = load_table(spark, data_dir, "host_bans")
+    return watch_list.build_watch_list(load_log(spark, data_dir), entered, scratch_folder(spark, "review"))

@@ -224,3 +224,30 @@ SELECT host, campaign, count(*) OVER (PARTITION BY campaign) AS members, links
 FROM (SELECT host, min(other) AS campaign FROM reached GROUP BY host)
 JOIN (SELECT host, count(*) AS links FROM linked GROUP BY host) USING (host)
 """
+
+WATCH_LIST = f"""
+WITH findings AS (
+    SELECT host, 'lockout' AS signal, NULL AS campaign FROM ({LOCKOUTS})
+    UNION ALL SELECT host, 'break-in', NULL FROM ({SUSPECTED_BREAK_INS})
+    UNION ALL SELECT host, 'scan', NULL FROM ({SCANNING_HOSTS})
+    UNION ALL SELECT host, 'slow', NULL FROM ({SLOW_GUESSING_HOSTS})
+    UNION ALL SELECT host, 'campaign', campaign FROM ({ATTACK_CAMPAIGNS})
+),
+suspects AS (
+    SELECT host, count(DISTINCT signal)::INT AS signals, count(*) FILTER (signal = 'lockout') AS lockouts,
+           count(*) FILTER (signal = 'break-in') AS break_ins, count(*) FILTER (signal = 'scan') AS scan_hours,
+           bool_or(signal = 'slow') AS slow_guessing, max(campaign) AS campaign
+    FROM findings GROUP BY host
+),
+bans AS (SELECT host, block_start, coalesce(block_end, 'infinity') AS block_end FROM host_bans),
+traffic AS (
+    SELECT host, count(*) AS hits, max(ts) AS last_ts,
+           count(*) FILTER (EXISTS (FROM bans WHERE host = own.host AND ts BETWEEN block_start AND block_end))
+               AS banned_hits
+    FROM access_log own GROUP BY host
+)
+SELECT *, EXISTS (
+    FROM bans WHERE host = suspects.host AND (SELECT max(ts) FROM access_log) BETWEEN block_start AND block_end
+) AS still_banned
+FROM suspects JOIN traffic USING (host)
+"""

@@ -13,11 +13,16 @@ from tests.support import timeline
 CALLS = {
     "reports": ("{log} {out}/h {out}/t {out}/r {out}/b --rejects {out}/bad", "bad/_SUCCESS"),
     "trailing-reports": ("{log} {out}", "blocked.txt/part-*"),
-    "variant-reports": ("{log} {out}", "hours.txt/part-*"),
+    "variant-reports": ("{log} {out}", "hours.txt"),
     "bandwidth-reports": ("{log_lines} {out}", "resource_bytes.txt/part-*"),
+    "publish-reports": ("{access_log} {out}/h {out}/t {out}/r {out}/b", "b/part-*"),
+    "ingest-text": ("{log} {out}", "access_log.parquet/part-*"),
+    "analyse-text": ("{log} {out}", "windows.txt"),
+    "append-requests": ("{access_log} {out}", "day=*/part-*"),
+    "review-hosts": ("{access_log} {host_bans} {out}", "evidence/part-*"),
     "ingest": ("{log_lines} {out}", "kind=requests/day=*/part-*"),
     "load-files": ("{log_files} {out}", "ledger/run=0/part-*"),
-    "merge-totals": ("{log_lines} {out} --start-from {access_log}", "totals/version=1/part-*"),
+    "merge-totals": ("{log_lines} {out} --start-from {access_log}", "totals/turn=1/part-*"),
     "refresh-daily": ("{log_lines} {out}", "rankings/day=*/part-*"),
     "export": ("{access_log} {out}", "day=*/part-*"),
     "merge-bans": ("{access_log} {host_bans} {out}", "ban_list/part-*"),
@@ -25,11 +30,12 @@ CALLS = {
     "train-abuse-model": ("{access_log} {host_labels} {model} {out}", "part-*"),
     "query": ("top_hosts {data} --out {out}", "part-*"),
     "watch-files": ("{log} {out}", "log/kind=requests/*/*/part-*"),
-    "watch-lines": ("{log_lines} {out}", "hosts.txt/part-*"),
-    "watch-logins": ("alerts {access_log} {out} --policy 2,60,900", "alerts/*/*/part-*"),
-    "watch-traffic": ("top-hosts {access_log} {out}", "ranking/version=0/part-*"),
-    "watch-bans": ("{access_log} {host_bans} {out}", "matches/*/*/part-*"),
+    "watch-lines": ("{log_lines} {out}", "hosts.txt"),
+    "watch-logins": ("alerts {access_log} {out} --policy 2,60,900", "alerts/recent/*/*/part-*"),
+    "watch-traffic": ("top-hosts {access_log} {out}", "ranking/turn=0/part-*"),
+    "watch-bans": ("{access_log} {host_bans} {out}", "matches/recent/*/*/part-*"),
     "score-hosts": ("{access_log} {model} {out}", "part-*"),
+    "maintain-store": ("{out} 2025-06-02", "day=*/part-*"),
 }
 
 
@@ -48,9 +54,16 @@ def test_every_command_stores_its_output(spark, data_root, tmp_path):
         cli.main([command, *(word.format(**inputs, out=tmp_path / command) for word in arguments.split())])
         assert list((tmp_path / command).glob(output)), command
 
-    *independent, needs_model = CALLS
+    *independent, needs_model, needs_store = CALLS
     run_together(spark, *(partial(run, command) for command in independent))
     run(needs_model)
+    shutil.copytree(tmp_path / "append-requests", tmp_path / needs_store)
+    run(needs_store)
+
+
+def test_no_command_writes_into_its_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="overlaps"):
+        cli.main(["export", f"{tmp_path}/table", f"{tmp_path}/table/../table/day=2025-06-01"])
 
 
 def test_unknown_query_is_answered_with_the_known_ones(capsys):

@@ -6,12 +6,13 @@ Damaged lines and crashes are made up for the tests.
 import pytest
 
 from hitwatch import schemas
-from hitwatch.jobs import daily_reports, file_load, host_totals
+from hitwatch.jobs import daily_reports, file_load, host_totals, request_store
 from hitwatch.jobs.ban_list import store_ban_list
 from hitwatch.jobs.export import export_ordered_log, log_blocked_by_trigger
 from hitwatch.jobs.ingest import store_access_log, store_rejects, stored_rejects, stored_requests
+from hitwatch.jobs.watch_list import build_watch_list
 from hitwatch.operators.bursts import block_intervals
-from tests.support import at, make_log, make_table, rows, stopping_at, text_lines, timeline
+from tests.support import at, data_files, make_log, make_table, physical_plan, rows, stopping_at, text_lines, timeline
 
 DAY = 86400
 
@@ -40,7 +41,7 @@ def test_ingest_stores_each_line_once_by_day_or_in_quarantine(spark, tmp_path):
     assert sorted(day.name for day in tmp_path.glob("kind=requests/*")) == ["day=2025-06-01", "day=2025-06-02"]
 
 
-@pytest.mark.parametrize("crash", [None, "/kept", "lines/run=0", "ledger/"])
+@pytest.mark.parametrize("crash", [None, "lines/run=1", "lines/run=0", "ledger/"])
 def test_file_that_comes_again_replaces_its_rows(spark, tmp_path, crash):
     store = str(tmp_path)
     file_load.load_deliveries(deliveries(spark, (1, "a", "aG0 aG1 ?"), (2, "b", "bG2 ?"), (5, "c", "? cG3")), store)
@@ -60,6 +61,16 @@ def test_file_that_comes_again_replaces_its_rows(spark, tmp_path, crash):
     requests = file_load.loaded_requests(spark, store)
     assert rows(requests, "file_name", "line_no", "ts") == [("a", 1, 7), ("c", 2, 3), ("d", 1, 4), ("d", 2, 4)]
     assert rows(file_load.loaded_rejects(spark, store), "file_name", "line_no", "raw") == [("c", 1, "damaged")]
+    assert not list(tmp_path.glob("lines/run=0/kind=*")), "most of that run was superseded"
+
+
+def test_one_file_that_comes_again_costs_only_its_own_lines(spark, tmp_path):
+    file_load.load_deliveries(deliveries(spark, *((n, f"file{n}", "aG0 aG1") for n in range(20))), str(tmp_path))
+    before = data_files(tmp_path / "lines")
+    file_load.load_deliveries(deliveries(spark, (20, "file7", "bG2")), str(tmp_path))
+    after = data_files(tmp_path / "lines")
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == 1
+    assert file_load.loaded_requests(spark, str(tmp_path)).count() == 39
 
 
 @pytest.mark.parametrize("crash", [None, "rejects/"])
@@ -111,7 +122,8 @@ def test_export_puts_late_rows_where_they_belong_and_replaces_the_last_one(spark
 def test_blocked_lines_are_added_to_what_the_log_holds(spark, tmp_path):
     for words in ("aF0 aF1 aF2 aF2 aG3", "bF0 bF1 bF2 bG9"):
         log = make_log(spark, timeline(words))
-        log_blocked_by_trigger(log, block_intervals(log), str(tmp_path))
+        returned = log_blocked_by_trigger(log, block_intervals(log), str(tmp_path))
+    assert "Join" not in physical_plan(returned), "the join has run once already"
     assert sorted(text_lines(tmp_path)) == [raw("aG3"), raw("aG3"), raw("bG9")]
 
 
@@ -122,3 +134,39 @@ def test_ban_list_sets_invalid_bans_aside(spark, tmp_path):
         assert rows(store_ban_list(log, bans, str(tmp_path))) == [("a", 2, 400, 1, 1)]
     invalid = spark.read.parquet(f"{tmp_path}/invalid_bans")
     assert rows(invalid, "ban_id", "problem") == [(2, "no host"), (3, "ends before it starts")]
+
+
+@pytest.mark.parametrize("crash", [None, "overwrite_table", "overwrite_partitions"])
+def test_store_folds_expired_requests_once_and_leaves_quiet_days_alone(spark, tmp_path, crash):
+    store, cut_off = str(tmp_path), at(10)
+    log = make_log(spark, timeline(f"aG-5 aG9 aG10 aG{DAY} aG{2 * DAY} aG-5 aF-6 aG{DAY}"))
+    request_store.append_requests(log.where("seq < 5"), store)
+    request_store.maintain_store(spark, store, cut_off)
+    quiet = data_files(tmp_path / "day=2025-06-03")
+    request_store.append_requests(log.where("seq >= 5"), store)
+    if crash:
+        with stopping_at(request_store, crash, store):
+            request_store.maintain_store(spark, store, cut_off)
+    for _ in range(2):
+        request_store.append_requests(log, store)
+        request_store.maintain_store(spark, store, cut_off)
+
+    assert rows(request_store.remaining_requests(spark, store)) == rows(log.where("seq IN (2, 3, 4, 7)"))
+    assert rows(request_store.store_contents(spark, store).where("tier = 'total'")) == [
+        ("total", at(-5).date(), "/", None, None, 2, 200),
+        ("total", at(-5).date(), "/login", None, None, 1, 100),
+        ("total", at(9).date(), "/", None, None, 1, 100),
+    ]
+    assert len(data_files(tmp_path)) == 4 and quiet < data_files(tmp_path)
+
+
+def test_watch_list_gathers_signals_bans_and_evidence(spark, tmp_path):
+    log = make_log(spark, timeline("aF0 aF1 aF2 aS3 bF0 bF60 bF120 cF1 cF61 cF121 dG500"))
+    entered = [(1, "a", at(2), None, None), (2, "a", at(3), at(3), None), (3, "b", at(0), at(499), None)]
+    bans = make_table(spark, [*entered, (4, "d", at(0), None, None)], schemas.TABLES["host_bans"])
+    assert rows(build_watch_list(log, bans, str(tmp_path))) == [
+        ("a", 2, 1, 1, 0, False, None, 4, 3, 2, True),
+        ("b", 1, 0, 0, 0, False, "b", 3, 120, 3, False),
+        ("c", 1, 0, 0, 0, False, "b", 3, 121, 0, False),
+    ]
+    assert rows(spark.read.parquet(f"{tmp_path}/evidence"), "seq", "raw") == rows(log.where("host != 'd'"), "seq", "raw")

@@ -3,10 +3,16 @@
 import pytest
 
 from hitwatch import cli
-from hitwatch.jobs.reports import report_paths, run_reports, run_trailing_reports, run_variant_reports
-from tests.support import rows, text_lines
-
-# A made-up log, in which one host keeps failing to log in while two others browse.
+from hitwatch.jobs.reports import (
+    publish_report_files,
+    report_paths,
+    run_reports,
+    run_trailing_reports,
+    run_variant_reports,
+)
+from tests.support import make_log, rows, text_lines, timeline
+
+# A log that was worked out backwards from the expected reports below. One host keeps failing to log in.
 LOG = """\
 199.72.81.55 - - [01/Jul/1995:00:00:01 -0400] "POST /login HTTP/1.0" 401 1420
 unicomp6.unicomp.net - - [01/Jul/1995:00:00:06 -0400] "GET /shuttle/countdown/ HTTP/1.0" 200 4000
@@ -43,7 +49,7 @@ def written(out_dir):
     return {name: text_lines(path) for name, path in report_paths(out_dir).items()}
 
 
-def test_standard_reports(spark, log_file, tmp_path):
+def test_standard_reports(spark, log_file, tmp_path, any_size):
     returned = run_reports(spark, log_file, **report_paths(f"{tmp_path}/out"))
     assert written(f"{tmp_path}/out") == STANDARD
     assert rows(returned) == sorted((name, *entry) for name in STANDARD for entry in enumerate(STANDARD[name], 1))
@@ -77,3 +83,31 @@ def test_command_line_writes_the_reports_and_a_rerun_replaces_them(spark, log_fi
     (tmp_path / "empty.txt").touch()
     cli.main(["reports", f"{tmp_path}/empty.txt", *paths])
     assert written(f"{tmp_path}/out") == {name: [] for name in STANDARD}
+
+
+def test_rankings_are_plain_files_that_replace_what_was_there(spark, tmp_path):
+    requests = timeline("éF0 éF1 éF2 éG3")
+    make_log(spark, requests).write.parquet(f"{tmp_path}/table")
+    (tmp_path / "hosts.txt").write_text("an older and longer report\n" * 3)
+    described = {row[0]: row[1:] for row in rows(publish_report_files(spark, f"{tmp_path}/table", **report_paths(tmp_path)))}
+    assert (tmp_path / "hosts.txt").read_bytes() == "é,4\n".encode()
+    assert described["hosts.txt"] == (True, 1, 5, "é,4\n")
+    assert described["blocked.txt"] == (False, 1, len(requests[3]["raw"].encode()) + 1, None)
+
+
+@pytest.mark.parametrize("report, place", [("hosts", "log.txt"), ("blocked", ""), ("hours", "out/hosts.txt")])
+def test_a_report_may_not_overlap_the_log_or_another_report(spark, log_file, tmp_path, report, place):
+    with pytest.raises(ValueError, match="overlaps"):
+        run_reports(spark, log_file, **report_paths(f"{tmp_path}/out") | {report: f"{tmp_path}/{place}"})
+    assert [path.name for path in tmp_path.iterdir()] == ["log.txt"]
+
+
+def test_a_text_log_reaches_every_analysis_from_the_command_line(spark, log_file, tmp_path):
+    for _ in range(2):
+        cli.main(["analyse-text", log_file, f"{tmp_path}/data"])
+    stored = spark.read.parquet(f"{tmp_path}/data/access_log.parquet")
+    assert [raw for _, raw in rows(stored, "seq", "raw")] == LOG
+    assert text_lines(tmp_path / "data/clock_hours.txt") == ["1995-07-01 00:00:00,16520"]
+    assert text_lines(tmp_path / "data/resource_bytes.txt")[:2] == ["/login,8520", "/shuttle/countdown/,8000"]
+    cli.main(["query", "rolling_hits", f"{tmp_path}/data", "--out", f"{tmp_path}/hits"])
+    assert [hits for _, hits in rows(spark.read.parquet(f"{tmp_path}/hits"), "seq", "hits")] == list(range(1, 11))
