@@ -17,12 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hitwatch.llm.batches import cut_by_weight, cut_bytes, flat_bytes, offsets_of
+from hitwatch.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 # A worker stops remembering further fragments when they and their ids take this much memory.
 MAX_REMEMBERED_BYTES = 64 << 20
-# The tokenizer needs about a hundred times the size of what it is given.
-BYTES_PER_CALL = 4096
+# A fragment of this form is one word to a byte-level tokenizer, so it can go straight to the merges.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
+# Such a tokenizer spells a visible byte as itself, and these others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def load_vocabulary(path: str) -> SimpleNamespace:
@@ -31,13 +34,10 @@ def load_vocabulary(path: str) -> SimpleNamespace:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     definition = json.loads(tokenizer.to_str())
-    added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-    # A byte-level vocabulary spells each byte as one character.
-    spellings = {number: token for token, number in tokenizer.get_vocab().items()} | added
+    added = [token["content"].encode() for token in definition["added_tokens"]]
     return SimpleNamespace(
         tokenizer=tokenizer,
-        cuts=_safe_cuts(list(added.values())) if _starts_afresh_at_words(definition) else None,
-        token_bytes=np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)]),
+        cuts=_safe_cuts(added) if _starts_afresh_at_words(definition) else None,
         fragments=pa.array([], pa.large_binary()),
         fragment_ids=pa.array([], pa.large_list(pa.uint32())),
     )
@@ -52,6 +52,8 @@ def encode(vocabulary: SimpleNamespace, texts: pa.Array) -> tuple[np.ndarray, np
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = vocabulary.cuts[data[:-1], data[1:]]
+    # No character of two bytes from U+00C0 on is white space, so a space after one starts afresh too.
+    is_cut[2:-1] |= (data[2:] == ord(" ")) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     fragments = cut_bytes(data, cuts).dictionary_encode()
@@ -66,9 +68,8 @@ def _starts_afresh_at_words(definition: dict) -> bool:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
-        and definition["model"]["type"] == "BPE"
-        and not (definition["model"]["continuing_subword_prefix"] or definition["model"]["end_of_word_suffix"])
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
+        and not any(" " in token["content"] for token in definition["added_tokens"])
     )
 
 
@@ -85,23 +86,26 @@ def _safe_cuts(added_tokens: list[bytes]) -> np.ndarray:
 
 def _recall(vocabulary: SimpleNamespace, fragments: pa.Array) -> pa.Array:
     """The ids of distinct fragments, from memory where possible."""
-    places = pc.index_in(fragments, vocabulary.fragments).fill_null(-1).to_numpy().copy()
+    # Arrow builds a hash table of the second argument at every call, so that must be the smaller one.
+    wanted = pc.index_in(vocabulary.fragments, fragments).fill_null(-1).to_numpy()
+    places = np.full(len(fragments), -1)
+    places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
     new = fragments.filter(places < 0)
     places[places < 0] = len(vocabulary.fragments) + np.arange(len(new))
-    ids = pa.concat_arrays([vocabulary.fragment_ids, _tokenise(vocabulary, new)])
+    ids = pa.concat_arrays([vocabulary.fragment_ids, _tokenise(vocabulary.tokenizer, new)])
     if ids.nbytes + vocabulary.fragments.nbytes + new.nbytes <= MAX_REMEMBERED_BYTES:
         vocabulary.fragments, vocabulary.fragment_ids = pa.concat_arrays([vocabulary.fragments, new]), ids
     return ids.take(places)
 
 
-def _tokenise(vocabulary: SimpleNamespace, fragments: pa.Array) -> pa.Array:
-    """The ids of each fragment. One call takes many, and the bytes of the tokens tell where each ends."""
-    _, offsets = flat_bytes(fragments)
-    texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    ids = [np.empty(0, np.uint32)]
-    for some in cut_by_weight(np.diff(offsets), BYTES_PER_CALL):
-        words = [texts[some].tolist()]
-        (encoding,) = vocabulary.tokenizer.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-    ids = np.concatenate(ids)
-    return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(vocabulary.token_bytes[ids]), offsets), ids)
+def _tokenise(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
+    """The ids of each fragment."""
+    is_word = pc.match_substring_regex(fragments.cast(pa.large_string()), _ONE_WORD)
+    merge, ids, offsets = tokenizer.model.tokenize, [], [0]
+    for fragment, plain in zip(fragments.to_numpy(zero_copy_only=False), is_word.to_numpy(zero_copy_only=False)):
+        if plain:
+            ids += [token.id for token in merge(fragment.decode("latin-1").translate(_SPELLING))]
+        else:
+            ids += tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(offsets, np.array(ids, np.uint32))

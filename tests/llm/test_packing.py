@@ -12,7 +12,7 @@ from hitwatch.llm import queries, tokenising
 from hitwatch.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpus import make_docs, odd_rows, prose, same, sample_rows, tuples
 
-PIECES = [*"a Word it 's 'll 12 é 漢 \U0001f600 . ,, ' <|endoftext|> <| |>".split(), " ", " ", "\n", "\t", "\u00a0", "\x00"]
+PIECES = [*"a Word it 's 'll 12 é àí × ſж 漢 \U0001f600 . ,, ' <|endoftext|> <| |>".split(), " ", " ", "\n", "\t", "\u00a0", "\x00"]
 
 
 def vocabulary_path(name=queries.TOKENIZER_FILE):
