@@ -14,16 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import computed_once, let
-from hitwatch.llm.text import (
-    PLAIN_WORD,
-    SPACED_WORD,
-    matches,
-    positions,
-    whole_text,
-    window_hashes,
-    window_text,
-    word_hashes,
-)
+from hitwatch.llm.joins import unused_name
+from hitwatch.llm.text import PLAIN_WORD, SPACED_WORD, matches, positions, whole_text, window_hashes, window_text
 from hitwatch.sources.tables import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -55,15 +47,14 @@ class RatioModel:
         """The mean weight of a text's n-grams, in nats; 0 if it has none."""
         table = F.from_json(F.lit(json.dumps(self.weights, separators=",:")), "array<long>")
 
-        def mean(ngrams: Column) -> Column:
-            total = F.aggregate(
-                ngrams,
-                F.lit(0).cast("long"),
-                lambda so_far, ngram: so_far + F.get(table, _bucket(ngram, len(self.weights))),
-            )
-            return total / WEIGHT_UNITS_PER_NAT / F.greatest(F.size(ngrams), F.lit(1))
+        def mean(tokens: Column) -> Column:
+            def add(so_far: Column, place: Column) -> Column:
+                return sum((F.get(table, own) for own in _buckets(tokens, place, self.order, len(self.weights))), so_far)
 
-        return let(_ngrams(text, self.order), mean)
+            total = F.aggregate(positions(F.size(tokens)), F.lit(0).cast("long"), add)
+            return total / (WEIGHT_UNITS_PER_NAT * self.order) / F.greatest(F.size(tokens), F.lit(1))
+
+        return let(_token_hashes(text), mean)
 
 
 def fit_ratio_model(
@@ -76,11 +67,15 @@ def fit_ratio_model(
     """
 
     def tagged(docs: DataFrame, trusted: bool) -> DataFrame:
-        ngrams = docs.select(F.explode(_ngrams(whole_text(), order)).alias("ngram"))
-        return ngrams.select(_bucket(F.col("ngram"), buckets).alias("bucket"), F.lit(trusted).alias("trusted"))
+        texts = docs.select(computed_once(_token_hashes(whole_text())).alias("tokens"))
+        places = texts.select("tokens", F.posexplode_outer("tokens")).where("pos IS NOT NULL")
+        own = F.stack(F.lit(order), *_buckets(F.col("tokens"), F.col("pos"), order, buckets))
+        return places.select(own.alias("bucket")).groupBy("bucket").count().withColumn("trusted", F.lit(trusted))
 
     both = tagged(target, True).unionByName(tagged(corpus, False)).groupBy("bucket")
-    counts = materialize(both.agg(F.expr("count_if(trusted) AS target"), F.expr("count_if(NOT trusted) AS corpus")))
+    counts = materialize(
+        both.agg(F.expr("sum(if(trusted, count, 0)) AS target"), F.expr("sum(if(trusted, 0, count)) AS corpus"))
+    )
     in_target, in_corpus = counts.selectExpr("sum(target)", "sum(corpus)").first()
     weights = {}
     if in_target and in_corpus:
@@ -122,23 +117,22 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
 
 def keep_good_documents(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `docs` that `judge_quality` marks as kept, unchanged."""
+    name = unused_name(docs, "words")
+    words = F.col(name)
+    fails = _fails_counts(F.size(words).cast("long"), _repeated_words(words, rules.repeat_window), rules)
+    worded = docs.withColumn(name, computed_once(matches(whole_text(), SPACED_WORD)))
+    return worded.where(F.when(~fails, model.log_ratio(whole_text())) >= rules.min_log_ratio).drop(name)
 
-    def fails(words: Column) -> Column:
-        return _fails_counts(F.size(words).cast("long"), _repeated_words(words, rules.repeat_window), rules)
-
-    text = whole_text()
-    return docs.where(~let(matches(text, SPACED_WORD), fails) & (model.log_ratio(text) >= rules.min_log_ratio))
-
-
-def _ngrams(text: Column, order: int) -> Column:
-    def all_lengths(hashes: Column) -> Column:
-        return F.concat(*(window_hashes(hashes, length) for length in range(1, order + 1)))
 
-    return let(word_hashes(matches(text, TOKEN)), all_lengths)
+def _token_hashes(text: Column) -> Column:
+    return F.transform(matches(text, TOKEN), lambda token: F.hash(token))
 
 
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets)).cast("int")
+def _buckets(tokens: Column, place: Column, order: int, buckets: int) -> list[Column]:
+    """The buckets of the n-grams that end at a token. Those at the start of a text have fewer tokens."""
+    own, before = F.get(tokens, place), [F.get(tokens, place - back) for back in range(1, order)]
+    hashes = [own, *(F.hash(own, *before[:back]) for back in range(1, order))]
+    return [F.pmod(ngram, F.lit(buckets)) for ngram in hashes]
 
 
 def _repeats(values: Column) -> Column:
@@ -162,6 +156,6 @@ def _repeated_words(words: Column, length: int) -> Column:
         runs = F.transform(F.filter(ordered, has_twin)["start"], lambda start: F.sequence(start, start + length - 1))
         return F.size(F.array_distinct(F.flatten(runs)))
 
-    suspect = let(window_hashes(word_hashes(words), length), _repeats) > 0
+    suspect = F.size(F.array_distinct(window_hashes(words, length))) < F.size(words)
     windows = F.sort_array(F.transform(positions(F.size(words) - length + 1), window))
     return F.when(suspect, let(windows, covered)).otherwise(0).cast("long")

@@ -46,19 +46,13 @@ def window_text(words: Column, start: Column, length: Column | int) -> Column:
     return F.concat_ws(" ", F.slice(words, start + 1, length))
 
 
-def word_hashes(words: Column) -> Column:
-    """A 64-bit hash of each word."""
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def window_hashes(hashes: Column, length: int) -> Column:
-    """A hash for each run of `length` word hashes, put together from those of its two halves."""
+def window_hashes(words: Column, length: int) -> Column:
+    """For each word, a hash of the `length` words from it on, or of all that are left. Halves are hashed only once."""
     if length == 1:
-        return hashes
+        return F.transform(words, lambda word: F.xxhash64(word))
     step = length // 2
 
     def combined(halves: Column) -> Column:
-        count = F.greatest(F.size(halves) - step, F.lit(0))
-        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, step + 1, count), lambda a, b: F.xxhash64(a, b))
+        return F.transform(halves, lambda half, place: F.xxhash64(half, F.get(halves, place + step)))
 
-    return let(window_hashes(hashes, length - step), combined)
+    return let(window_hashes(words, length - step), combined)

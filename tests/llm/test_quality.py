@@ -53,11 +53,11 @@ def test_counts_and_verdicts_at_their_edges(spark):
 
 
 def test_log_ratio_of_a_worked_example(spark):
-    # The target has half of the corpus's n-grams: a, b and "a b", but not the second a, ! or "a !".
+    # Both texts have "a" and "a at the start", which weigh 0. Only the target has "b" and "a b", and it lacks "!" and "a !".
     docs = make_docs(spark, [(1, "a b"), (2, "a!"), (3, None)])
     model = fit_ratio_model(docs.where("doc_id = 1"), docs, smoothing=1)
     scores = dict(tuples(judge_quality(docs, model), "doc_id", "log_ratio"))
-    assert scores == pytest.approx({1: 2 * math.log(2 / 1.5) / 3, 2: 2 * math.log(1 / 1.5) / 3, 3: 0}, abs=1e-4)
+    assert scores == pytest.approx({1: 2 * math.log(2 / 1.5) / 4, 2: 2 * math.log(1 / 1.5) / 4, 3: 0}, abs=1e-4)
 
 
 def test_empty_table(spark):
