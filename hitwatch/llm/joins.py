@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of a corpus."""
+"""Joining documents with what was found in them, and with tables that may be too large to broadcast."""
 
 from __future__ import annotations
 
@@ -7,18 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.session import shuffle_partitions
+from hitwatch.operators.joins import salted_join
 from hitwatch.sources.tables import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row costs in a broadcast hash table, besides its values.
 ROW_OVERHEAD_BYTES = 64
 
-# A hot key is cut into parts of about an eighth of an average shuffle partition...
-PARTS_PER_PARTITION = 8
-# ...judged by a sample in which such a part has this many rows.
-SAMPLED_ROWS_PER_PART = 20
-
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, made longer if needed so that no column of `rows` has it."""
@@ -50,28 +45,6 @@ def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     return (table.select(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which any share of `rows` may have the same key. `rows` should be stored.
-
-    The rows of a frequent key are dealt into parts, and its rows of `table` are copied to each part. A sample
-    finds those keys. It only steers the load, never the result, and it bounds the list that is broadcast at
-    about `PARTS_PER_PARTITION` keys per shuffle partition.
-    """
-    wanted = SAMPLED_ROWS_PER_PART * PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*on).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-    key = F.xxhash64(*on)
-    parts = sample.groupBy(key.alias("_hot")).agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_PART).alias("_parts"))
-    hot = F.broadcast(materialize(parts.where("_parts > 1")))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, key == F.col("_hot"), "left").select(*side.columns, salt.alias("_salt"))
-
-    count = F.coalesce("_parts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
 def lookup_join(rows: DataFrame, table: DataFrame, on: list[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """An inner join with a stored table: a broadcast if it measures `max_bytes` or less, else a salted shuffle."""
     if fits_broadcast(table, max_bytes):

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import let
-from hitwatch.llm.joins import row_key, salted_join, with_findings
+from hitwatch.llm.joins import row_key, with_findings
 from hitwatch.llm.text import positions
+from hitwatch.operators.joins import salted_join
 from hitwatch.sources.tables import materialize
 
 MIN_SITES = 10

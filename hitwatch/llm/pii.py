@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import let
 from hitwatch.llm.identifiers import TELLTALE, find_identifiers
-from hitwatch.llm.joins import row_key, salted_join, with_findings
+from hitwatch.llm.joins import row_key, with_findings
 from hitwatch.llm.spans import replace_spans
 from hitwatch.llm.text import PLAIN_WORD, plain_words, whole_text
+from hitwatch.operators.joins import salted_join
 from hitwatch.sources.tables import materialize
 
 SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import let
 from hitwatch.llm.batches import cut_by_weight, offsets_of, run_starts
-from hitwatch.llm.joins import salted_join, unused_name
+from hitwatch.llm.joins import unused_name
 from hitwatch.llm.text import SPACED_WORD, lower_ascii, matches, positions, whole_text, window_text
 from hitwatch.operators.graphs import connected_components
+from hitwatch.operators.joins import salted_join
 from hitwatch.sources.tables import materialize
 
 SHINGLE_WORDS = 4
