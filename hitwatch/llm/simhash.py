@@ -7,12 +7,13 @@ that reach 8 - d are then verified bit by bit.
 One such index over n fingerprints would tally n² / 64 pairs. So it is sharded by the first few bytes that a pair
 shares: each choice of those positions, with its bytes, is a shard, which indexes only the later positions and
 starts its tallies at that number. Every true pair meets in some shard. A crowded shard is split into tiles
-that different tasks take, and a task passes on only enough links to connect what it found.
+that different tasks take, and a task passes on only enough links to connect what it found. Where near copies
+flood a shard, a first pass finds a core that is connected already, whose members need not meet each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,7 @@ from hitwatch.llm.joins import unused_name
 from hitwatch.llm.text import SPACED_WORD, lower_ascii, matches, positions, whole_text, window_text
 from hitwatch.operators.graphs import connected_components
 from hitwatch.operators.joins import salted_join
-from hitwatch.sources.tables import materialize
+from hitwatch.sources.tables import empty_table, materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -35,9 +36,13 @@ BYTES = 8
 MEAN_SHARD_SIZE = 64
 # A larger shard is dealt into blocks of about this many fingerprints, and each two blocks make a tile.
 BLOCK_SIZE = 768
+# In a shard with more blocks than this, it pays to look for a core first.
+MAX_PAIRED_BLOCKS = 16
 TALLIES_AT_ONCE = 1 << 20
 SHINGLES_AT_ONCE = 1 << 18
 
+_SHARD = ["mask", "shared"]
+
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_id` and the 64-bit `fingerprint` of every row, as a signed number.
@@ -123,37 +128,61 @@ def _spanning_links(prints: DataFrame, max_bits: int, block_size: int) -> DataFr
         for places in combinations(range(lead + max_bits), lead)
     ]
     members = prints.selectExpr("fingerprint", f"inline(array({', '.join(choices)}))")
-    members = members.selectExpr("mask", "rest", "fingerprint & mask AS shared", "fingerprint")
+    members = members.selectExpr("mask", "rest", "fingerprint & mask AS shared", "fingerprint", "false AS core")
+    needed = BYTES - max_bits - lead
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch["members"].offsets.to_numpy()).astype(np.int64)
             for rows in cut_by_weight(sizes * sizes // 2, TALLIES_AT_ONCE):
                 values = batch["members"][rows].flatten().to_numpy()
-                left, right = _count_filter(values, sizes[rows], batch["rest"][rows].to_numpy(), BYTES - max_bits - lead)
+                left, right = _count_filter(values, sizes[rows], batch["rest"][rows].to_numpy(), needed)
                 near = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_bits
-                roots = _smallest_connected(values, left[near], right[near])
-                yield pa.record_batch(roots, ["a", "b"])
+                yield pa.record_batch(_smallest_connected(values, left[near], right[near]), ["a", "b"])
 
-    return _tiles(members, block_size).mapInArrow(search, "a long, b long")
+    def links_within(placed: DataFrame, *tile: Column) -> DataFrame:
+        tiles = placed.groupBy(*_SHARD, "rest", *tile).agg(F.collect_list("fingerprint").alias("members"))
+        return tiles.where("size(members) > 1").select("members", "rest").mapInArrow(search, "a long, b long")
 
+    return _links_by_tile(members, block_size, links_within)
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Lists of `members` of bounded size in which each two of a shard meet, and the first position of the `rest`."""
-    shard = ["mask", "shared"]
-    sizes = members.groupBy(*shard).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = salted_join(members, materialize(sizes.where("blocks > 2")), shard, "left")
-    paired = placed.selectExpr(
-        "*",
-        "pmod(xxhash64(fingerprint), blocks) AS own",
-        "explode_outer(array_remove(sequence(0L, blocks - 1), pmod(xxhash64(fingerprint), blocks))) AS other",
-    )
-    tiles = paired.groupBy(*shard, "rest", F.least("own", "other"), F.greatest("own", "other"))
-    return tiles.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1").select("members", "rest")
+
+def _links_by_tile(members: DataFrame, block_size: int, links_within: Callable[..., DataFrame]) -> DataFrame:
+    """Search tiles of bounded size in which each two members of a shard meet, unless both are in its core."""
+    crowded = _crowded_shards(members, block_size)
+    flooded = crowded.where(F.col("blocks") > MAX_PAIRED_BLOCKS)
+    first_links = empty_table(members.sparkSession, "a long, b long")
+    if not flooded.isEmpty():
+        flood = materialize(salted_join(members, flooded, _SHARD))
+        first_links = materialize(links_within(flood, F.expr("pmod(xxhash64(mask, fingerprint), blocks)")))
+        cores = _largest_groups(flood, first_links).withColumn("core", F.lit(True))
+        members = materialize(members.drop("core").join(cores, ["mask", "fingerprint"], "left").fillna(False))
+        crowded = _crowded_shards(members, block_size)
+
+    placed = salted_join(members, crowded, _SHARD, "left").withColumn("hash", F.xxhash64("fingerprint"))
+    own = "if(core, outer_blocks + pmod(hash, blocks - outer_blocks), pmod(hash, outer_blocks))"
+    others = "array_remove(sequence(0L, if(core, greatest(outer_blocks, 1), blocks) - 1), own)"
+    paired = placed.withColumn("own", F.expr(own)).withColumn("other", F.explode_outer(F.expr(others)))
+    return first_links.union(links_within(paired, F.least("own", "other"), F.greatest("own", "other")))
+
+
+def _crowded_shards(members: DataFrame, block_size: int) -> DataFrame:
+    """Store the shards of more than two `blocks`. The first `outer_blocks` hold the members outside the core."""
+    outer, inner = (F.ceil(F.count_if(part) / block_size) for part in (~F.col("core"), F.col("core")))
+    sizes = members.groupBy(*_SHARD).agg(outer.alias("outer_blocks"), (outer + inner).alias("blocks"))
+    return materialize(sizes.where("blocks > 2"))
+
+
+def _largest_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """`mask, fingerprint` of the members of each shard's largest group that `links` connect."""
+    grouped = materialize(members.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint"))
+    sizes = grouped.groupBy(*_SHARD, "component").count()
+    largest = sizes.groupBy(*_SHARD).agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    return salted_join(grouped, largest, [*_SHARD, "component"]).select("mask", "fingerprint")
 
 
-def _count_filter(values: np.ndarray, sizes: np.ndarray, rest: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs in each tile, as indices into `values`, that share `needed` bytes from the tile's position `rest` on."""
+def _count_filter(values: np.ndarray, sizes: np.ndarray, rest: np.ndarray, needed: int) -> tuple[np.ndarray, ...]:
+    """The pairs in each tile, as indices into `values`, that share `needed` bytes from its position `rest` on."""
     tile = np.repeat(np.arange(len(sizes)), sizes)
     first_pair = offsets_of(_followers(sizes))
     tally = np.zeros(first_pair[-1], np.uint8)

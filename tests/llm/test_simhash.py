@@ -44,7 +44,9 @@ def test_fingerprints_of_odd_texts(spark):
     same(tuples(simhash.fingerprints(make_docs(spark, rows))), [(row[0], signed(fingerprint(row[1]))) for row in rows])
 
 
-@pytest.mark.parametrize("mean_shard, block, max_bits", [(10**6, 10**6, 4), (64, 40, 4), (1, 5, 4), (0, 40, 4), (0, 200, 7)])
+@pytest.mark.parametrize(
+    "mean_shard, block, max_bits", [(10**6, 10**6, 4), (64, 40, 4), (1, 5, 4), (10**6, 60, 4), (0, 40, 4), (0, 200, 7)]
+)
 def test_the_index_loses_no_link_however_it_is_sharded(spark, monkeypatch, mean_shard, block, max_bits):
     monkeypatch.setattr(simhash, "MEAN_SHARD_SIZE", mean_shard)
     chance, values = random.Random(8), []
@@ -52,10 +54,12 @@ def test_the_index_loses_no_link_however_it_is_sharded(spark, monkeypatch, mean_
         # Flipping bits in different bytes leaves the fewest bytes in common. One bit more breaks the chain.
         values.append(chance.getrandbits(64))
         for flips in chance.choices([max_bits, max_bits + 1], k=3):
-            values.append(values[-1] ^ sum(1 << 8 * byte + chance.randrange(8) for byte in chance.sample(range(8), flips)))
+            bits = [8 * byte + chance.randrange(8) for byte in chance.sample(range(8), flips)]
+            values.append(values[-1] ^ sum(1 << bit for bit in bits))
     values += [values[0] ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(7))) for _ in range(400)]
     prints = list(zip(chance.sample(range(-5000, 5000), len(values)), values))
-    table = make_table(spark, [(doc_id, signed(value)) for doc_id, value in prints], "doc_id bigint, fingerprint bigint")
+    rows = [(doc_id, signed(value)) for doc_id, value in prints]
+    table = make_table(spark, rows, "doc_id bigint, fingerprint bigint")
     found = tuples(simhash.fingerprint_groups(table, max_bits, block), "doc_id", "component_id")
     same(found, [(row[0], smallest) for row, smallest in zip(prints, groups_by_all_pairs(prints, max_bits))])
 
