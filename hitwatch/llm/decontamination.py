@@ -1,7 +1,7 @@
 """Finding passages of a benchmark in training documents, and removing the passages or the documents.
 
 Both sides are reduced to `plain_words`. The benchmark's windows form a set keyed by their hash, which is
-broadcast if it measures small enough and is joined by a salted shuffle otherwise. Every window of every
+broadcast if it measures small enough; a larger one is broadcast as a Bloom filter. Every window of every
 document probes it, and a hit counts only if the words are equal too. Only hits are shuffled.
 """
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.operators.joins import salted_join
+from hitwatch.operators.joins import Lookup, salted_join
 from hitwatch.sources.tables import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -39,14 +39,18 @@ def with_findings(docs: DataFrame, findings: DataFrame, use: Callable[[DataFrame
     return use(docs.withColumn(key, row_key()).join(packed, key, "left"), F.col(found)).drop(key, found)
 
 
-def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a stored table, uncompressed, and tell whether every executor can hold it."""
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory a broadcast of `table` takes, judged by all its values and not by their compressed size."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return table.select(F.sum(row_bytes)).first()[0] or 0
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: list[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """An inner join with a stored table: a broadcast if it measures `max_bytes` or less, else a salted shuffle."""
-    if fits_broadcast(table, max_bytes):
+    """An inner join with a stored table, which is broadcast if it measures `max_bytes` or less.
+
+    Otherwise a Bloom filter of bounded size drops most rows without a partner, and the rest take a salted shuffle.
+    """
+    size = measured_bytes(table)
+    if size <= max_bytes:
         return rows.join(F.broadcast(table), on)
-    return salted_join(materialize(rows), table, on)
+    return salted_join(materialize(Lookup(table, on, size).sieve(rows)), table, on)

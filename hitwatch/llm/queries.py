@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch.llm import decontamination, identifiers, licenses, line_dedup, lm_scoring, packing, pii, quality, simhash
-from hitwatch.llm.joins import fits_broadcast
+from hitwatch.llm.joins import lookup_join
 from hitwatch.llm.secret_scan import GENERIC_RULES, find_secrets
 from hitwatch.llm.url_filter import ListedRule, judge_urls, mine_rules, url_parts
 
@@ -39,9 +39,8 @@ def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> quality.RatioModel:
     """Hold the documents that reviewers found good and not toxic against all of `docs`."""
-    trusted = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    target = docs.join(F.broadcast(trusted) if fits_broadcast(trusted) else trusted, "doc_id", "left_semi")
-    return quality.fit_ratio_model(target, docs)
+    trusted = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id").distinct()
+    return quality.fit_ratio_model(lookup_join(docs.select("doc_id", "text"), trusted, ["doc_id"]), docs)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,13 @@
-from hitwatch.llm.joins import fits_broadcast
+from hitwatch.llm.joins import lookup_join, measured_bytes
+from tests.llm.corpus import same, tuples
 
 
 def test_a_table_is_measured_by_its_values_not_its_rows(spark):
-    assert fits_broadcast(spark.range(100), 10_000)
-    assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS text"), 10_000)
+    wide = spark.range(2).selectExpr("repeat('x', 6000) AS text")
+    assert measured_bytes(spark.range(100)) < 10_000 < measured_bytes(wide)
+
+
+def test_rows_without_a_partner_are_not_stored_for_a_large_table(spark):
+    joined = lookup_join(spark.range(100_000), spark.range(0, 100_000, 1000), ["id"], max_bytes=0)
+    same(tuples(joined), [(number,) for number in range(0, 100_000, 1000)])
+    assert spark.read.parquet(*joined.inputFiles()).count() < 1000
