@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import let
 from hitwatch.llm.identifiers import TELLTALE, find_identifiers
-from hitwatch.llm.joins import row_key, with_findings
+from hitwatch.llm.joins import lookup_join, row_key, with_findings
 from hitwatch.llm.spans import replace_spans
 from hitwatch.llm.text import PLAIN_WORD, plain_words, whole_text
 from hitwatch.operators.joins import salted_join
@@ -72,7 +72,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     @F.pandas_udf("string")
     def replaced(texts: pd.Series, spans: pd.Series) -> pd.Series:
         edits = ([(span["start"], span["end"], span["replacement"]) for span in own] for own in spans)
-        return pd.Series([text and replace_spans(text, own) for text, own in zip(texts.fillna(""), edits)], dtype=object)
+        return pd.Series(list(map(replace_spans, texts.fillna(""), edits)), dtype=object)
 
     def rewrite(rows: DataFrame, found: Column) -> DataFrame:
         touched, text = found.isNotNull(), F.col("text")
@@ -146,13 +146,15 @@ def _disclosures(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFra
 def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Store `key, spans` of each distinct document with an identifier."""
     holders = _holders(docs, policy)
-    entities = holders.select("key", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    exposed = salted_join(entities, _disclosures(docs, holders, policy), ["entity"])
-    risky = exposed.groupBy("key").agg(F.collect_set("term").alias("risky"))
+    # A frequent entity may have any number of disclosing terms, so documents look up their terms, not their entities.
+    terms = holders.select("key", F.explode(_terms(plain_words(F.col("text")), policy)).alias("term"))
+    disclosed = lookup_join(terms, _disclosures(docs, holders, policy), ["term"])
+    own = holders.select("key", F.explode("mentions.entity").alias("entity"))
+    risky = disclosed.join(own, ["key", "entity"], "left_semi").groupBy("key").agg(F.collect_set("term").alias("risky"))
 
     @F.pandas_udf(SPANS)
-    def located(texts: pd.Series, terms: pd.Series) -> pd.Series:
-        spans = (_locate(text, set(own), policy.stem_letters) for text, own in zip(texts, terms))
+    def located(texts: pd.Series, risky_terms: pd.Series) -> pd.Series:
+        spans = (_locate(text, set(found), policy.stem_letters) for text, found in zip(texts, risky_terms))
         return pd.Series(list(map(list, spans)), dtype=object)
 
     texts = holders.select("key", "text").dropDuplicates(["key"]).join(risky, "key", "left")
