@@ -20,7 +20,8 @@ class Signature:
 
 
 _V = "(?:version |ver |v ?)?"
-_UNDER = "(?:licensed|licenced|released|distributed|published|available|provided|offered) under (?:the terms of )?(?:the |an? )?"
+_GRANTED = "(?:licensed|licenced|released|distributed|published|available|provided|offered)"
+_UNDER = f"{_GRANTED} under (?:the terms of )?(?:the |an? )?"
 _LICENSE = "licen[sc]e"
 _SPDX = "spdx license identifier"
 _GPL = f"general public {_LICENSE}"
@@ -86,7 +87,7 @@ _LICENSE_TEXTS = (
     ("lgpl-2", "library", f"gnu library {_GPL} {_FSF}version 2"),
     ("agpl-3", "affero", f"gnu affero {_GPL} {_FSF}version 3"),
     ("agpl-3", "affero", f"gnu affero {_GPL} version 3 19 november 2007"),
-    ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts and (?:with )?no back cover texts"),
+    ("gfdl", "invariant", "no invariant sections (?:with )?no front cover texts and (?:with )?no back cover texts"),
     ("gcc-exception", "gcc", "permissions described in the gcc runtime library exception"),
     ("classpath-exception", "classpath", "designates this particular file as subject to the classpath exception"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),

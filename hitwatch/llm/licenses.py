@@ -38,7 +38,9 @@ def scan_licenses(
     labels of both, sorted, and `score` is their highest priority over 100. A null, empty or unlicensed text
     has empty arrays and the score 0.
     """
-    fixed = [Signature(label, FIXED_PHRASE_PRIORITY, max(text.split(), key=len), text) for text, label in phrases.items()]
+    fixed = [
+        Signature(label, FIXED_PHRASE_PRIORITY, max(text.split(), key=len), text) for text, label in phrases.items()
+    ]
     keywords = sorted({signature.keyword for signature in (*signatures, *fixed)})
     words = F.col("words")
     gated = (

@@ -68,7 +68,7 @@ def score_documents(
     `perplexity`. A null or wordless text has zeros, and a null perplexity.
     """
     if order < 1 or not 0 < backoff <= 1:
-        raise ValueError(f"The order must be 1 or more and the backoff above 0 and at most 1, not {order} and {backoff}")
+        raise ValueError(f"The order must be 1 or more and the backoff in (0, 1], not {order} and {backoff}")
     words = _word_blocks(docs, block_bytes)
     corpus_words = words if corpus is None else _word_blocks(corpus, block_bytes)
     n_words, n_corpus_words = (blocks.select(F.sum("n_words")).first()[0] or 0 for blocks in (words, corpus_words))

@@ -38,7 +38,7 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class RatioModel:
-    """For each bucket of hashed 1-grams to `order`-grams, the log of its share of the target over that of the corpus."""
+    """For each bucket of hashed n-grams up to `order`, the log of its share of the target over that of the corpus."""
 
     weights: tuple[int, ...]
     order: int
@@ -49,7 +49,8 @@ class RatioModel:
 
         def mean(tokens: Column) -> Column:
             def add(so_far: Column, place: Column) -> Column:
-                return sum((F.get(table, own) for own in _buckets(tokens, place, self.order, len(self.weights))), so_far)
+                buckets = _buckets(tokens, place, self.order, len(self.weights))
+                return sum((F.get(table, bucket) for bucket in buckets), so_far)
 
             total = F.aggregate(positions(F.size(tokens)), F.lit(0).cast("long"), add)
             return total / (WEIGHT_UNITS_PER_NAT * self.order) / F.greatest(F.size(tokens), F.lit(1))
@@ -64,6 +65,7 @@ def fit_ratio_model(
 
     Each bucket of the target gets `smoothing` extra counts, and the corpus gets as many in proportion to its
     size, so a bucket that is rare in both weighs about 0. If either side has no text, every weight is 0.
+    Copies all count, so a text that fills much of the corpus but none of the target weighs against itself.
     """
 
     def tagged(docs: DataFrame, trusted: bool) -> DataFrame:

@@ -22,7 +22,8 @@ WITH texts AS (
     WHERE side = 'document'
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM occurrences JOIN windows USING (phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+          FROM occurrences JOIN windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

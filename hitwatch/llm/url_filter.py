@@ -90,7 +90,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         numPartitions=shuffle_partitions(labelled.sparkSession),
     ).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.sort_array("antecedent").alias("tokens"), "confidence", F.round(F.col("support") * n_baskets).alias("bad_uses")
+        F.sort_array("antecedent").alias("tokens"),
+        "confidence",
+        F.round(F.col("support") * n_baskets).alias("bad_uses"),
     )
     rules = materialize(rules.where(F.col("bad_uses") >= least))
     general = _most_general(rules).select("tokens", "confidence", (F.col("bad_uses") / total).alias("support"))

@@ -43,7 +43,8 @@ def make_docs(spark, rows, schema="doc_id bigint, text string"):
 
 def sample_rows(folder, table, *columns):
     """Some columns of a sample table, as tuples."""
-    return [tuple(row.values()) for row in pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(folder / f"{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def same(found, expected):

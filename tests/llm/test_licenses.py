@@ -71,7 +71,7 @@ def test_usual_notices_get_their_most_exact_label(spark):
 
 
 def test_containment_comes_before_priority_and_order_breaks_ties(spark):
-    signatures = [Signature(*row) for row in [("inner", 99, "b", "b"), ("first", 50, "a", "a b"), ("twin", 50, "a", "a b")]]
+    signatures = [Signature("inner", 99, "b", "b"), *(Signature(name, 50, "a", "a b") for name in ("first", "twin"))]
     docs = make_docs(spark, [(1, "a b"), (2, "a b c")])
     found = scan_licenses(docs, [*signatures, Signature("crossing", 60, "c", "b c")], {})
     same(tuples(found, "doc_id", "labels"), [(1, ["first"]), (2, ["crossing"])])
@@ -96,6 +96,8 @@ def test_report_on_the_sample(spark, sample):
         return doc_id, len(words), len(places), first, last, ",".join(sorted({label for _, label in places}))
 
     result = queries.license_scan(spark, str(sample))
-    same(tuples(result, *result.columns[:6]), [report(*row) for row in sample_rows(sample, "documents", "doc_id", "text")])
-    assert {"mit", "apache-2", "cc-by-nc", "gpl-3", "all-rights-reserved", ""} == {row[0] for row in tuples(result, "labels")}
+    expected = [report(*row) for row in sample_rows(sample, "documents", "doc_id", "text")]
+    same(tuples(result, *result.columns[:6]), expected)
+    labels = {row[0] for row in tuples(result, "labels")}
+    assert labels == {"mit", "apache-2", "cc-by-nc", "gpl-3", "all-rights-reserved", ""}
     assert "Exchange" not in physical_plan(result)

@@ -34,7 +34,8 @@ def assert_scores_word_by_word(result, rows, corpus=None, order=3):
             while ngram and counts[ngram] == own[ngram]:
                 ngram, backoffs = ngram[1:], backoffs + 1
             unseen += not ngram
-            score += math.log10((counts[ngram] - own[ngram] if ngram else 1) / max(counts[ngram[:-1]] - own[ngram[:-1]], 1))
+            seen = counts[ngram] - own[ngram] if ngram else 1
+            score += math.log10(seen / max(counts[ngram[:-1]] - own[ngram[:-1]], 1))
         expected.append((doc_id, len(words), backoffs, unseen, score + backoffs * math.log10(0.4)))
     found = sorted(tuples(result.drop("perplexity")), key=repr)
     expected.sort(key=repr)
@@ -54,13 +55,15 @@ def test_packed_numbers_come_back(lists):
 @pytest.mark.parametrize("order, block_bytes", [(3, 2000), (1, 10**6), (5, 1)])
 def test_each_document_is_scored_against_the_others(spark, order, block_bytes):
     rows = [*((number, prose(number, 80, 30)) for number in range(20)), *odd_rows(), (50, "ka " * 5000)]
-    assert_scores_word_by_word(score_documents(make_docs(spark, rows), None, order, 0.4, block_bytes), rows, None, order)
+    result = score_documents(make_docs(spark, rows), order=order, block_bytes=block_bytes)
+    assert_scores_word_by_word(result, rows, order=order)
 
 
 def test_another_corpus_prefers_its_own_word_order(spark):
     sentence = prose(7, 200).split()
     corpus = [(1, " ".join(sentence)), (2, prose(8, 500))]
-    rows = [(1, " ".join(sentence[50:100])), (2, " ".join(random.Random(1).sample(sentence, 50))), (3, "never seen"), (4, None)]
+    shuffled = random.Random(1).sample(sentence, 50)
+    rows = [(1, " ".join(sentence[50:100])), (2, " ".join(shuffled)), (3, "never seen"), (4, None)]
     result = score_documents(make_docs(spark, rows), make_docs(spark, corpus))
     assert_scores_word_by_word(result, rows, corpus)
     perplexity = dict(tuples(result, "doc_id", "perplexity"))
@@ -75,4 +78,5 @@ def test_empty_tables(spark):
 
 def test_scores_of_the_sample(spark, data_root):
     folder = data_root / "sf0.001"
-    assert_scores_word_by_word(queries.backoff_scores(spark, str(folder)), sample_rows(folder, "documents", "doc_id", "text"))
+    rows = sample_rows(folder, "documents", "doc_id", "text")
+    assert_scores_word_by_word(queries.backoff_scores(spark, str(folder)), rows)

@@ -12,7 +12,7 @@ from hitwatch.llm import queries, tokenising
 from hitwatch.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpus import make_docs, odd_rows, prose, same, sample_rows, tuples
 
-PIECES = [*"a Word it 's 'll 12 é àí × ſж 漢 \U0001f600 . ,, ' <|endoftext|> <| |>".split(), " ", " ", "\n", "\t", "\u00a0", "\x00"]
+PIECES = [*"a Word it 's 'll 12 é àí × ſж 漢 \U0001f600 . ,, ' <|endoftext|> <| |>".split(), *"  \n\t\u00a0\x00"]
 
 
 def vocabulary_path(name=queries.TOKENIZER_FILE):
@@ -29,7 +29,9 @@ def whole_ids():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-@pytest.mark.parametrize("name, memory", [("byte_bpe_50k.json", 10**8), ("byte_bpe_50k.json", 0), ("word_bpe_49k.json", 0)])
+@pytest.mark.parametrize(
+    "name, memory", [("byte_bpe_50k.json", 10**8), ("byte_bpe_50k.json", 0), ("word_bpe_49k.json", 0)]
+)
 def test_fragments_give_the_ids_of_whole_texts(monkeypatch, name, memory):
     monkeypatch.setattr(tokenising, "MAX_REMEMBERED_BYTES", memory)
     vocabulary, chance = tokenising.load_vocabulary(vocabulary_path(name)), random.Random(3)

@@ -14,7 +14,7 @@ from tests.llm.corpus import assert_other_columns_untouched, make_docs, odd_rows
 PIECES = [*"a@b.c x @ . _ + - ( ) 1 25 256 007 10.0.0.1 +1 4111111111111111 5555 é".split(), " "]
 ADDRESS = "jd7@mail.example"
 ROWS = [
-    *((number, f"{prose(number, 8, 10)} Zoltanne Quixbury, {ADDRESS} {prose(-number, 8, 10)}") for number in range(1, 5)),
+    *((n, f"{prose(n, 8, 10)} Zoltanne Quixbury, {ADDRESS} {prose(-n, 8, 10)}") for n in range(1, 5)),
     *((number, "Copied notice from 192.0.2.1") for number in range(10, 20)),
     *((number, f"{prose(number, 40, 10)} quite") for number in range(20, 80)),
 ]
@@ -56,7 +56,8 @@ def test_long_runs_take_linear_time():
 
 def test_disclosure_is_mutual_information_over_the_entitys_own(spark):
     rows = [*ROWS, (90, "quixbury alone")]
-    found = {term: share for _, term, share in tuples(disclosing_terms(make_docs(spark, rows), Policy(max_disclosure=0.5)))}
+    terms = disclosing_terms(make_docs(spark, rows), Policy(max_disclosure=0.5))
+    found = dict(tuples(terms, "term", "disclosure"))
     weaker = math.log((4 / 75) / (4 / 75 * 5 / 75)) / -math.log(4 / 75)
     assert found == pytest.approx({"zoltanne": 1, "zol*": 1, "quixbury": weaker})
 
@@ -67,7 +68,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     cleaned = sanitise(docs)
 
     def expected(text):
-        return text and text.replace(f"Zoltanne Quixbury, {ADDRESS}", "[REMOVED] Qui*, [EMAIL]").replace("192.0.2.1", "[IP]")
+        text = text and text.replace(f"Zoltanne Quixbury, {ADDRESS}", "[REMOVED] Qui*, [EMAIL]")
+        return text and text.replace("192.0.2.1", "[IP]")
 
     same(tuples(cleaned, "doc_id", "text"), [(doc_id, expected(text)) for doc_id, text in rows])
     assert_other_columns_untouched(cleaned, docs)

@@ -4,19 +4,20 @@ import pytest
 import corpus_pipeline
 from hitwatch.llm.queries import load
 from hitwatch.sources.tables import materialize
-from tests.llm.corpus import CLASHING, prose, tuples
+from tests.llm.corpus import CLASHING, prose, same, tuples
 from tests.support import arrow_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BANNER = "Made-up banner that every site shows"
 QUESTION = prose(500, 15)
+TRUSTED = [*range(15), *range(200, 207)]
 
 
 def write_tables(folder, texts):
     docs = [(doc_id, text, None, f"site{row}", len(text or ""), *CLASHING) for row, (doc_id, text) in enumerate(texts)]
     tables = {
         "documents": arrow_table(docs, DOCUMENTS + "".join(f", {name} string" for name in CLASHING)),
-        "labels": arrow_table([(doc_id, 1, None) for doc_id in range(15)], "doc_id bigint, quality int, toxic int"),
+        "labels": arrow_table([(doc_id, 1, None) for doc_id in TRUSTED], "doc_id bigint, quality int, toxic int"),
         "benchmark": arrow_table([(1, QUESTION), (2, None)], "item_id bigint, text string"),
     }
     for name, table in tables.items():
@@ -40,7 +41,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
         assert set(tuples(before, "doc_id")) - set(tuples(docs, "doc_id")) == {(doc_id,) for doc_id, _ in planted[name]}
-    assert sorted(tuples(docs, "doc_id", "text", "n_chars")) == [(doc_id, text, len(text)) for doc_id, text in clean.items()]
+    same(tuples(docs, "doc_id", "text", "n_chars"), [(doc_id, text, len(text)) for doc_id, text in clean.items()])
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     totals = tuples(pieces.groupBy("doc_id", "doc_tokens").sum("length"))

@@ -53,7 +53,7 @@ def test_counts_and_verdicts_at_their_edges(spark):
 
 
 def test_log_ratio_of_a_worked_example(spark):
-    # Both texts have "a" and "a at the start", which weigh 0. Only the target has "b" and "a b", and it lacks "!" and "a !".
+    # Both texts have "a" and "a at the start", which weigh 0. Only the target has "b" and "a b".
     docs = make_docs(spark, [(1, "a b"), (2, "a!"), (3, None)])
     model = fit_ratio_model(docs.where("doc_id = 1"), docs, smoothing=1)
     scores = dict(tuples(judge_quality(docs, model), "doc_id", "log_ratio"))
@@ -68,7 +68,8 @@ def test_empty_table(spark):
 def test_verdicts_agree_with_labels_that_were_held_out(spark, sample):
     docs, labels = (queries.load(spark, str(sample), name) for name in ("documents", "labels"))
     judged = judge_quality(docs, queries.fit_quality_model(docs, labels.where("doc_id % 2 = 0")))
-    outcomes = Counter(tuples(judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed"), "quality", "kept"))
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
+    outcomes = Counter(tuples(held_out, "quality", "kept"))
     assert outcomes[0, False] >= 10 and outcomes[1, True] >= 100
     assert outcomes[0, True] + outcomes[1, False] <= 0.02 * outcomes.total()
     assert "Exchange" not in physical_plan(judged)

@@ -35,7 +35,8 @@ def listed_verdict(url):
 @pytest.fixture(scope="module")
 def mined(spark):
     examples = labelled_urls(1, 1500)
-    return mine_rules(make_docs(spark, [*examples, *examples[:50], (None, True), ("http://casino.test/", None)], LABELLED))
+    odd = [*examples[:50], (None, True), ("http://casino.test/", None)]
+    return mine_rules(make_docs(spark, [*examples, *odd], LABELLED))
 
 
 def test_rules_are_the_most_general_of_all_confident_combinations(mined):
@@ -74,7 +75,7 @@ def test_listed_rules_come_first_and_odd_urls_get_a_verdict(spark, mined):
 
 def test_a_long_template_does_not_blow_up_the_fit(spark):
     template = "/".join("x" * length for length in range(1, 41))
-    examples = [(f"http://a.test/{template if number % 3 == 0 else 'news'}/{number}", number % 3 == 0) for number in range(90)]
+    examples = [(f"http://a.test/{template if n % 3 == 0 else 'news'}/{n}", n % 3 == 0) for n in range(90)]
     rules = tuples(mine_rules(make_docs(spark, examples, LABELLED), Mining(max_tokens=6)), "tokens", "confidence")
     assert [(len(tokens), confidence) for tokens, confidence in rules] == [(1, 1.0)] * 6
 
