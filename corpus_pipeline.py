@@ -6,6 +6,8 @@ result is stored as Parquet and read again, so no stage recomputes another, even
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from hitwatch.llm.quality import keep_good_documents
 from hitwatch.llm.queries import fit_quality_model, load, packed_pieces
 from hitwatch.llm.simhash import drop_near_duplicates
 from hitwatch.llm.text import SPACED_WORD
-from hitwatch.sources.tables import materialize
+from hitwatch.session import build_session
+from hitwatch.sources import folders
+from hitwatch.sources.tables import materialize, overwrite_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +45,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' tokens into the pieces of training sequences, each with its ids and their checksum."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    pieces, checksum = packed_pieces(docs), F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -60,3 +64,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("out", help="where the pieces of the sequences go")
+    arguments = parser.parse_args()
+    spark = build_session()
+    folders.check_apart(spark, [arguments.tables], [arguments.out])
+    folders.check_replaceable(spark, arguments.out)
+    with folders.scratch_scope(spark):
+        overwrite_table(run(spark, arguments.tables), arguments.out)
+
+
+if __name__ == "__main__":
+    main()
