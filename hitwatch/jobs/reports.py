@@ -58,6 +58,10 @@ def _top_clock_hours(log: DataFrame) -> DataFrame:
     return top_bandwidth_hours(log).withColumn("hour", iso_time(second_of("hour_start")))
 
 
+def _write_full_ranking(log: DataFrame, path: str) -> None:
+    write_report(resource_bandwidth(log), path, ["resource", "total_bytes"])
+
+
 def _four_reports(hours: Callable[[DataFrame], DataFrame], blocked: Report) -> dict[str, Report]:
     return {
         "hosts": _ranking(top_hosts, "host", "hits"),
@@ -75,7 +79,7 @@ BANDWIDTH_REPORTS = {
     "clock_hours": _ranking(_top_clock_hours, "hour", "total_bytes"),
     "windows": _ranking(top_bandwidth_windows, "time_label", "total_bytes"),
     "resource_hits": _ranking(top_resources_by_hits, "resource", "hits"),
-    "resource_bytes": Report(lambda log, path: write_report(resource_bandwidth(log), path, ["resource", "total_bytes"])),
+    "resource_bytes": Report(_write_full_ranking),
 }
 
 

@@ -32,7 +32,8 @@ def store_text_logs(spark: SparkSession, log_path: str, out_dir: str, encoding:
 
     files = materialize(parsed.groupBy("file_name").agg(F.max("line_no").alias("lines")))
     counted = SlicedWindow.fit(files, [], ["file_name"]).running_sum(files, F.col("lines"), "through")
-    placed = balanced_join(accepted(parsed), counted.selectExpr("file_name", "through - lines AS before"), ["file_name"])
+    offsets = counted.selectExpr("file_name", "through - lines AS before")
+    placed = balanced_join(accepted(parsed), offsets, ["file_name"])
     numbered = placed.withColumn("seq", F.col("before") + F.col("line_no"))
     overwrite_table(numbered.select(*schemas.column_names(NUMBERED_REQUESTS)), table)
     overwrite_table(rejected(parsed), rejects)

@@ -112,7 +112,8 @@ def _blocks(triples: DataFrame) -> DataFrame:
     headed = balanced_join(members, heads, ["level", "leader"])
     profiles = F.count_distinct("profile")
     worth_merging = profiles * (profiles - 1) <= F.sum(F.col("holders") - 1)
-    judged = balanced_join(headed, headed.groupBy("level", "head").agg(worth_merging.alias("merged")), ["level", "head"])
+    verdicts = headed.groupBy("level", "head").agg(worth_merging.alias("merged"))
+    judged = balanced_join(headed, verdicts, ["level", "head"])
     return judged.selectExpr("profile", "size", "level", "if(merged, xxhash64(head), triple) AS block").distinct()
 
 

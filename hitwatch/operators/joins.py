@@ -64,7 +64,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
 def balanced_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Store `table`, and broadcast it if it turns out small; otherwise use `salted_join`. No setting is relied on."""
     lookup = Lookup.store(table, on)
-    return rows.join(F.broadcast(lookup.table), on, how) if lookup.is_small() else salted_join(rows, lookup.table, on, how)
+    if lookup.is_small():
+        return rows.join(F.broadcast(lookup.table), on, how)
+    return salted_join(rows, lookup.table, on, how)
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,8 @@ class Lookup:
 
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        return self.stored_bytes <= int(self.table.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES)))
+        limit = self.table.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))
+        return self.stored_bytes <= int(limit)
 
     def sieve(self, rows: DataFrame) -> DataFrame:
         """The `rows` that have a partner and a few that have none, without shuffling them."""

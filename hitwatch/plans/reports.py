@@ -38,7 +38,7 @@ def publish_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyse_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log files as a request table, write its bandwidth reports, and return the load that each request met."""
+    """Store the log files as a request table, write its bandwidth reports, and return the load each request met."""
     return text_logs.analyse_text_logs(spark, _log_folder(spark, data_dir), scratch_folder(spark, "analysis"))
 
 

@@ -46,7 +46,8 @@ PUBLISHED_FILES = f"""
 WITH lines AS ({standard_reports("FROM main.access_log")}),
 texts AS (
     SELECT report, count(line) AS lines, coalesce(string_agg(line || chr(10), '' ORDER BY position), '') AS text
-    FROM unnest(['hosts', 'resources', 'hours', 'blocked']) reports(report) LEFT JOIN lines USING (report) GROUP BY report
+    FROM unnest(['hosts', 'resources', 'hours', 'blocked']) reports(report)
+    LEFT JOIN lines USING (report) GROUP BY report
 )
 SELECT texts.report || '.txt' AS report, texts.report != 'blocked' AS plain_file, lines, strlen(text) AS size_bytes,
        if(plain_file, text, NULL) AS content

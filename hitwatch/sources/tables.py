@@ -118,8 +118,9 @@ class Snapshots:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest. Before the first one it is empty."""
         held = {number: folder for folder, number in self._held().items() if version is None or number <= version}
-        number = max(held, default=-1)
-        return read_stored(self.spark, held[number], self.schema) if number >= 0 else empty_table(self.spark, self.schema)
+        if max(held, default=-1) < 0:
+            return empty_table(self.spark, self.schema)
+        return read_stored(self.spark, held[max(held)], self.schema)
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as one version, in place of an earlier attempt at it or else of the older version."""

@@ -72,8 +72,8 @@ class BatchLog:
             folders.write_small_file(self.spark, f"{self.path}/_RUN", f"{run} {first_batch}")
 
         names, slot = column_names(self.schema), f"slot={batch_id - first_batch}"
-        batch = F.lit(batch_id).cast("bigint").alias("batch")
-        overwrite_table(rows.select(*names, batch, slot_of(second, MINUTE).alias("minute")), f"{self._turn(run)}/{slot}")
+        batch, minute = F.lit(batch_id).cast("bigint").alias("batch"), slot_of(second, MINUTE).alias("minute")
+        overwrite_table(rows.select(*names, batch, minute), f"{self._turn(run)}/{slot}")
         return self._read(self._turn(run), [slot]).select(*names)
 
     def read(
@@ -91,7 +91,8 @@ class BatchLog:
             hours = {minute // MINUTES_PER_HOUR for minute in minutes if run}
             hours = [hour for hour in hours if folders.exists(self.spark, f"{closed}/hour={hour}")]
         wanted = [f"hour={hour}" for hour in hours if since is None or hour >= since // HOUR]
-        rows = self._read(closed, wanted).where(F.col("batch") < first_batch).union(self._recent(run, first_batch, before))
+        rows = self._read(closed, wanted).where(F.col("batch") < first_batch)
+        rows = rows.union(self._recent(run, first_batch, before))
         if minutes is not None:
             rows = rows.where(f"minute IN ({', '.join(map(str, minutes)) or 'NULL'})")
         if since is not None:

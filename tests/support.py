@@ -113,7 +113,8 @@ def recorded_writes():
 
         return record_and_write
 
-    with patch.multiple(DataFrameWriter, **{name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "text")}):
+    writes = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "text")}
+    with patch.multiple(DataFrameWriter, **writes):
         yield plans
 
 

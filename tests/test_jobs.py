@@ -169,4 +169,5 @@ def test_watch_list_gathers_signals_bans_and_evidence(spark, tmp_path):
         ("b", 1, 0, 0, 0, False, "b", 3, 120, 3, False),
         ("c", 1, 0, 0, 0, False, "b", 3, 121, 0, False),
     ]
-    assert rows(spark.read.parquet(f"{tmp_path}/evidence"), "seq", "raw") == rows(log.where("host != 'd'"), "seq", "raw")
+    evidence = spark.read.parquet(f"{tmp_path}/evidence")
+    assert rows(evidence, "seq", "raw") == rows(log.where("host != 'd'"), "seq", "raw")

@@ -89,7 +89,8 @@ def test_rankings_are_plain_files_that_replace_what_was_there(spark, tmp_path):
     requests = timeline("éF0 éF1 éF2 éG3")
     make_log(spark, requests).write.parquet(f"{tmp_path}/table")
     (tmp_path / "hosts.txt").write_text("an older and longer report\n" * 3)
-    described = {row[0]: row[1:] for row in rows(publish_report_files(spark, f"{tmp_path}/table", **report_paths(tmp_path)))}
+    published = publish_report_files(spark, f"{tmp_path}/table", **report_paths(tmp_path))
+    described = {row[0]: row[1:] for row in rows(published)}
     assert (tmp_path / "hosts.txt").read_bytes() == "é,4\n".encode()
     assert described["hosts.txt"] == (True, 1, 5, "é,4\n")
     assert described["blocked.txt"] == (False, 1, len(requests[3]["raw"].encode()) + 1, None)

@@ -71,8 +71,9 @@ def test_every_form_of_the_same_bytes_gives_the_same_lines_and_is_stored_once(sp
     content = f"\ufeff{line}\n{line}\n".encode()
     for name, packed in {"a.log": content, "a.gz": gzip.compress(content), "a.bz2": bz2.compress(content)}.items():
         (tmp_path / name).write_bytes(packed)
+    whole = make_table(spark, [(content.decode()[:-1],)], "value string")
     for codec in ("deflate", "lz4", "snappy"):
-        make_table(spark, [(content.decode()[:-1],)], "value string").write.text(f"{tmp_path}/{codec}", compression=codec)
+        whole.write.text(f"{tmp_path}/{codec}", compression=codec)
     with recorded_writes() as plans:
         parsed = read_log_lines(spark, str(tmp_path), stored_as=parse_lines)
     assert rows(parsed, "line_no", "host", "raw") == [(1, "ï»¿a", f"ï»¿{line}")] * 6 + [(2, "a", line)] * 6

@@ -67,13 +67,14 @@ def test_lines_are_distinct_by_their_exact_text(spark):
 def test_ranges_include_both_ends(spark):
     spans = [(0, 3599), (3600, 3600), (1, None), (None, 9999), (3600, 0), (-9, -1)]
     ranges = [(range_id, at(start), at(end), None) for range_id, (start, end) in enumerate(spans)]
-    found = periods.requests_by_range(make_log(spark, SIZED), make_table(spark, ranges, schemas.TABLES["review_ranges"]))
+    asked = make_table(spark, ranges, schemas.TABLES["review_ranges"])
+    found = periods.requests_by_range(make_log(spark, SIZED), asked)
     assert rows(found, "range_id", "seq") == [(0, 0), (0, 1), (1, 2), (2, 1), (2, 2)]
 
 
 def test_a_line_is_late_after_more_than_a_minute(spark):
     raw = SIZED[0]["raw"]
-    lines = [(1, "s", at(60), raw), (2, "s", at(61), raw), (2, "s", at(61), raw), (3, None, at(-1), raw), (4, "s", at(0), "")]
+    lines = [(1, "s", at(60), raw), *[(2, "s", at(61), raw)] * 2, (3, None, at(-1), raw), (4, "s", at(0), "")]
     found = delivery.delivery_lag(make_table(spark, lines, schemas.TABLES["log_lines"]))
     assert rows(found) == [("s", day(0), 2, 1, 60, 61), (None, day(-1), 1, 0, -1, -1)]
 
@@ -170,10 +171,12 @@ def test_a_visitor_counts_for_seven_days(spark):
 def test_a_cached_reply_lasts_its_lifetime_unless_the_size_changes(spark, any_size):
     sizes = [(-1, 5), (58, 5), (59, 5), (59, 7), (59, 7), (100, 5), (159, 5), (160, 5)]
     ignored = [request("a", 1, size=None), request("a", 1, size=0), request("a", 1, status=304), *timeline("aS1")]
-    log = make_log(spark, [*(request("a", second, size=size) for second, size in sizes), request("a", 0, "/b"), *ignored])
+    repeated = [request("a", second, size=size) for second, size in sizes]
+    log = make_log(spark, [*repeated, request("a", 0, "/b"), *ignored])
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         found = rows(caching.cache_savings(log, [60, HOUR]))
-    assert found == [(60, "/", 8, 5, 44, 17), (60, "/b", 1, 1, 100, 0), (HOUR, "/", 8, 3, 44, 27), (HOUR, "/b", 1, 1, 100, 0)]
+    assert found[:2] == [(60, "/", 8, 5, 44, 17), (60, "/b", 1, 1, 100, 0)]
+    assert found[2:] == [(HOUR, "/", 8, 3, 44, 27), (HOUR, "/b", 1, 1, 100, 0)]
 
 
 @pytest.mark.parametrize("short_visit", [6, 100])
