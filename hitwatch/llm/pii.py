@@ -28,7 +28,7 @@ from hitwatch.llm.identifiers import TELLTALE, find_identifiers
 from hitwatch.llm.joins import lookup_join, row_key, with_findings
 from hitwatch.llm.spans import replace_spans
 from hitwatch.llm.text import PLAIN_WORD, plain_words, whole_text
-from hitwatch.operators.joins import salted_join
+from hitwatch.operators.joins import Lookup, salted_join
 from hitwatch.sources.tables import materialize
 
 SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
@@ -136,7 +136,8 @@ def _disclosures(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFra
     pairs = materialize(pairs.where("enough"))
 
     terms = docs.select(F.explode(_terms(plain_words(whole_text()), policy)).alias("term"))
-    counted = salted_join(pairs, terms.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
+    needed = Lookup.store(pairs.select("term"), ["term"]).sieve(terms)
+    counted = salted_join(pairs, needed.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
     mutual = information + F.log(F.col("with_both") / F.col("with_term"))
     measured = counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
