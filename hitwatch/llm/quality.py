@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,30 +50,31 @@ class RatioModel:
         table = F.from_json(F.lit(json.dumps(self.weights, separators=",:")), "array<long>")
 
         def mean(tokens: Column) -> Column:
-            def add(so_far: Column, place: Column) -> Column:
-                buckets = _buckets(tokens, place, self.order, len(self.weights))
-                return sum((F.get(table, bucket) for bucket in buckets), so_far)
+            def weight(token: Column, place: Column) -> Column:
+                buckets = _buckets(tokens, token, place, self.order, len(self.weights))
+                return reduce(add, (F.get(table, bucket) for bucket in buckets))
 
-            total = F.aggregate(positions(F.size(tokens)), F.lit(0).cast("long"), add)
+            total = F.aggregate(F.transform(tokens, weight), F.lit(0).cast("long"), add)
             return total / (WEIGHT_UNITS_PER_NAT * self.order) / F.greatest(F.size(tokens), F.lit(1))
 
         return let(_token_hashes(text), mean)
 
 
 def fit_ratio_model(
-    target: DataFrame, corpus: DataFrame, order: int = 2, buckets: int = 16_384, smoothing: float = 4.0
+    target: DataFrame, corpus: DataFrame, order: int = 2, bucket_bits: int = 14, smoothing: float = 4.0
 ) -> RatioModel:
-    """Count the hashed n-grams in all texts of a trusted `target` and of the raw `corpus`.
+    """Count the hashed n-grams of all of a trusted `target` and of the raw `corpus`, in `2 ** bucket_bits` buckets.
 
     Each bucket of the target gets `smoothing` extra counts, and the corpus gets as many in proportion to its
     size, so a bucket that is rare in both weighs about 0. If either side has no text, every weight is 0.
     Copies all count, so a text that fills much of the corpus but none of the target weighs against itself.
     """
+    buckets = 1 << bucket_bits
 
     def tagged(docs: DataFrame, trusted: bool) -> DataFrame:
         texts = docs.select(computed_once(_token_hashes(whole_text())).alias("tokens"))
         places = texts.select("tokens", F.posexplode_outer("tokens")).where("pos IS NOT NULL")
-        own = F.stack(F.lit(order), *_buckets(F.col("tokens"), F.col("pos"), order, buckets))
+        own = F.stack(F.lit(order), *_buckets(F.col("tokens"), F.col("col"), F.col("pos"), order, buckets))
         return places.select(own.alias("bucket")).groupBy("bucket").count().withColumn("trusted", F.lit(trusted))
 
     both = tagged(target, True).unionByName(tagged(corpus, False)).groupBy("bucket")
@@ -101,7 +104,7 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
     text, words = F.col("text"), F.col("words")
     texts = docs.select("doc_id", whole_text().alias("text"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
-    measures = F.struct(
+    measures = (
         F.size(words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
         (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOL, ""))).cast("long").alias("n_symbols"),
@@ -111,7 +114,7 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
     )
     measured = texts.select("*", computed_once(matches(text, SPACED_WORD)).alias("words"))
     return (
-        measured.select("doc_id", F.inline(F.array(measures)))
+        measured.select("doc_id", *measures)
         .withColumn("base_failed", _fails_counts(F.col("n_words"), F.col("n_repeat_words"), rules))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= rules.min_log_ratio))
     )
@@ -130,11 +133,11 @@ def _token_hashes(text: Column) -> Column:
     return F.transform(matches(text, TOKEN), lambda token: F.hash(token))
 
 
-def _buckets(tokens: Column, place: Column, order: int, buckets: int) -> list[Column]:
-    """The buckets of the n-grams that end at a token. Those at the start of a text have fewer tokens."""
-    own, before = F.get(tokens, place), [F.get(tokens, place - back) for back in range(1, order)]
+def _buckets(tokens: Column, own: Column, place: Column, order: int, buckets: int) -> list[Column]:
+    """The buckets of the n-grams that end in the token `own` at `place`. Those at the start of a text have fewer tokens."""
+    before = [F.get(tokens, place - back) for back in range(1, order)]
     hashes = [own, *(F.hash(own, *before[:back]) for back in range(1, order))]
-    return [F.pmod(ngram, F.lit(buckets)) for ngram in hashes]
+    return [ngram.bitwiseAND(buckets - 1) for ngram in hashes]
 
 
 def _repeats(values: Column) -> Column:

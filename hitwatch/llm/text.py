@@ -55,4 +55,4 @@ def window_hashes(words: Column, length: int) -> Column:
     def combined(halves: Column) -> Column:
         return F.transform(halves, lambda half, place: F.xxhash64(half, F.get(halves, place + step)))
 
-    return let(window_hashes(words, length - step), combined)
+    return let(words if length == 2 else window_hashes(words, length - step), combined)
