@@ -1,3 +1,3 @@
 """Traffic reports and failed-login detection for web access logs, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

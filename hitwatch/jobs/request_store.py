@@ -21,25 +21,31 @@ from hitwatch.functions.requests import total
 from hitwatch.sources import folders
 from hitwatch.sources.tables import (
     append_rows,
+    materialize,
     overwrite_partitions,
     overwrite_table,
     read_days,
     read_stored,
 )
 
-# A day is compacted if its rows would fill less than half as many files of this size as they lie in.
+# A day that several writes have added to is compacted if half as many files of this size would hold it.
 FILE_BYTES = 16 << 20
 _ROWS = f"tier string, {schemas.ACCESS_LOG}, hits bigint, day date"
 
 
 def append_requests(log: DataFrame, store: str) -> None:
-    """Add a load of requests to the store. Loads must come in order of `seq`, and may be repeated after a stop."""
+    """Add a load of requests to the store.
+
+    `seq` must keep rising from load to load. A request that the store already covers is skipped, so a load
+    may be repeated after a stop.
+    """
     spark = log.sparkSession
     _finish_replacing(spark, store)
     new = log.select(F.lit("request").alias("tier"), *schemas.column_names(schemas.ACCESS_LOG))
     new = new.withColumns({"hits": F.lit(1).cast("bigint"), "day": day_of()})
     days, first = new.agg(F.collect_set("day"), F.min("seq")).first()
     known = read_days(spark, store, _ROWS, days).where(F.col("seq") >= first)
+    known = materialize(known.select("tier", "day", "resource", "seq"))
     # A total keeps the greatest `seq` that went into it.
     folded = known.where("tier = 'total'").selectExpr("day AS folded_day", "resource AS folded", "seq AS last_seq")
     unfolded = new.join(folded, F.expr("day = folded_day AND resource = folded AND seq <= last_seq"), "left_anti")
@@ -55,8 +61,9 @@ def maintain_store(spark: SparkSession, store: str, cut_off: datetime) -> None:
         return
     _finish_replacing(spark, store)
     expired = (F.col("tier") == "request") & (F.col("ts") < F.lit(cut_off))
-    files = spark.read.schema(_ROWS).parquet(store).groupBy("day", "_metadata.file_path", "_metadata.file_size")
-    scattered = F.count("*") >= 2 * F.ceil(F.sum("file_size") / FILE_BYTES)
+    files = spark.read.schema(_ROWS).parquet(store).groupBy("day", "_metadata.file_name", "_metadata.file_size")
+    writes = F.count_distinct(F.regexp_extract("file_name", r"part-\d+-([^.]*)", 1))
+    scattered = (writes > 1) & (F.count("*") >= 2 * F.ceil(F.sum("file_size") / FILE_BYTES))
     days = files.agg(F.bool_or(expired).alias("due")).groupBy("day").agg((F.bool_or("due") | scattered).alias("due"))
     rows = read_days(spark, store, _ROWS, [row.day for row in days.where("due").collect()])
 

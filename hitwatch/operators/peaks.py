@@ -50,9 +50,10 @@ def top_bandwidth_windows(log: DataFrame, seconds: int = HOUR, k: int = 10) -> D
 
 
 def _top_trailing(log: DataFrame, amount: Column, name: str, seconds: int, k: int) -> DataFrame:
-    per_second = log.groupBy(second_of().alias("sec")).agg(
-        amount.alias("amount"), F.max_by("time_label", "seq").alias("time_label")
-    )
+    # With the label as a key, the log is aggregated by hashing. Choosing a label among its rows would sort them.
+    labels = log.groupBy(second_of().alias("sec"), "time_label").agg(amount.alias("amount"), F.max("seq").alias("seq"))
+    last_label = F.max_by("time_label", "seq").alias("time_label")
+    per_second = labels.groupBy("sec").agg(F.sum("amount").alias("amount"), last_label)
     windows = trailing_sums(per_second, "amount", {name: seconds})
     return top_k(windows.select("time_label", name), name, "time_label", k)
 

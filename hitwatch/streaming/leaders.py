@@ -50,7 +50,7 @@ def running_peaks(requests: DataFrame, path: str, batch_id: int, seconds: int =
     spark = requests.sparkSession
     table = _PartedTotals(spark, f"{path}/totals", "sec bigint, hits bigint, seq bigint, tz string, part bigint")
     first_request = F.min("seq").alias("seq"), F.min_by("tz", "seq").alias("tz")
-    counts = requests.groupBy(second_of().alias("sec")).agg(F.count("*").alias("hits"), *first_request)
+    counts = requests.groupBy(second_of().alias("sec"), "tz").agg(F.count("*").alias("hits"), F.min("seq").alias("seq"))
     placed = counts.withColumn("part", slot_of("sec", DAY))
     touched = table.add(placed, batch_id, "sec", F.sum("hits").alias("hits"), *first_request)
 
