@@ -2,7 +2,7 @@
 
 The second is the importance weight of Xie et al., "Data Selection for Language Models via Importance
 Resampling" (2023), divided by the document's length and held against a threshold instead of being sampled
-from. Fitting shuffles only bucket counts; judging shuffles nothing.
+from. No text is shuffled: fitting moves bucket counts, a report one short row per document, and filtering nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import computed_once, let
-from hitwatch.llm.joins import unused_name
+from hitwatch.llm.joins import row_key, unused_name
 from hitwatch.llm.text import PLAIN_WORD, SPACED_WORD, matches, positions, whole_text, window_hashes, window_text
 from hitwatch.sources.tables import materialize
 
@@ -26,6 +26,8 @@ TOKEN = PLAIN_WORD + r"|\p{Punct}+"
 # Weights are whole numbers, so that a score does not depend on the order in which they are added.
 WEIGHT_UNITS_PER_NAT = 10_000
 
+_TOKEN_COLUMNS = ("tokens", "token", "place")
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -45,19 +47,15 @@ class RatioModel:
     weights: tuple[int, ...]
     order: int
 
-    def log_ratio(self, text: Column) -> Column:
-        """The mean weight of a text's n-grams, in nats; 0 if it has none."""
+    def weight(self, tokens: Column, own: Column, place: Column) -> Column:
+        """The summed weights of the n-grams that end in the token `own` at `place`."""
         table = F.from_json(F.lit(json.dumps(self.weights, separators=",:")), "array<long>")
+        buckets = _buckets(tokens, own, place, self.order, len(self.weights))
+        return reduce(add, (F.get(table, bucket) for bucket in buckets))
 
-        def mean(tokens: Column) -> Column:
-            def weight(token: Column, place: Column) -> Column:
-                buckets = _buckets(tokens, token, place, self.order, len(self.weights))
-                return reduce(add, (F.get(table, bucket) for bucket in buckets))
-
-            total = F.aggregate(F.transform(tokens, weight), F.lit(0).cast("long"), add)
-            return total / (WEIGHT_UNITS_PER_NAT * self.order) / F.greatest(F.size(tokens), F.lit(1))
-
-        return let(_token_hashes(text), mean)
+    def log_ratio(self, total_weight: Column, n_tokens: Column) -> Column:
+        """The mean weight of a text's n-grams, in nats; 0 if it has none."""
+        return total_weight / (WEIGHT_UNITS_PER_NAT * self.order) / F.greatest(n_tokens, F.lit(1))
 
 
 def fit_ratio_model(
@@ -72,10 +70,9 @@ def fit_ratio_model(
     buckets = 1 << bucket_bits
 
     def tagged(docs: DataFrame, trusted: bool) -> DataFrame:
-        texts = docs.select(computed_once(_token_hashes(whole_text())).alias("tokens"))
-        places = texts.select("tokens", F.posexplode_outer("tokens")).where("pos IS NOT NULL")
-        own = F.stack(F.lit(order), *_buckets(F.col("tokens"), F.col("col"), F.col("pos"), order, buckets))
-        return places.select(own.alias("bucket")).groupBy("bucket").count().withColumn("trusted", F.lit(trusted))
+        own = F.stack(F.lit(order), *_buckets(*map(F.col, _TOKEN_COLUMNS), order, buckets))
+        counted = _token_rows(docs).select(own.alias("bucket")).groupBy("bucket").count()
+        return counted.withColumn("trusted", F.lit(trusted))
 
     both = tagged(target, True).unionByName(tagged(corpus, False)).groupBy("bucket")
     counts = materialize(
@@ -102,7 +99,7 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
     A null or empty text has zeros throughout, and too few words.
     """
     text, words = F.col("text"), F.col("words")
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", row_key().alias("key"), whole_text().alias("text"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
     measures = (
         F.size(words).cast("long").alias("n_words"),
@@ -110,11 +107,15 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
         (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOL, ""))).cast("long").alias("n_symbols"),
         let(lines, _repeats).cast("long").alias("n_dup_lines"),
         _repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
-        model.log_ratio(text).alias("log_ratio"),
     )
     measured = texts.select("*", computed_once(matches(text, SPACED_WORD)).alias("words"))
+    log_ratio = model.log_ratio(F.sum(model.weight(*map(F.col, _TOKEN_COLUMNS))), F.count("*"))
+    scores = _token_rows(docs).groupBy("key").agg(log_ratio.alias("log_ratio"))
     return (
-        measured.select("doc_id", *measures)
+        measured.select("key", "doc_id", *measures)
+        .join(scores, "key", "left")
+        .drop("key")
+        .fillna(0.0, "log_ratio")
         .withColumn("base_failed", _fails_counts(F.col("n_words"), F.col("n_repeat_words"), rules))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= rules.min_log_ratio))
     )
@@ -122,22 +123,30 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
 
 def keep_good_documents(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `docs` that `judge_quality` marks as kept, unchanged."""
+
+    def log_ratio(tokens: Column) -> Column:
+        weights = F.transform(tokens, lambda own, place: model.weight(tokens, own, place))
+        return model.log_ratio(F.aggregate(weights, F.lit(0).cast("long"), add), F.size(tokens))
+
     name = unused_name(docs, "words")
     words = F.col(name)
     fails = _fails_counts(F.size(words).cast("long"), _repeated_words(words, rules.repeat_window), rules)
     worded = docs.withColumn(name, computed_once(matches(whole_text(), SPACED_WORD)))
-    return worded.where(F.when(~fails, model.log_ratio(whole_text())) >= rules.min_log_ratio).drop(name)
+    score = F.when(~fails, let(matches(whole_text(), TOKEN), log_ratio))
+    return worded.where(score >= rules.min_log_ratio).drop(name)
 
 
-def _token_hashes(text: Column) -> Column:
-    return F.transform(matches(text, TOKEN), lambda token: F.hash(token))
+def _token_rows(docs: DataFrame) -> DataFrame:
+    """A row for each token. Spark runs these through generated code, at half the cost of a loop over an array."""
+    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    texts = keyed.select("key", computed_once(matches(F.col("text"), TOKEN)).alias("tokens"))
+    return texts.select("*", F.posexplode("tokens").alias("place", "token"))
 
 
 def _buckets(tokens: Column, own: Column, place: Column, order: int, buckets: int) -> list[Column]:
-    """The buckets of the n-grams that end in the token `own` at `place`. Those at the start of a text have fewer tokens."""
+    """The buckets of the n-grams that end in the token `own` at `place`. At the start of a text they are shorter."""
     before = [F.get(tokens, place - back) for back in range(1, order)]
-    hashes = [own, *(F.hash(own, *before[:back]) for back in range(1, order))]
-    return [ngram.bitwiseAND(buckets - 1) for ngram in hashes]
+    return [F.hash(own, *before[:back]).bitwiseAND(buckets - 1) for back in range(order)]
 
 
 def _repeats(values: Column) -> Column:

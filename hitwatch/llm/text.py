@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.arrays import let
 
-# Anything between ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# Anything between ASCII white space, as Spark reads the pattern.
+SPACED_WORD = r"\S+"
 # The ASCII characters other than letters and digits, for use in a character class, and anything between them.
-GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks listed characters up in a table, but tries ranges one by one.
+GAP = "".join(f"\\x{code:02X}" for code in range(0x80) if not chr(code).isalnum())
 PLAIN_WORD = f"[^{GAP}]+"
 
 

@@ -67,12 +67,14 @@ def test_empty_table(spark):
 
 def test_verdicts_agree_with_labels_that_were_held_out(spark, sample):
     docs, labels = (queries.load(spark, str(sample), name) for name in ("documents", "labels"))
-    judged = judge_quality(docs, queries.fit_quality_model(docs, labels.where("doc_id % 2 = 0")))
+    model = queries.fit_quality_model(docs, labels.where("doc_id % 2 = 0"))
+    judged, kept = judge_quality(docs, model), keep_good_documents(docs, model)
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
     outcomes = Counter(tuples(held_out, "quality", "kept"))
     assert outcomes[0, False] >= 10 and outcomes[1, True] >= 100
     assert outcomes[0, True] + outcomes[1, False] <= 0.02 * outcomes.total()
-    assert "Exchange" not in physical_plan(judged)
+    same(tuples(kept, "doc_id"), tuples(judged.where("kept"), "doc_id"))
+    assert "Exchange" not in physical_plan(kept)
 
 
 def test_counts_of_the_sample(spark, sample):
