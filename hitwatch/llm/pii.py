@@ -105,11 +105,11 @@ def _mentions(text: str, near_words: int) -> Iterator[dict]:
 
 
 def _free_words(text: str, identifiers: Iterable[tuple[str, int, int, str]]) -> Iterator[tuple[int, int, str]]:
-    """`start, end` and spelling of the plain words that remain when the identifiers are blanked out."""
-    lowered, word, done = text.translate(_LOWER), re.compile(PLAIN_WORD), 0
-    for start, end in [*sorted(found[1:3] for found in identifiers), (len(text), len(text))]:
-        yield from ((*match.span(), match[0]) for match in word.finditer(lowered, done, start))
-        done = max(done, end)
+    """`start, end` and spelling of the plain words that have no part in an identifier."""
+    taken = {position for _, start, end, _ in identifiers for position in range(start, end)}
+    for match in re.finditer(PLAIN_WORD, text.translate(_LOWER)):
+        if taken.isdisjoint(range(*match.span())):
+            yield *match.span(), match[0]
 
 
 def _stem(word: Column, policy: Policy) -> Column:

@@ -36,7 +36,7 @@ def plain_search(text):
     return [
         (kind, *match.span())
         for kind, (pattern, passes) in zip(KINDS, checks)
-        for match in re.finditer(pattern, text)
+        for match in re.finditer(pattern, text or "")
         if passes(match[0])
     ]
 
