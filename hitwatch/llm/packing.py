@@ -25,7 +25,7 @@ from hitwatch.sources.tables import materialize
 
 SEQUENCE_TOKENS = 1024
 ID_BYTES = 4
-CHUNK_BYTES = 10 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
@@ -97,6 +97,8 @@ def _tokenised_ranges(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
             columns = [chunk["doc_id"], np.diff(offsets), packed, before + offsets[:-1]]
             yield pa.record_batch(columns, ["doc_id", "doc_tokens", "ids", "before"])
             before += offsets[-1]
+            # Arrow would keep what the chunk needed, even while the worker waits for another job.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ["doc_id", "text_hash"]

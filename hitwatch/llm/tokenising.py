@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from hitwatch.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 # A worker stops remembering further fragments when they and their ids take this much memory.
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
 # A fragment of this form is one word to a byte-level tokenizer, so it can go straight to the merges.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
 # Such a tokenizer spells a visible byte as itself, and these others as the characters from U+0100 on.
