@@ -4,7 +4,7 @@ They apply an operator with its defaults to a whole table, and flatten its array
 that are easy to compare between runs. The tables are:
 
 * `documents`: `doc_id, text, source`;
-* `labels`: `doc_id, quality, toxic`, the verdicts of reviewers on some documents, as 0 or 1;
+* `labels`: `doc_id, quality, toxic`, the verdicts of annotators on some documents, as 0 or 1;
 * `benchmark`: `item_id, text`;
 * `pages`: `page_id, url`.
 """
@@ -38,7 +38,7 @@ def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> quality.RatioModel:
-    """Hold the documents that reviewers found good and not toxic against all of `docs`."""
+    """Hold the documents that annotators found good and not toxic against all of `docs`."""
     trusted = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id").distinct()
     return quality.fit_ratio_model(lookup_join(docs.select("doc_id", "text"), trusted, ["doc_id"]), docs)
 
@@ -57,7 +57,7 @@ def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether to keep each crawled page, judging by its URL alone.
 
     A page's path holds the number of the document that it shows. Rules are mined from the pages whose document
-    was reviewed, and a page is bad if that is toxic or of low quality.
+    has a label, and a page is bad if that is toxic or of low quality.
     """
     pages = load(spark, sf_dir, "pages")
     shown = F.regexp_extract(url_parts(F.col("url"))[1], "/([0-9]+)", 1).try_cast("long")
