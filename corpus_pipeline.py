@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. Its
 result is stored as Parquet and read again, so no stage recomputes another, even after executors are lost.
+
+All stages but the last return the columns that they were given, whatever further ones there are and however they are
+named. Texts are read whole at any length, and a stage that gets no rows returns none.
 """
 
 from __future__ import annotations
@@ -23,28 +26,41 @@ from hitwatch.sources.tables import materialize, overwrite_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or are unlike the trusted ones. Null texts go too."""
+    """Drop documents that are too short, repeat themselves or are unlike the trusted ones.
+
+    Null and empty texts are too short. A score on the threshold is kept, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs, fit_quality_model(docs, load(spark, sf_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, drop documents that have no word left, and update `n_chars`."""
-    cleaned = remove_boilerplate(docs).where(F.col("text").rlike(SPACED_WORD))
+    """Remove the lines that many sources share, drop documents that have no word left, and update `n_chars`.
+
+    An article that many sources reprint stays in its first copy. A null source counts as none, null and empty
+    texts go, and repeated rows fare alike.
+    """
+    cleaned = remove_boilerplate(docs, keep_originals=True).where(F.col("text").rlike(SPACED_WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group. Of repeated rows one stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark. Null and empty texts stay; repeated rows fare alike."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into the pieces of training sequences, each with its ids and their checksum."""
+    """Cut the documents' tokens into the pieces of training sequences, each with its ids and their checksum.
+
+    Every row is packed, repeated or not. A null or empty text is just the id that ends a document.
+    """
     pieces, checksum = packed_pieces(docs), F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

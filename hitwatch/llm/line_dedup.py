@@ -8,6 +8,7 @@ thus costs one small sketch per task. Only lines whose estimate is near the thre
 from __future__ import annotations
 
 import math
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +37,28 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, count_as: str | None = None
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    count_as: str | None = None,
+    keep_originals: bool = False,
 ) -> DataFrame:
     """All rows of `docs`, without any occurrence of the `boilerplate_lines`.
 
     The other lines keep their order and spelling. A text that is all boilerplate becomes empty, and a null one
     stays null. With `count_as`, a column of that name tells how many lines each row lost.
+
+    By that rule nothing is left of an article that many sites reprint. With `keep_originals`, one copy is. A row is
+    a reprint if such lines make up over half of its bytes. A line that occurs mostly in reprints is their body and
+    not a frame around other texts, so it stays in the reprint with the smallest id. Exactly half is not enough in
+    either case, repeated rows count once and fare alike, and a row without an id is never the one that stays.
     """
     lines = _hashed_lines(docs, site)
-    marked = salted_join(lines.drop("site"), _widespread(lines, min_sites).select("line_hash"), ["line_hash"])
+    shared = _widespread(lines, min_sites).select("line_hash")
+    if keep_originals:
+        marked = _spare_originals(salted_join(lines.drop("site"), shared, ["line_hash"]))
+    else:
+        marked = salted_join(lines.select("key", "line_no", "line_hash"), shared, ["line_hash"])
     removals = materialize(marked.groupBy("key").agg(F.collect_set("line_no").alias("line_nos")))
 
     def rewrite(rows: DataFrame, found: Column) -> DataFrame:
@@ -61,12 +75,27 @@ def remove_boilerplate(
 
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    """Store `key, site, line_no, line_hash` of every line that is not blank."""
-    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
-    keyed = docs.select(row_key().alias("key"), site_hash.alias("site"), "text")
-    lines = keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """Store `key, doc_id, site, text_bytes, line_no, line_hash, bytes` of every line that is not blank."""
+    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
+    keyed = docs.select(row_key().alias("key"), "doc_id", site_hash, F.octet_length("text").alias("text_bytes"), "text")
+    lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).drop("text")
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE))).where("line != ''")
-    return materialize(trimmed.select("key", "site", "line_no", F.xxhash64("line").alias("line_hash")))
+    measured = trimmed.withColumns({"line_hash": F.xxhash64("line"), "bytes": F.octet_length("line")})
+    return materialize(measured.drop("line"))
+
+
+def _spare_originals(marked: DataFrame) -> DataFrame:
+    """The `marked` occurrences of shared lines, less those by which a reprinted text stays in its first copy."""
+    own = F.collect_set(F.struct("line_no", "line_hash", "bytes")).alias("lines")
+    holders = marked.groupBy("key", "doc_id", "text_bytes").agg(own)
+    is_reprint = F.aggregate("lines.bytes", F.lit(0), add) > F.col("text_bytes") / 2
+    judged = holders.withColumn("reprint", is_reprint)
+    held = materialize(judged.select("key", "doc_id", "reprint", F.inline("lines")).drop("bytes"))
+
+    first_id = F.min(F.when(F.col("reprint"), F.col("doc_id"))).alias("first_id")
+    is_body = (2 * F.count_if("reprint") > F.count("*")).alias("is_body")
+    bodies = materialize(held.groupBy("line_hash").agg(first_id, is_body).where("is_body").drop("is_body"))
+    return salted_join(held, bodies, ["line_hash"], "left").where("(doc_id = first_id) IS NOT TRUE")
 
 
 def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:

@@ -1,5 +1,7 @@
+import pytest
+
 from hitwatch.llm.line_dedup import boilerplate_lines, remove_boilerplate
-from tests.llm.corpus import assert_other_columns_untouched, make_docs, odd_rows, same, tuples
+from tests.llm.corpus import assert_other_columns_untouched, make_docs, odd_rows, prose, same, tuples
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -29,5 +31,30 @@ def test_estimates_near_a_high_threshold_are_replaced_by_exact_counts(spark):
     assert 5400 < found[-1][0] < 6600 and not found[-1][1]
 
 
-def test_empty_table(spark):
-    assert remove_boilerplate(make_docs(spark, [], SCHEMA)).count() == 0
+def test_a_reprinted_article_stays_once_and_loses_its_banner(spark, uncoalesced):
+    first, second, third, fourth = (prose(seed, 60) for seed in range(10, 14))
+    article = f"{first}\n\n{second}"
+    cases = [
+        # Whole copies, of which the first is there twice and one has no id.
+        *(((doc_id, f"Cookies\n{article}", "a"), article) for doc_id in (20, 20)),
+        *(((doc_id, f"Cookies\n{article}", site), "") for doc_id, site in ((21, "b"), (100, "c"), (None, "d"))),
+        # Copies with a line of their own, and an earlier text that only quotes them.
+        ((30, f"{third}\n{fourth}\nby a", "a"), f"{third}\n{fourth}\nby a"),
+        *(((doc_id, f"{third}\n{fourth}\nby {site}", site), f"by {site}") for doc_id, site in ((31, "b"), (32, "c"))),
+        ((0, f"{third}\n{prose(14, 200)}", "d"), prose(14, 200)),
+        # The banner mostly frames other texts, so it goes even where it is all of the text.
+        ((1, "Cookies", "a"), ""),
+        *(((doc_id, f"Cookies\n{prose(doc_id, 30)}", "a"), prose(doc_id, 30)) for doc_id in range(40, 46)),
+        # Exactly half of the bytes make no reprint.
+        *(((doc_id, f"half\n{doc_id}", str(doc_id)), str(doc_id)) for doc_id in range(500, 503)),
+        *(((*row, "a"), row[1]) for row in odd_rows()),
+    ]
+    docs = make_docs(spark, [row for row, _ in cases], SCHEMA)
+    cleaned = remove_boilerplate(docs, min_sites=3, keep_originals=True)
+    same(tuples(cleaned, "doc_id", "text"), [(row[0], text) for row, text in cases])
+    assert_other_columns_untouched(cleaned, docs)
+
+
+@pytest.mark.parametrize("keep_originals", [False, True])
+def test_empty_table(spark, keep_originals):
+    assert remove_boilerplate(make_docs(spark, [], SCHEMA), keep_originals=keep_originals).count() == 0

@@ -26,10 +26,10 @@ def write_tables(folder, texts):
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
-    clean = {doc_id: prose(doc_id, 2000) for doc_id in range(20)}
+    clean = {doc_id: prose(doc_id, 2000) for doc_id in range(20)} | {200: prose(200, 100)}
     planted = {
         "quality_rules": [(100, None), (101, ""), (102, "ka " * 99), (103, prose(103, 400).replace(" ", "### "))],
-        "line_dedup": [(200 + site, prose(200, 100)) for site in range(10)],
+        "line_dedup": [(200 + site, clean[200]) for site in range(1, 10)],
         "simhash_near_dedup": [(300, clean[3]), (301, f"{clean[3]} ka")],
         "decontamination": [(400, f"{prose(400, 200)} {QUESTION}")],
     }
