@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def second_of(ts: Column | str = "ts") -> Column:
     return F.unix_seconds(ts)
 
 
+def time_order() -> Column:
+    """A number that sorts requests like `ts, seq`. Spark aggregates it by hashing, where a struct takes a sort."""
+    return F.unix_micros("ts") * F.lit(Decimal(2**64)) + F.col("seq")
+
+
 def slot_of(second: Column | str, width: Column | int) -> Column:
     """The number of the `width`-second slot that holds an epoch second."""
     return F.floor(_column(second) / width)

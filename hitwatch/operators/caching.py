@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,18 +53,28 @@ def cache_savings(log: DataFrame, lifetimes: Sequence[int] = LIFETIMES) -> DataF
 def _with_expiries(seconds: DataFrame, lifetimes: Sequence[int]) -> DataFrame:
     """Add `expiries`: for each lifetime, whether the cached reply is too old when the second begins."""
 
+    def latest_fetches(times: np.ndarray, changed: np.ndarray, lifetime: int) -> np.ndarray:
+        """The time of the last fetch up to each row. The first row must be a change."""
+        # On this clock a change comes a lifetime after the row before, so it ends the cached reply as expiry does.
+        clock = np.cumsum(np.where(changed, lifetime, np.diff(times, prepend=0)))
+        following = np.append(np.searchsorted(clock, clock + lifetime), len(clock))
+        fetched = np.append(changed, True)
+        # Each fetch leads to one that follows. Every step doubles how far those chains are known.
+        while not fetched[reached := following[fetched]].all():
+            fetched[reached], following = True, following[following]
+        return times[np.maximum.accumulate(np.arange(len(times)) * fetched[:-1])]
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A resource's first request is a change, so what is left of the resource before it does no harm.
-        expires = [0] * len(lifetimes)
+        carried = [0] * len(lifetimes)
         for batch in batches:
-            flags = []
-            for second, changes in zip(batch["sec"].to_numpy().tolist(), batch["changes"].to_numpy().tolist()):
-                for choice, lifetime in enumerate(lifetimes):
-                    flags.append(second >= expires[choice])
-                    if changes or flags[-1]:
-                        expires[choice] = second + lifetime
-            offsets = range(0, len(flags) + 1, len(lifetimes))
-            yield batch.append_column("expiries", pa.ListArray.from_arrays(offsets, pa.array(flags, pa.bool_())))
+            times, changed = batch["sec"].to_numpy(), np.append(True, batch["changes"].to_numpy() > 0)
+            expired = np.empty((len(batch), len(lifetimes)), bool)
+            for choice, lifetime in enumerate(lifetimes):
+                latest = latest_fetches(np.append(carried[choice], times), changed, lifetime)
+                expired[:, choice], carried[choice] = times >= latest[:-1] + lifetime, latest[-1]
+            offsets = np.arange(len(batch) + 1) * len(lifetimes)
+            yield batch.append_column("expiries", pa.ListArray.from_arrays(offsets, expired.ravel()))
 
     in_order = seconds.repartition("resource").sortWithinPartitions("resource", "sec")
     return in_order.mapInArrow(walk, f"{seconds.schema.toNullable().toDDL()}, expiries array<boolean>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitwatch.functions.clock import time_order
 from hitwatch.functions.requests import total
 from hitwatch.operators.joins import balanced_join
 
@@ -37,18 +38,14 @@ def broken_resources(log: DataFrame) -> DataFrame:
 
     `misses` counts the 404 replies after the last good one, and `hosts` the distinct hosts that got them.
     """
-    status, moment = F.col("status"), F.struct("ts", "seq")
+    status, moment = F.col("status"), time_order()
     served = log.where(status.between(200, 299) | (status == 304))
-    last_served = served.groupBy("resource").agg(F.max(moment).alias("served"))
+    last_served = served.groupBy("resource").agg(F.max(moment).alias("served"), F.max("ts").alias("served_ts"))
     not_found = log.where(status == 404).select("resource", "host", "ts", "seq")
     misses = balanced_join(not_found, last_served, ["resource"]).where(moment > F.col("served"))
-    return (
-        misses.select("resource", "host", "ts", F.col("served.ts").alias("served_ts"))
-        .groupBy("resource")
-        .agg(
-            F.max("served_ts").alias("last_served_ts"),
-            F.min("ts").alias("broken_ts"),
-            F.count("*").alias("misses"),
-            F.count_distinct("host").alias("hosts"),
-        )
+    return misses.groupBy("resource").agg(
+        F.max("served_ts").alias("last_served_ts"),
+        F.min("ts").alias("broken_ts"),
+        F.count("*").alias("misses"),
+        F.count_distinct("host").alias("hosts"),
     )

@@ -24,7 +24,7 @@ from hitwatch.operators import (
     visits,
     windows,
 )
-from tests.support import FAILURE, at, label, make_log, make_table, request, rows, settings, timeline
+from tests.support import FAILURE, at, label, make_log, make_table, recorded_writes, request, rows, settings, timeline
 
 HOUR, DAY = 3600, 86400
 SIZED = [request("a", 0, "/x,y", size=5), request("a", 3599, size=None), request("A", 3600, size=2)]
@@ -158,6 +158,15 @@ def test_a_resource_is_broken_by_misses_after_its_last_good_reply(spark, any_siz
     assert rows(content.broken_resources(make_log(spark, log))) == [("/gone", 0, 0, 2, 2)]
 
 
+def test_broken_resources_order_any_seq_without_sorting_the_log(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    replies = [(highest - 2, -(10**10), 404), (highest - 1, 0, 200), (highest, 0, 404), (0, 0, 404), (lowest, 1, 404)]
+    log = make_log(spark, [{"seq": seq, **request("a", second, status=status)} for seq, second, status in replies])
+    with recorded_writes() as plans:
+        assert rows(content.broken_resources(log)) == [("/", 0, 0, 2, 1)]
+    assert plans and not any("SortAggregate" in plan for plan in plans)
+
+
 def test_status_classes_at_their_edges(spark):
     log = make_log(spark, [request("a", 0, status=status) for status in (199, 200, 299, 300, 499, 500, 599, 600)])
     assert rows(hourly.hourly_status_mix(log)) == [(0, 8, 2, 1, 1, 2, 2, 0.25)]
@@ -179,6 +188,26 @@ def test_a_cached_reply_lasts_its_lifetime_unless_the_size_changes(spark, any_si
     assert found[2:] == [(HOUR, "/", 8, 3, 44, 27), (HOUR, "/b", 1, 1, 100, 0)]
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_cache_savings_match_a_cache_that_takes_requests_one_by_one(spark, batch_rows):
+    rng, lifetimes = random.Random(5), (1, 7, 400)
+    sizes = rng.choices([5, 9], [200, 1], k=3000)
+    asked = [(rng.choice(["/a", "/a", "/b", f"/{rng.randrange(40)}"]), rng.randint(-900, 900), size) for size in sizes]
+    cache, fetches, saved = {}, Counter(), Counter()
+    for resource, second, size in sorted(asked, key=lambda row: row[1]):
+        for lifetime in lifetimes:
+            expires, held = cache.get((lifetime, resource), (None, None))
+            if size == held and second < expires:
+                saved[lifetime, resource] += size
+            else:
+                cache[lifetime, resource] = second + lifetime, size
+                fetches[lifetime, resource] += 1
+    log = make_log(spark, [request("a", second, resource, size=size) for resource, second, size in asked])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = rows(caching.cache_savings(log, lifetimes), "lifetime_seconds", "resource", "fetches", "saved_bytes")
+    assert found == sorted((*key, fetches[key], saved[key]) for key in fetches)
+
+
 @pytest.mark.parametrize("short_visit", [6, 100])
 def test_related_pages_match_pairing_the_pages_of_every_visit(spark, monkeypatch, short_visit):
     monkeypatch.setattr(related, "SHORT_VISIT_PAGES", short_visit)
