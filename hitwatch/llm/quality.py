@@ -2,7 +2,8 @@
 
 The second is the importance weight of Xie et al., "Data Selection for Language Models via Importance
 Resampling" (2023), divided by the document's length and held against a threshold instead of being sampled
-from. No text is shuffled: fitting moves bucket counts, a report one short row per document, and filtering nothing.
+from. Fitting shuffles hashes, bucket counts and the texts that have copies, a report one short row per document,
+and filtering nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.arrays import computed_once, let
 from hitwatch.llm.joins import row_key, unused_name
 from hitwatch.llm.text import PLAIN_WORD, SPACED_WORD, matches, positions, whole_text, window_hashes, window_text
+from hitwatch.operators.joins import Lookup
 from hitwatch.sources.tables import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -65,14 +67,17 @@ def fit_ratio_model(
 
     Each bucket of the target gets `smoothing` extra counts, and the corpus gets as many in proportion to its
     size, so a bucket that is rare in both weighs about 0. If either side has no text, every weight is 0.
-    Copies all count, so a text that fills much of the corpus but none of the target weighs against itself.
+
+    On each side, equal texts count as one. Otherwise a good text that is copied often would weigh against itself, and
+    be dropped with all its copies. Near copies do all count.
     """
     buckets = 1 << bucket_bits
 
     def tagged(docs: DataFrame, trusted: bool) -> DataFrame:
         own = F.stack(F.lit(order), *_buckets(*map(F.col, _TOKEN_COLUMNS), order, buckets))
-        counted = _token_rows(docs).select(own.alias("bucket")).groupBy("bucket").count()
-        return counted.withColumn("trusted", F.lit(trusted))
+        texts = docs.select("text", F.lit(1).alias("times")).unionByName(_surplus_copies(docs))
+        ngrams = _token_rows(texts, "times").select(own.alias("bucket"), "times")
+        return ngrams.groupBy("bucket").agg(F.sum("times").alias("count"), F.lit(trusted).alias("trusted"))
 
     both = tagged(target, True).unionByName(tagged(corpus, False)).groupBy("bucket")
     counts = materialize(
@@ -110,7 +115,7 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
     )
     measured = texts.select("*", computed_once(matches(text, SPACED_WORD)).alias("words"))
     log_ratio = model.log_ratio(F.sum(model.weight(*map(F.col, _TOKEN_COLUMNS))), F.count("*"))
-    scores = _token_rows(docs).groupBy("key").agg(log_ratio.alias("log_ratio"))
+    scores = _token_rows(texts, "key").groupBy("key").agg(log_ratio.alias("log_ratio"))
     return (
         measured.select("key", "doc_id", *measures)
         .join(scores, "key", "left")
@@ -136,11 +141,18 @@ def keep_good_documents(docs: DataFrame, model: RatioModel, rules: QualityRules
     return worded.where(score >= rules.min_log_ratio).drop(name)
 
 
-def _token_rows(docs: DataFrame) -> DataFrame:
+def _surplus_copies(docs: DataFrame) -> DataFrame:
+    """Each `text` that occurs more than once, with the negative number of `times` that takes its count back to one."""
+    hashed = docs.select("text", F.xxhash64("text").alias("hash"))
+    repeated = Lookup.store(hashed.groupBy("hash").count().where("count > 1"), ["hash"])
+    copies = repeated.sieve(hashed).groupBy("text").count().where("count > 1")
+    return copies.select("text", (1 - F.col("count")).alias("times"))
+
+
+def _token_rows(texts: DataFrame, kept: str) -> DataFrame:
     """A row for each token. Spark runs these through generated code, at half the cost of a loop over an array."""
-    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    texts = keyed.select("key", computed_once(matches(F.col("text"), TOKEN)).alias("tokens"))
-    return texts.select("*", F.posexplode("tokens").alias("place", "token"))
+    split = texts.select(kept, computed_once(matches(whole_text(), TOKEN)).alias("tokens"))
+    return split.select("*", F.posexplode("tokens").alias("place", "token"))
 
 
 def _buckets(tokens: Column, own: Column, place: Column, order: int, buckets: int) -> list[Column]:

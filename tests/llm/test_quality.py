@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     assert_other_columns_untouched,
     make_docs,
     odd_rows,
+    prose,
     same,
     sample_rows,
     spaced_words,
@@ -60,6 +61,18 @@ def test_log_ratio_of_a_worked_example(spark):
     assert scores == pytest.approx({1: 2 * math.log(2 / 1.5) / 4, 2: 2 * math.log(1 / 1.5) / 4, 3: 0}, abs=1e-4)
 
 
+@pytest.mark.parametrize("flood_is_trusted", [False, True])
+def test_a_flood_of_copies_changes_no_verdict(spark, flood_is_trusted):
+    clean = [(doc_id, prose(doc_id, 300)) for doc_id in range(200)]
+    junk = [(500, prose(500, 300).replace(" ", "### ")), (501, None), (502, None), (503, "")]
+    flood = [(doc_id, clean[0][1]) for doc_id in (*range(1000, 1100), 1000, None, None)]
+    trusted = clean if flood_is_trusted else clean[1:]
+    docs = make_docs(spark, clean + junk + flood)
+    model = fit_ratio_model(make_docs(spark, trusted + flood * 3 * flood_is_trusted), docs)
+    same(tuples(keep_good_documents(docs, model), "doc_id"), [(doc_id,) for doc_id, _ in clean + flood])
+    assert model == fit_ratio_model(make_docs(spark, trusted), make_docs(spark, clean + junk))
+
+
 def test_empty_table(spark):
     nothing = make_docs(spark, [])
     assert judge_quality(nothing, fit_ratio_model(nothing, nothing)).count() == 0
