@@ -9,6 +9,9 @@ discloses an entity c by their pointwise mutual information, as a share of all t
 The entities are the `identifiers` in the corpus. p(c) and p(t) are shares of all documents, and p(c, t) is the share
 in which t stands near c, which keeps the pairs of a long text in proportion to its length. A term that discloses
 too much is generalised to its first letters if those disclose little enough, and removed otherwise.
+
+One document is evidence enough, and copies count like any others. Counts cannot tell a name that occurs once from any
+other word that does, so beside an identifier both go.
 """
 
 from __future__ import annotations
@@ -44,8 +47,6 @@ class Policy:
 
     # At 1 a term gives the entity away completely: it never occurs without it.
     max_disclosure: float = 0.9
-    # A term must stand near the entity in this many different wordings. One sentence and its copies prove nothing.
-    min_contexts: int = 3
     near_words: int = 12  # on each side
     stem_letters: int = 3
 
@@ -127,13 +128,11 @@ def _terms(words: Column, policy: Policy) -> Column:
 
 def _disclosures(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
     numbered = holders.select(F.monotonically_increasing_id().alias("row"), "mentions")
-    mentions = materialize(numbered.select("row", F.inline("mentions")).withColumn("context", F.xxhash64("near")))
-    in_documents, enough = F.count_distinct("row"), F.count_distinct("context") >= policy.min_contexts
-    entities = mentions.groupBy("entity").agg(in_documents.alias("with_entity"), enough.alias("enough"))
-    recurring = salted_join(mentions, materialize(entities.where("enough").drop("enough")), ["entity"])
-    beside = recurring.withColumn("term", F.explode(_terms(F.col("near"), policy)))
-    pairs = beside.groupBy("entity", "with_entity", "term").agg(in_documents.alias("with_both"), enough.alias("enough"))
-    pairs = materialize(pairs.where("enough"))
+    mentions = materialize(numbered.select("row", F.inline("mentions")))
+    in_documents = F.count_distinct("row")
+    entities = materialize(mentions.groupBy("entity").agg(in_documents.alias("with_entity")))
+    beside = salted_join(mentions, entities, ["entity"]).withColumn("term", F.explode(_terms(F.col("near"), policy)))
+    pairs = materialize(beside.groupBy("entity", "with_entity", "term").agg(in_documents.alias("with_both")))
 
     terms = docs.select(F.explode(_terms(plain_words(whole_text()), policy)).alias("term"))
     needed = Lookup.store(pairs.select("term"), ["term"]).sieve(terms)

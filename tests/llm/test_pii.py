@@ -59,7 +59,8 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(spark):
     terms = disclosing_terms(make_docs(spark, rows), Policy(max_disclosure=0.5))
     found = dict(tuples(terms, "term", "disclosure"))
     weaker = math.log((4 / 75) / (4 / 75 * 5 / 75)) / -math.log(4 / 75)
-    assert found == pytest.approx({"zoltanne": 1, "zol*": 1, "quixbury": weaker})
+    copied = dict.fromkeys(["copied", "cop*", "notice", "not*", "from", "fro*"], 1)
+    assert found == pytest.approx({"zoltanne": 1, "zol*": 1, "quixbury": weaker, **copied})
 
 
 def test_disclosing_terms_are_generalised_or_removed(spark):
@@ -69,12 +70,21 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
 
     def expected(text):
         text = text and text.replace(f"Zoltanne Quixbury, {ADDRESS}", "[REMOVED] Qui*, [EMAIL]")
+        text = text and text.replace("Copied notice from", "[REMOVED] [REMOVED] [REMOVED]")
         return text and text.replace("192.0.2.1", "[IP]")
 
     same(tuples(cleaned, "doc_id", "text"), [(doc_id, expected(text)) for doc_id, text in rows])
     assert_other_columns_untouched(cleaned, docs)
 
 
+@pytest.mark.parametrize("copies", [1, 2, 200])
+def test_a_name_goes_beside_a_rare_address_and_in_a_copied_signature(spark, copies):
+    others = [(number, f"{prose(number, 20, 10)} Regards") for number in range(1000, 1400)]
+    signed = [(number, f"Regards, Zoltanne {ADDRESS}") for number in range(copies)]
+    expected = [(number, "Regards, [REMOVED] [EMAIL]") for number in range(copies)]
+    same(tuples(sanitise(make_docs(spark, signed + others)), "doc_id", "text"), expected + others)
+
+
 def test_an_entity_in_every_document_and_an_empty_table(spark):
     spans = tuples(find_personal_data(make_docs(spark, ROWS[:4])), "spans.kind")
     assert spans == [(["email"],)] * 4
