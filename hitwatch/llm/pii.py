@@ -6,19 +6,18 @@ discloses an entity c by their pointwise mutual information, as a share of all t
 
     disclosure(c, t) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-The entities are the `identifiers` in the corpus. p(c) and p(t) are shares of all documents, and p(c, t) is the share
-in which t stands near c, which keeps the pairs of a long text in proportion to its length. A term that discloses
-too much is generalised to its first letters if those disclose little enough, and removed otherwise.
+The entities are the `identifiers` in the corpus. p(c), p(t) and p(c, t) are the shares of all documents that hold c, t
+and both, at any distance. A term that discloses too much is generalised to its first letters if those disclose little
+enough, and removed otherwise.
 
 One document is evidence enough, and copies count like any others. Counts cannot tell a name that occurs once from any
-other word that does, so beside an identifier both go.
+other word that does, so in a document with an identifier both go.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,13 +30,12 @@ from hitwatch.llm.identifiers import TELLTALE, find_identifiers
 from hitwatch.llm.joins import lookup_join, row_key, with_findings
 from hitwatch.llm.spans import replace_spans
 from hitwatch.llm.text import PLAIN_WORD, plain_words, whole_text
-from hitwatch.operators.joins import Lookup, salted_join
+from hitwatch.operators.joins import salted_join, spread_join
 from hitwatch.sources.tables import materialize
 
 SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 TERM = "term"
 REMOVED = "[REMOVED]"
-_MENTIONS = "array<struct<entity: string, near: array<string>>>"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -47,13 +45,16 @@ class Policy:
 
     # At 1 a term gives the entity away completely: it never occurs without it.
     max_disclosure: float = 0.9
-    near_words: int = 12  # on each side
     stem_letters: int = 3
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `entity, term, disclosure` beyond the policy. A term that ends in `*` stands for all words that start so."""
-    return _disclosures(docs, _holders(docs, policy), policy)
+    holders = _holders(docs)
+    mentions = _mentions(holders)
+    terms = materialize(_disclosures(docs, holders, mentions, policy).drop("key").distinct())
+    entities = materialize(mentions.select("cohort", "entity").distinct())
+    return spread_join(entities, terms, ["cohort"], "entity", "term").select("entity", "term", "disclosure")
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -83,26 +84,30 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return with_findings(docs, _spans(docs, policy), rewrite)
 
 
-def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Store the rows with an identifier: `key, text`, and for each mention its `entity` and the words `near` it."""
+def _holders(docs: DataFrame) -> DataFrame:
+    """Store the rows with an identifier: `key, text`, the distinct `entities`, and a `row` that tells repeats apart."""
 
-    @F.pandas_udf(_MENTIONS)
-    def mentions(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(_mentions(text, policy.near_words)) for text in texts], dtype=object)
+    @F.pandas_udf("array<string>")
+    def entities(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted({entity for *_, entity in find_identifiers(text)}) for text in texts], dtype=object)
 
     suspects = docs.where(F.col("text").rlike(TELLTALE))
     # Otherwise Spark would run the search once for the filter and once for the column.
-    searched = suspects.select(row_key().alias("key"), "text", mentions.asNondeterministic()("text").alias("mentions"))
-    return materialize(searched.where(F.size("mentions") > 0), compression="zstd")
+    searched = suspects.select(row_key().alias("key"), "text", entities.asNondeterministic()("text").alias("entities"))
+    holders = searched.where(F.size("entities") > 0).withColumn("row", F.monotonically_increasing_id())
+    return materialize(holders, compression="zstd")
 
 
-def _mentions(text: str, near_words: int) -> Iterator[dict]:
-    identifiers = list(find_identifiers(text))
-    words = list(_free_words(text, identifiers)) if identifiers else []
-    starts = [start for start, _, _ in words]
-    for _, start, end, entity in identifiers:
-        near = words[max(bisect_left(starts, start) - near_words, 0) : bisect_right(starts, end - 1) + near_words]
-        yield {"entity": entity, "near": [word for _, _, word in near]}
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Store each `row, entity`, the number of rows `with_entity`, and the entity's `cohort`.
+
+    A cohort is the entities that occur in the very same rows. Any term discloses them alike, so the words of a
+    directory are paired once with all the addresses that only it lists, and not with each.
+    """
+    mentions = holders.select("row", F.explode("entities").alias("entity"))
+    cohort = F.concat_ws(":", F.count("*"), F.min("row"), F.bit_xor(F.xxhash64("row")))
+    entities = materialize(mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), cohort.alias("cohort")))
+    return materialize(salted_join(mentions, entities, ["entity"]))
 
 
 def _free_words(text: str, identifiers: Iterable[tuple[str, int, int, str]]) -> Iterator[tuple[int, int, str]]:
@@ -126,31 +131,35 @@ def _terms(words: Column, policy: Policy) -> Column:
     return let(F.array_distinct(words), with_stems)
 
 
-def _disclosures(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    numbered = holders.select(F.monotonically_increasing_id().alias("row"), "mentions")
-    mentions = materialize(numbered.select("row", F.inline("mentions")))
-    in_documents = F.count_distinct("row")
-    entities = materialize(mentions.groupBy("entity").agg(in_documents.alias("with_entity")))
-    beside = salted_join(mentions, entities, ["entity"]).withColumn("term", F.explode(_terms(F.col("near"), policy)))
-    pairs = materialize(beside.groupBy("entity", "with_entity", "term").agg(in_documents.alias("with_both")))
-
-    terms = docs.select(F.explode(_terms(plain_words(whole_text()), policy)).alias("term"))
-    needed = Lookup.store(pairs.select("term"), ["term"]).sieve(terms)
-    counted = salted_join(pairs, needed.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
+def _disclosures(docs: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each `cohort, term, disclosure` beyond the policy, with the `key` of every row that holds both."""
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    measured = counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
-    return materialize(measured.where(F.col("disclosure") > policy.max_disclosure))
+
+    def disclosure(with_both: Column) -> Column:
+        return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
+
+    term = F.explode(_terms(plain_words(whole_text()), policy)).alias("term")
+    counts = docs.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    # A term shares at most all of an entity's rows. From `reach` rows on, it cannot disclose too much even then.
+    # The added row guards that bound against rounding.
+    reach = F.col("with_entity") * F.exp((1 - policy.max_disclosure) * information) + 1
+    cohorts = mentions.select("row", "cohort", "with_entity", reach.alias("reach")).distinct()
+    rare = materialize(counts.where(F.col("with_term") < (mentions.select(F.max(reach)).first()[0] or 0)))
+    held = lookup_join(holders.select("row", "key", term), rare, ["term"])
+    pairs = held.join(cohorts, "row").where("with_term < reach").drop("row", "reach")
+    pairs = materialize(pairs, compression="zstd")
+
+    measured = pairs.groupBy("cohort", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    measured = measured.select("cohort", "term", disclosure(F.col("with_both")).alias("disclosure"))
+    beyond = materialize(measured.where(F.col("disclosure") > policy.max_disclosure))
+    return lookup_join(pairs.select("key", "cohort", "term"), beyond, ["cohort", "term"])
 
 
 def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Store `key, spans` of each distinct document with an identifier."""
-    holders = _holders(docs, policy)
-    # A frequent entity may have any number of disclosing terms, so documents look up their terms, not their entities.
-    terms = holders.select("key", F.explode(_terms(plain_words(F.col("text")), policy)).alias("term"))
-    disclosed = lookup_join(terms, _disclosures(docs, holders, policy), ["term"])
-    own = holders.select("key", F.explode("mentions.entity").alias("entity"))
-    risky = disclosed.join(own, ["key", "entity"], "left_semi").groupBy("key").agg(F.collect_set("term").alias("risky"))
+    holders = _holders(docs)
+    disclosed = _disclosures(docs, holders, _mentions(holders), policy)
+    risky = disclosed.groupBy("key").agg(F.collect_set("term").alias("risky"))
 
     @F.pandas_udf(SPANS)
     def located(texts: pd.Series, risky_terms: pd.Series) -> pd.Series:

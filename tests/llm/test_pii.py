@@ -2,13 +2,23 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from hitwatch.llm import queries
 from hitwatch.llm.identifiers import KINDS, find_identifiers
 from hitwatch.llm.pii import Policy, disclosing_terms, find_personal_data, sanitise
-from tests.llm.corpus import assert_other_columns_untouched, make_docs, odd_rows, prose, same, sample_rows, tuples
+from tests.llm.corpus import (
+    assert_other_columns_untouched,
+    make_docs,
+    odd_rows,
+    plain_words,
+    prose,
+    same,
+    sample_rows,
+    tuples,
+)
 
 # Every name, address and number in this file is made up for the test.
 PIECES = [*"a@b.c x @ . _ + - ( ) 1 25 256 007 10.0.0.1 +1 4111111111111111 5555 é".split(), " "]
@@ -60,7 +70,8 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(spark):
     found = dict(tuples(terms, "term", "disclosure"))
     weaker = math.log((4 / 75) / (4 / 75 * 5 / 75)) / -math.log(4 / 75)
     copied = dict.fromkeys(["copied", "cop*", "notice", "not*", "from", "fro*"], 1)
-    assert found == pytest.approx({"zoltanne": 1, "zol*": 1, "quixbury": weaker, **copied})
+    parts = {term: 1 for word in plain_words(f"{ADDRESS} 192.0.2.1") for term in (word, f"{word[:3]}*")}
+    assert found == pytest.approx({"zoltanne": 1, "zol*": 1, "quixbury": weaker, **copied, **parts})
 
 
 def test_disclosing_terms_are_generalised_or_removed(spark):
@@ -85,6 +96,40 @@ def test_a_name_goes_beside_a_rare_address_and_in_a_copied_signature(spark, copi
     same(tuples(sanitise(make_docs(spark, signed + others)), "doc_id", "text"), expected + others)
 
 
+@pytest.mark.parametrize("near", [0, 4])
+def test_a_name_goes_at_any_distance_from_its_address(spark, near):
+    others = [(number, prose(number, 40, 10)) for number in range(100, 300)]
+    bodies = [prose(number, 2 if number < near else 200, 10) for number in range(10)]
+    letters = [(number, f"Zoltanne\n{body}\n{ADDRESS}") for number, body in enumerate(bodies)]
+    expected = [(number, f"[REMOVED]\n{body}\n[EMAIL]") for number, body in enumerate(bodies)]
+    same(tuples(sanitise(make_docs(spark, letters + others)), "doc_id", "text"), expected + others)
+
+
+def test_a_directory_does_not_pair_each_name_with_each_address(spark):
+    directory = "\n".join(f"name{number} box{number}@mail.example" for number in range(20_000))
+    cleaned = dict(tuples(sanitise(make_docs(spark, [(0, directory), *ROWS])), "doc_id", "text"))
+    assert Counter(cleaned[0].split("\n")) == {"[REMOVED] [EMAIL]": 20_000}
+
+
+def test_disclosures_on_the_sample_equal_a_count_of_all_pairs(spark, sample):
+    texts = [text or "" for (text,) in sample_rows(sample, "documents", "text")]
+    with_entity, with_term, with_both = Counter(), Counter(), Counter()
+    for text in texts:
+        entities = {entity for *_, entity in find_identifiers(text)}
+        terms = {term for word in plain_words(text) for term in (word, f"{word[:3]}*")}
+        with_entity.update(entities)
+        with_term.update(terms)
+        with_both.update((entity, term) for entity in entities for term in terms)
+    measured = {
+        (entity, term): 1 + math.log(both / with_term[term]) / math.log(len(texts) / with_entity[entity])
+        for (entity, term), both in with_both.items()
+    }
+    expected = {pair: value for pair, value in measured.items() if value > 0.9}
+    found = tuples(disclosing_terms(queries.load(spark, str(sample), "documents")))
+    assert len(found) == len(expected) > 0
+    assert {(entity, term): value for entity, term, value in found} == pytest.approx(expected)
+
+
 def test_an_entity_in_every_document_and_an_empty_table(spark):
     spans = tuples(find_personal_data(make_docs(spark, ROWS[:4])), "spans.kind")
     assert spans == [(["email"],)] * 4
