@@ -2,6 +2,10 @@
 
 FP-growth finds the combinations of URL tokens that are frequent among bad URLs. Those with enough support and
 confidence become rules, which an inverted index on their rarest token applies to any number of URLs.
+
+A URL of n tokens holds 2^n combinations, and MLlib's FP-growth would list them all. Here they grow a token at a time,
+each over its conditional pattern base, and stop where no most general rule can follow: at a rule, and at a
+combination that fits the same URLs as a part of it, as the words of a site's template do.
 """
 
 from __future__ import annotations
@@ -9,17 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.llm.joins import lookup_join, row_key
 from hitwatch.llm.text import GAP, lower_ascii, matches
-from hitwatch.session import shuffle_partitions
 from hitwatch.sources.tables import materialize
 
-# The item that marks a bad URL's transaction. Tokens differ from it by their colon.
-BAD = "bad"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Digits mostly number pages, so they only separate tokens.
 _TOKEN = f"[^0-9{GAP}]+"
@@ -43,9 +43,6 @@ class Mining:
     min_examples: int = 10  # the same as a number, which guards against chance where labels are few
     # Beyond this many labelled URLs, the fit takes a sample of about this size, chosen by hash.
     max_labelled: int = 500_000
-    # A set of n tokens has 2^n subsets. So a labelled URL enters the fit with at most this many frequent tokens,
-    # those with the greatest share of bad URLs. Rules are always applied to all tokens.
-    max_tokens: int = 12
 
 
 def url_parts(url: Column) -> tuple[Column, Column, Column]:
@@ -78,27 +75,27 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tokens = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
     uses = tokens.groupBy("token").agg(F.count("*").alias("uses"), F.count_if("bad").alias("bad_uses"))
     frequent = materialize(uses.where(F.col("bad_uses") >= least))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("bad_uses") / F.col("uses"), "token")))["token"]
-    items = F.concat(F.slice(ranked, 1, mining.max_tokens), F.array_compact(F.array(F.when(F.col("bad"), BAD))))
-    baskets = materialize(lookup_join(tokens, frequent, ["token"]).groupBy("url", "bad").agg(items.alias("items")))
-
-    # URLs without a frequent token have no basket. Half a basket less guards the limit against rounding.
-    n_baskets = baskets.count()
-    model = FPGrowth(
-        minSupport=min(1.0, (least - 0.5) / max(n_baskets, 1)),
-        minConfidence=mining.min_confidence,
-        numPartitions=shuffle_partitions(labelled.sparkSession),
-    ).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.sort_array("antecedent").alias("tokens"),
-        "confidence",
-        F.round(F.col("support") * n_baskets).alias("bad_uses"),
+    confidence = F.col("bad_uses") / F.col("uses")
+    sure = confidence >= mining.min_confidence
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
+    undecided = lookup_join(tokens, frequent.where(~sure), ["token"])
+    baskets = undecided.groupBy("url", "bad").agg(rarest_first.alias("rest"))
+    paths = baskets.selectExpr("CAST(array() AS array<string>) AS tokens", "rest", "1 AS uses", "int(bad) AS bad_uses")
+
+    level = frequent.select(F.array("token").alias("tokens"), "uses", "bad_uses")
+    rules = level.where(sure)
+    while not (paths := _conditional_bases(paths)).isEmpty():
+        level = _grown(paths, level.where(~sure), least)
+        rules = rules.unionByName(level.where(sure))
+        paths = _narrowed(paths, level.where(~sure))
+    return materialize(
+        rules.select(
+            F.sort_array("tokens").alias("tokens"),
+            confidence.alias("confidence"),
+            (F.col("bad_uses") / total).alias("support"),
+            F.col("tokens")[0].alias("anchor"),
+        )
     )
-    rules = materialize(rules.where(F.col("bad_uses") >= least))
-    general = _most_general(rules).select("tokens", "confidence", (F.col("bad_uses") / total).alias("support"))
-    options = lookup_join(general.withColumn("token", F.explode("tokens")), frequent, ["token"])
-    anchor = F.min(F.struct("uses", "token"))["token"]
-    return materialize(options.groupBy(*general.columns).agg(anchor.alias("anchor")))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -130,16 +127,42 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
-def _most_general(rules: DataFrame) -> DataFrame:
-    """The rules whose tokens hold no other rule's. Going up by length, only the few rules kept so far are compared."""
-    kept = rules.limit(0)
-    while (length := rules.select(F.min(F.size("tokens"))).first()[0]) is not None:
-        shortest = rules.where(F.size("tokens") == length)
-        index = shortest.select(F.col("tokens").alias("held"), F.col("tokens")[0].alias("token"))
-        holders = lookup_join(rules.select("tokens", F.explode("tokens").alias("token")), index, ["token"])
-        covered = holders.where(F.size(F.array_except("held", "tokens")) == 0).select("tokens")
-        kept, rules = kept.unionByName(shortest), materialize(rules.join(covered, "tokens", "left_anti"))
-    return kept
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("uses").alias("uses"), F.sum("bad_uses").alias("bad_uses"))
+
+
+def _conditional_bases(paths: DataFrame) -> DataFrame:
+    """Store the paths of the combinations that are one token longer. Equal paths are merged, as in an FP-tree.
+
+    A path counts the `uses, bad_uses` of the URLs that hold its `tokens`, and after them the commoner tokens in `rest`.
+    """
+    forks = _summed(paths.where(F.size("rest") > 1), "tokens", "rest")
+    steps = forks.select("*", F.posexplode("rest").alias("place", "token")).where(F.col("place") < F.size("rest") - 1)
+    rest = F.slice("rest", F.col("place") + 2, F.size("rest"))
+    longer = steps.withColumns({"tokens": F.array_append("tokens", F.col("token")), "rest": rest})
+    return materialize(_summed(longer, "tokens", "rest"))
+
+
+def _grown(paths: DataFrame, unsure: DataFrame, least: float) -> DataFrame:
+    """Store `tokens, uses, bad_uses` of the frequent combinations that add one token to those of `paths`.
+
+    Only those are kept that, less any one token, are among the `unsure` combinations and fit more URLs.
+    """
+    steps = paths.withColumn("token", F.explode("rest")).withColumn("tokens", F.array_append("tokens", F.col("token")))
+    counted = _summed(steps, "tokens").where(F.col("bad_uses") >= least)
+    part = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    known = unsure.select(F.col("tokens").alias("part"), F.col("uses").alias("part_uses"))
+    wider = lookup_join(counted.withColumn("part", part), known, ["part"]).where("part_uses > uses")
+    return materialize(wider.groupBy(*counted.columns).count().where(F.col("count") == F.size("tokens")).drop("count"))
+
+
+def _narrowed(paths: DataFrame, unsure: DataFrame) -> DataFrame:
+    """The `paths`, with only those tokens left in `rest` by which they grow to an `unsure` combination."""
+    parent = F.slice("tokens", 1, F.size("tokens") - 1).alias("tokens")
+    steps = unsure.select(parent, F.element_at("tokens", -1).alias("token"))
+    onward = materialize(steps.groupBy("tokens").agg(F.collect_list("token").alias("onward")))
+    joined = lookup_join(paths, onward, ["tokens"])
+    return joined.withColumn("rest", F.filter("rest", lambda token: F.array_contains("onward", token))).drop("onward")
 
 
 def _longest_fit(listed: Sequence[ListedRule], host: Column, path: Column) -> Column:

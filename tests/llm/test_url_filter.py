@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from hitwatch.llm import queries
-from hitwatch.llm.url_filter import Mining, judge_urls, mine_rules
+from hitwatch.llm.url_filter import judge_urls, mine_rules
 from tests.llm.corpus import LOWER, make_docs, same, sample_rows, tuples
 
 PAGES = "page_id bigint, url string"
@@ -76,8 +76,45 @@ def test_listed_rules_come_first_and_odd_urls_get_a_verdict(spark, mined):
 def test_a_long_template_does_not_blow_up_the_fit(spark):
     template = "/".join("x" * length for length in range(1, 41))
     examples = [(f"http://a.test/{template if n % 3 == 0 else 'news'}/{n}", n % 3 == 0) for n in range(90)]
-    rules = tuples(mine_rules(make_docs(spark, examples, LABELLED), Mining(max_tokens=6)), "tokens", "confidence")
-    assert [(len(tokens), confidence) for tokens, confidence in rules] == [(1, 1.0)] * 6
+    rules = tuples(mine_rules(make_docs(spark, examples, LABELLED)), "tokens", "confidence")
+    assert [(len(tokens), confidence) for tokens, confidence in rules] == [(1, 1.0)] * 40
+
+
+def path_rules(spark, paths):
+    """The rules for made-up URLs, given as the words of their path and their label."""
+    examples = [(f"http:///{'/'.join(words)}/{number}", bad) for number, (words, bad) in enumerate(paths)]
+    rules = tuples(mine_rules(make_docs(spark, examples, LABELLED)), "tokens", "confidence", "support")
+    return [([token.removeprefix("path:") for token in tokens], *figures) for tokens, *figures in rules]
+
+
+def test_long_urls_count_with_all_their_tokens(spark):
+    template = ["x" * length for length in range(1, 41)]
+    paths = [([*template, "free", "pills"], number < 27) for number in range(30)] + [(template, False)] * 20
+    paths += [([word], False) for word in ("free", "pills")] * 100
+    pairs = [["free", "pills"], *([word, fixed] for word in ("free", "pills") for fixed in template)]
+    same(path_rules(spark, paths), [(pair, 27 / 30, 27 / 250) for pair in pairs])
+
+
+def test_a_template_of_words_that_also_occur_apart_does_not_blow_up_the_fit(spark):
+    template = ["x" * length for length in range(1, 41)]
+    paths = [(template, number % 2 == 0) for number in range(40)] + [([word], False) for word in template]
+    assert path_rules(spark, paths) == []
+
+
+def test_rules_of_long_urls_equal_a_count_of_all_combinations(spark):
+    chance, paths, uses, bad_uses = random.Random(3), [], Counter(), Counter()
+    for number in range(200):
+        words = sorted(chance.sample("abcdefghijklmn", 13 if number % 25 == 0 else 6))
+        bad = {"a", "b", "c"} <= set(words) or chance.random() < 0.4
+        paths.append((words, bad))
+        for combination in (some for size in range(1, 14) for some in combinations(words, size)):
+            uses[combination] += 1
+            bad_uses[combination] += bad
+    sure = [words for words in uses if bad_uses[words] >= 10 and bad_uses[words] / uses[words] >= 0.8]
+    general = [words for words in sure if not any(set(other) < set(words) for other in sure)]
+    assert max(map(len, general)) > 2
+    expected = [(list(words), bad_uses[words] / uses[words], bad_uses[words] / 200) for words in general]
+    same(path_rules(spark, paths), expected)
 
 
 def test_empty_tables(spark):
