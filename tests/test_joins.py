@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from hitwatch.operators import filters
@@ -95,6 +96,36 @@ def test_context_matches_looking_at_every_request(spark, any_size):
     assert rows(burst_context_counts(log, triggers, 2, 100)) == sorted(counted)
 
 
+@pytest.mark.parametrize(
+    ("listing", "reaches"), [(burst_context, [(-20, 0), (0, 300)]), (blocked_by_trigger, [(1, 300)])]
+)
+def test_rows_shuffled_for_a_listing_grow_with_the_log_and_not_with_the_result(spark, monkeypatch, listing, reaches):
+    frame = type(spark.range(0))
+    shuffled, repartition = [], frame.repartition
+
+    def counting(table, *arguments):
+        shuffled[-1] += table.count()
+        return repartition(table, *arguments)
+
+    monkeypatch.setattr(frame, "repartition", counting)
+    for rate in (100, 300):
+        # A made-up attack: `rate` failed logins in each of 30 seconds.
+        size = 30 * rate
+        log = spark.range(size).selectExpr(
+            "id AS seq", "'a' AS host", f"timestamp_seconds(id DIV {rate}) AS ts", "401 AS status"
+        )
+        shuffled.append(0)
+        totals = listing(log, block_intervals(log)).groupBy("trigger_seq").agg(F.count("*"), F.sum("seq"))
+        expected = []
+        for trigger in range(2, size):
+            now = trigger // rate
+            covered = [range(size)[max(now + first, 0) * rate : (now + last + 1) * rate] for first, last in reaches]
+            if any(covered):
+                expected.append((trigger, sum(map(len, covered)), sum(map(sum, covered))))
+        assert rows(totals) == expected
+    assert 0 < shuffled[1] < 3.5 * shuffled[0]
+
+
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
     many = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     table = spark.range(0, 30_000, 2).selectExpr("int(id) AS key", "-id AS value")
