@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,6 +74,13 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some small `aggregates`. The write gathers them, so they cost no scan."""
+    summary = Observation()
+    stored = materialize(rows.observe(summary, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, summary.get
+
+
 def overwrite_table(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
     """Replace a whole table. Without `gather` nothing is shuffled, and each task writes a file per partition."""
     writer = _partitioned(rows, partition_by) if gather else rows.write.partitionBy(*partition_by)

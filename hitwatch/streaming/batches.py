@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,6 +77,12 @@ class BatchLog:
         overwrite_table(rows.select(*names, batch, minute), f"{self._turn(run)}/{slot}")
         return self._read(self._turn(run), [slot]).select(*names)
 
+    def write_with_minutes(self, rows: DataFrame, second: Column, batch_id: int) -> tuple[DataFrame, list[int]]:
+        """`write`, and the `distinct_minutes` of the rows. The write gathers them, so they cost no scan."""
+        summary = Observation()
+        stored = self.write(rows.observe(summary, distinct_minutes(second).alias("minutes")), second, batch_id)
+        return stored, summary.get["minutes"]
+
     def read(
         self, before: int | None = None, since: int | None = None, minutes: Collection[int] | None = None
     ) -> DataFrame:
@@ -116,7 +123,12 @@ class BatchLog:
         return read_partitions(self.spark, path, f"{self.schema}, batch bigint, minute bigint", partitions)
 
 
-def minutes_between(spans: DataFrame, first: Column, last: Column) -> list[int]:
-    """The distinct minutes that rows touch, each from one epoch second to another. A day has at most 1,440."""
-    minutes = spans.select(F.explode(F.sequence(slot_of(first, MINUTE), slot_of(last, MINUTE))).alias("minute"))
-    return minutes.agg(F.collect_set("minute")).first()[0]
+def distinct_minutes(second: Column) -> Column:
+    """Aggregate: the minutes that hold an epoch `second`, without null. A day has at most 1,440."""
+    return F.collect_set(slot_of(second, MINUTE))
+
+
+def minutes_between(minutes: Collection[int], first: int, last: int) -> set[int]:
+    """The minutes that lie between `first` and `last` seconds after any moment of `minutes`."""
+    steps = range(first // MINUTE, math.ceil(last / MINUTE) + 1)
+    return {minute + step for minute in minutes for step in steps}

@@ -23,7 +23,7 @@ from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy, lockouts_by_poli
 from hitwatch.operators.periods import cut_spans, in_piece, with_slot
 from hitwatch.operators.slices import SlicedWindow
 from hitwatch.session import run_together
-from hitwatch.sources.tables import materialize
+from hitwatch.sources.tables import materialize, materialize_with
 from hitwatch.streaming.batches import BatchLog, for_each_batch, minutes_between
 
 _REQUESTS = "seq bigint, host string, ts timestamp, raw string"
@@ -97,18 +97,19 @@ class BlockedLog:
 
     def add(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """Take in one batch of requests. Returns those that it has blocked or set free, with their `change`."""
-        new, changed_minutes = run_together(
+        (new, new_minutes), changed_minutes = run_together(
             self.spark,
-            partial(self.requests.write, requests, second_of(), batch_id),
+            partial(self.requests.write_with_minutes, requests, second_of(), batch_id),
             partial(self._revise_lockouts, login_attempts(requests), batch_id),
         )
-        return self.blocked_changes.write(self._judge(new, changed_minutes, batch_id), second_of(), batch_id)
+        changes = self._judge(new, new_minutes, changed_minutes, batch_id)
+        return self.blocked_changes.write(changes, second_of(), batch_id)
 
-    def _judge(self, new: DataFrame, changed_minutes: list[int], batch_id: int) -> DataFrame:
+    def _judge(self, new: DataFrame, new_minutes: list[int], changed_minutes: set[int], batch_id: int) -> DataFrame:
         """Match new requests with all lockout changes, and earlier requests with the new changes."""
         earlier = self.requests.read(batch_id, minutes=changed_minutes).drop("batch")
         judged = new.withColumn("new_request", F.lit(True)).union(earlier.withColumn("new_request", F.lit(False)))
-        in_reach = minutes_between(new, second_of() - self.policy.block, second_of())
+        in_reach = minutes_between(new_minutes, -self.policy.block, 0)
         is_new = F.col("batch") == batch_id
         lockouts = self.lockout_changes.read(batch_id + 1, minutes={*in_reach, *changed_minutes}).select(
             "host",
@@ -122,26 +123,28 @@ class BlockedLog:
         blocked = pairs.where(in_piece() & (F.struct("ts", "seq") > F.col("trigger")))
         return _net(blocked.select("seq", "host", "ts", "raw", "change"))
 
-    def _revise_lockouts(self, attempts: DataFrame, batch_id: int) -> list[int]:
+    def _revise_lockouts(self, attempts: DataFrame, batch_id: int) -> set[int]:
         """Find the lockouts of the `_unsettled` hosts afresh. Returns the minutes in which something changed."""
         policy = self.policy
-        hosts = materialize(self._unsettled(self.attempts.write(attempts, F.col("sec"), batch_id), batch_id))
-        since = hosts.agg(F.min("since")).first()[0]
+        _, new_minutes = self.attempts.write_with_minutes(attempts, F.col("sec"), batch_id)
+        hosts, earliest = materialize_with(self._unsettled(new_minutes, batch_id), since=F.min("since"))
+        since = earliest["since"]
         if since is None:
-            return []
+            return set()
 
-        standing = _net(self.lockout_changes.read(batch_id, since - policy.within - policy.block)).join(hosts, "host")
+        earlier = self.lockout_changes.read(batch_id, since - policy.within - policy.block).join(hosts, "host")
         settled = second_of("trigger_ts") < F.col("since")
         recent = self.attempts.read(batch_id + 1, since - policy.within)
-        found = _recount(hosts, standing.where(settled), recent, policy).withColumn("change", F.lit(1))
-        undone = standing.where(~settled).withColumn("change", F.lit(-1)).select(*found.columns)
-        changes = self.lockout_changes.write(_net(found.union(undone)), second_of("trigger_ts"), batch_id)
-        return minutes_between(changes, second_of("trigger_ts"), second_of("block_end"))
+        found = _recount(hosts, _net(earlier.where(settled)), recent, policy).withColumn("change", F.lit(1))
+        undone = earlier.where(~settled).withColumn("change", F.negative("change")).select(*found.columns)
+        changes = _net(found.union(undone))
+        _, trigger_minutes = self.lockout_changes.write_with_minutes(changes, second_of("trigger_ts"), batch_id)
+        return minutes_between(trigger_minutes, 0, policy.block)
 
-    def _unsettled(self, new: DataFrame, batch_id: int) -> DataFrame:
+    def _unsettled(self, new_minutes: list[int], batch_id: int) -> DataFrame:
         """Each host's earliest new attempt with enough failures around it to make or break a run: `host, since`."""
         sec, within = F.col("sec"), self.policy.within
-        near = self.attempts.read(batch_id + 1, minutes=minutes_between(new, sec - within, sec + within))
+        near = self.attempts.read(batch_id + 1, minutes=minutes_between(new_minutes, -within, within))
         # Any run lies within one of these stretches, which overlap by half.
         stretch = F.explode(F.array(slot_of(sec, within), slot_of(sec, within) + 1))
         stretches = near.withColumn("stretch", stretch).groupBy("host", "stretch").agg(

@@ -17,7 +17,7 @@ from hitwatch.operators.rankings import bytes_by, hits_by
 from hitwatch.session import run_together
 from hitwatch.sources.reports import replace_raw_line_hours, write_ranking_file
 from hitwatch.sources.tables import materialize
-from hitwatch.streaming.batches import MINUTES_PER_HOUR, BatchLog, for_each_batch, minutes_between
+from hitwatch.streaming.batches import MINUTES_PER_HOUR, BatchLog, distinct_minutes, for_each_batch
 from hitwatch.streaming.leaders import running_leaders, running_peaks
 from hitwatch.streaming.lockouts import BlockedLog
 
@@ -36,7 +36,7 @@ def stream_reports(
     def refresh(lines: DataFrame, batch_id: int) -> None:
         blocked = BlockedLog(lines.sparkSession, state, policy)
         parsed = materialize(parse_lines(first_arrivals(lines)))
-        minutes = minutes_between(accepted(parsed), second_of(), second_of())
+        minutes = accepted(parsed).agg(distinct_minutes(second_of())).first()[0]
         requests = _unseen(accepted(parsed), blocked.requests.read(batch_id, minutes=minutes))
 
         def publish_leaders(name: str, totals: DataFrame, shown: list[str]) -> None:

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hitwatch import schemas
 from hitwatch.operators.joins import FILTER_BYTES_SETTING
@@ -118,6 +119,24 @@ def recorded_writes():
         yield plans
 
 
+@contextmanager
+def recorded_inputs():
+    """Gather the input files of every query that is collected or written as Parquet during a block, by any thread."""
+    inputs, collect, write = [], DataFrame.collect, DataFrameWriter.parquet
+
+    def record_and_collect(frame):
+        inputs.append(frame.inputFiles())
+        return collect(frame)
+
+    def record_and_write(writer, *args, **kwargs):
+        inputs.append(writer._df.inputFiles())
+        return write(writer, *args, **kwargs)
+
+    with patch.object(DataFrame, "collect", record_and_collect):
+        with patch.object(DataFrameWriter, "parquet", record_and_write):
+            yield inputs
+
+
 def data_files(folder):
     """The part files below a folder. Their names differ with every write."""
     return set(Path(folder).rglob("part-*"))
