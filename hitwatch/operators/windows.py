@@ -56,15 +56,18 @@ def first_request_time(per_second: DataFrame) -> Column:
     return per_second.where("hits > 0").agg(F.timestamp_seconds(F.min("sec"))).scalar()
 
 
-def forward_steps(per_second: DataFrame, seconds: int) -> DataFrame:
+def forward_steps(per_second: DataFrame, seconds: int, first_request: Column | None = None) -> DataFrame:
     """The number of requests in `[t, t + seconds)` as a step function of `t`: `start, stop, hits`.
 
     Every `t` from `start` up to but excluding `stop` has these `hits`. Steps begin with the first
     request, are at most `seconds` long and stay within one day. Those without hits are left out, so
-    quiet times and stray dates cost nothing.
+    quiet times and stray dates cost nothing. If `per_second` is only a part of a log, give the log's
+    `first_request_time` as `first_request`.
     """
+    if first_request is None:
+        first_request = first_request_time(per_second)
     sec, stretch = F.col("sec"), F.col("stretch")
-    earliest = F.greatest(sec - (seconds - 1), second_of(first_request_time(per_second)))
+    earliest = F.greatest(sec - (seconds - 1), second_of(first_request))
     reaches = per_second.select("sec", "hits", earliest.alias("earliest")).withColumn(
         "stretch", F.explode(F.sequence(slot_of("earliest", STRETCH), slot_of(sec, STRETCH)))
     )

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from hitwatch.functions.clock import DAY, HOUR, second_of, slot_of
 from hitwatch.operators.ordering import top_k, top_k_per_group
 from hitwatch.operators.peaks import busiest_starts
-from hitwatch.operators.windows import forward_steps
+from hitwatch.operators.windows import first_request_time, forward_steps
 from hitwatch.schemas import column_names
 from hitwatch.sources import folders
-from hitwatch.sources.tables import Snapshots, materialize, overwrite_partitions, read_partitions
+from hitwatch.sources.tables import Snapshots, materialize_with, overwrite_partitions, read_partitions
 
 # Session setting for the number of buckets that a new job divides its totals into.
 BUCKETS_SETTING = "spark.hitwatch.rankingBuckets"
@@ -59,12 +59,13 @@ def running_peaks(requests: DataFrame, path: str, batch_id: int, seconds: int =
     former_first = [day for day in days if day not in touched][:1] if touched and days[0] in touched else []
     reach = range(math.ceil(seconds / DAY) + 1)
     start_days = {day - back for day in (*touched, *former_first) for back in reach}
-    steps = forward_steps(table.read({*days[:1], *(day + ahead for day in start_days for ahead in reach)}), seconds)
+    first_day, in_reach = table.read(days[:1]), table.read({day + ahead for day in start_days for ahead in reach})
+    steps = forward_steps(in_reach, seconds, first_request_time(first_day))
     steps = steps.withColumn("part", slot_of("start", DAY)).where(F.col("part").isin(list(start_days)))
 
     stored = Snapshots(spark, f"{path}/leaders", "start bigint, stop bigint, hits bigint, part bigint")
     leaders = _replace_leaders(stored, start_days, top_k_per_group(steps, ["part"], "hits", "start", k), batch_id)
-    return busiest_starts(leaders, table.read(days[:1]).agg(F.min_by("tz", "sec")).scalar(), k)
+    return busiest_starts(leaders, first_day.agg(F.min_by("tz", "sec")).scalar(), k)
 
 
 def _replace_leaders(leaders: Snapshots, parts: Collection[int], found: DataFrame, batch_id: int) -> DataFrame:
@@ -97,8 +98,8 @@ class _PartedTotals:
 
     def add(self, new: DataFrame, batch_id: int, key: str, *merged: Column) -> list[int]:
         """Merge a batch's rows with the stored ones of the same `key`, and return the parts that they fall in."""
-        new = materialize(new.select(*column_names(self.schema)))
-        touched = new.agg(F.collect_set("part")).first()[0]
+        new, summary = materialize_with(new.select(*column_names(self.schema)), parts=F.collect_set("part"))
+        touched = summary["parts"]
         last_batch, turns = self._state()
         if touched and last_batch < batch_id:
             rows = self.read(touched).union(new).groupBy("part", key).agg(*merged)

@@ -16,7 +16,7 @@ from hitwatch.operators.lockouts import DEFAULT_POLICY, Policy
 from hitwatch.operators.rankings import bytes_by, hits_by
 from hitwatch.session import run_together
 from hitwatch.sources.reports import replace_raw_line_hours, write_ranking_file
-from hitwatch.sources.tables import materialize
+from hitwatch.sources.tables import materialize, materialize_with
 from hitwatch.streaming.batches import MINUTES_PER_HOUR, BatchLog, distinct_minutes, for_each_batch
 from hitwatch.streaming.leaders import running_leaders, running_peaks
 from hitwatch.streaming.lockouts import BlockedLog
@@ -35,9 +35,15 @@ def stream_reports(
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
         blocked = BlockedLog(lines.sparkSession, state, policy)
-        parsed = materialize(parse_lines(first_arrivals(lines)))
-        minutes = accepted(parsed).agg(distinct_minutes(second_of())).first()[0]
-        requests = _unseen(accepted(parsed), blocked.requests.read(batch_id, minutes=minutes))
+        parsed, extent = materialize_with(
+            parse_lines(first_arrivals(lines)),
+            minutes=distinct_minutes(second_of()),
+            first=F.min("seq"),
+            last=F.max("seq"),
+        )
+        # Stored files outside the batch's range of ids are skipped.
+        in_range = F.col("seq").between(extent["first"], extent["last"])
+        requests = _unseen(accepted(parsed), blocked.requests.read(batch_id, minutes=extent["minutes"]).where(in_range))
 
         def publish_leaders(name: str, totals: DataFrame, shown: list[str]) -> None:
             write_ranking_file(running_leaders(totals, f"{state}/{name}", batch_id), paths[name], shown)
@@ -54,7 +60,7 @@ def stream_reports(
 
         def quarantine() -> None:
             rejects = _rejects(lines.sparkSession, out_dir)
-            rejects.write(_unseen(rejected(parsed), rejects.read(batch_id)), F.lit(0), batch_id)
+            rejects.write(_unseen(rejected(parsed), rejects.read(batch_id).where(in_range)), F.lit(0), batch_id)
 
         run_together(
             lines.sparkSession,
@@ -78,7 +84,8 @@ def _rejects(spark: SparkSession, out_dir: str) -> BatchLog:
 
 
 def _unseen(lines: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The lines whose `seq` no earlier batch had. Stored files outside the batch's range of ids are skipped."""
-    first, last = lines.agg(F.min("seq"), F.max("seq")).first()
-    resent = earlier.where(F.col("seq").between(first, last)).select("seq").join(lines, "seq", "left_semi")
-    return lines.join(materialize(resent), "seq", "left_anti")
+    """The lines whose `seq` is not among the `earlier` ones. Without any of those, no reader pays for a join."""
+    known = earlier.select("seq")
+    if known.isEmpty():
+        return lines
+    return lines.join(materialize(known.join(lines, "seq", "left_semi")), "seq", "left_anti")

@@ -4,6 +4,7 @@ Attacks, damaged lines and crashes are made up for the tests.
 """
 
 import random
+from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -279,3 +280,24 @@ def test_reports_follow_the_feed_and_ignore_lines_sent_again(spark, tmp_path):
     assert (report("hosts"), report("resources"), report("blocked")) == (["a,5", "b,1"], ["/login", "/"], [])
     assert report("hours") == [f"{label(start)},{6 - start}" for start in range(6)]
     assert rows(reports.quarantined_lines(spark, feed.out_dir), "seq", "reason") == [(0, "shape")]
+
+
+def test_reports_read_the_parsed_lines_once_for_each_table_that_they_feed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, reports.stream_reports, "line_id bigint, raw string")
+    feed.land(list(enumerate(["damaged", *(row["raw"] for row in timeline("aG0 aG1 bG2"))])))
+    with recorded_inputs() as inputs:
+        feed.catch_up()
+    reads = Counter(file for files in inputs for file in files)
+    assert max(reads.values()) == len(["hosts", "resources", "seconds", "requests", "attempts", "rejects"])
+    assert text_lines(f"{feed.out_dir}/hosts.txt") == ["a,2", "b,1"]
+
+
+def test_reports_take_lines_without_an_id_and_new_ids_among_old_ones(spark, tmp_path):
+    feed = Feed(spark, tmp_path, reports.stream_reports, "line_id bigint, raw string")
+    a, b = (row["raw"] for row in timeline("aG0 bG1"))
+    old = [(None, a), (1, a), (5, a), (7, "")]
+    for lines in ([(None, None)], old, [*old, (3, b), (6, "?")]):
+        feed.land(lines)
+        feed.catch_up()
+    assert text_lines(f"{feed.out_dir}/hosts.txt") == ["a,4", "b,1"]
+    assert rows(reports.quarantined_lines(spark, feed.out_dir), "seq", "raw") == [(6, "?"), (7, ""), (None, None)]
