personal_data: count only the terms that can disclose an identifier

Symptom: personal_data shuffled the vocabulary of the whole corpus, though only rare words beside an identifier can give it away.
Evidence: Of 374 MB shuffled for 0.51 GB of documents, 176 MB counted every term, and 133 MB filtered and joined the 2.4M terms that were kept as rare.
Fix: Bound each term from the documents that hold an identifier first, and count only the terms that can still pass, behind a Bloom filter of bounded size; their counts still cover every document.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 605 -> 528 s, shuffle 0.30 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.93 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 88 -> 68 MB; at 6 GB of input CPU 3239 -> 3150 s, shuffle 2.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 19.31 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 167 -> 102 MB; with hot keys, at 0.6 GB of input CPU 318 -> 343 s, shuffle 0.14 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 74 -> 68 MB.

@@ -30,7 +30,7 @@ from hitwatch.llm.identifiers import TELLTALE, find_identifiers
 from hitwatch.llm.joins import lookup_join, row_key, with_findings
 from hitwatch.llm.spans import replace_spans
 from hitwatch.llm.text import PLAIN_WORD, plain_words, whole_text
-from hitwatch.operators.joins import salted_join, spread_join
+from hitwatch.operators.joins import Lookup, salted_join, spread_join
 from hitwatch.sources.tables import materialize
 
 SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
@@ -131,20 +131,50 @@ def _terms(words: Column, policy: Policy) -> Column:
     return let(F.array_distinct(words), with_stems)
 
 
+def _reach(with_entity: Column, documents: int, policy: Policy) -> Column:
+    """The number of rows from which on a term cannot disclose too much, even if it shares all rows of an entity."""
+    rounding_guard = 1 + 1e-9
+    return with_entity * F.exp((1 - policy.max_disclosure) * F.log(documents / with_entity)) * rounding_guard
+
+
+def _candidates(holders: DataFrame, mentions: DataFrame, term: Column, documents: int, policy: Policy) -> Lookup:
+    """Store each `term` that may disclose an entity, and the `reach` below which its rows in the corpus must stay.
+
+    A term must stand beside an entity to disclose it, and is ruled out if the holders alone use it too often.
+    """
+    # An entity in a single row always has the same reach, so only the texts with a repeated entity need a join.
+    single = _reach(F.lit(1), documents, policy)
+    widest = F.max(_reach(F.col("with_entity"), documents, policy)).alias("reach")
+    repeated = Lookup.store(mentions.where("with_entity > 1").groupBy("row").agg(widest), ["row"])
+    uses = holders.select(term, F.lit(1).alias("uses"), single.alias("reach"))
+    reaches = repeated.sieve(holders).join(repeated.table, "row").select(term, F.lit(0).alias("uses"), "reach")
+
+    terms = uses.union(reaches).groupBy("term").agg(F.sum("uses").alias("uses"), F.max("reach").alias("reach"))
+    # Nor can a term share more rows with an entity than it has among the holders.
+    terms = terms.withColumn("reach", F.least("reach", F.col("uses") * single))
+    return Lookup.store(terms.where("uses < reach").drop("uses"), ["term"])
+
+
+def _rare_terms(uses: DataFrame, candidates: Lookup) -> DataFrame:
+    """Count the `uses` of the candidates, and store `term, with_term` of those that stay below their reach."""
+    # A candidate's own row brings its reach, which saves a join. Any other term that passes the sieve gets none.
+    rows = candidates.sieve(uses).unionByName(candidates.table, allowMissingColumns=True)
+    counts = rows.groupBy("term").agg(F.count_if(F.isnull("reach")).alias("with_term"), F.max("reach").alias("reach"))
+    return materialize(counts.where("with_term < reach").drop("reach"))
+
+
 def _disclosures(docs: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Each `cohort, term, disclosure` beyond the policy, with the `key` of every row that holds both."""
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    documents = docs.count()
+    information = F.log(F.lit(documents) / F.col("with_entity"))
 
     def disclosure(with_both: Column) -> Column:
         return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
 
     term = F.explode(_terms(plain_words(whole_text()), policy)).alias("term")
-    counts = docs.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
-    # A term shares at most all of an entity's rows. From `reach` rows on, it cannot disclose too much even then.
-    # The added row guards that bound against rounding.
-    reach = F.col("with_entity") * F.exp((1 - policy.max_disclosure) * information) + 1
+    rare = _rare_terms(docs.select(term), _candidates(holders, mentions, term, documents, policy))
+    reach = _reach(F.col("with_entity"), documents, policy)
     cohorts = mentions.select("row", "cohort", "with_entity", reach.alias("reach")).distinct()
-    rare = materialize(counts.where(F.col("with_term") < (mentions.select(F.max(reach)).first()[0] or 0)))
     held = lookup_join(holders.select("row", "key", term), rare, ["term"])
     pairs = held.join(cohorts, "row").where("with_term < reach").drop("row", "reach")
     pairs = materialize(pairs, compression="zstd")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from hitwatch.llm import queries
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     sample_rows,
     tuples,
 )
+from tests.support import data_files
 
 # Every name, address and number in this file is made up for the test.
 PIECES = [*"a@b.c x @ . _ + - ( ) 1 25 256 007 10.0.0.1 +1 4111111111111111 5555 é".split(), " "]
@@ -111,8 +113,8 @@ def test_a_directory_does_not_pair_each_name_with_each_address(spark):
     assert Counter(cleaned[0].split("\n")) == {"[REMOVED] [EMAIL]": 20_000}
 
 
-def test_disclosures_on_the_sample_equal_a_count_of_all_pairs(spark, sample):
-    texts = [text or "" for (text,) in sample_rows(sample, "documents", "text")]
+def all_disclosures(texts):
+    """The disclosure of every entity by every term beside it, from a plain count."""
     with_entity, with_term, with_both = Counter(), Counter(), Counter()
     for text in texts:
         entities = {entity for *_, entity in find_identifiers(text)}
@@ -120,16 +122,44 @@ def test_disclosures_on_the_sample_equal_a_count_of_all_pairs(spark, sample):
         with_entity.update(entities)
         with_term.update(terms)
         with_both.update((entity, term) for entity in entities for term in terms)
-    measured = {
+    return {
         (entity, term): 1 + math.log(both / with_term[term]) / math.log(len(texts) / with_entity[entity])
         for (entity, term), both in with_both.items()
     }
+
+
+def test_disclosures_on_the_sample_equal_a_count_of_all_pairs(spark, sample):
+    measured = all_disclosures([text or "" for (text,) in sample_rows(sample, "documents", "text")])
     expected = {pair: value for pair, value in measured.items() if value > 0.9}
     found = tuples(disclosing_terms(queries.load(spark, str(sample), "documents")))
     assert len(found) == len(expected) > 0
     assert {(entity, term): value for entity, term, value in found} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("limit", [0.5, 0.9])
+def test_terms_of_every_frequency_beside_rare_and_common_entities(spark, uncoalesced, limit):
+    def words(prefix, first):
+        return " ".join(f"{prefix}{number}" for number in range(first, 60))
+
+    texts = [f"box{size}@mail.example {words(f'w{size}x', row)}" for size in (1, 2, 5, 30) for row in range(size)]
+    texts += [" ".join(words(f"w{size}x", row) for size in (1, 2, 5, 30)) for row in range(1, 60)]
+    rows = [*enumerate(texts), (1, texts[1]), (None, texts[3]), (0, None), (None, None), (7, "")]
+    measured = all_disclosures([text or "" for _, text in rows])
+    expected = {pair: value for pair, value in measured.items() if value > limit}
+    found = tuples(disclosing_terms(make_docs(spark, rows), Policy(max_disclosure=limit)))
+    assert 0 < len(found) == len(expected) < len(measured)
+    assert {(entity, term): value for entity, term, value in found} == pytest.approx(expected)
+
+
+def test_words_that_stand_beside_no_identifier_are_not_stored(spark):
+    others = [(row, " ".join(f"only{row}x{number}" for number in range(100))) for row in range(1, 100)]
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    found = dict(tuples(sanitise(make_docs(spark, [(0, f"Zoltanne {ADDRESS}"), *others])), "doc_id", "text"))
+    assert found == {0: "[REMOVED] [EMAIL]", **dict(others)}
+    assert max(pq.read_metadata(file).num_rows for file in data_files(shared) - before) < 100
+
+
 def test_an_entity_in_every_document_and_an_empty_table(spark):
     spans = tuples(find_personal_data(make_docs(spark, ROWS[:4])), "spans.kind")
     assert spans == [(["email"],)] * 4
